@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from gleanery.climate.feed import NAMED_CLIMATE, clean_readings
 from gleanery.countries.extract import COUNTRIES, extract_countries
 from gleanery.listings.records import LISTINGS, extract_listings
 from gleanery.plans.dataset import Dataset, Manifest
+from gleanery.session import concurrently
 from gleanery.sources.tables import RUN_TIME, load
 from gleanery.workspace import scratch_folder
 
@@ -72,5 +73,5 @@ def datasets_run_summary(
 ) -> DataFrame:
     """Run every dataset with one shared run time, and report on each."""
     root = output_root or scratch_folder(spark, "datasets")
-    runs = [run_dataset(spark, name, data_dir, root, run_time) for name in EXTRACTIONS]
-    return reduce(DataFrame.unionByName, runs)
+    runs = [partial(run_dataset, spark, name, data_dir, root, run_time) for name in EXTRACTIONS]
+    return reduce(DataFrame.unionByName, concurrently(spark, *runs))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import end_of_utc_day
-from gleanery.operators.joins import lookup
 from gleanery.operators.running import totals_as_of
 from gleanery.sources.tables import load
+from gleanery.workspace import checkpointed
 
-_DATASET = ("dataset_id",)
+_BEFORE_ALL = -(2**63)
 # With this many counters, a frequent-items sketch is off by under 0.2% of all rows.
 _TRACKED_DATASETS = 2000
 
@@ -23,6 +23,21 @@ def _tagged_day() -> Column:
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
+def _timelines(log: DataFrame) -> DataFrame:
+    """Each dataset's snapshots, once in the order of their ids and once in that of their times.
+
+    Both orders open with a row that only says that the dataset is `_known`.
+    """
+    both_orders = F.explode(F.lit([True, False])).alias("_by_id")
+    position = F.when(F.col("_by_id"), F.col("snapshot_id")).otherwise(F.unix_micros("created_at"))
+    snapshots = log.select("*", both_orders).withColumns(
+        {"_position": position, "_newest": F.struct(position, "snapshot_id", "created_at")}
+    )
+    datasets = log.select("dataset_id").distinct().select("*", both_orders)
+    openings = datasets.withColumns({"_position": F.lit(_BEFORE_ALL), "_known": F.lit(True)})
+    return snapshots.unionByName(openings, allowMissingColumns=True)
+
+
 def resolve_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The snapshot that each distinct request reads, or the reason why it reads none.
 
@@ -31,24 +46,27 @@ def resolve_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     """
     by_id = F.col("snapshot_id").isNotNull()
     by_tag = ~by_id & F.col("as_of").isNull() & F.col("dataset_ref").contains("@")
-    wanted_time = F.least("requested_at", F.coalesce("as_of", end_of_utc_day(_tagged_day())))
-    parsed = requests.distinct().withColumns(
-        {
-            "dataset_id": _dataset_id(),
-            "_bad_tag": by_tag & _tagged_day().isNull(),
-            "_moment": F.when(~by_id, F.unix_micros(wanted_time)),
-        }
+    wanted_time = F.least("requested_at", F.coalesce("as_of", end_of_utc_day(F.col("_day"))))
+    parsed = requests.withColumn("_day", F.when(by_tag, _tagged_day())).select(
+        "request_id",
+        "requested_at",
+        _dataset_id().alias("dataset_id"),
+        by_id.alias("_by_id"),
+        F.coalesce("snapshot_id", F.unix_micros(wanted_time)).alias("_position"),
+        (by_tag & F.col("_day").isNull()).alias("_bad_tag"),
+    )
+    found = totals_as_of(
+        checkpointed(parsed.distinct()),
+        _timelines(log),
+        ["dataset_id", "_by_id"],
+        "_position",
+        {"_newest": F.max, "_known": F.max},
     )
 
-    version = F.struct("created_at", "snapshot_id")
-    writes = log.withColumns({"_moment": F.unix_micros("created_at"), "_newest": version})
-    named = log.select(*_DATASET, "snapshot_id", version.alias("_named"))
-    known = log.select(*_DATASET, F.lit(True).alias("_known")).distinct()
-    found = totals_as_of(parsed, writes, _DATASET, "_moment", {"_newest": F.max})
-    found = lookup(lookup(found, named, [*_DATASET, "snapshot_id"]), known, _DATASET)
-
-    existed = F.col("_named.created_at") <= F.col("requested_at")
-    picked = F.when(existed, F.col("_named")).when(~F.col("_bad_tag"), F.col("_newest"))
+    newest = F.col("_newest")
+    is_meant = ~F.col("_by_id") | (newest["snapshot_id"] == F.col("_position"))
+    existed = newest["created_at"] <= F.col("requested_at")
+    picked = F.when(is_meant & existed & ~F.col("_bad_tag"), newest)
     outcome = (
         F.when(F.col("_known").isNull(), "unknown_dataset")
         .when(F.col("_bad_tag"), "bad_tag")
@@ -57,7 +75,7 @@ def resolve_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
     return found.select(
         "request_id",
-        *_DATASET,
+        "dataset_id",
         outcome.alias("outcome"),
         picked["snapshot_id"].alias("resolved_snapshot_id"),
         picked["created_at"].alias("created_at"),

@@ -66,7 +66,9 @@ def assess_readings(feed: DataFrame) -> DataFrame:
     winners = latest_readings(feed.where(fault.isNull())).select(
         "reading_id", F.lit(PUBLISHED).alias("verdict")
     )
-    readings = feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries"))
+    # Rows of one id are copies. Grouped by the id alone, they are already placed for the join.
+    values = [F.first(name).alias(name) for name in feed.columns if name != "reading_id"]
+    readings = feed.groupBy("reading_id").agg(*values, F.count("*").alias("deliveries"))
     verdict = F.coalesce(fault, "verdict", F.lit("superseded"))
     return readings.join(winners, "reading_id", "left").withColumn("verdict", verdict)
 
@@ -74,7 +76,7 @@ def assess_readings(feed: DataFrame) -> DataFrame:
 def stored_climate(spark: SparkSession, data_dir: str, output_root: str | None = None) -> Dataset:
     """The climate dataset below `output_root`. The archive is its first version if it has none."""
     dataset = Dataset(spark, CLIMATE, output_root)
-    if not dataset.table.written_ids():
+    if not dataset.table.last_id():
         dataset.table.replace(load(spark, data_dir, "climate_archive"))
     return dataset
 

@@ -1,5 +1,6 @@
 """Loading the weather feed into the stored climate table."""
 
+import dataclasses
 from collections.abc import Iterator
 from datetime import date
 
@@ -14,23 +15,26 @@ from gleanery.climate.feed import (
     STATION_DAY,
     assess_readings,
     clean_readings,
+    latest_readings,
     stored_climate,
     typed_readings,
 )
 from gleanery.functions.times import utc_date
+from gleanery.operators.dedupe import first_per_key
 from gleanery.operators.joins import lookup
 from gleanery.plans.dataset import Dataset, RunSummary
-from gleanery.plans.refresh import append_after_mark, high_water_mark, insert_missing
+from gleanery.plans.refresh import (
+    append_after_mark,
+    high_water_mark,
+    insert_missing,
+    stage_after_mark,
+)
+from gleanery.session import concurrently
 from gleanery.sources.json_files import read_json, write_json
 from gleanery.sources.parquet import Layout
 from gleanery.sources.tables import SCHEMAS, load
 from gleanery.sources.versioned import Snapshot, VersionedTable
-from gleanery.workspace import (
-    checkpointed,
-    checkpointed_with_count,
-    scratch_folder,
-    temporary_table,
-)
+from gleanery.workspace import checkpointed, checkpointed_with_count, scratch_folder
 
 _MONTHLY_PROGRESS = "monthly loads"
 
@@ -49,11 +53,9 @@ def load_new_days(dataset: Dataset, feed: DataFrame) -> RunSummary:
 
 def backfill_late_days(table: VersionedTable, feed: DataFrame) -> DataFrame:
     """Insert the station days up to the table's newest day that it lacks, and return them."""
-    stored = table.read(table.head())
-    mark = high_water_mark(stored, "date", FIRST_MARK)
-    late = feed.where(F.col("station_id").isNotNull() & (F.col("date") <= mark))
-    with temporary_table(table.spark, clean_readings(late).select(*stored.columns)) as readings:
-        return table.read_written(insert_missing(table, readings, STATION_DAY))
+    mark = high_water_mark(table.read(table.head()), "date", FIRST_MARK)
+    late = typed_readings(feed).where(F.col("station_id").isNotNull() & (F.col("date") <= mark))
+    return table.read_written(insert_missing(table, late, STATION_DAY, latest_readings))
 
 
 def load_by_station(table: VersionedTable, feed: DataFrame) -> DataFrame:
@@ -112,15 +114,10 @@ def pending_loads(table: VersionedTable, by_run: DataFrame) -> Iterator[Snapshot
     done = date.fromisoformat(table.head().progress.get(_MONTHLY_PROGRESS, date.min.isoformat()))
     months = [month for (month,) in by_run.select("run_month").distinct().collect()]
     for month in sorted(month for month in months if month > done):
-        base = table.head()
-        mark = high_water_mark(table.read(base), "date", FIRST_MARK)
-        draft = base.successor(
-            "append",
-            progress={**base.progress, _MONTHLY_PROGRESS: month.isoformat()},
-            details={"run_month": month.isoformat(), "mark": mark.isoformat()},
-        )
-        new_days = by_run.where((F.col("run_month") == month) & (F.col("date") > mark))
-        yield table.stage(draft, new_days)
+        readings = by_run.where(F.col("run_month") == month)
+        draft = stage_after_mark(table, readings, "date", FIRST_MARK)
+        progress = {**draft.progress, _MONTHLY_PROGRESS: month.isoformat()}
+        yield dataclasses.replace(draft, progress=progress)
 
 
 def load_run_by_run(table: VersionedTable, by_run: DataFrame) -> DataFrame:
@@ -128,9 +125,11 @@ def load_run_by_run(table: VersionedTable, by_run: DataFrame) -> DataFrame:
     for draft in pending_loads(table, by_run):
         table.publish(draft)
     sizes = table.read_every_version().groupBy("snapshot_id").count()
-    runs = table.history().where(F.col("details.run_month").isNotNull())
+    month = F.col("progress")[_MONTHLY_PROGRESS].cast("date")
+    versions = table.history().withColumn("run_month", month).where(month.isNotNull())
+    runs = first_per_key(versions, ["run_month"], ["snapshot_id"])
     return runs.join(sizes, "snapshot_id", "left").select(
-        F.col("details.run_month").cast("date").alias("run_month"),
+        "run_month",
         F.col("details.mark").cast("date").alias("mark"),
         F.col("rows_written").alias("rows_appended"),
         F.coalesce("count", F.lit(0)).alias("rows_after"),
@@ -142,8 +141,12 @@ def climate_full_refresh(
 ) -> DataFrame:
     """Land the feed as JSON files, replace the stored table from them, and read it back."""
     landing = scratch_folder(spark, "station_readings")
-    write_json(load(spark, data_dir, "station_readings"), landing)
-    dataset = Dataset(spark, NAMED_CLIMATE, stored_climate(spark, data_dir, output_root).root)
+    dataset = Dataset(spark, NAMED_CLIMATE, output_root)
+    concurrently(
+        spark,
+        lambda: write_json(load(spark, data_dir, "station_readings"), landing),
+        lambda: stored_climate(spark, data_dir, dataset.root),
+    )
     return dataset.table.read(refresh_from_files(dataset, landing).snapshot_id)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.climate.feed import FIRST_MARK, STATION_DAY, stored_climate
 from gleanery.operators.changes import bag_diff
-from gleanery.operators.joins import with_key_in
+from gleanery.operators.joins import BatchKeys
 from gleanery.plans.refresh import append_after_mark, delete_where, replace_where, upsert
 from gleanery.sources.tables import load
 
@@ -98,7 +98,7 @@ def climate_version_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_upsert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reissued station, what an upsert by station would remove, add and lose for good."""
     batch = load(spark, data_dir, "climate_revisions").where(F.col("station_id").isNotNull())
-    stored = with_key_in(load(spark, data_dir, "climate_archive"), batch, _STATION)
+    stored = BatchKeys(batch, _STATION).matched(load(spark, data_dir, "climate_archive"))
     dated, had, has = F.col("date").isNotNull(), F.col("removed") > 0, F.col("inserted") > 0
     return (
         stored.withColumn("_new", F.lit(False))
@@ -120,5 +120,5 @@ def climate_keyless_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net change in rows that an upsert by station makes, whenever the rows were pulled."""
     batch = load(spark, data_dir, "climate_revisions")
     # Rows that the upsert leaves alone are on both sides and would only cancel out.
-    removed = with_key_in(load(spark, data_dir, "climate_archive"), batch, _STATION)
+    removed = BatchKeys(batch, _STATION).matched(load(spark, data_dir, "climate_archive"))
     return bag_diff(removed, batch, batch.drop("extracted_at").columns)

@@ -4,6 +4,8 @@ A variant is parsed once and keeps each value's own type, so one odd member spoi
 document nor its neighbours, as it can under a fixed schema.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,19 @@ _JSON_TYPES = {
 }
 
 
+def record_type(types: Mapping[str, str]) -> str:
+    """The struct type that holds a value of the given SQL type at each dotted path.
+
+    Converting a variant to it takes one pass, where `member` takes one for every path.
+    """
+    fields = {}
+    for path, sql_type in types.items():
+        name, _, rest = path.partition(".")
+        fields.setdefault(name, {})[rest] = sql_type
+    named = [f"`{name}`:{inner.get('') or record_type(inner)}" for name, inner in fields.items()]
+    return f"struct<{', '.join(named)}>"
+
+
 def member(document: Column, path: str, sql_type: str = "variant") -> Column:
     """The value at a dotted path as `sql_type`; null if it is absent or does not convert."""
     return F.try_variant_get(document, f"$.{path}", sql_type)
@@ -35,6 +50,11 @@ def is_present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def json_type(value: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`; SQL null if absent."""
     names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])

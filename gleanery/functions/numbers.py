@@ -27,7 +27,10 @@ def whole_number(text: Column) -> Column:
 
 def plain_decimal(value: Column) -> Column:
     """A double as text without an exponent that reads back as the same double."""
-    return F.call_function("format_number", value, F.lit(_PLAIN_FORMAT))
+    # A cast is much faster than a format, and writes no exponent in this range.
+    ordinary = (F.abs(value) >= 1e-3) & (F.abs(value) < 1e7)
+    formatted = F.call_function("format_number", value, F.lit(_PLAIN_FORMAT))
+    return F.when(ordinary, value.cast("string")).otherwise(formatted)
 
 
 def millionths(value: Column) -> Column:

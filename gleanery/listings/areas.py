@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import member, text_at
+from gleanery.functions.documents import text_at
 from gleanery.functions.geometry import BOX, extent, shape_from_document, spanning_box
 from gleanery.functions.rows import all_present
 from gleanery.operators.answers import answer_elements
@@ -20,15 +20,15 @@ from gleanery.workspace import checkpointed
 
 def area_boxes(responses: DataFrame) -> DataFrame:
     """One row per area in a good response, with its id, name, geometry type and bounding box."""
-    area = F.col("element")
-    shape = shape_from_document(member(area, "geometry"))
-    return computed_once(answer_elements(responses), "_extent", extent(shape)).select(
+    areas = answer_elements(responses, "struct<id:string, name:string, geometry:variant>")
+    geometry = F.col("element.geometry")
+    return computed_once(areas, "_extent", extent(shape_from_document(geometry))).select(
         "response_id",
         "position",
         "country",
-        text_at(area, "id").alias("area_id"),
-        text_at(area, "name").alias("area_name"),
-        text_at(area, "geometry.type").alias("geometry_type"),
+        F.col("element.id").alias("area_id"),
+        F.col("element.name").alias("area_name"),
+        text_at(geometry, "type").alias("geometry_type"),
         *[f"_extent.{side}" for side in BOX],
     )
 
@@ -53,7 +53,8 @@ def group_overlapping(areas: DataFrame) -> DataFrame:
 def reassign_areas(listings: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per listing id: its area now, and the one a crawl of `areas` would file it under."""
     position = ["longitude", "latitude"]
-    placed = listings.where(F.col("id").isNotNull()).select("id", "area_name", *position).distinct()
+    named = listings.where(F.col("id").isNotNull())
+    placed = checkpointed(named.select("id", "area_name", *position).distinct())
     boxes = areas.withColumnsRenamed({"area_id": "owner", "area_name": "name"})
     return lookup(placed, covering_boxes(placed, boxes), position).select(
         "id",

@@ -16,6 +16,7 @@ from gleanery.operators.joins import lookup
 from gleanery.operators.tiling import EDGES, cut_into_tiles
 from gleanery.plans.dataset import Dataset, RunSummary
 from gleanery.plans.refresh import high_water_mark
+from gleanery.session import concurrently
 from gleanery.sources.recorded import RecordedSource
 from gleanery.sources.tables import RUN_TIME, load
 from gleanery.sources.versioned import VersionedTable
@@ -82,8 +83,12 @@ def crawl_areas(
     landing = dataset.side_table("responses")
     landed = landing.replace(request_boxes(plan_tiles(area_responses), source, policy), at=run_time)
     responses = landing.read(landed)
-    dataset.side_table("quarantine").replace(crawl_problems(responses), at=run_time)
-    return dataset.publish(extract_listings(responses, run_time), run_time, min_records)
+    _, summary = concurrently(
+        dataset.spark,
+        lambda: dataset.side_table("quarantine").replace(crawl_problems(responses), at=run_time),
+        lambda: dataset.publish(extract_listings(responses, run_time), run_time, min_records),
+    )
+    return summary
 
 
 def crawl_coverage(

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from gleanery.listings.records import LISTINGS
 from gleanery.operators.changes import keyed_diff
-from gleanery.operators.runs import STAMP_COLUMNS, change_feed, validity_periods, with_previous_run
+from gleanery.operators.runs import (
+    STAMP_COLUMNS,
+    change_feed,
+    latest_run_time,
+    run_at,
+    validity_periods,
+    with_previous_run,
+)
 from gleanery.plans.bulk import publish_runs
 from gleanery.plans.dataset import Dataset
 from gleanery.plans.reader import resolve
@@ -23,6 +30,16 @@ def publish_history(spark: SparkSession, data_dir: str, output_root: str | None
     return dataset
 
 
+def publish_current(spark: SparkSession, data_dir: str, output_root: str | None = None) -> Dataset:
+    """The listings dataset below `output_root`, begun with the newest run if it has no version."""
+    dataset = Dataset(spark, LISTINGS, output_root)
+    if not dataset.table.last_id():
+        history = load(spark, data_dir, "listing_history")
+        run_time = latest_run_time(history)
+        dataset.table.replace(run_at(history, run_time), at=run_time)
+    return dataset
+
+
 def _version_sizes(table: TableReader) -> DataFrame:
     return table.read_every_version().groupBy("snapshot_id").agg(F.count("*").alias("row_count"))
 
@@ -90,7 +107,7 @@ def listings_retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = dataset.table.restore(1)
     dataset.expire_old_versions()
     written = spark.range(1, restored.snapshot_id + 1, numPartitions=1).toDF("snapshot_id")
-    retained = F.col("snapshot_id").isin(dataset.table.kept_ids())
+    retained = F.col("snapshot_id") >= dataset.table.kept_ids().start
     sizes = _version_sizes(dataset.table)
     return written.withColumn("retained", retained).join(sizes, "snapshot_id", "left")
 

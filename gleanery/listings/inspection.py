@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import is_present, json_type, member, members_of, text_at
+from gleanery.functions.documents import is_object, is_present, json_type, record_type, text_at
 from gleanery.functions.geometry import extent, point, shape_from_document
-from gleanery.listings.records import NUMBER_MEMBERS, TEXT_MEMBERS, listing_hits, number_at
+from gleanery.listings.records import NUMBER_MEMBERS, TEXT_MEMBERS, listing_hits, read_number
 from gleanery.operators.answers import HTTP_OK, answer_elements, with_elements
 from gleanery.operators.columns import computed_once
 from gleanery.operators.members import object_members
@@ -20,8 +20,9 @@ _LISTING_SHAPES = ("Point", "Polygon", "MultiPolygon")
 def json_files_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good answers as JSON files and read their listings back without a schema."""
     elements = F.col("elements")
-    objects = F.filter(elements, lambda element: members_of(element).isNotNull())
-    good = with_elements(load(spark, data_dir, "tile_responses")).where(elements.isNotNull())
+    objects = F.filter(elements, is_object)
+    responses = load(spark, data_dir, "tile_responses")
+    good = with_elements(responses, "variant").where(elements.isNotNull())
     # Spark reads an array as rows only if all its elements are objects, so others are taken out.
     document = F.when(F.size(objects) == F.size(elements), F.col("body"))
     folder = scratch_folder(spark, "answers")
@@ -49,20 +50,20 @@ def json_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_geometry_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every crawled copy of a listing, where its geometry comes from and what it spans."""
-    listing = F.col("element")
-    supplied = member(listing, "geometry")
+    supplied = F.col("geometry")
     located = point(F.col("longitude"), F.col("latitude"))
 
     def by_origin(from_shape: Column | str, from_coordinates: Column | str) -> Column:
         return F.when(is_present(supplied), from_shape).when(located.isNotNull(), from_coordinates)
 
-    hits = listing_hits(load(spark, data_dir, "tile_responses"))
+    responses = load(spark, data_dir, "tile_responses")
+    hits = listing_hits(responses, ["geometry", "longitude", "latitude"])
     measured = extent(by_origin(shape_from_document(supplied), located))
     return computed_once(hits, "_extent", measured).select(
         "response_id",
         "position",
         by_origin("shape", "coordinates").otherwise("none").alias("origin"),
-        by_origin(text_at(listing, "geometry.type"), "Point").alias("geometry_type"),
+        by_origin(text_at(supplied, "type"), "Point").alias("geometry_type"),
         "_extent.points",
         F.col("_extent.min_lon").alias("xmin"),
         F.col("_extent.min_lat").alias("ymin"),
@@ -73,26 +74,30 @@ def listing_geometry_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and declared field, how many crawled values are missing or of the wrong type."""
-    listing = F.col("element")
-    fits = {
-        **{path: number_at(listing, path).isNotNull() for path in NUMBER_MEMBERS.values()},
-        **{path: json_type(member(listing, path)) == "string" for path in TEXT_MEMBERS.values()},
-        "geometry": text_at(listing, "geometry.type").isin(*_LISTING_SHAPES),
-    }
+    paths = [*NUMBER_MEMBERS.values(), *TEXT_MEMBERS.values(), "geometry"]
+
+    def fits(path: str, value: Column) -> Column:
+        if path in NUMBER_MEMBERS.values():
+            return read_number(value.cast("string"), path).isNotNull()
+        if path in TEXT_MEMBERS.values():
+            return json_type(value) == "string"
+        return text_at(value, "type").isin(*_LISTING_SHAPES)
 
     def tally(path: str) -> Column:
-        present = F.count_if(is_present(member(listing, path)))
+        value = F.col(f"element.{path}")
+        present = F.count_if(is_present(value))
         return F.struct(
             F.lit(path).alias("field"),
             F.count("*").alias("elements"),
             (F.count("*") - present).alias("missing"),
-            (present - F.count_if(fits[path])).alias("unfit"),
+            (present - F.count_if(fits(path, value))).alias("unfit"),
         )
 
+    responses = load(spark, data_dir, "tile_responses")
     return (
-        answer_elements(load(spark, data_dir, "tile_responses"))
+        answer_elements(responses, record_type(dict.fromkeys(paths, "variant")))
         .groupBy("country")
-        .agg(F.array(*map(tally, fits)).alias("_fields"))
+        .agg(F.array(*map(tally, paths)).alias("_fields"))
         .select("country", F.inline("_fields"))
     )
 
@@ -123,7 +128,7 @@ def crawl_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings found more than once: the areas competing for each, and its statuses."""
-    hits = listing_hits(load(spark, data_dir, "tile_responses"))
+    hits = listing_hits(load(spark, data_dir, "tile_responses"), ["id", "status"])
     return (
         hits.groupBy("id", "area_name", "status")
         .count()

@@ -1,15 +1,17 @@
 """From the tile responses of a crawl to typed listings."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import member, text_at
+from gleanery.functions.documents import record_type
 from gleanery.functions.geometry import geojson_or_point
 from gleanery.functions.numbers import finite_number, whole_number
-from gleanery.operators.answers import HTTP_OK, answer_elements, with_elements
+from gleanery.operators.answers import answer_elements, rejection, with_elements
 from gleanery.operators.dedupe import first_per_key
 from gleanery.operators.runs import stamp_run
 from gleanery.plans.dataset import Manifest
@@ -39,27 +41,32 @@ NUMBER_MEMBERS = {
     "min_price": "min_price.value",
     "max_price": "max_price.value",
 }
+_MEMBERS = {**TEXT_MEMBERS, **NUMBER_MEMBERS, "geometry": "geometry"}
 
-FAILED_STATUS = "failed_status"
-MISSING_BODY = "missing_body"
-MALFORMED_BODY = "malformed_body"
 UNREADABLE_VALUE = "unreadable_value"
 
 
-def number_at(listing: Column, path: str) -> Column:
-    """A numeric member, quoted or not; null if it is missing or unreadable."""
-    return (whole_number if path == "id" else finite_number)(text_at(listing, path))
+def read_number(text: Column, path: str) -> Column:
+    """The text of the numeric member at `path` as a number; null if it is unreadable."""
+    return whole_number(text) if path == "id" else finite_number(text)
 
 
-def listing_hits(responses: DataFrame) -> DataFrame:
-    """One typed row for every time a good response names a listing, with the response's columns."""
-    listing = F.col("element")
-    typed = {
-        **{column: text_at(listing, path) for column, path in TEXT_MEMBERS.items()},
-        **{column: number_at(listing, path) for column, path in NUMBER_MEMBERS.items()},
-    }
-    geometry = geojson_or_point(member(listing, "geometry"), F.col("longitude"), F.col("latitude"))
-    return answer_elements(responses).withColumns(typed).withColumn("geometry", geometry)
+def listing_hits(responses: DataFrame, columns: Collection[str] = tuple(_MEMBERS)) -> DataFrame:
+    """One row for every time a good response names a listing, with the response's columns.
+
+    Args:
+        columns: the published columns to read from each listing. All come typed, except that
+            `geometry` is the supplied GeoJSON as a variant.
+    """
+    paths = {column: path for column, path in _MEMBERS.items() if column in columns}
+    types = {path: "variant" if path == "geometry" else "string" for path in paths.values()}
+
+    def typed(column: str) -> Column:
+        value = F.col(f"element.{paths[column]}")
+        return read_number(value, paths[column]) if column in NUMBER_MEMBERS else value
+
+    elements = answer_elements(responses, record_type(types))
+    return elements.withColumns({column: typed(column) for column in paths}).drop("element")
 
 
 def hit_precedence() -> list[Column]:
@@ -72,17 +79,9 @@ def extract_listings(
     responses: DataFrame, run_time: datetime, keys: Sequence[str] = LISTINGS.keys
 ) -> DataFrame:
     """One stamped row per listing. All those without a readable id count as one."""
-    hits = listing_hits(responses).drop("element")
-    return stamp_run(first_per_key(hits, keys, hit_precedence()), run_time)
-
-
-def rejection() -> Column:
-    """Why a response that `with_elements` has parsed is not good; null if it is."""
-    return (
-        F.when(~F.col("status").eqNullSafe(HTTP_OK), FAILED_STATUS)
-        .when(F.col("body").isNull(), MISSING_BODY)
-        .when(F.col("elements").isNull(), MALFORMED_BODY)
-    )
+    listings = first_per_key(listing_hits(responses), keys, hit_precedence())
+    geometry = geojson_or_point(F.col("geometry"), F.col("longitude"), F.col("latitude"))
+    return stamp_run(listings.withColumn("geometry", geometry), run_time)
 
 
 def crawl_problems(responses: DataFrame) -> DataFrame:
@@ -91,24 +90,23 @@ def crawl_problems(responses: DataFrame) -> DataFrame:
     A response that is not good gives one row with its body. An unreadable number gives one with
     its `position`, its `field` and its text.
     """
-    listing = F.col("element")
+    texts = {path: F.col(f"element.{path}") for path in NUMBER_MEMBERS.values()}
+    unreadable = {
+        path: text.isNotNull() & read_number(text, path).isNull() for path, text in texts.items()
+    }
 
     def problem(reason: Column, field: str | None, content: Column) -> Column:
         named = F.lit(field).cast("string")
         return F.struct(reason.alias("reason"), named.alias("field"), content.alias("content"))
 
-    def unreadable(path: str) -> Column:
-        text = text_at(listing, path)
-        reason = F.when(text.isNotNull() & number_at(listing, path).isNull(), UNREADABLE_VALUE)
-        return problem(reason, path, text)
-
     origin = ("response_id", "country", "area_name", "status")
     rejected = problem(rejection(), None, F.when(F.col("elements").isNull(), F.col("body")))
-    candidates = F.array("_rejected", *map(unreadable, NUMBER_MEMBERS.values()))
+    of_values = [problem(F.when(unreadable[p], UNREADABLE_VALUE), p, texts[p]) for p in texts]
     return (
-        with_elements(responses)
+        with_elements(responses, record_type(dict.fromkeys(texts, "string")))
         .withColumn("_rejected", rejected)
         .select(*origin, "_rejected", F.posexplode_outer("elements").alias("position", "element"))
-        .select(*origin, "position", F.inline(candidates))
+        .where(reduce(operator.or_, unreadable.values(), F.col("_rejected.reason").isNotNull()))
+        .select(*origin, "position", F.inline(F.array("_rejected", *of_values)))
         .where(F.col("reason").isNotNull())
     )

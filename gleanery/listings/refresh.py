@@ -6,16 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.listings.records import (
-    LISTINGS,
-    MALFORMED_BODY,
-    UNREADABLE_VALUE,
-    crawl_problems,
-    extract_listings,
-)
+from gleanery.listings.history import publish_current
+from gleanery.listings.records import LISTINGS, UNREADABLE_VALUE, crawl_problems, extract_listings
+from gleanery.operators.answers import MALFORMED_BODY
 from gleanery.operators.changes import keyed_diff
-from gleanery.operators.runs import STAMP_COLUMNS, latest_run, run_times
-from gleanery.plans.bulk import TableFamily, publish_runs
+from gleanery.operators.runs import STAMP_COLUMNS, latest_run_time, run_at
+from gleanery.plans.bulk import TableFamily
 from gleanery.plans.dataset import Dataset
 from gleanery.sources.tables import RUN_TIME, load
 from gleanery.workspace import checkpointed, scratch_folder
@@ -70,11 +66,15 @@ def refresh_strictly(countries: TableFamily, responses: DataFrame, run_time: dat
     )
 
 
-def listings_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_monthly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """Publish this month's crawl over last month's listings, and list what changed."""
-    dataset = Dataset(spark, LISTINGS)
-    publish_runs(dataset.table, latest_run(load(spark, data_dir, "listing_history")))
-    changes = refresh_listings(dataset, load(spark, data_dir, "tile_responses"), RUN_TIME)
+    dataset = publish_current(spark, data_dir, output_root)
+    changes = refresh_listings(dataset, load(spark, data_dir, "tile_responses"), run_time)
     shown = [(side, column) for column in ("min_price", "status") for side in ("old", "new")]
     return changes.select(
         "id", "operation", *[F.col(side)[name].alias(f"{side}_{name}") for side, name in shown]
@@ -86,5 +86,6 @@ def listings_strict_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load(spark, data_dir, "tile_responses")
     history = load(spark, data_dir, "listing_history")
     countries = TableFamily(scratch_folder(spark, "countries"), LISTINGS, responses, "country")
-    countries.replace(latest_run(history), countries.tables, max(run_times(history), default=None))
+    last_month = latest_run_time(history)
+    countries.replace(run_at(history, last_month), countries.tables, last_month)
     return refresh_strictly(countries, responses, RUN_TIME).drop("first_bad_response")

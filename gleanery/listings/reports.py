@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.listings.records import LISTINGS
+from gleanery.listings.history import publish_current
 from gleanery.operators.columns import largest_first
 from gleanery.operators.quality import coverage_report
 from gleanery.operators.runs import latest_run
-from gleanery.plans.bulk import publish_runs
-from gleanery.plans.dataset import Dataset
 from gleanery.plans.reader import query_dataset
 from gleanery.sources.tables import load
 
@@ -46,9 +44,8 @@ def listings_preview(
 
 def dataset_sql_query(spark: SparkSession, data_dir: str, sql: str = LARGE_DEVELOPERS) -> DataFrame:
     """Publish the current listings and run a reader's SQL on them as the table `data`."""
-    dataset = Dataset(spark, LISTINGS)
-    publish_runs(dataset.table, latest_run(load(spark, data_dir, "listing_history")))
-    return query_dataset(spark, dataset.root, LISTINGS.dataset_id, sql)
+    dataset = publish_current(spark, data_dir)
+    return query_dataset(spark, dataset.root, dataset.manifest.dataset_id, sql)
 
 
 def listings_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:

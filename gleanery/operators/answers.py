@@ -3,32 +3,51 @@
 A response is good if it has status 200 and its body is one complete JSON array.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.columns import computed_once
 
 HTTP_OK = 200
+# The cheapest type to convert elements to, for jobs that only count them.
+UNREAD = "boolean"
 
+FAILED_STATUS = "failed_status"
+MISSING_BODY = "missing_body"
+MALFORMED_BODY = "malformed_body"
 
-def with_elements(responses: DataFrame) -> DataFrame:
-    """Add `elements`: a good response's array as variants, and null for any other response."""
+
+def with_elements(responses: DataFrame, element_type: str = UNREAD) -> DataFrame:
+    """Add `elements`: a good response's array, and null for any other response.
+
+    Args:
+        element_type: the SQL type to convert each element to, such as `variant` or a
+            `record_type`. What does not convert becomes null and spoils nothing around it.
+    """
     # Spark's parser ignores whatever follows the first value. Inside an envelope, text after the
     # array is a syntax error or hides the closing member.
     envelope = F.concat(F.lit('{"elements":'), "body", F.lit(',"end_of_body":true}'))
-    opened = F.try_variant_get(
-        F.try_parse_json(envelope), "$", "struct<elements:array<variant>, end_of_body:boolean>"
-    )
+    form = f"struct<elements:array<{element_type}>, end_of_body:boolean>"
+    opened = F.try_variant_get(F.try_parse_json(envelope), "$", form)
     parsed = computed_once(responses, "_parsed", F.when(F.col("status") == HTTP_OK, opened))
     elements = F.when(F.col("_parsed.end_of_body"), F.col("_parsed.elements"))
     return parsed.withColumn("elements", elements).drop("_parsed")
 
 
-def answer_elements(responses: DataFrame) -> DataFrame:
-    """One row per element of each good response, as a variant `element` with its `position`.
+def answer_elements(responses: DataFrame, element_type: str = "variant") -> DataFrame:
+    """One row per element of each good response, as `element` with its `position`.
 
     The response's other columns are carried along, except for `status` and `body`.
     """
     carried = [name for name in responses.columns if name not in ("status", "body")]
-    parsed = with_elements(responses.where(F.col("status") == HTTP_OK))
+    parsed = with_elements(responses.where(F.col("status") == HTTP_OK), element_type)
     return parsed.select(*carried, F.posexplode("elements").alias("position", "element"))
+
+
+def rejection() -> Column:
+    """Why a response that `with_elements` has parsed is not good; null if it is."""
+    return (
+        F.when(~F.col("status").eqNullSafe(HTTP_OK), FAILED_STATUS)
+        .when(F.col("body").isNull(), MISSING_BODY)
+        .when(F.col("elements").isNull(), MALFORMED_BODY)
+    )

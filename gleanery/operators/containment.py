@@ -12,6 +12,7 @@ from gleanery.operators.grid import (
     FINEST_LEVEL,
     cells_with_more_than,
     cut_boxes,
+    levels_for,
     place_points,
 )
 from gleanery.operators.joins import lookup
@@ -24,13 +25,12 @@ def _merged(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("owners").alias("owners"), F.min("name").alias("name"))
 
 
-def _weighted_boxes(boxes: DataFrame) -> DataFrame:
+def _weighted_boxes(owned: DataFrame) -> DataFrame:
     """Each distinct box with its number of `owners` and their smallest `name`.
 
     An owner of several different boxes could be counted twice, so its boxes stay apart from the
     others and keep it in `owner`.
     """
-    owned = checkpointed(boxes.groupBy("owner", *BOX).agg(F.min("name").alias("name")))
     several = owned.groupBy("owner").count().where(F.col("count") > 1)
     marked = lookup(owned, several, ["owner"]).withColumns(
         {"owner": F.when(F.col("count").isNotNull(), F.col("owner")), "owners": F.lit(1)}
@@ -44,7 +44,7 @@ def _matches(points: DataFrame, pieces: DataFrame) -> DataFrame:
     return found.select(*_POINT, "owner", "owners", "name")
 
 
-def covering_boxes(points: DataFrame, boxes: DataFrame, crowd: int = 64) -> DataFrame:
+def covering_boxes(points: DataFrame, boxes: DataFrame, crowd: int = 256) -> DataFrame:
     """For each covered position, how many `owners` have a box around it and the smallest `name`.
 
     A cell is joined once it holds at most `crowd` positions or at most `crowd` different pieces,
@@ -56,9 +56,10 @@ def covering_boxes(points: DataFrame, boxes: DataFrame, crowd: int = 64) -> Data
         boxes: rows with an `owner`, a `name` and the `BOX` columns; edges are inside.
     """
     positions = points.select(*_POINT).where(all_present(_POINT)).distinct()
-    pieces = _weighted_boxes(boxes.where(all_present(["owner", *BOX])))
-    matches = []
-    for level in range(FINEST_LEVEL + 1):
+    located = boxes.where(all_present(["owner", *BOX]))
+    owned = checkpointed(located.groupBy("owner", *BOX).agg(F.min("name").alias("name")))
+    pieces, matches = _weighted_boxes(owned), []
+    for level in levels_for(owned):
         positions = checkpointed(place_points(positions, level))
         pieces = checkpointed(_merged(cut_boxes(pieces, level), *CELL, *BOX, "owner"))
         busy = [cells_with_more_than(rows, crowd) for rows in (pieces, positions)]

@@ -15,11 +15,33 @@ FINEST_LEVEL = 18
 
 _COARSEST_DEGREES = 4.0
 _SPLIT = 4
+# How many pieces the first cut may make of the average box, and of the largest.
+_PIECES_ON_AVERAGE = 9
+_PIECES_AT_MOST = 100_000
+
+
+def _cell_degrees(level: int) -> float:
+    return _COARSEST_DEGREES / _SPLIT**level
+
+
+def _on_globe(coordinate: str) -> Column:
+    return F.greatest(F.least(coordinate, F.lit(180.0)), F.lit(-180.0))
 
 
 def _index(coordinate: str, level: int) -> Column:
-    on_globe = F.greatest(F.least(coordinate, F.lit(180.0)), F.lit(-180.0))
-    return F.floor(on_globe / (_COARSEST_DEGREES / _SPLIT**level))
+    return F.floor(_on_globe(coordinate) / _cell_degrees(level))
+
+
+def levels_for(boxes: DataFrame) -> range:
+    """The levels to work through, from the finest that cuts `boxes` into only a few pieces each."""
+    width, height = (_on_globe(f"max_{axis}") - _on_globe(f"min_{axis}") for axis in ("lon", "lat"))
+
+    def suits(level: int) -> Column:
+        pieces = (width / _cell_degrees(level) + 1) * (height / _cell_degrees(level) + 1)
+        return (F.avg(pieces) <= _PIECES_ON_AVERAGE) & (F.max(pieces) <= _PIECES_AT_MOST)
+
+    verdicts = boxes.agg(*map(suits, range(1, FINEST_LEVEL // 2))).first()
+    return range(verdicts.count(True), FINEST_LEVEL + 1)
 
 
 def place_points(points: DataFrame, level: int) -> DataFrame:
@@ -29,12 +51,13 @@ def place_points(points: DataFrame, level: int) -> DataFrame:
 
 
 def cut_boxes(boxes: DataFrame, level: int) -> DataFrame:
-    """Cut whole boxes into the cells of level 0, or pieces into the cells of the next `level`."""
+    """Cut whole boxes, or the pieces of the level before, into the cells of `level`."""
+    are_pieces = "level" in boxes.columns
     for axis in ("lon", "lat"):
         low, high, cell = f"min_{axis}", f"max_{axis}", f"cell_{axis}"
         first = start = _index(low, level)
         last = end = _index(high, level)
-        if level:
+        if are_pieces:
             start = F.greatest(first, F.col(cell) * _SPLIT)
             end = F.least(last, F.col(cell) * _SPLIT + (_SPLIT - 1))
         boxes = boxes.withColumn(cell, F.explode(F.sequence(start, end))).withColumns(

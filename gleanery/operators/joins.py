@@ -7,12 +7,19 @@ condition hashes differently from the aggregation and so restores that shuffle.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.rows import all_present
 
+# The session setting for how many bytes of keys may be broadcast, and its default.
+BROADCAST_SETTING = "spark.gleanery.broadcastKeyBytes"
+_BROADCAST_BYTES = 8 * 2**20
+# What Spark needs to hold a value, beyond the value's own bytes.
+_OVERHEAD_BYTES = 24
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
@@ -27,11 +34,39 @@ def _complete_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).where(all_present(keys)).distinct()
 
 
-def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`. A key with a null in it matches nothing."""
-    return lookup(rows, _complete_keys(others, keys), keys, "left_semi")
-
-
 def without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that `with_key_in` leaves out, those with a null in their key among them."""
+    """The rows whose key does not occur in `others`. A key with a null in it occurs nowhere."""
     return lookup(rows, _complete_keys(others, keys), keys, "left_anti")
+
+
+class BatchKeys:
+    """The keys of a batch, for filtering a table that may be far larger.
+
+    Adaptive execution finds out that the keys are few only after it has begun to shuffle the
+    table. Measuring them beforehand spares the table that shuffle.
+    """
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self._names = list(keys)
+        self._keys = _complete_keys(batch, keys)
+
+    @cached_property
+    def are_few(self) -> bool:
+        """Whether the keys are small enough to broadcast, so that filtered rows stay in place."""
+        sizes = [F.octet_length(F.col(key).cast("string")) + _OVERHEAD_BYTES for key in self._names]
+        (size,) = self._keys.agg(F.sum(sum(sizes))).first()
+        limit = self._keys.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))
+        return (size or 0) <= int(limit)
+
+    def matched(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the batch. A key with a null in it matches nothing."""
+        return self._filter(rows, "left_semi")
+
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """The rows that `matched` leaves out."""
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.are_few:
+            return rows.join(F.broadcast(self._keys), self._names, how).select(*rows.columns)
+        return lookup(rows, self._keys, self._names, how)

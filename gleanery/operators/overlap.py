@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.geometry import BOX
 from gleanery.operators.components import merge_sets
-from gleanery.operators.grid import CELL, FINEST_LEVEL, cells_with_more_than, cut_boxes
+from gleanery.operators.grid import CELL, FINEST_LEVEL, cells_with_more_than, cut_boxes, levels_for
 from gleanery.operators.joins import lookup
 from gleanery.workspace import checkpointed, checkpointed_with_count
 
@@ -89,7 +89,7 @@ def touching_links(boxes: DataFrame, crowd: int = 512) -> DataFrame:
         boxes: rows with a unique `node` and the `BOX` columns; boxes that share a point touch.
     """
     pieces, links, settled = boxes.select("node", *BOX), [], []
-    for level in range(FINEST_LEVEL + 1):
+    for level in levels_for(pieces):
         pieces = cut_boxes(pieces, level)
         crowded, cells = checkpointed_with_count(cells_with_more_than(pieces, crowd))
         if not cells or level == FINEST_LEVEL:

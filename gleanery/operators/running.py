@@ -14,16 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
+from gleanery.session import shuffle_partitions
 
 # An aggregate that can be applied again to its own results: `F.sum`, `F.min` or `F.max`.
 Combine = Callable[[str], Column]
 
 _RANGE = "_range"
+_ROLE = "_role"
+# The order of rows at one position. What a range starts from has no role, and comes before both.
+_EVENT, _PROBE = 0, 1
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Cut points on a numeric column that has no nulls. They affect balance, never results."""
+    """The last values of ranges over an integer column. They affect balance, never results."""
 
     column: str
     cuts: Sequence[float]
@@ -31,30 +35,30 @@ class Ranges:
     @classmethod
     def balancing(cls, rows: DataFrame, column: str) -> "Ranges":
         """One range per shuffle partition, each with about the same share of `rows`."""
-        count = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+        count = max(shuffle_partitions(rows.sparkSession), 2)
         shares = [step / count for step in range(1, count)]
         return cls(column, sorted(set(rows.approxQuantile(column, shares, 0.25 / count))) or [0.0])
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the number of the range that each row falls in."""
-        splits = [-math.inf, *self.cuts, math.inf]
+        splits = [-math.inf, *[math.nextafter(cut, math.inf) for cut in self.cuts], math.inf]
         return Bucketizer(splits=splits, inputCol=self.column, outputCol=_RANGE).transform(rows)
 
+    def is_last(self) -> Column:
+        """Whether a row's value is the highest of its range, as every very common value is."""
+        value = F.col(self.column)
+        here, following = value.cast("double"), F.try_add(value, F.lit(1)).cast("double")
+        return here.isin(list(self.cuts)) & (following > here)
 
-def running(
-    rows: DataFrame,
+
+def _accumulate(
+    placed: DataFrame,
     keys: Sequence[str],
-    ranges: Ranges,
+    order: Sequence[str],
     totals: Mapping[str, Combine],
-    *,
-    include_own: bool = True,
+    last_row: int,
 ) -> DataFrame:
-    """Replace each column in `totals` by its aggregate over the key's rows up to this one.
-
-    Rows are ordered by the column of `ranges`, which must be unique within a key. Without
-    `include_own` only the rows before this one count, and the first row's totals are null.
-    """
-    placed = ranges.assign(rows)
+    """`totals` up to `last_row`, in `placed` and in one more row per range, null in `order`."""
     ranges_before = (
         Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -64,16 +68,30 @@ def running(
         .withColumns({name: combine(name).over(ranges_before) for name, combine in totals.items()})
     )
     so_far = (
-        Window.partitionBy(*keys, _RANGE)
-        .orderBy(F.asc_nulls_first(ranges.column))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_own else -1)
-    )
-    return (
-        placed.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name, combine in totals.items()})
-        .where(F.col(ranges.column).isNotNull())
-        .drop(_RANGE)
+        Window.partitionBy(F.xxhash64(*keys, _RANGE), *keys, _RANGE)
+        .orderBy(*map(F.asc_nulls_first, order))
+        .rowsBetween(Window.unboundedPreceding, last_row)
     )
+    both = placed.unionByName(brought_forward, allowMissingColumns=True)
+    return both.withColumns({name: combine(name).over(so_far) for name, combine in totals.items()})
+
+
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ranges: Ranges,
+    totals: Mapping[str, Combine],
+    *,
+    include_own: bool = True,
+) -> DataFrame:
+    """Replace each column in `totals` by its aggregate over the key's rows up to this one.
+
+    Rows are ordered by the column of `ranges`, which must be unique within a key and never null.
+    Without `include_own` only the rows before this one count, and the first row's totals are null.
+    """
+    last_row = Window.currentRow if include_own else -1
+    totalled = _accumulate(ranges.assign(rows), keys, [ranges.column], totals, last_row)
+    return totalled.where(F.col(ranges.column).isNotNull()).drop(_RANGE)
 
 
 def totals_as_of(
@@ -86,15 +104,26 @@ def totals_as_of(
     """Add to each probe the `totals` over its key's events at or before its `position`.
 
     With `F.max` over a struct that starts with the position, this is an as-of join. Probes and
-    events are merged in order rather than paired, so the work is linear in their number.
+    events are merged in order rather than paired, so the work is one shuffle of both. A probe
+    without a position gets nulls.
     """
-    place = [*keys, position]
-    timeline = events.select(*place, *totals).unionByName(
-        probes.select(*place), allowMissingColumns=True
+    place = F.col(position)
+    happened = events.where(place.isNotNull()).select(*keys, position, *totals)
+    timeline = probes.withColumn(_ROLE, F.lit(_PROBE)).unionByName(
+        happened.withColumn(_ROLE, F.lit(_EVENT)), allowMissingColumns=True
     )
-    timeline = timeline.where(F.col(position).isNotNull())
-    steps = timeline.groupBy(*place).agg(*[combine(n).alias(n) for n, combine in totals.items()])
-    return lookup(probes, running(steps, keys, Ranges.balancing(timeline, position), totals), place)
+    ranges = Ranges.balancing(timeline, position)
+
+    # Any number of rows may share the last position of a range. Their order is free as long as
+    # events come before probes, so they are dealt into further ranges between it and the next.
+    shares = shuffle_partitions(probes.sparkSession)
+    share = F.col(_ROLE) * shares + F.pmod(F.xxhash64(*timeline.columns), F.lit(shares))
+    fraction = F.when(ranges.is_last() | place.isNull(), (share + 1) / (2 * shares + 1))
+    dealt = F.coalesce(_RANGE, F.lit(-1.0)) + F.coalesce(fraction, F.lit(0.0))
+    placed = ranges.assign(timeline).withColumn(_RANGE, dealt)
+
+    totalled = _accumulate(placed, keys, [position, _ROLE], totals, Window.currentRow)
+    return totalled.where(F.col(_ROLE) == _PROBE).drop(_RANGE, _ROLE)
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], column: str, rank: str) -> DataFrame:

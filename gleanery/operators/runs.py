@@ -29,18 +29,20 @@ def latest_run(history: DataFrame) -> DataFrame:
     return history.where(F.col("extracted_at") == history.agg(F.max("extracted_at")).scalar())
 
 
-def _distinct_runs(history: DataFrame) -> DataFrame:
-    return history.select(F.unix_micros("extracted_at").alias("_micros")).distinct()
+def latest_run_time(history: DataFrame) -> datetime | None:
+    """The time of the newest run, if there is any."""
+    (micros,) = history.agg(F.unix_micros(F.max("extracted_at"))).first()
+    return None if micros is None else from_micros(micros)
 
 
-def run_times(history: DataFrame) -> list[datetime]:
-    """The time of each run, oldest first, for jobs that publish one version per run."""
-    return sorted(from_micros(micros) for (micros,) in _distinct_runs(history).collect())
+def run_at(history: DataFrame, run_time: datetime | None) -> DataFrame:
+    """The rows of the run at exactly that time."""
+    return history.where(F.col("extracted_at") == F.lit(run_time))
 
 
 def number_runs(history: DataFrame, inline_runs: int = _INLINE_RUNS) -> DataFrame:
     """Add `run`, counting runs from 1 in time order, and `next_run_at`, null for the last."""
-    runs = _distinct_runs(history)
+    runs = history.select(F.unix_micros("extracted_at").alias("_micros")).distinct()
     few = sorted(micros for (micros,) in runs.take(inline_runs + 1))
     if len(few) <= inline_runs:
         times = F.lit(few).cast("array<bigint>")

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.session import shuffle_partitions
+
 TILE_STEP = Decimal("0.03")
 # West, north, east and south.
 EDGES = ("tl_long", "tl_lat", "br_long", "br_lat")
@@ -29,7 +31,7 @@ def cut_into_tiles(boxes: DataFrame, step: Decimal = TILE_STEP) -> DataFrame:
 
     column, row = F.col("col_idx"), F.col("row_idx")
     # Exploding adds no tasks, so the columns of a large box are dealt out before they get rows.
-    tasks = int(boxes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(boxes.sparkSession)
     strips = boxes.withColumn("col_idx", _indexes("min_lon", "max_lon", step)).repartition(tasks)
     return strips.withColumn("row_idx", _indexes("min_lat", "max_lat", step)).withColumns(
         {

@@ -1,8 +1,11 @@
 """Ways to bring a published table up to date. Each publishes exactly one version.
 
-Those that match keys read their batch more than once. A batch that is costly or not repeatable
-should be stored first, for instance with `temporary_table`. Further keyword arguments go to
-`VersionedTable.publish`.
+Only the folders that hold affected rows are written again, and as long as a batch has few keys,
+the other rows of those folders are copied without a shuffle.
+
+Refreshes that match keys read their batch more than once. A batch that is costly or not
+repeatable should be stored first, for instance with `temporary_table`. Further keyword arguments
+go to `VersionedTable.publish`.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import with_key_in, without_key_in
+from gleanery.operators.joins import BatchKeys, without_key_in
 from gleanery.sources.versioned import Snapshot, VersionedTable, conform
 
 Mark = date | int | None
@@ -31,6 +34,20 @@ def high_water_mark(rows: DataFrame, cursor: str, default: Mark = None) -> Mark:
     return default if mark is None else mark
 
 
+def stage_after_mark(
+    table: VersionedTable, batch: DataFrame, cursor: str, default: Mark = None
+) -> Snapshot:
+    """The unpublished version that `append_after_mark` makes. Its details name the mark."""
+    base = table.head()
+    # What the last load appended lies beyond all else, so the rest need not be read again.
+    follows_load = base.details.get("cursor") == cursor and base.rows_written > 0
+    newest = table.read_written(base) if follows_load else table.read(base)
+    mark = high_water_mark(newest, cursor, default) if base.folders else default
+    newer = batch.where(F.col(cursor).isNotNull() if mark is None else F.col(cursor) > mark)
+    details = {"cursor": cursor, "mark": None if mark is None else str(mark)}
+    return table.stage(base.successor("append", details=details), newer)
+
+
 def append_after_mark(
     table: VersionedTable, batch: DataFrame, cursor: str, default: Mark = None, **publishing
 ) -> Snapshot:
@@ -38,40 +55,58 @@ def append_after_mark(
 
     An empty table has the mark `default`; without one, it takes every row that has a cursor.
     """
-    base = table.head()
-    mark = high_water_mark(table.read(base), cursor, default) if base.folders else default
-    newer = batch.where(F.col(cursor).isNotNull() if mark is None else F.col(cursor) > mark)
-    return table.publish(table.stage(base.successor("append"), newer), **publishing)
+    return table.publish(stage_after_mark(table, batch, cursor, default), **publishing)
 
 
 def insert_missing(
     table: VersionedTable,
     batch: DataFrame,
     keys: Sequence[str],
+    choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     *,
     keys_decide_folder: bool = False,
     **publishing,
 ) -> Snapshot:
-    """Append the rows whose key the table does not have. For `keys_decide_folder`, see `merge`."""
+    """Append the rows whose key the table does not have.
+
+    Args:
+        choose: reduces those rows to the ones to store, where a key may come several times.
+        keys_decide_folder: rows with the same key always lie in the same folder, so the other
+            folders need not even be searched.
+    """
     base = table.head()
-    stored = table.read_alongside(base, batch) if keys_decide_folder else table.read(base)
-    # Narrowing the table to the batch's keys first lets a small batch spare it a shuffle.
-    missing = without_key_in(batch, with_key_in(stored, batch, keys), keys)
-    return table.publish(table.stage(base.successor("append"), missing), **publishing)
+    if base.folders:
+        stored = table.read_alongside(base, batch) if keys_decide_folder else table.read(base)
+        incoming = BatchKeys(batch, keys)
+        known = incoming.matched(stored) if incoming.are_few else stored
+        batch = without_key_in(batch, known, keys)
+    return table.publish(table.stage(base.successor("append"), choose(batch)), **publishing)
 
 
-def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publishing) -> Snapshot:
+def upsert(
+    table: VersionedTable,
+    batch: DataFrame,
+    keys: Sequence[str],
+    *,
+    keys_decide_folder: bool = False,
+    **publishing,
+) -> Snapshot:
     """Remove every stored row whose key is in `batch`, and insert the whole batch.
 
     Keys need not be unique on either side: keyed by station, this replaces a station's whole
-    record. A key with a null in it matches nothing.
+    record. A key with a null in it matches nothing. For `keys_decide_folder`, see
+    `insert_missing`.
     """
-    return table.rewrite(
-        "upsert",
-        lambda stored: with_key_in(stored, batch, keys),
-        lambda stored: _together(without_key_in(stored, batch, keys), batch),
-        **publishing,
-    )
+    base, incoming = table.head(), BatchKeys(batch, keys)
+    if not base.folders:
+        return table.publish(table.stage(base.successor("upsert"), batch), **publishing)
+    near = batch if keys_decide_folder else None
+    draft, stored = table.take_out(base.successor("upsert"), incoming.matched, alongside=near)
+    if incoming.are_few:
+        staged = table.stage(draft, batch, copied=incoming.unmatched(stored))
+    else:
+        staged = table.stage(draft, _together(incoming.unmatched(stored), batch))
+    return table.publish(staged, **publishing)
 
 
 def merge(
@@ -86,37 +121,41 @@ def merge(
     """Fold `batch` into a table that has one row per key, none of them null.
 
     Args:
-        combine: reduces stored and new rows together to one row per key.
-        keys_decide_folder: rows with the same key always lie in the same folder, so the other
-            folders need not even be searched.
+        combine: reduces stored and new rows together to at most one row per key. Columns that
+            only the batch has are null in the stored rows.
+        keys_decide_folder: see `insert_missing`.
     """
-    return table.rewrite(
-        "upsert",
-        lambda stored: with_key_in(stored, batch, keys),
-        lambda stored: combine(_together(stored, batch)),
-        alongside=batch if keys_decide_folder else None,
-        **publishing,
-    )
+    base, incoming = table.head(), BatchKeys(batch, keys)
+    draft = base.successor("upsert")
+    if not base.folders:
+        return table.publish(table.stage(draft, combine(batch)), **publishing)
+
+    def folded(stored: DataFrame) -> DataFrame:
+        return combine(stored.unionByName(batch, allowMissingColumns=True))
+
+    near = batch if keys_decide_folder else None
+    if incoming.are_few:
+        draft, stored = table.take_out(draft, incoming.matched, alongside=near)
+        changed, unchanged = folded(incoming.matched(stored)), incoming.unmatched(stored)
+        return table.publish(table.stage(draft, changed, copied=unchanged), **publishing)
+    # A large batch has matches in nearly all its own folders; a shuffle to look would not pay.
+    affected = (lambda rows: rows) if keys_decide_folder else incoming.matched
+    draft, stored = table.take_out(draft, affected, alongside=near)
+    return table.publish(table.stage(draft, folded(stored)), **publishing)
 
 
 def delete_where(table: VersionedTable, condition: Column, **publishing) -> Snapshot:
     """Delete the rows for which `condition` is true. Where it is null, the row stays."""
-    return table.rewrite(
-        "delete",
-        lambda stored: stored.where(condition),
-        lambda stored: _except_where(stored, condition),
-        grouped=True,
-        **publishing,
-    )
+    draft = table.head().successor("delete")
+    draft, stored = table.take_out(draft, lambda rows: rows.where(condition))
+    return table.publish(table.stage(draft, copied=_except_where(stored, condition)), **publishing)
 
 
 def replace_where(
     table: VersionedTable, condition: Column, batch: DataFrame, **publishing
 ) -> Snapshot:
     """Swap the stored rows that meet `condition` for the rows of `batch` that do."""
-    return table.rewrite(
-        "upsert",
-        lambda stored: stored.where(condition),
-        lambda stored: _together(_except_where(stored, condition), batch.where(condition)),
-        **publishing,
-    )
+    draft = table.head().successor("upsert")
+    draft, stored = table.take_out(draft, lambda rows: rows.where(condition))
+    staged = table.stage(draft, batch.where(condition), copied=_except_where(stored, condition))
+    return table.publish(staged, **publishing)

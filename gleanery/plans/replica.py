@@ -1,42 +1,50 @@
-"""A downstream copy that follows a table through its change sets instead of reloading it."""
+"""A downstream copy that follows a table through its change sets instead of reloading it.
+
+Beside its keys and values, the copy has `inserted_at` and `changed_at`: the runs of each row's
+last insertion, and of its last insertion or update.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.changes import DELETE, INSERT
-from gleanery.operators.joins import with_key_in
+from gleanery.plans.refresh import merge
 from gleanery.sources.versioned import Snapshot, VersionedTable
 
 _PROGRESS = "change sets"
 
 
-def apply_changes(copy: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `copy` after `changes`, a part of a change feed that may span several runs.
-
-    Beside its keys and values, the copy has `inserted_at` and `changed_at`: the runs of each
-    row's last insertion, and of its last insertion or update. The latest event decides a row,
-    so the last change set can be applied again without effect.
-    """
-    values = [name for name in copy.columns if name not in (*keys, "inserted_at")]
-    operation, run_time = F.col("operation"), F.col("extracted_at")
-    events = changes.withColumns(
-        {"inserted_at": F.when(operation == INSERT, run_time), "changed_at": run_time}
-    ).select(*copy.columns, "operation")
+def _outcomes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What is left of each key after its latest event. A stored row has no `operation`."""
+    values = [name for name in events.columns if name not in (*keys, "inserted_at")]
     return (
-        copy.unionByName(events, allowMissingColumns=True)
-        .groupBy(*keys)
+        events.groupBy(*keys)
         .agg(
             F.max("inserted_at").alias("inserted_at"),
-            F.max_by(F.struct(*values, "operation"), "changed_at").alias("_latest"),
+            F.max_by(F.struct(*values), "changed_at").alias("_latest"),
         )
         .select(*keys, "inserted_at", "_latest.*")
-        .where(~operation.eqNullSafe(DELETE))
-        .select(*copy.columns)
+        .where(~F.col("operation").eqNullSafe(DELETE))
     )
 
 
+def apply_changes(
+    replica: VersionedTable, changes: DataFrame, keys: Sequence[str], **publishing
+) -> Snapshot:
+    """Merge into `replica` a part of a change feed, which may span several runs.
+
+    The latest event decides a row, so the last change set can be applied again without effect.
+    """
+    run_time = F.col("extracted_at")
+    events = changes.withColumns(
+        {"inserted_at": F.when(F.col("operation") == INSERT, run_time), "changed_at": run_time}
+    ).select(*replica.head().schema.names, "operation")
+    return merge(replica, events, keys, partial(_outcomes, keys=keys), **publishing)
+
+
 def sync_replica(
     replica: VersionedTable, changes: DataFrame, keys: Sequence[str], up_to_run: int
 ) -> Snapshot:
@@ -50,9 +58,4 @@ def sync_replica(
     if up_to_run <= applied:
         return state
     pending = changes.where(F.col("run").between(applied + 1, up_to_run))
-    return replica.rewrite(
-        "upsert",
-        lambda stored: with_key_in(stored, pending, keys),
-        lambda stored: apply_changes(stored, pending, keys),
-        progress={_PROGRESS: up_to_run},
-    )
+    return apply_changes(replica, pending, keys, progress={_PROGRESS: up_to_run})

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit this library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,6 +18,9 @@ SETTINGS = {
     # A JSON object that repeats a member keeps the last value instead of being malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column takes longer than building the plans does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,3 +28,15 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the shared folder come from the deployment."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("gleanery").config(map=settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Among how many tasks the session shares the result of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, run side by side so that each fills the others' lulls."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -65,6 +65,19 @@ def folders_for(rows: DataFrame, layout: Layout) -> set[str]:
     return {path for (path,) in keys.select(_folder_path(layout.folders)).collect()}
 
 
+def group_by_folder(rows: DataFrame, layout: Layout, outer_keys: Sequence[str] = ()) -> DataFrame:
+    """Shuffle `rows` so that a small folder gets one file and a huge one many writing tasks."""
+    keys = [*outer_keys, *layout.folders]
+    keyed = rows.withColumns({key: F.expr(sql) for key, sql in layout.derived.items()})
+    if layout.descending:
+        # The number of the input partition lets a long stretch of ties span several ranges.
+        order = [*keys, F.desc(layout.descending), "_origin"]
+        keyed = keyed.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
+    elif keys:
+        keyed = keyed.hint("rebalance", *keys)
+    return keyed.drop("_origin", *layout.derived)
+
+
 def write_parquet(
     rows: DataFrame,
     location: str,
@@ -75,24 +88,16 @@ def write_parquet(
 ) -> int:
     """Add `rows` to `location` as ZSTD Parquet and return how many there were.
 
-    Rows are rebalanced by folder, so a small folder gets one file and a huge one is shared
-    among many tasks.
-
     Args:
         outer_keys: columns of `rows` that name folders above those of the layout.
-        grouped: the rows come from files that are already arranged so; skip the shuffle.
+        grouped: the rows are already arranged as by `group_by_folder`; skip the shuffle.
     """
     keys = [*outer_keys, *layout.folders]
     order = [*keys, F.desc(layout.descending)] if layout.descending else keys
-    rows = _with_folder_keys(rows, layout)
-    if layout.descending:
-        # The number of the input partition lets a long stretch of ties span several ranges.
-        rows = rows.withColumn("_origin", F.spark_partition_id())
-        rows = rows.repartitionByRange(*order, "_origin").drop("_origin")
-    elif keys and not grouped:
-        rows = rows.hint("rebalance", *keys)
+    rows = rows if grouped else group_by_folder(rows, layout, outer_keys)
+    # Counted in the stage that writes, whose tasks count once however often they are tried.
     written = Observation()
-    rows = rows.observe(written, F.count("*").alias("rows"))
+    rows = _with_folder_keys(rows, layout).observe(written, F.count("*").alias("rows"))
     if order:
         rows = rows.sortWithinPartitions(*order)
     (

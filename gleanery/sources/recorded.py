@@ -5,9 +5,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.answers import HTTP_OK
 from gleanery.operators.dedupe import first_per_key
 from gleanery.operators.joins import lookup
-from gleanery.sources.web import CONTEXT, PARAMS, Answer, Request, Source
+from gleanery.sources.web import PARAMS, Answer, Endpoint, FetchPolicy, Request, Source
+
+
+class _Turnstile(Endpoint):
+    """Accepts every request at once, so that passing it only takes the rate limit's time."""
+
+    def send(self, request: Request) -> Answer:
+        return Answer(HTTP_OK, None)
 
 
 class RecordedSource(Source):
@@ -30,11 +38,12 @@ class RecordedSource(Source):
     ):
         self._recording, self._columns, self._compare_as = recording, columns, compare_as
 
-    def __getstate__(self) -> dict:
-        """Executors need none of the recording: each answer arrives beside its request."""
-        return {}
+    def answer(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+        if policy.rate_limit:
+            sent = _Turnstile().answer(requests, policy).drop("status", "body")
+        else:
+            sent = requests.withColumn("fetched_at", F.current_timestamp())
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
         schema = self._recording.schema
         recorded, asked = {}, {}
         for name, column in self._columns.items():
@@ -43,8 +52,5 @@ class RecordedSource(Source):
             asked[f"_{column}"] = self._compare_as(value)
         keys = list(recorded)
         last = first_per_key(self._recording.withColumns(recorded), keys, [F.desc("response_id")])
-        answers = last.select(*keys, "response_id", F.struct("status", "body").alias(CONTEXT))
-        return lookup(requests.withColumns(asked), answers, keys).drop(*keys)
-
-    def send(self, request: Request) -> Answer:
-        return Answer(**request.context) if request.context else Answer(None, None)
+        answers = last.select(*keys, "response_id", "status", "body")
+        return lookup(sent.withColumns(asked), answers, keys).drop(*keys)

@@ -9,6 +9,7 @@ deleted. A table has one writer at a time; a second one finds its version number
     <location>/history/000001.json
 """
 
+import bisect
 import dataclasses
 import json
 import uuid
@@ -24,12 +25,22 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions.times import in_utc
 from gleanery.sources.files import Folder, join_path
-from gleanery.sources.parquet import Layout, folders_for, read_parquet, write_parquet
+from gleanery.sources.parquet import (
+    Layout,
+    folders_for,
+    group_by_folder,
+    read_parquet,
+    write_parquet,
+)
 
 WRITE_KEY = "write_id"
 _FOLDER = "_folder"
+_EXPIRED = "expired"
 _HISTORY_SCHEMA = """snapshot_id bigint, created_at timestamp, parent_snapshot_id bigint,
-    operation string, rows_written bigint, details map<string, string>"""
+    operation string, rows_written bigint, progress map<string, string>,
+    details map<string, string>"""
+
+Notes = Mapping[str, int | str | None]
 
 
 class VersionNotFound(LookupError):
@@ -58,8 +69,8 @@ class Snapshot:
     created_at: datetime | None = None
     parent_snapshot_id: int | None = None
     rows_written: int = 0
-    progress: Mapping[str, int | str] = field(default_factory=dict)
-    details: Mapping[str, int | str] = field(default_factory=dict)
+    progress: Notes = field(default_factory=dict)
+    details: Notes = field(default_factory=dict)
 
     def successor(self, operation: str, **changes) -> "Snapshot":
         """An unpublished next version that holds the same rows unless `changes` say otherwise."""
@@ -92,6 +103,10 @@ def new_write_id(snapshot_id: int) -> str:
     return f"{snapshot_id:06d}-{uuid.uuid4().hex[:16]}"
 
 
+def _record_name(snapshot_id: int) -> str:
+    return f"{snapshot_id:06d}.json"
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns by name, in its order and types. A missing column is an error."""
     return rows.selectExpr(
@@ -108,14 +123,22 @@ class TableReader:
         self._root = Folder(spark, self.location)
         self._history = Folder(spark, join_path(self.location, "history"))
 
-    def written_ids(self) -> list[int]:
-        """The numbers of all versions ever published, oldest first."""
-        return self._numbers(".json")
+    def last_id(self) -> int:
+        """The number of the newest version, or 0 if there is none."""
+
+        def is_free(number: int) -> bool:
+            return not self._history.exists(_record_name(number))
 
-    def kept_ids(self) -> list[int]:
+        # Numbers have no gaps, so even a stream's long history is probed instead of listed.
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def kept_ids(self) -> range:
         """The numbers of the versions that have not expired, oldest first."""
-        expired_up_to = max(self._numbers(".expired"), default=0)
-        return [number for number in self.written_ids() if number > expired_up_to]
+        expired_up_to = max(map(int, self._history.names(_EXPIRED)), default=0)
+        return range(expired_up_to + 1, self.last_id() + 1)
 
     def snapshots(self) -> list[Snapshot]:
         """The versions that have not expired, oldest first."""
@@ -124,21 +147,23 @@ class TableReader:
     def snapshot(self, snapshot_id: int | None = None) -> Snapshot:
         """The version with this number, or the newest."""
         kept = self.kept_ids()
-        if not kept or snapshot_id not in (None, *kept):
-            wanted = "published version" if snapshot_id is None else f"version {snapshot_id}"
-            raise VersionNotFound(f"{self.location} has no {wanted}")
-        return self._load(kept[-1] if snapshot_id is None else snapshot_id)
+        if not kept:
+            raise VersionNotFound(f"{self.location} has no published version")
+        if snapshot_id is not None and snapshot_id not in kept:
+            raise VersionNotFound(f"{self.location} has no version {snapshot_id}")
+        return self._load(snapshot_id or kept[-1])
 
     def snapshot_as_of(self, moment: datetime) -> Snapshot:
         """The newest version created at or before `moment`."""
-        earlier = [s for s in self.snapshots() if s.created_at <= in_utc(moment)]
-        if not earlier:
+        earlier = self.history().where(F.col("created_at") <= in_utc(moment))
+        newest = earlier.orderBy(F.desc("created_at"), F.desc("snapshot_id")).first()
+        if newest is None:
             raise VersionNotFound(f"{self.location} has no version as of {moment}")
-        return max(earlier, key=lambda s: (s.created_at, s.snapshot_id))
+        return self._load(newest.snapshot_id)
 
     def history(self) -> DataFrame:
-        """One row per kept version: number, time, parent, operation and rows written."""
-        records = [join_path(self._history.location, f"{n:06d}.json") for n in self.kept_ids()]
+        """One row per kept version: its number, time, parent, operation and notes."""
+        records = [join_path(self._history.location, _record_name(n)) for n in self.kept_ids()]
         return self.spark.read.schema(_HISTORY_SCHEMA).json(records)
 
     def read(self, version: Snapshot | int | None = None) -> DataFrame:
@@ -171,12 +196,8 @@ class TableReader:
         used = {folder for snapshot in self.snapshots() for folder in snapshot.folders}
         return [join_path(self.location, f) for f in self._without(self._write_folders(), used)]
 
-    def _numbers(self, suffix: str) -> list[int]:
-        names = self._history.names()
-        return sorted(int(name.removesuffix(suffix)) for name in names if name.endswith(suffix))
-
     def _load(self, snapshot_id: int) -> Snapshot:
-        return Snapshot.from_json(self._history.read_text(f"{snapshot_id:06d}.json"))
+        return Snapshot.from_json(self._history.read_text(_record_name(snapshot_id)))
 
     def _write_folders(self) -> list[str]:
         return [name for name in self._root.names() if name.startswith(f"{WRITE_KEY}=")]
@@ -227,9 +248,8 @@ class VersionedTable(TableReader):
 
     def head(self) -> Snapshot:
         """The newest version, or the empty table if there is none yet."""
-        written = self.written_ids()
-        if written:
-            return self._load(written[-1])
+        if newest := self.last_id():
+            return self._load(newest)
         return Snapshot(0, self._schema or StructType(), self._layout or Layout())
 
     def emptied(self, base: Snapshot, schema: StructType) -> Snapshot:
@@ -237,20 +257,29 @@ class VersionedTable(TableReader):
         layout = self._layout or base.layout
         return base.successor("replace", schema=self._schema or schema, layout=layout, folders=())
 
-    def stage(self, draft: Snapshot, rows: DataFrame, *, grouped: bool = False) -> Snapshot:
-        """Write `rows` and add them to `draft`. Readers see nothing until it is published."""
+    def stage(
+        self, draft: Snapshot, rows: DataFrame | None = None, *, copied: DataFrame | None = None
+    ) -> Snapshot:
+        """Write rows and add them to `draft`. Readers see nothing until it is published.
+
+        Args:
+            rows: in any arrangement; they are shuffled to their folders.
+            copied: straight from the table's own files, so that they need no shuffle.
+        """
+        schema, layout = draft.schema or rows.schema, draft.layout
+        # An order spans all files of a folder, so there even copied rows have to move.
+        grouped = not layout.descending
+        parts = [conform(part, schema) for part in (copied, rows) if part is not None]
+        if grouped and rows is not None:
+            parts[-1] = group_by_folder(parts[-1], layout)
         folder = f"{WRITE_KEY}={new_write_id(draft.snapshot_id)}"
-        schema = draft.schema or rows.schema
         target = join_path(self.location, folder)
-        count = write_parquet(conform(rows, schema), target, draft.layout, grouped=grouped)
+        count = write_parquet(reduce(DataFrame.union, parts), target, layout, grouped=grouped)
         folders = [*draft.folders, folder] if count else draft.folders
         return dataclasses.replace(draft, schema=schema, folders=folders, rows_written=count)
 
     def publish(
-        self,
-        draft: Snapshot,
-        at: datetime | None = None,
-        progress: Mapping[str, int | str] | None = None,
+        self, draft: Snapshot, at: datetime | None = None, progress: Notes | None = None
     ) -> Snapshot:
         """Make `draft` the current version, created `at` (now by default), in one atomic step."""
         snapshot = dataclasses.replace(
@@ -259,7 +288,7 @@ class VersionedTable(TableReader):
             progress={**draft.progress, **(progress or {})},
         )
         try:
-            self._history.create(f"{snapshot.snapshot_id:06d}.json", snapshot.to_json())
+            self._history.create(_record_name(snapshot.snapshot_id), snapshot.to_json())
         except FileExistsError as taken:
             raise ConcurrentWrite(f"{self.location} changed during the write") from taken
         return snapshot
@@ -272,31 +301,25 @@ class VersionedTable(TableReader):
         """Publish a version that shares the stored files and adds `rows`."""
         return self.publish(self.stage(self.head().successor("append"), rows), **publishing)
 
-    def rewrite(
+    def take_out(
         self,
-        operation: str,
+        draft: Snapshot,
         affected: Callable[[DataFrame], DataFrame],
-        rebuild: Callable[[DataFrame], DataFrame],
-        *,
         alongside: DataFrame | None = None,
-        grouped: bool = False,
-        **publishing,
-    ) -> Snapshot:
-        """Publish one version in which only the folders that hold affected rows are rewritten.
+    ) -> tuple[Snapshot, DataFrame]:
+        """`draft` without the folders that hold affected rows, and all rows of those folders.
 
         Args:
             affected: selects the stored rows that will change, keeping their columns.
-            rebuild: turns all rows of those folders into the rows that take their place.
             alongside: look for affected rows only in the folders that these rows belong in.
         """
-        base = self.head()
-        found = affected(self._scan_alongside(base, alongside)).select(_FOLDER).distinct()
-        touched = {folder for (folder,) in found.collect()} if base.folders else set()
-        untouched = self._without(base.folders, touched)
-        opened = dataclasses.replace(base, folders=self._without(base.folders, set(untouched)))
-        draft = base.successor(operation, folders=untouched)
-        staged = self.stage(draft, rebuild(self._scan(opened)), grouped=grouped)
-        return self.publish(staged, **publishing)
+        found = affected(self._scan_alongside(draft, alongside)).select(_FOLDER).distinct()
+        untouched = self._without(draft.folders, {folder for (folder,) in found.collect()})
+        touched = self._without(draft.folders, set(untouched))
+        return (
+            dataclasses.replace(draft, folders=untouched),
+            self._scan(dataclasses.replace(draft, folders=touched)),
+        )
 
     def read_alongside(self, version: Snapshot, rows: DataFrame) -> DataFrame:
         """A version's rows in just those folders that `rows` belong in."""
@@ -314,7 +337,7 @@ class VersionedTable(TableReader):
             raise ValueError("a table keeps at least its current version")
         expiring = self.kept_ids()[:-versions]
         if expiring:
-            self._history.create(f"{expiring[-1]:06d}.expired")
+            self._history.create(f"{_EXPIRED}/{expiring[-1]:06d}")
         return self.unused_folders()
 
     def _scan_alongside(self, base: Snapshot, rows: DataFrame | None) -> DataFrame:

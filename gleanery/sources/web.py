@@ -7,8 +7,8 @@ import urllib.parse
 import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,42 +16,83 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.operators.columns import computed_once
+
 PARAMS = "params"
-CONTEXT = "_context"
 _ANSWER_COLUMNS = "fetched_at timestamp, status int, body string"
 # A timeout has no status. It, throttling and server trouble may all pass.
 _PASSING_FAILURES = (None, 429, 500, 502, 503, 504)
+# A task hands its answers back after this many, so that it never holds many bodies.
+_ANSWERS_IN_MEMORY = 256
 
 
 class Request(NamedTuple):
-    """What a source is asked. `context` is whatever its own `prepare` put beside the row."""
+    """What an endpoint is asked."""
 
     headers: Mapping[str, str]
     params: Mapping[str, str]
-    context: Any = None
 
 
 class Answer(NamedTuple):
-    """What a source said. Both parts are None if it could not be reached."""
+    """What an endpoint said. Both parts are None if it could not be reached."""
 
     status: int | None
     body: str | None
 
 
+@dataclass(frozen=True)
+class FetchPolicy:
+    """How a source is to be treated.
+
+    Attributes:
+        headers: sent with every request.
+        rate_limit: the most requests per second over all tasks, repeated tries included.
+        tasks: how many tasks share the requests; by default, one per core of the cluster.
+        tries: how often a request is sent while it meets a failure that may pass.
+        backoff_seconds: the pause before the second try; each later one waits twice as long.
+    """
+
+    headers: Mapping[str, str] = field(default_factory=lambda: {"Accept": "application/json"})
+    rate_limit: float | None = None
+    tasks: int | None = None
+    tries: int = 1
+    backoff_seconds: float = 1.0
+
+    def __post_init__(self):
+        if self.tries < 1 or (self.rate_limit is not None and self.rate_limit <= 0):
+            raise ValueError("tries and rate_limit must be positive")
+
+
 class Source(ABC):
-    """Something that answers requests. It is copied to the executors, which call `send`."""
+    """Something that answers a table of requests."""
+
+    @abstractmethod
+    def answer(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """Add `fetched_at`, `status` and `body` to rows that have their parameters in `params`."""
+
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        """A chance to work on all requests as a table before any is sent."""
-        return requests
+class Endpoint(Source):
+    """A source that takes one request at a time. It is copied to the executors."""
 
     @abstractmethod
     def send(self, request: Request) -> Answer:
         """Answer one request. A failure is an answer too, not an exception."""
 
+    def answer(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+        tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
+
+        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sender = _Sender(self, policy, tasks, TaskContext.get().partitionId())
+            for batch in batches:
+                for start in range(0, len(batch), _ANSWERS_IN_MEMORY):
+                    yield sender.with_answers(batch.slice(start, _ANSWERS_IN_MEMORY))
+
+        schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
+        return requests.repartition(tasks).mapInArrow(send_all, schema)
+
 
 @dataclass(frozen=True)
-class HttpSource(Source):
+class HttpSource(Endpoint):
     """A live endpoint that is asked with GET."""
 
     url: str
@@ -75,41 +116,27 @@ class HttpSource(Source):
             return refusal
 
 
-@dataclass(frozen=True)
-class FetchPolicy:
-    """How a source is to be treated.
-
-    Attributes:
-        headers: sent with every request.
-        rate_limit: the most requests per second over all tasks, repeated tries included.
-        tasks: how many tasks share the requests; by default, as many as a shuffle has.
-        tries: how often a request is sent while it meets a failure that may pass.
-        backoff_seconds: the pause before the second try; each later one waits twice as long.
-    """
-
-    headers: Mapping[str, str] = field(default_factory=lambda: {"Accept": "application/json"})
-    rate_limit: float | None = None
-    tasks: int | None = None
-    tries: int = 1
-    backoff_seconds: float = 1.0
-
-    def __post_init__(self):
-        if self.tries < 1 or (self.rate_limit is not None and self.rate_limit <= 0):
-            raise ValueError("tries and rate_limit must be positive")
-
-
 class _Sender:
     """Sends one task's requests within its share of the rate limit."""
 
-    def __init__(self, source: Source, policy: FetchPolicy, tasks: int, task: int):
-        self._source, self._policy = source, policy
+    def __init__(self, endpoint: Endpoint, policy: FetchPolicy, tasks: int, task: int):
+        self._endpoint, self._policy = endpoint, policy
         slot = 1 / policy.rate_limit if policy.rate_limit else 0.0
         self._interval = slot * tasks
         # Tasks start one slot apart, so that their first requests do not arrive as a burst.
         self._next_turn = time.monotonic() + slot * (task + 1)
 
-    def send(self, params: list[tuple[str, str]], context: Any) -> tuple[int, Answer]:
-        request = Request(self._policy.headers, dict(params), context)
+    def with_answers(self, requests: pa.RecordBatch) -> pa.RecordBatch:
+        times, answers = zip(*map(self._send, requests[PARAMS].to_pylist()))
+        statuses, bodies = zip(*answers)
+        return (
+            requests.append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
+            .append_column("status", pa.array(statuses, pa.int32()))
+            .append_column("body", pa.array(bodies, pa.string()))
+        )
+
+    def _send(self, params: list[tuple[str, str]]) -> tuple[int, Answer]:
+        request = Request(self._policy.headers, dict(params))
         for attempt in range(self._policy.tries):
             backoff = self._policy.backoff_seconds * 2 ** (attempt - 1) if attempt else 0.0
             wait = max(self._next_turn - time.monotonic(), backoff)
@@ -117,7 +144,7 @@ class _Sender:
                 time.sleep(wait)
             self._next_turn = time.monotonic() + self._interval
             sent_micros = time.time_ns() // 1000
-            answer = self._source.send(request)
+            answer = self._endpoint.send(request)
             if answer.status not in _PASSING_FAILURES:
                 break
         return sent_micros, answer
@@ -134,30 +161,9 @@ def fetch(
     Failed requests stay as rows. Every action on the result sends the requests again, so store
     it once and let later steps read what was stored.
     """
-    tasks = policy.tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = [part for name, value in params.items() for part in (F.lit(name), value.cast("string"))]
-    requests = source.prepare(
-        rows.withColumn(PARAMS, F.create_map(*pairs).cast("map<string,string>"))
-    )
-    carried = [column for column in requests.schema if column.name != CONTEXT]
-    names = [column.name for column in carried]
-
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = _Sender(source, policy, tasks, TaskContext.get().partitionId())
-        for batch in batches:
-            has_context = CONTEXT in batch.schema.names
-            contexts = batch[CONTEXT].to_pylist() if has_context else [None] * len(batch)
-            sent = list(map(sender.send, batch[PARAMS].to_pylist(), contexts))
-            times = pa.array([micros for micros, _ in sent], pa.timestamp("us", "UTC"))
-            yield (
-                batch.select(names)
-                .append_column("fetched_at", times)
-                .append_column("status", pa.array([a.status for _, a in sent], pa.int32()))
-                .append_column("body", pa.array([a.body for _, a in sent], pa.string()))
-            )
-
-    schema = StructType([*carried, *StructType.fromDDL(_ANSWER_COLUMNS)])
-    return requests.repartition(tasks).mapInArrow(send_all, schema)
+    requests = computed_once(rows, PARAMS, F.create_map(*pairs).cast("map<string,string>"))
+    return source.answer(requests, policy)
 
 
 def fetch_once(
@@ -168,4 +174,5 @@ def fetch_once(
 ) -> DataFrame:
     """The answer to a single request as a one-row table."""
     constants = {name: F.lit(value) for name, value in (params or {}).items()}
-    return fetch(spark.range(1).toDF("response_id"), source, constants, policy)
+    request = spark.range(1, numPartitions=1).toDF("response_id")
+    return fetch(request, source, constants, replace(policy, tasks=1))

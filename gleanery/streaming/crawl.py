@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gleanery.listings.records import hit_precedence, listing_hits, rejection
-from gleanery.operators.answers import HTTP_OK, with_elements
+from gleanery.listings.records import hit_precedence, listing_hits
+from gleanery.operators.answers import HTTP_OK, rejection, with_elements
 from gleanery.plans.dataset import Dataset, Manifest
 from gleanery.plans.refresh import merge, upsert
 from gleanery.sources.tables import load
@@ -42,8 +42,9 @@ def _best_hits(hits: DataFrame) -> DataFrame:
 
 
 def _merge_listings(table: VersionedTable, responses: DataFrame, **publishing) -> Snapshot:
-    hits = listing_hits(responses).where(F.col("id").isNotNull()).withColumn("hits", F.lit(1))
-    with temporary_table(table.spark, hits.select(*table.head().schema.names)) as parsed:
+    columns = table.head().schema.names
+    hits = listing_hits(responses, columns).where(F.col("id").isNotNull())
+    with temporary_table(table.spark, hits.withColumn("hits", F.lit(1)).select(columns)) as parsed:
         return merge(table, parsed, FOUND_LISTINGS.keys, _best_hits, **publishing)
 
 
@@ -74,8 +75,8 @@ def watch_crawl(responses: DataFrame, table: VersionedTable) -> DataStreamWriter
         F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
     )
     changed = minutes.withColumn("window_start", F.col("window.start")).drop("window")
-    writer = into_tables(changed, {table: partial(upsert, keys=CRAWL_HEALTH.keys)})
-    return writer.outputMode("update")
+    replace_minutes = partial(upsert, keys=CRAWL_HEALTH.keys)
+    return into_tables(changed, {table: replace_minutes}, stateful=True).outputMode("update")
 
 
 def stream_listings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from gleanery.plans.dataset import Dataset, Manifest
 from gleanery.plans.refresh import high_water_mark, insert_missing, merge
 from gleanery.sources.parquet import Layout
 from gleanery.sources.tables import load
-from gleanery.sources.versioned import Snapshot, VersionedTable
+from gleanery.sources.versioned import VersionedTable
 from gleanery.streaming.replay import replay
 from gleanery.streaming.sink import into_tables
 
@@ -46,12 +46,12 @@ def upsert_readings(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
 
 def append_readings(feed: DataFrame, table: VersionedTable, mark: date) -> DataStreamWriter:
     """Land in `table` each successful reading dated after `mark`, however often it is delivered."""
-
-    def land(target: VersionedTable, batch: DataFrame, **publishing) -> Snapshot:
-        return insert_missing(
-            target, batch.distinct(), LANDED_READINGS.keys, keys_decide_folder=True, **publishing
-        )
-
+    land = partial(
+        insert_missing,
+        keys=LANDED_READINGS.keys,
+        choose=lambda copies: copies.distinct(),
+        keys_decide_folder=True,
+    )
     readings = typed_readings(feed).where(F.col("date") > mark)
     dated = readings.withColumns({"year": F.year("date"), "month": F.month("date")})
     return into_tables(dated.select(*table.head().schema.names), {table: land})

@@ -12,6 +12,7 @@ from gleanery.sources.tables import load
 from gleanery.sources.versioned import Snapshot, VersionedTable
 from gleanery.streaming.replay import replay
 from gleanery.streaming.sink import into_tables
+from gleanery.workspace import temporary_table
 
 CURRENT_VERSIONS = Manifest(
     dataset_id="current_versions",
@@ -39,7 +40,8 @@ def follow_writes(log: DataFrame, registry: DataFrame, table: VersionedTable) ->
     def point(target: VersionedTable, batch: DataFrame, **publishing) -> Snapshot:
         # Reducing first leaves one row per dataset, so the join has no hot key.
         pointers = _newest(batch).join(entries, "dataset_id", "left").fillna(False, ["listed"])
-        return merge(target, pointers, CURRENT_VERSIONS.keys, _newest, **publishing)
+        with temporary_table(target.spark, pointers) as stored:
+            return merge(target, stored, CURRENT_VERSIONS.keys, _newest, **publishing)
 
     announced = log.select(
         "dataset_id",

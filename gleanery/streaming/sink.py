@@ -1,10 +1,13 @@
 """Applying each batch of a stream to versioned tables exactly once."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from gleanery.session import concurrently
 from gleanery.sources.versioned import Snapshot, VersionedTable
 from gleanery.workspace import temporary_table
 
@@ -12,19 +15,28 @@ from gleanery.workspace import temporary_table
 Update = Callable[..., Snapshot]
 
 
-def into_tables(stream: DataFrame, updates: Mapping[VersionedTable, Update]) -> DataStreamWriter:
+def into_tables(
+    stream: DataFrame, updates: Mapping[VersionedTable, Update], *, stateful: bool = False
+) -> DataStreamWriter:
     """A writer that hands every batch to each table's update.
 
     After a stop, Spark repeats the batch that was under way. A batch's number is published in the
     same version as its rows, so each table knows whether it has had that batch and can skip it.
+
+    Args:
+        stateful: the stream keeps state, which advances only if each batch is computed once and
+            in full, even one that is skipped. The batch is then stored before it is handed on.
     """
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         loader = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        with temporary_table(spark, batch) as rows:
-            for table, update in updates.items():
-                if table.head().progress.get(loader, -1) < batch_id:
-                    update(table, rows, progress={loader: batch_id})
+        with temporary_table(spark, batch) if stateful else nullcontext(batch) as rows:
+            due = [
+                partial(update, table, rows, progress={loader: batch_id})
+                for table, update in updates.items()
+                if table.head().progress.get(loader, -1) < batch_id
+            ]
+            concurrently(spark, *due)
 
     return stream.writeStream.foreachBatch(apply)

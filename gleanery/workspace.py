@@ -1,4 +1,7 @@
-"""Intermediate results that outlive the executors that computed them."""
+"""Intermediate results that outlive the executors that computed them.
+
+They all go to the folder that the cluster names in `spark.checkpoint.dir`.
+"""
 
 import tempfile
 import uuid
@@ -56,8 +59,7 @@ def checkpointed_with_count(
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as a written table, opened in `spark`, that lasts until the block ends.
 
-    Unlike a checkpoint, it has a measured size. If that is small, Spark broadcasts it and leaves
-    the other side of a join unshuffled.
+    Unlike a checkpoint, it is read column by column, and a long-running job leaves none behind.
     """
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as location:
         rows.write.mode("append").parquet(location)
