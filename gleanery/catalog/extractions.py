@@ -1,7 +1,5 @@
 """Running any of the library's datasets by its id."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -11,31 +9,20 @@ from pyspark.sql import functions as F
 from gleanery.climate.feed import NAMED_CLIMATE, clean_readings
 from gleanery.countries.extract import COUNTRIES, extract_countries
 from gleanery.listings.records import LISTINGS, extract_listings
-from gleanery.plans.dataset import Dataset, Manifest
+from gleanery.plans.dataset import Dataset
+from gleanery.plans.recipe import Recipe
 from gleanery.session import concurrently
-from gleanery.sources.tables import RUN_TIME, load
+from gleanery.sources.files import join_path
+from gleanery.sources.json_files import read_records
+from gleanery.sources.tables import RUN_TIME, SCHEMAS
 from gleanery.workspace import scratch_folder
 
-
-@dataclass(frozen=True)
-class Extraction:
-    """A dataset's manifest, the input table it is made from, and how it is made at a run time."""
-
-    manifest: Manifest
-    input_table: str
-    extract: Callable[[DataFrame, datetime], DataFrame]
-
-
-EXTRACTIONS = {
-    extraction.manifest.dataset_id: extraction
-    for extraction in (
-        Extraction(LISTINGS, "tile_responses", extract_listings),
-        Extraction(COUNTRIES, "country_feed", extract_countries),
-        Extraction(
-            NAMED_CLIMATE,
-            "station_readings",
-            lambda feed, _run_time: clean_readings(feed, NAMED_CLIMATE.keys),
-        ),
+RECIPES = {
+    manifest.dataset_id: Recipe(manifest, f"{table}.parquet", extract, source_schema=SCHEMAS[table])
+    for manifest, table, extract in (
+        (LISTINGS, "tile_responses", extract_listings),
+        (COUNTRIES, "country_feed", extract_countries),
+        (NAMED_CLIMATE, "station_readings", lambda feed, _run_time: clean_readings(feed)),
     )
 }
 
@@ -48,12 +35,12 @@ def run_dataset(
     The one row returned sets `staged_records`, from the exported metadata, beside
     `total_records`, counted from the published table.
     """
-    if dataset_id not in EXTRACTIONS:
-        raise ValueError(f"unknown dataset {dataset_id!r}; choose from {', '.join(EXTRACTIONS)}")
-    extraction = EXTRACTIONS[dataset_id]
-    dataset = Dataset(spark, extraction.manifest, output_root)
-    rows = extraction.extract(load(spark, data_dir, extraction.input_table), run_time)
-    summary = dataset.publish(rows, run_time)
+    if dataset_id not in RECIPES:
+        raise ValueError(f"unknown dataset {dataset_id!r}; choose from {', '.join(RECIPES)}")
+    recipe = RECIPES[dataset_id]
+    dataset = Dataset(spark, recipe.manifest, output_root)
+    records = read_records(spark, join_path(data_dir, recipe.source), recipe.source_schema)
+    summary = recipe.run(dataset, records, run_time)
     return dataset.metadata().select(
         "dataset_id",
         F.lit(summary.status).alias("status"),
@@ -73,5 +60,5 @@ def datasets_run_summary(
 ) -> DataFrame:
     """Run every dataset with one shared run time, and report on each."""
     root = output_root or scratch_folder(spark, "datasets")
-    runs = [partial(run_dataset, spark, name, data_dir, root, run_time) for name in EXTRACTIONS]
+    runs = [partial(run_dataset, spark, name, data_dir, root, run_time) for name in RECIPES]
     return reduce(DataFrame.unionByName, concurrently(spark, *runs))

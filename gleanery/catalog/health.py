@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.climate.feed import STATION_DAY
+from gleanery.climate.feed import STATION_DAY, stored_climate
 from gleanery.functions.times import utc_text
+from gleanery.listings.history import publish_current
 from gleanery.operators.quality import freshness_report, key_violations, volume_report
+from gleanery.plans.audit import audit_dataset
+from gleanery.session import concurrently
 from gleanery.sources.tables import RUN_TIME, load
 
 
@@ -61,11 +64,24 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     climate = key_violations(load(spark, data_dir, "climate_archive"), STATION_DAY)
     countries = key_violations(load(spark, data_dir, "country_feed"), ["cca3"])
-    history = load(spark, data_dir, "listing_history")
-    listings = key_violations(history, ["id", "extracted_at"], wide=True)
+    to_the_second = F.timestamp_seconds(F.unix_seconds("extracted_at"))
+    history = load(spark, data_dir, "listing_history").withColumn("run", to_the_second)
+    listings = key_violations(history, ["id", "run"], wide=True)
     reports = [
         labelled("climate", climate, "station_id", F.col("date")),
         labelled("countries", countries, "cca3", F.lit(None)),
-        labelled("listings", listings, "id", utc_text(F.col("extracted_at"))),
+        labelled("listings", listings, "id", utc_text(F.col("run"))),
     ]
     return reduce(DataFrame.unionByName, reports)
+
+
+def published_dataset_audit(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
+    """The stored climate and listings tables, checked against all that their manifests declare."""
+    datasets = concurrently(
+        spark,
+        lambda: stored_climate(spark, data_dir, output_root),
+        lambda: publish_current(spark, data_dir, output_root),
+    )
+    return reduce(DataFrame.unionByName, [audit_dataset(dataset, now) for dataset in datasets])

@@ -1,7 +1,7 @@
 """What the catalog queries return, restated in plain DuckDB SQL. The tests compare the two."""
 
 from gleanery.climate.sql import CLEAN_READINGS
-from gleanery.listings.sql import HITS
+from gleanery.listings.sql import CURRENT, HITS
 
 _NOW = "TIMESTAMPTZ '2025-11-01 02:00:00+00'"
 
@@ -57,6 +57,27 @@ PRIMARY_KEY_CHECK_SQL = " UNION ALL ".join(
     )
 )
 
+_AGE = f"(epoch_us({_NOW}) - epoch_us(max(extracted_at))) / 3600000000"
+
+PUBLISHED_DATASET_AUDIT_SQL = f"""
+    SELECT 'listings' AS dataset_id, 'outside_coverage' AS "check", count(*)::DOUBLE AS observed,
+        0::DOUBLE AS expected, count(*) = 0 AS passed
+    FROM {CURRENT} WHERE abs(latitude) > 90 OR abs(longitude) > 180""" + "".join(
+    f"""
+    UNION ALL SELECT '{dataset}', unnest(['absent_columns', 'unfit_values']), 0, 0, true
+    UNION ALL SELECT '{dataset}', 'records', count(*), NULL, count(*) > 0 FROM {table}
+    UNION ALL SELECT '{dataset}', 'age_hours', {_AGE}, 720, ({_AGE} <= 720) IS TRUE FROM {table}
+    UNION ALL SELECT '{dataset}', 'null_keys', count(*), 0, count(*) = 0
+        FROM (SELECT DISTINCT {keys} FROM {table} WHERE {incomplete})
+    UNION ALL SELECT '{dataset}', 'repeated_keys', count(*), 0, count(*) = 0
+        FROM (SELECT {keys} FROM {table} WHERE NOT ({incomplete})
+            GROUP BY {keys} HAVING count(*) > 1)"""
+    for dataset, table, keys, incomplete in (
+        ("climate", "climate_archive", "station_id, date", "station_id IS NULL OR date IS NULL"),
+        ("listings", CURRENT, "id", "id IS NULL"),
+    )
+)
+
 REGISTRY_INDEX_PUBLISH_SQL = f"""
     SELECT id, name, category, coalesce(len(tags), 0)::INT AS tag_count, records,
         ceil(bytes / 1000000)::BIGINT AS file_size_mb, snapshots,

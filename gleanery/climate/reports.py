@@ -1,5 +1,7 @@
 """Questions about the weather and about how completely it is recorded."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from gleanery.climate.revisions import dated_in
 from gleanery.countries.extract import UNKNOWN, with_code
 from gleanery.functions.rows import all_present
 from gleanery.operators.joins import lookup
-from gleanery.sources.tables import load
+from gleanery.plans.dataset import Dataset
+from gleanery.plans.recipe import Recipe
+from gleanery.sources.tables import RUN_TIME, load
 
 # Sketches have 2 ** 14 buckets, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -52,6 +56,17 @@ def climate_monthly_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def climate_station_months(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Publish each station's monthly figures from the recipe in `station_months.toml`."""
+    declared = resources.files(__package__).joinpath("station_months.toml")
+    recipe = Recipe.from_toml(declared.read_text(encoding="utf-8"))
+    dataset = Dataset(spark, recipe.manifest, output_root)
+    summary = recipe.run(dataset, load(spark, data_dir, "climate_archive"), RUN_TIME)
+    return dataset.table.read(summary.snapshot_id)
+
+
 def date_gaps(days: DataFrame) -> DataFrame:
     """Each longest stretch of missing days between two days that a station has."""
     # Once repeats are gone, even a station shared by many sensors has one row per calendar day.

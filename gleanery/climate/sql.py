@@ -143,6 +143,13 @@ CLIMATE_MONTHLY_BY_REGION_SQL = """
     LEFT JOIN (SELECT cca3, min(region) AS region FROM country_feed GROUP BY cca3) ON cca3 = country
     GROUP BY 1, 2"""
 
+CLIMATE_STATION_MONTHS_SQL = """
+    SELECT TIMESTAMPTZ '2025-11-01 02:00:00+00' AS extracted_at, station_id,
+        date_trunc('month', date)::DATE AS month_start, count(DISTINCT date) AS days,
+        min(temperature_c) AS min_temperature_c, max(temperature_c) AS max_temperature_c,
+        count(DISTINCT date) FILTER (precipitation_mm >= 1) AS wet_days
+    FROM climate_archive WHERE station_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL"""
+
 STATION_DATE_GAPS_SQL = """
     SELECT station_id, date + 1 AS gap_start, following - 1 AS gap_end,
         (following - date - 1)::INT AS missing_days

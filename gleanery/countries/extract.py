@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.geometry import GLOBE
 from gleanery.operators.runs import stamp_run
 from gleanery.plans.dataset import Dataset, Manifest, RunSummary
 from gleanery.sources.json_files import read_json, write_json
@@ -21,6 +22,7 @@ COUNTRIES = Manifest(
         region string, subregion string, capital string, latitude double, longitude double""",
     keys=("country_code",),
     layout=Layout(folders=("year", "month"), descending="population"),
+    coverage=GLOBE,
 )
 UNKNOWN = "Unknown"
 

@@ -20,7 +20,7 @@ def countries_population_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All countries and territories, largest first. Those of equal population share a place."""
     countries = flatten_countries(load(spark, data_dir, "country_feed"))
     named = countries.select("country_code", "country_name", "population")
-    return largest_first(rank_descending(named, [], "population", "place"), "population")
+    return largest_first(rank_descending(named, "population", "place"), "population")
 
 
 def countries_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ _FULL_DEPTH = 4
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 BOX = ("min_lon", "max_lon", "min_lat", "max_lat")
+GLOBE = dict(zip(BOX, (-180.0, 180.0, -90.0, 90.0)))
 
 
 def _shape(kind: Column, coordinates_as: Callable[[str], Column]) -> Column:
@@ -44,22 +45,22 @@ def _using(value: Column, build: Callable[[Column], Column]) -> Column:
 
 def shape_from_document(geojson: Column) -> Column:
     """The shape of a GeoJSON geometry held as a variant."""
-    return _using(
-        text_at(geojson, "type"),
-        lambda kind: _shape(kind, lambda sql_type: member(geojson, "coordinates", sql_type)),
-    )
+    kind = text_at(geojson, "type")
+    return _shape(kind, lambda sql_type: member(geojson, "coordinates", sql_type))
 
 
-def shape_from_text(geojson: Column) -> Column:
-    """The shape of GeoJSON text. Coordinates keep every bit, the sign of a zero included."""
+def geojson_type(geojson: Column) -> Column:
+    """The type that GeoJSON text names."""
+    return F.get_json_object(geojson, "$.type")
 
-    def field(name: str, sql_type: str) -> Column:
-        return F.from_json(geojson, f"{name} {sql_type}", _STRICT_JSON)[name]
 
-    return _using(
-        field("type", "string"),
-        lambda kind: _shape(kind, lambda sql_type: field("coordinates", sql_type)),
-    )
+def shape_from_text(geojson: Column, kind: Column) -> Column:
+    """The shape of GeoJSON text of a known type. Coordinates keep every bit, even a zero's sign."""
+
+    def coordinates_as(sql_type: str) -> Column:
+        return F.from_json(geojson, f"coordinates {sql_type}", _STRICT_JSON)["coordinates"]
+
+    return _shape(kind, coordinates_as)
 
 
 def point(longitude: Column, latitude: Column) -> Column:

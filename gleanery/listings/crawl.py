@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.geometry import geojson_type
 from gleanery.functions.numbers import millionths, plain_decimal
 from gleanery.listings.areas import area_boxes
 from gleanery.listings.records import LISTINGS, crawl_problems, extract_listings
@@ -163,7 +164,7 @@ def listings_crawl_publish(
     dataset = Dataset(spark, LISTINGS, output_root)
     source = replay_of(load(spark, data_dir, "tile_responses"))
     crawl_areas(dataset, load(spark, data_dir, "area_responses"), source, run_time)
-    published = dataset.table.read().withColumn("geometry", F.get_json_object("geometry", "$.type"))
+    published = dataset.table.read().withColumn("geometry", geojson_type(F.col("geometry")))
     return published.withColumnRenamed("geometry", "geometry_type")
 
 

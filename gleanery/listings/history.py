@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.listings.records import LISTINGS
-from gleanery.operators.changes import keyed_diff
+from gleanery.operators.changes import change_counts, keyed_diff
 from gleanery.operators.runs import (
     STAMP_COLUMNS,
     change_feed,
@@ -128,11 +128,17 @@ def parquet_prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listings_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insert, update and delete of every refresh, with the listing's new price and status."""
+    history = load(spark, data_dir, "listing_history")
+    changes = change_feed(history, LISTINGS.keys, ["min_price", "status"])
+    return changes.withColumnRenamed("run", "snapshot_id")
+
+
 def listings_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings each refresh inserted, updated and deleted."""
     changes = change_feed(load(spark, data_dir, "listing_history"), LISTINGS.keys)
-    refreshes = changes.groupBy(F.col("run").alias("snapshot_id"), "operation")
-    return refreshes.agg(F.count("*").alias("changes"))
+    return change_counts(changes, [F.col("run").alias("snapshot_id")])
 
 
 def listing_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:

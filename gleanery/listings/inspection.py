@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.documents import is_object, is_present, json_type, record_type, text_at
 from gleanery.functions.geometry import extent, point, shape_from_document
-from gleanery.listings.records import NUMBER_MEMBERS, TEXT_MEMBERS, listing_hits, read_number
+from gleanery.listings.records import (
+    NUMBER_MEMBERS,
+    TEXT_MEMBERS,
+    crawl_problems,
+    listing_hits,
+    read_number,
+)
 from gleanery.operators.answers import HTTP_OK, answer_elements, with_elements
 from gleanery.operators.columns import computed_once
 from gleanery.operators.members import object_members
 from gleanery.operators.tiling import EDGES
-from gleanery.sources.json_files import inferred_text, read_json, write_documents
+from gleanery.sources.json_files import infer_nesting, inferred_text, read_json, write_documents
 from gleanery.sources.tables import load
 from gleanery.workspace import scratch_folder
 
@@ -28,14 +34,13 @@ def json_files_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "answers")
     write_documents(good, document.otherwise(F.to_json(objects)), folder)
 
-    records = read_json(spark, folder, values_as_text=True)
-    paths = {"id": "id", **TEXT_MEMBERS}
-    featured = inferred_text(records, "featured")
-    return records.select(
-        *[inferred_text(records, *path.split(".")).alias(name) for name, path in paths.items()],
-        F.when(featured.isin("true", "false"), featured == "true").alias("featured"),
-        inferred_text(records, "amenities", 0).alias("first_amenity"),
-    )
+    paths = {name: path.split(".") for name, path in {"id": "id", **TEXT_MEMBERS}.items()}
+    paths |= {"featured": ["featured"], "first_amenity": ["amenities", 0]}
+    members = {step for path in paths.values() for step in path}
+    records = read_json(spark, folder, infer_nesting(spark, folder, members))
+    texts = records.select([inferred_text(records, *paths[name]).alias(name) for name in paths])
+    featured = F.col("featured")
+    return texts.withColumn("featured", F.when(featured.isin("true", "false"), featured == "true"))
 
 
 def json_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +131,11 @@ def crawl_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_quarantine_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response and value that extraction would pass over, with the reason and the text."""
+    return crawl_problems(load(spark, data_dir, "tile_responses"))
+
+
 def listing_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings found more than once: the areas competing for each, and its statuses."""
     hits = listing_hits(load(spark, data_dir, "tile_responses"), ["id", "status"])

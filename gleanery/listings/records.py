@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.documents import record_type
-from gleanery.functions.geometry import geojson_or_point
+from gleanery.functions.geometry import GLOBE, geojson_or_point
 from gleanery.functions.numbers import finite_number, whole_number
 from gleanery.operators.answers import answer_elements, rejection, with_elements
 from gleanery.operators.dedupe import first_per_key
@@ -24,6 +24,7 @@ LISTINGS = Manifest(
     fields=SCHEMAS["listing_history"],
     keys=("id",),
     layout=Layout(folders=("country", "year", "month")),
+    coverage=GLOBE,
 )
 
 # Each published column, and the member of a listing that it comes from.

@@ -2,10 +2,14 @@
 
 from gleanery.functions.sql import finite_number_sql, whole_number_sql
 
+# DuckDB takes a comma before a closing bracket for valid JSON, so that is looked for separately.
+_OUTSIDE_STRINGS = r"""regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g')"""
+_VALID = rf"json_valid(body) AND NOT regexp_matches({_OUTSIDE_STRINGS}, ',\s*[\]}}]')"
+
 
 def _parsed(table: str) -> str:
     return f"""(
-        SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN
+        SELECT *, CASE WHEN status = 200 AND {_VALID} THEN
             CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS items
         FROM {table})"""
 
@@ -77,7 +81,7 @@ _TILES = f"""(
         FROM (SELECT *, unnest(range(ceil((max_lon - min_lon) / 0.03)::INT))::INT AS col_idx
             FROM {_AREAS})))"""
 
-_CURRENT = """(
+CURRENT = """(
     SELECT * FROM listing_history
     WHERE extracted_at = (SELECT max(extracted_at) FROM listing_history))"""
 
@@ -102,7 +106,8 @@ def _operation(columns: list[str]) -> str:
 
 _CHANGES = f"""(
     SELECT coalesce(n.id, o.id) AS id, coalesce(n.version, o.version + 1) AS snapshot_id,
-        n.extracted_at, {_operation(_CONTENT)} AS operation
+        coalesce(n.extracted_at, o.next_at) AS extracted_at, {_operation(_CONTENT)} AS operation,
+        n.min_price, n.status
     FROM (FROM {_NUMBERED} WHERE next_at IS NOT NULL) o
     FULL JOIN {_NUMBERED} n ON n.id = o.id AND n.version = o.version + 1
     WHERE operation IS NOT NULL)"""
@@ -134,16 +139,30 @@ LISTINGS_MONTHLY_REFRESH_SQL = f"""
         {_operation([name for name in _CONTENT if name != "geometry"])} AS operation,
         o.min_price AS old_min_price, n.min_price AS new_min_price,
         o.status AS old_status, n.status AS new_status
-    FROM (SELECT DISTINCT * FROM {_CURRENT} WHERE id IS NOT NULL) o
+    FROM (SELECT DISTINCT * FROM {CURRENT} WHERE id IS NOT NULL) o
     FULL JOIN (FROM {HITS} WHERE id IS NOT NULL QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY area_name NULLS LAST, response_id, position) = 1) n ON n.id = o.id
     WHERE operation IS NOT NULL"""
 
-_UNREADABLE = " OR ".join(
-    f"({_text(path)} IS NOT NULL AND {column} IS NULL)"
+_UNREADABLE_AT = {
+    path: f"({_text(path)} IS NOT NULL AND {column} IS NULL)"
     for path, column in zip(
         ("id", *_NUMBER_PATHS), ("id", "latitude", "longitude", "min_price", "max_price")
     )
+}
+_UNREADABLE = " OR ".join(_UNREADABLE_AT.values())
+
+CRAWL_QUARANTINE_LIST_SQL = f"""
+    WITH hits AS {HITS}
+    SELECT response_id, country, area_name, status, NULL::INT AS position,
+        CASE WHEN status IS DISTINCT FROM 200 THEN 'failed_status'
+            WHEN body IS NULL THEN 'missing_body' ELSE 'malformed_body' END AS reason,
+        NULL::VARCHAR AS field, body AS content
+    FROM {_parsed("tile_responses")} WHERE items IS NULL""" + "".join(
+    f"""
+    UNION ALL SELECT response_id, country, area_name, 200, position, 'unreadable_value', '{path}',
+        {_text(path)} FROM hits WHERE {condition}"""
+    for path, condition in _UNREADABLE_AT.items()
 )
 
 LISTINGS_STRICT_PUBLISH_SQL = f"""
@@ -153,7 +172,7 @@ LISTINGS_STRICT_PUBLISH_SQL = f"""
         FROM {_parsed("tile_responses")} GROUP BY country)
     SELECT country, if(bad_responses > 0, 'failed', 'published') AS outcome, bad_responses,
         if(bad_responses > 0,
-            (SELECT count(*) FROM {_CURRENT} c WHERE c.country = r.country),
+            (SELECT count(*) FROM {CURRENT} c WHERE c.country = r.country),
             (SELECT count(*) FROM (SELECT DISTINCT id FROM hits h WHERE h.country = r.country))
         ) AS current_rows
     FROM runs r"""
@@ -256,6 +275,8 @@ LISTINGS_SNAPSHOT_DIFF_SQL = f"""
     FULL JOIN (FROM {_NUMBERED} WHERE version = 10) n ON n.id = o.id
     WHERE operation IS NOT NULL"""
 
+LISTINGS_CHANGE_FEED_SQL = f"SELECT * FROM {_CHANGES}"
+
 LISTINGS_CHANGE_COUNTS_SQL = f"""
     SELECT snapshot_id, operation, count(*) AS changes FROM {_CHANGES} GROUP BY ALL"""
 
@@ -268,10 +289,10 @@ LISTINGS_RETAIN_VERSIONS_SQL = f"""
     FROM written"""
 
 LISTINGS_REPLICA_SYNC_SQL = f"""
-    SELECT id, country, name, min_price, status,
+    SELECT id, country, name, l.min_price, l.status,
         max(c.extracted_at) FILTER (operation = 'INSERT') AS inserted_at,
         max(c.extracted_at) AS changed_at
-    FROM {_CURRENT} JOIN {_CHANGES} c USING (id) GROUP BY ALL"""
+    FROM {CURRENT} l JOIN {_CHANGES} c USING (id) GROUP BY ALL"""
 
 LISTING_VALIDITY_PERIODS_SQL = f"""
     SELECT id, min(extracted_at) AS valid_from, first(next_at ORDER BY version DESC) AS valid_to,
@@ -304,18 +325,18 @@ LISTINGS_COVERAGE_CHECK_SQL = """
 
 LISTINGS_PER_AREA_DEVELOPER_SQL = f"""
     SELECT country, area_name, developer_name, count(*) AS listings
-    FROM {_CURRENT} GROUP BY ALL ORDER BY listings DESC"""
+    FROM {CURRENT} GROUP BY ALL ORDER BY listings DESC"""
 
 DATASET_SQL_QUERY_SQL = f"""
     SELECT developer_name, count(*) AS listings, count(DISTINCT area_name) AS areas,
         count(*) / sum(count(*)) OVER () AS share
-    FROM {_CURRENT} WHERE year = 2025 AND developer_name IS NOT NULL
+    FROM {CURRENT} WHERE year = 2025 AND developer_name IS NOT NULL
     GROUP BY developer_name QUALIFY count(*) > avg(count(*)) OVER ()"""
 
 LISTINGS_AREA_REASSIGN_SQL = f"""
     SELECT id, c.area_name AS old_area_name, min(a.area_name) AS new_area_name,
         count(DISTINCT area_id) AS covering_areas
-    FROM {_CURRENT} c LEFT JOIN (FROM {_AREAS} WHERE area_id IS NOT NULL) a
+    FROM {CURRENT} c LEFT JOIN (FROM {_AREAS} WHERE area_id IS NOT NULL) a
         ON longitude BETWEEN min_lon AND max_lon AND latitude BETWEEN min_lat AND max_lat
     WHERE id IS NOT NULL GROUP BY ALL"""
 
@@ -336,7 +357,7 @@ OVERLAPPING_AREA_GROUPS_SQL = f"""
 
 ADAPTIVE_TILE_SPLIT_SQL = f"""
     WITH RECURSIVE points AS (
-        SELECT DISTINCT * FROM {_CURRENT}
+        SELECT DISTINCT * FROM {CURRENT}
         WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
     cells AS (
         SELECT level, floor(longitude / 0.03 * 2 ** level)::BIGINT AS col_idx,

@@ -3,6 +3,8 @@
 A response is good if it has status 200 and its body is one complete JSON array.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ FAILED_STATUS = "failed_status"
 MISSING_BODY = "missing_body"
 MALFORMED_BODY = "malformed_body"
 
+# A member name that no source can know.
+_END = f"end_{secrets.token_hex(6)}"
+
 
 def with_elements(responses: DataFrame, element_type: str = UNREAD) -> DataFrame:
     """Add `elements`: a good response's array, and null for any other response.
@@ -26,11 +31,11 @@ def with_elements(responses: DataFrame, element_type: str = UNREAD) -> DataFrame
     """
     # Spark's parser ignores whatever follows the first value. Inside an envelope, text after the
     # array is a syntax error or hides the closing member.
-    envelope = F.concat(F.lit('{"elements":'), "body", F.lit(',"end_of_body":true}'))
-    form = f"struct<elements:array<{element_type}>, end_of_body:boolean>"
+    envelope = F.concat(F.lit('{"elements":'), "body", F.lit(f',"{_END}":true}}'))
+    form = f"struct<elements:array<{element_type}>, {_END}:boolean>"
     opened = F.try_variant_get(F.try_parse_json(envelope), "$", form)
     parsed = computed_once(responses, "_parsed", F.when(F.col("status") == HTTP_OK, opened))
-    elements = F.when(F.col("_parsed.end_of_body"), F.col("_parsed.elements"))
+    elements = F.when(F.col("_parsed")[_END], F.col("_parsed.elements"))
     return parsed.withColumn("elements", elements).drop("_parsed")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.rows import all_present
@@ -58,3 +58,9 @@ def bag_diff(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFram
             F.abs(balance).alias("copies"),
         )
     )
+
+
+def change_counts(changes: DataFrame, groups: Sequence[Column | str] = ()) -> DataFrame:
+    """The number of `changes` per `operation`, in either kind of diff or in a change feed."""
+    total = F.sum("copies") if "copies" in changes.columns else F.count("*")
+    return changes.groupBy(*groups, "operation").agg(total.alias("changes"))

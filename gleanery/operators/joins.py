@@ -16,7 +16,7 @@ from gleanery.functions.rows import all_present
 
 # The session setting for how many bytes of keys may be broadcast, and its default.
 BROADCAST_SETTING = "spark.gleanery.broadcastKeyBytes"
-_BROADCAST_BYTES = 8 * 2**20
+_BROADCAST_BYTES = 64 * 2**20
 # What Spark needs to hold a value, beyond the value's own bytes.
 _OVERHEAD_BYTES = 24
 
@@ -30,43 +30,49 @@ def lookup(
     return rows.join(renamed, same_key, how).drop(*[f"_other_{key}" for key in keys])
 
 
-def _complete_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys).where(all_present(keys)).distinct()
-
-
-def without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`. A key with a null in it occurs nowhere."""
-    return lookup(rows, _complete_keys(others, keys), keys, "left_anti")
-
-
 class BatchKeys:
-    """The keys of a batch, for filtering a table that may be far larger.
+    """The keys of a batch, to compare with those of a table that may be far larger.
 
     Adaptive execution finds out that the keys are few only after it has begun to shuffle the
-    table. Measuring them beforehand spares the table that shuffle.
+    table. Measuring them beforehand spares the table that shuffle. A key with a null in it
+    matches nothing.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
-        self._names = list(keys)
-        self._keys = _complete_keys(batch, keys)
+        self._batch, self._names = batch, list(keys)
 
     @cached_property
     def are_few(self) -> bool:
         """Whether the keys are small enough to broadcast, so that filtered rows stay in place."""
-        sizes = [F.octet_length(F.col(key).cast("string")) + _OVERHEAD_BYTES for key in self._names]
-        (size,) = self._keys.agg(F.sum(sum(sizes))).first()
-        limit = self._keys.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))
-        return (size or 0) <= int(limit)
+        limit = int(self._batch.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+        lengths = [F.octet_length(F.col(name).cast("string")) for name in self._names]
+        size = F.coalesce(F.sum(sum(length + _OVERHEAD_BYTES for length in lengths)), F.lit(0))
+        distinct_share = F.try_divide(F.approx_count_distinct(F.xxhash64("*")), F.count("*"))
+        keys = self._keys_of(self._batch)
+        # One pass without a shuffle settles most cases. The estimate can only rule a broadcast out.
+        with_repeats, estimate = keys.agg(size, size * distinct_share).first()
+        if with_repeats <= limit:
+            return True
+        return estimate <= limit and keys.distinct().agg(size).first()[0] <= limit
 
     def matched(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the batch. A key with a null in it matches nothing."""
-        return self._filter(rows, "left_semi")
+        """The rows whose key is in the batch."""
+        return self._filter(rows, self._batch, "left_semi")
 
     def unmatched(self, rows: DataFrame) -> DataFrame:
         """The rows that `matched` leaves out."""
-        return self._filter(rows, "left_anti")
+        return self._filter(rows, self._batch, "left_anti")
+
+    def new_to(self, rows: DataFrame) -> DataFrame:
+        """The part of the batch whose keys `rows` do not have."""
+        return self._filter(self._batch, self.matched(rows) if self.are_few else rows, "left_anti")
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._names).where(all_present(self._names))
 
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+    def _filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = self._keys_of(others).distinct()
         if self.are_few:
-            return rows.join(F.broadcast(self._keys), self._names, how).select(*rows.columns)
-        return lookup(rows, self._keys, self._names, how)
+            return rows.join(F.broadcast(keys), self._names, how).select(*rows.columns)
+        # Keys compress so well that Spark, going by file sizes, might still broadcast them.
+        return lookup(rows, keys.hint("merge"), self._names, how)

@@ -5,29 +5,40 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import json_type, members_of
+from gleanery.functions.documents import is_object, json_type, members_of
 from gleanery.workspace import checkpointed_with_count
 
 
+def _open_next_level(rows: DataFrame) -> DataFrame:
+    """Every row, and after it one row for each member of its `_unopened` value."""
+    itself = F.array(F.lit(None).cast("struct<key:string, value:variant>"))
+    entries = F.concat(itself, F.map_entries(members_of(F.col("_unopened"))))
+    return rows.withColumn("_member", F.explode(F.coalesce(entries, itself))).withColumns(
+        {
+            "path": F.concat("path", F.concat_ws(".", F.lit(""), "_member.key")),
+            "_value": F.coalesce("_member.value", "_value"),
+            "_unopened": F.col("_member.value"),
+        }
+    )
+
+
 def object_members(documents: DataFrame, column: str) -> DataFrame:
     """One row per member of the objects in a variant column, with its `path` and `json_type`.
 
-    Nested objects are entered, one pass per level of nesting; arrays are not. The other columns
-    are carried along.
+    Nested objects are entered; arrays are not. A pass opens two levels, and only the objects that
+    lie deeper still are stored for the next. The other columns are carried along.
     """
     carried = [name for name in documents.columns if name != column]
-    objects = documents.select(*carried, F.lit("").alias("_prefix"), F.col(column).alias("_object"))
-    nested = F.col("json_type") == "object"
-    levels, unopened = [], True
-    while unopened:
-        members = objects.select(*carried, "_prefix", F.explode(members_of(F.col("_object"))))
-        described = members.select(
-            *carried,
-            F.concat("_prefix", "key").alias("path"),
-            json_type(F.col("value")).alias("json_type"),
-            F.col("value").alias("_object"),
-        ).withColumn("_object", F.when(nested, F.col("_object")))
-        level, unopened = checkpointed_with_count(described, nested)
-        levels.append(level.drop("_object"))
-        objects = level.where(nested).withColumn("_prefix", F.concat("path", F.lit(".")))
-    return reduce(DataFrame.unionByName, levels)
+    objects = documents.select(*carried, F.lit("").alias("path"), F.col(column).alias("_unopened"))
+    passes, remaining = [], True
+    while remaining:
+        unlisted = objects.withColumn("_value", F.lit(None).cast("variant"))
+        members = _open_next_level(_open_next_level(unlisted)).where(F.col("_value").isNotNull())
+        passes.append(members)
+        deeper = members.where(is_object(F.col("_unopened")))
+        objects, remaining = checkpointed_with_count(deeper.select(*objects.columns))
+    return reduce(DataFrame.unionByName, passes).select(
+        *carried,
+        F.substr("path", F.lit(2)).alias("path"),
+        json_type(F.col("_value")).alias("json_type"),
+    )

@@ -8,12 +8,12 @@ each starts from the total of the ranges before it, which is found from one row
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup
 from gleanery.session import shuffle_partitions
 
 # An aggregate that can be applied again to its own results: `F.sum`, `F.min` or `F.max`.
@@ -105,7 +105,8 @@ def totals_as_of(
 
     With `F.max` over a struct that starts with the position, this is an as-of join. Probes and
     events are merged in order rather than paired, so the work is one shuffle of both. A probe
-    without a position gets nulls.
+    without a position gets nulls. Rows that are equal in every column stay together, so probes
+    that may be copies of each other should be made distinct first.
     """
     place = F.col(position)
     happened = events.where(place.isNotNull()).select(*keys, position, *totals)
@@ -126,13 +127,22 @@ def totals_as_of(
     return totalled.where(F.col(_ROLE) == _PROBE).drop(_RANGE, _ROLE)
 
 
-def rank_descending(rows: DataFrame, keys: Sequence[str], column: str, rank: str) -> DataFrame:
-    """Add `rank`: one more than the key's number of rows with a larger integer in `column`."""
+def rank_ascending(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """Add `rank`: one more than the number of rows with a smaller integer in `column`."""
+    ranges = Ranges.balancing(rows, column)
+    # The last value of a range is a stretch of its own. Its rows all tie, so tasks can share them.
+    stretch = (F.col(_RANGE) * 2).cast("int") + ranges.is_last().cast("int")
+    placed = ranges.assign(rows).withColumn(_RANGE, stretch)
+    sizes = dict(placed.groupBy(_RANGE).count().collect())
+    stretches = range(2 * len(ranges.cuts))
+    ahead = F.lit([0, *accumulate(sizes.get(n, 0) for n in stretches)]).cast("array<bigint>")
+    within = F.rank().over(Window.partitionBy(_RANGE, "_share").orderBy(column))
+    shared = placed.withColumn("_share", F.when(ranges.is_last(), F.spark_partition_id()))
+    return shared.withColumn(rank, ahead[F.col(_RANGE)] + within).drop(_RANGE, "_share")
+
+
+def rank_descending(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """Add `rank`: one more than the number of rows with a larger integer in `column`."""
     # Inverting the bits reverses the order and, unlike negation, cannot overflow.
-    placed = rows.withColumn("_reversed", F.bitwise_not(column))
-    place = [*keys, "_reversed"]
-    ties = placed.groupBy(*place).agg(F.count("*").alias(rank))
-    ranges = Ranges.balancing(placed, "_reversed")
-    ahead = running(ties, keys, ranges, {rank: F.sum}, include_own=False)
-    ranks = ahead.withColumn(rank, F.coalesce(rank, F.lit(0)) + 1)
-    return lookup(placed, ranks, place).drop("_reversed")
+    reversed_rows = rows.withColumn("_reversed", F.bitwise_not(column))
+    return rank_ascending(reversed_rows, "_reversed", rank).drop("_reversed")

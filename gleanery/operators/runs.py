@@ -10,7 +10,8 @@ from gleanery.functions.rows import all_present, fingerprint
 from gleanery.functions.times import from_micros, in_utc
 from gleanery.operators.changes import DELETE, INSERT, UPDATE
 from gleanery.operators.joins import lookup
-from gleanery.operators.running import Ranges, running
+from gleanery.operators.running import rank_ascending
+from gleanery.workspace import checkpointed
 
 STAMP_COLUMNS = ("extracted_at", "year", "month")
 # Up to this many run times are written into the plan; more are numbered by Spark and joined.
@@ -50,9 +51,7 @@ def number_runs(history: DataFrame, inline_runs: int = _INLINE_RUNS) -> DataFram
         following = F.get(times, F.col("run").cast("int"))
         return numbered.withColumn("next_run_at", F.timestamp_micros(following))
 
-    counted = running(
-        runs.withColumn("run", F.lit(1)), [], Ranges.balancing(runs, "_micros"), {"run": F.sum}
-    )
+    counted = rank_ascending(checkpointed(runs), "_micros", "run")
     calendar = counted.select("run", F.timestamp_micros("_micros").alias("extracted_at"))
     following = calendar.select(F.col("run") - 1, "extracted_at").toDF("run", "next_run_at")
     return lookup(history, lookup(calendar, following, ["run"]), ["extracted_at"])

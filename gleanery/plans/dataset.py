@@ -1,7 +1,8 @@
 """A dataset: its manifest, and the folder that holds its table and the records of its runs."""
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +16,7 @@ from gleanery.sources.parquet import Layout
 from gleanery.sources.versioned import Snapshot, VersionedTable
 from gleanery.workspace import scratch_folder
 
+DATASET_ID = r"[A-Za-z0-9][\w.-]*"
 DEFAULT_RETENTION = 12
 
 _log = logging.getLogger(__name__)
@@ -33,15 +35,23 @@ class Manifest:
         keys: the columns that are meant to identify a row.
         retention_snapshots: how many versions `Dataset.expire_old_versions` keeps.
         freshness_hours: how old the newest version may get.
+        coverage: `min_lon`, `max_lon`, `min_lat` and `max_lat` of the ground that rows lie on.
     """
 
     dataset_id: str
     name: str
     fields: str
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     layout: Layout = Layout()
     retention_snapshots: int = DEFAULT_RETENTION
     freshness_hours: int = DEFAULT_FRESHNESS_HOURS
+    expected_records: int | None = None
+    expected_file_size_mb: int | None = None
+    coverage: Mapping[str, float] | None = None
+
+    def __post_init__(self):
+        if not re.fullmatch(DATASET_ID, self.dataset_id):
+            raise ValueError(f"{self.dataset_id!r} cannot name a dataset's own folder")
 
 
 @dataclass(frozen=True)
@@ -57,6 +67,13 @@ class RunSummary:
     extracted_at: datetime
     status: str = "Export Complete"
 
+    def __str__(self) -> str:
+        return (
+            f"{self.status}: {self.location} is at version {self.snapshot_id}, with "
+            f"{self.total_records} records ({self.rows_written} written), "
+            f"as of {self.extracted_at.isoformat()}"
+        )
+
 
 class Dataset:
     """A dataset in its own folder below `output_root`. Nothing outside that folder is touched.
@@ -85,7 +102,7 @@ class Dataset:
         """
         draft = self.table.stage(self.table.emptied(self.table.head(), rows.schema), rows)
         if draft.rows_written < min_records:
-            raise TooFewRecords(f"{draft.rows_written} records for {self.location}")
+            raise TooFewRecords(f"only {draft.rows_written} records for {self.location}")
         snapshot = self.table.publish(draft, at=run_time)
         self._export_metadata(snapshot)
         return self.summarize(snapshot)

@@ -1,17 +1,25 @@
-"""Opening published datasets the way readers name them: `id` or `id@YYYYMMDD`."""
+"""Opening published datasets the way readers name them: `id`, `id@YYYYMMDD` or `id@v5`."""
 
 import re
-from collections.abc import Sequence
-from datetime import UTC, datetime, time
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.changes import bag_diff, keyed_diff
 from gleanery.operators.runs import STAMP_COLUMNS
+from gleanery.plans.dataset import DATASET_ID
 from gleanery.sources.files import join_path
-from gleanery.sources.versioned import Snapshot, TableReader
+from gleanery.sources.versioned import Snapshot, TableReader, VersionNotFound
 
-_REF = re.compile(r"(?P<id>\w[\w.-]*)(@(?P<tag>[0-9]{8}))?")
+_REF = re.compile(rf"(?P<id>{DATASET_ID})(@(?P<tag>[0-9]{{8}})|@v(?P<number>[0-9]+))?")
+
+
+def _end_of_day(tag: str) -> datetime:
+    try:
+        return datetime.combine(date.fromisoformat(tag), time.max, UTC)
+    except ValueError as error:
+        raise VersionNotFound(f"the tag {tag} is not a date") from error
 
 
 def resolve(
@@ -24,17 +32,18 @@ def resolve(
 ) -> tuple[TableReader, Snapshot]:
     """The table that `ref` names below `root`, read-only, and the version to read.
 
-    The first selector given decides: `snapshot_id`, then `as_of`, then the date tag, which stands
-    for the end of that UTC day. Without any, it is the newest version.
+    The first selector given decides: a version number, then `as_of`, then the date tag, which
+    stands for the end of that UTC day. Without any, it is the newest version.
     """
     parts = _REF.fullmatch(ref)
     if not parts:
-        raise ValueError(f"expected a dataset as id or id@YYYYMMDD, got {ref!r}")
+        raise VersionNotFound(f"expected a dataset as id, id@YYYYMMDD or id@vNUMBER, got {ref!r}")
     table = TableReader(spark, join_path(root, parts["id"]))
+    if snapshot_id is None and parts["number"]:
+        snapshot_id = int(parts["number"])
     if snapshot_id is not None or not (as_of or parts["tag"]):
         return table, table.snapshot(snapshot_id)
-    moment = as_of or datetime.combine(datetime.strptime(parts["tag"], "%Y%m%d"), time.max, UTC)
-    return table, table.snapshot_as_of(moment)
+    return table, table.snapshot_as_of(as_of or _end_of_day(parts["tag"]))
 
 
 def open_dataset(spark: SparkSession, root: str, ref: str, **selector) -> DataFrame:
@@ -43,15 +52,22 @@ def open_dataset(spark: SparkSession, root: str, ref: str, **selector) -> DataFr
     return table.read(snapshot)
 
 
-def query_dataset(spark: SparkSession, root: str, ref: str, sql: str, **selector) -> DataFrame:
-    """Run a Spark SQL query in which the dataset is the table `data`.
+def select_from(
+    rows: DataFrame, name: str, sql: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run a Spark SQL query in which `rows` are the table `name`.
 
     The text becomes the body of a WITH clause. So only a query parses, never a statement that
     writes, and no view is left behind in the session.
     """
     query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    rows = open_dataset(spark, root, ref, **selector)
-    return spark.sql(f"WITH data AS (SELECT * FROM {{rows}}) (\n{query}\n)", rows=rows)
+    text = f"WITH {name} AS (SELECT * FROM {{rows}}) (\n{query}\n)"
+    return rows.sparkSession.sql(text, parameters, rows=rows)
+
+
+def query_dataset(spark: SparkSession, root: str, ref: str, sql: str, **selector) -> DataFrame:
+    """Run a Spark SQL query in which the version that `resolve` picks is the table `data`."""
+    return select_from(open_dataset(spark, root, ref, **selector), "data", sql)
 
 
 def diff_datasets(

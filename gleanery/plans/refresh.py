@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import BatchKeys, without_key_in
+from gleanery.operators.joins import BatchKeys
 from gleanery.sources.versioned import Snapshot, VersionedTable, conform
 
 Mark = date | int | None
@@ -77,31 +77,20 @@ def insert_missing(
     base = table.head()
     if base.folders:
         stored = table.read_alongside(base, batch) if keys_decide_folder else table.read(base)
-        incoming = BatchKeys(batch, keys)
-        known = incoming.matched(stored) if incoming.are_few else stored
-        batch = without_key_in(batch, known, keys)
+        batch = BatchKeys(batch, keys).new_to(stored)
     return table.publish(table.stage(base.successor("append"), choose(batch)), **publishing)
 
 
-def upsert(
-    table: VersionedTable,
-    batch: DataFrame,
-    keys: Sequence[str],
-    *,
-    keys_decide_folder: bool = False,
-    **publishing,
-) -> Snapshot:
+def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publishing) -> Snapshot:
     """Remove every stored row whose key is in `batch`, and insert the whole batch.
 
     Keys need not be unique on either side: keyed by station, this replaces a station's whole
-    record. A key with a null in it matches nothing. For `keys_decide_folder`, see
-    `insert_missing`.
+    record. A key with a null in it matches nothing.
     """
-    base, incoming = table.head(), BatchKeys(batch, keys)
-    if not base.folders:
-        return table.publish(table.stage(base.successor("upsert"), batch), **publishing)
-    near = batch if keys_decide_folder else None
-    draft, stored = table.take_out(base.successor("upsert"), incoming.matched, alongside=near)
+    draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
+    if not draft.folders:
+        return table.publish(table.stage(draft, batch), **publishing)
+    draft, stored = table.take_out(draft, incoming.matched)
     if incoming.are_few:
         staged = table.stage(draft, batch, copied=incoming.unmatched(stored))
     else:
@@ -125,9 +114,8 @@ def merge(
             only the batch has are null in the stored rows.
         keys_decide_folder: see `insert_missing`.
     """
-    base, incoming = table.head(), BatchKeys(batch, keys)
-    draft = base.successor("upsert")
-    if not base.folders:
+    draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
+    if not draft.folders:
         return table.publish(table.stage(draft, combine(batch)), **publishing)
 
     def folded(stored: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.geometry import extent, is_well_formed, shape_from_text
+from gleanery.functions.geometry import extent, geojson_type, is_well_formed, shape_from_text
 from gleanery.operators.columns import computed_once
 from gleanery.sources.files import Folder
 
@@ -85,10 +85,11 @@ def _geo_metadata(column: str) -> str:
 def write_geoparquet(rows: DataFrame, location: str, column: str = "geometry") -> DataFrame:
     """Write `rows` to a new folder with their GeoJSON `column` as WKB, and open the result.
 
-    A `bbox` column is added, by which readers skip row groups. A geometry that is unreadable,
-    without positions or not of a type in `WKB_CODES` is stored as null.
+    A `bbox` column is added, by which readers filter without decoding shapes. A geometry that is
+    unreadable, without positions or not of a type in `WKB_CODES` is stored as null.
     """
-    shapes = computed_once(rows, "_shape", shape_from_text(F.col(column)))
+    typed = computed_once(rows, "_type", geojson_type(F.col(column)))
+    shapes = computed_once(typed, "_shape", shape_from_text(F.col(column), F.col("_type")))
     shape = F.col("_shape")
     usable = shape["type"].isin(list(WKB_CODES)) & is_well_formed(shape)
     shapes = computed_once(shapes, "_extent", F.when(usable, extent(shape)))
@@ -96,7 +97,7 @@ def write_geoparquet(rows: DataFrame, location: str, column: str = "geometry") -
     bbox = F.struct(*[measured[side].alias(name) for name, side in _BBOX_SIDES.items()])
     shapes = shapes.withColumns(
         {column: F.when(measured.isNotNull(), shape), BBOX: F.when(measured.isNotNull(), bbox)}
-    ).drop("_shape", "_extent")
+    ).drop("_type", "_shape", "_extent")
 
     folder = Folder(rows.sparkSession, location)
     if folder.exists():

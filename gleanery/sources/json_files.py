@@ -1,13 +1,23 @@
-"""JSON files, as sources deliver them and as the registry is published."""
+"""JSON in files or at a URL, as sources deliver it and as the registry is published."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from gleanery.operators.answers import HTTP_OK
+from gleanery.sources.web import FetchPolicy, HttpSource, Source, fetch_once
+from gleanery.workspace import checkpointed_with_count, scratch_folder
 
 # Spark's default format stops at milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+class SourceUnavailable(RuntimeError):
+    """A source did not answer the one request that a run depends on."""
+
+
 def write_json(rows: DataFrame, location: str) -> None:
     """Store `rows` in a new folder, one nested JSON record per line."""
     rows.write.options(timestampFormat=_TIMESTAMP_FORMAT, timeZone="UTC").json(str(location))
@@ -25,7 +35,6 @@ def read_json(
     schema: StructType | str | None = None,
     *,
     whole_files: bool = False,
-    values_as_text: bool = False,
 ) -> DataFrame:
     """One row per JSON record, or per element where a document is an array.
 
@@ -34,15 +43,57 @@ def read_json(
     Args:
         schema: the nested schema; without one it is inferred from all the files.
         whole_files: each file is one document, rather than each line.
-        values_as_text: infer only the nesting. One fractional id would otherwise make the
-            whole column a double and cost the large ids their last digits.
     """
-    reader = spark.read.options(
-        mode="FAILFAST", multiLine=whole_files, primitivesAsString=values_as_text
-    )
+    reader = spark.read.options(mode="FAILFAST", multiLine=whole_files)
     return (reader if schema is None else reader.schema(schema)).json(str(location))
 
 
+def _narrowed(kind: DataType, members: Collection[str]) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_narrowed(kind.elementType, members))
+    if isinstance(kind, StructType):
+        kept = [field for field in kind if field.name in members]
+        return StructType([StructField(f.name, _narrowed(f.dataType, members)) for f in kept])
+    return kind
+
+
+def infer_nesting(spark: SparkSession, location: str, members: Collection[str]) -> StructType:
+    """The schema of the named members, at whatever depth, inferred from all the JSON files.
+
+    Plain values are left as text. One fractional id would otherwise make the whole column a
+    double and cost the large ids their last digits.
+    """
+    # JSON tells `name` from `Name`. A session that does not would refuse files that have both.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return _narrowed(exact.read.json(str(location), primitivesAsString=True).schema, members)
+
+
+def read_json_answer(
+    spark: SparkSession,
+    source: Source,
+    schema: StructType | str | None = None,
+    policy: FetchPolicy = FetchPolicy(tries=3),
+) -> DataFrame:
+    """The records in a source's answer to one request. It is stored, so it is fetched only once."""
+    usable = (F.col("status") == HTTP_OK) & F.col("body").isNotNull()
+    answer, succeeded = checkpointed_with_count(fetch_once(spark, source, policy=policy), usable)
+    if not succeeded:
+        raise SourceUnavailable(f"{source} gave status {answer.select('status').first().status}")
+    folder = scratch_folder(spark, "answer")
+    write_documents(answer, F.col("body"), folder)
+    return read_json(spark, folder, schema)
+
+
+def read_records(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """The records at a URL, in `*.parquet`, in whole `*.json` documents or else in JSON lines."""
+    if location.startswith(("http://", "https://")):
+        return read_json_answer(spark, HttpSource(location), schema)
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.load(location, "parquet", schema)
+    return read_json(spark, location, schema, whole_files=location.endswith(".json"))
+
+
 def inferred_text(rows: DataFrame, *path: str | int) -> Column:
     """The value at a path of member names and list indexes as text, whatever was inferred.
 

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from gleanery.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,10 +17,15 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Every executed plan is kept, one operator per line, for the tests of plans.
+            "spark.sql.ui.retainedExecutions": "100000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxMetadataStringLength": "500",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }
@@ -44,6 +51,21 @@ def medium_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_rows() -> dict[str, list]:
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, awkward_rows, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

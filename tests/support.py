@@ -2,30 +2,59 @@
 
 import importlib
 import math
-import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from gleanery.jobs import PACKAGES, ready_made_jobs
 from gleanery.sources.tables import SCHEMAS
 
-_PACKAGES = ("catalog", "climate", "countries", "listings", "streaming")
+
+def utc(*fields: int) -> datetime:
+    """The instant with these year, month, day and time fields in UTC."""
+    return datetime(*fields, tzinfo=UTC)
+
+
+def _arrow_table(schema: str, rows) -> pa.Table:
+    form = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(form.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, form)
+
+
+def frame(spark, schema: str, rows) -> DataFrame:
+    """A DataFrame of tuples or dictionaries. Values that a row leaves out are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, **tables) -> str:
+    """Store rows as the input tables of the ready-made jobs. Tables left out are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def data_files(location: str) -> set[Path]:
+    """The Parquet files at any depth below a local folder."""
+    return set(Path(location.removeprefix("file:")).rglob("*.parquet"))
 
 
 def restated_queries() -> dict[str, tuple[Callable, str]]:
     """Each query that has a restatement in SQL beside it, by name, with that SQL."""
-    found = {}
-    for name in _PACKAGES:
-        package = importlib.import_module(f"gleanery.{name}")
-        members = {}
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members.update(vars(importlib.import_module(module.name)))
-        for constant, sql in members.items():
+    jobs, found = ready_made_jobs(), {}
+    for package in PACKAGES:
+        for constant, sql in vars(importlib.import_module(f"gleanery.{package}.sql")).items():
             if constant.endswith("_SQL"):
-                query = constant.removesuffix("_SQL").lower()
-                found[query] = members[query], sql
+                name = constant.removesuffix("_SQL").lower()
+                found[name] = jobs[name], sql
     return found
 
 
@@ -68,7 +97,29 @@ def assert_same_table(actual: DataFrame, expected: pa.Table, *, summed: tuple[st
             assert a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (row, other)
 
 
+def evaluate(spark, sql_type: str, values: list, build: Callable[[Column], Column]) -> list:
+    """The result of a column expression for each of `values`, in their order."""
+    rows = frame(spark, f"place int, value {sql_type}", enumerate(values))
+    results = rows.select("place", build(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("place")["result"].to_pylist()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was executed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark) -> Iterator[list[str]]:
+    """Yield a list that afterwards holds the plan of every query and write run in the block."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def settled_count() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsCount()
+
+    plans, before = [], settled_count()
+    yield plans
+    executions = store.executionsList(before, settled_count() - before)
+    plans.extend(executions.apply(n).physicalPlanDescription() for n in range(executions.size()))

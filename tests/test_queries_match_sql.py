@@ -2,16 +2,44 @@
 
 import pytest
 
+from gleanery.jobs import ready_made_jobs
+from gleanery.sources.versioned import VersionNotFound
 from tests.support import assert_same_table, restated_queries, run_sql
 
 QUERIES = restated_queries()
 # Sums of doubles, whose last digits depend on the order of addition.
 SUMMED = ("temperature_sum", "mean_temperature_c", "total_precipitation_mm", "mean_ratio")
+NEED_A_VERSION = (
+    "listings_read_version",
+    "listings_read_as_of",
+    "listings_snapshot_diff",
+    "listings_retain_versions",
+)
+
+
+def assert_matches_sql(spark, name: str, data_dir: str) -> None:
+    query, sql = QUERIES[name]
+    assert_same_table(query(spark, data_dir), run_sql(sql, data_dir), summed=SUMMED)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_sample_tables(spark, samples, name, tables):
-    query, sql = QUERIES[name]
-    data_dir = str(samples / tables)
-    assert_same_table(query(spark, data_dir), run_sql(sql, data_dir), summed=SUMMED)
+    assert_matches_sql(spark, name, str(samples / tables))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    assert_matches_sql(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ready_made_jobs())
+def test_on_empty_tables(spark, empty_dir, name):
+    job = ready_made_jobs()[name]
+    if name in NEED_A_VERSION:
+        with pytest.raises(VersionNotFound):
+            job(spark, empty_dir)
+    elif name in QUERIES:
+        assert_matches_sql(spark, name, empty_dir)
+    else:
+        assert job(spark, empty_dir).isEmpty()
