@@ -13,7 +13,7 @@ from gleanery.operators.answers import HTTP_OK
 from gleanery.operators.dedupe import first_per_key
 from gleanery.plans.dataset import Dataset, Manifest
 from gleanery.sources.parquet import Layout
-from gleanery.sources.tables import SCHEMAS, load
+from gleanery.sources.tables import SCHEMAS, load, location_of
 
 STATION_DAY = ("station_id", "date")
 # The high-water mark of a table or station that has no dated row yet.
@@ -74,10 +74,10 @@ def assess_readings(feed: DataFrame) -> DataFrame:
 
 
 def stored_climate(spark: SparkSession, data_dir: str, output_root: str | None = None) -> Dataset:
-    """The climate dataset below `output_root`. The archive is its first version if it has none."""
+    """The climate dataset below `output_root`. A new one adopts the archive as version 1."""
     dataset = Dataset(spark, CLIMATE, output_root)
     if not dataset.table.last_id():
-        dataset.table.replace(load(spark, data_dir, "climate_archive"))
+        dataset.table.adopt(location_of(data_dir, "climate_archive"))
     return dataset
 
 

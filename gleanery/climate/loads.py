@@ -29,12 +29,11 @@ from gleanery.plans.refresh import (
     insert_missing,
     stage_after_mark,
 )
-from gleanery.session import concurrently
 from gleanery.sources.json_files import read_json, write_json
 from gleanery.sources.parquet import Layout
 from gleanery.sources.tables import SCHEMAS, load
 from gleanery.sources.versioned import Snapshot, VersionedTable
-from gleanery.workspace import checkpointed, checkpointed_with_count, scratch_folder
+from gleanery.workspace import checkpointed, scratch_folder, written
 
 _MONTHLY_PROGRESS = "monthly loads"
 
@@ -72,7 +71,7 @@ def load_by_station(table: VersionedTable, feed: DataFrame) -> DataFrame:
         return rows.withColumn("old_mark", F.coalesce("old_mark", F.lit(FIRST_MARK)))
 
     readings = clean_readings(feed.where(has_station)).select(*stored.columns)
-    days = checkpointed(with_default(lookup(readings, marks, ["station_id"])))
+    days = written(with_default(lookup(readings, marks, ["station_id"])))
     is_new = F.col("date") > F.col("old_mark")
     table.append(days.where(is_new))
     return (
@@ -92,9 +91,9 @@ def publish_checked(dataset: Dataset, feed: DataFrame) -> DataFrame:
     If no reading is sound, no version is published.
     """
     passes = F.col("verdict") == PUBLISHED
-    readings, passing = checkpointed_with_count(assess_readings(feed), passes)
+    readings = written(assess_readings(feed))
     dataset.side_table("quarantine").replace(readings.where(~passes))
-    if passing:
+    if not readings.where(passes).isEmpty():
         dataset.publish(typed_readings(readings.where(passes)))
     return readings
 
@@ -141,12 +140,8 @@ def climate_full_refresh(
 ) -> DataFrame:
     """Land the feed as JSON files, replace the stored table from them, and read it back."""
     landing = scratch_folder(spark, "station_readings")
-    dataset = Dataset(spark, NAMED_CLIMATE, output_root)
-    concurrently(
-        spark,
-        lambda: write_json(load(spark, data_dir, "station_readings"), landing),
-        lambda: stored_climate(spark, data_dir, dataset.root),
-    )
+    write_json(load(spark, data_dir, "station_readings"), landing)
+    dataset = Dataset(spark, NAMED_CLIMATE, stored_climate(spark, data_dir, output_root).root)
     return dataset.table.read(refresh_from_files(dataset, landing).snapshot_id)
 
 

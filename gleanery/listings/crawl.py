@@ -19,7 +19,7 @@ from gleanery.plans.dataset import Dataset, RunSummary
 from gleanery.plans.refresh import high_water_mark
 from gleanery.session import concurrently
 from gleanery.sources.recorded import RecordedSource
-from gleanery.sources.tables import RUN_TIME, load
+from gleanery.sources.tables import RUN_TIME, load, location_of
 from gleanery.sources.versioned import VersionedTable
 from gleanery.sources.web import PARAMS, FetchPolicy, HttpSource, Source, fetch
 from gleanery.workspace import checkpointed, scratch_folder
@@ -207,7 +207,7 @@ def listings_crawl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the recorded crawl up where it stopped, and list the tiles that had to be requested."""
     recorded = load(spark, data_dir, "tile_responses")
     responses = Dataset(spark, LISTINGS).side_table("responses")
-    responses.replace(recorded)
+    responses.adopt(location_of(data_dir, "tile_responses"))
     pending = resume_crawl(responses, load(spark, data_dir, "area_responses"), replay_of(recorded))
     return pending.select(*TILE_KEY, "tries", "last_status")
 

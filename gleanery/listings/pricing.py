@@ -6,6 +6,8 @@ shrunk towards zero where it rests on few listings. Effects are tables that are
 listings, so the model grows with the data and never has to fit one machine.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,45 +24,49 @@ _EXACT = "decimal(18, 9)"
 _LOG_LIMIT = 700.0
 
 
-def _factors() -> list[tuple[Column, float]]:
+def _factors() -> list[tuple[list[Column | str], float]]:
     """What each effect depends on, and how many listings' worth of doubt shrinks it."""
 
     def folded(name: str) -> Column:
         return F.lower(F.trim(name))
 
-    def cell(degrees: float) -> Column:
-        corner = [F.floor(F.col(axis) / degrees) for axis in ("longitude", "latitude")]
-        return F.struct("country", *corner)
+    def cell(degrees: float) -> list[Column | str]:
+        return ["country", *[F.floor(F.col(axis) / degrees) for axis in ("longitude", "latitude")]]
 
     return [
-        (folded("currency"), 0.1),
-        (folded("developer_name"), 2.0),
+        ([folded("currency")], 0.1),
+        ([folded("developer_name")], 2.0),
         (cell(1.0), 2.0),
-        (F.struct("country", folded("area_name")), 1.5),
+        (["country", folded("area_name")], 1.5),
         (cell(0.1), 3.0),
     ]
 
 
-def _with_effect(rows: DataFrame, factor: Column, doubt: float) -> DataFrame:
-    levelled = rows.withColumn("_level", factor)
-    examples = levelled.where(F.col("_known").isNotNull())
+def _with_effect(rows: DataFrame, level: str, doubt: float) -> DataFrame:
+    examples = rows.where(F.col("_known").isNotNull())
     unexplained = (F.col("_known") - F.col("_estimate")).cast(_EXACT)
     effect = F.sum(unexplained).cast("double") / (F.count("*") + doubt)
-    effects = examples.groupBy("_level").agg(effect.alias("_effect"))
+    effects = examples.groupBy(level).agg(effect.alias("_effect"))
     estimate = F.col("_estimate") + F.coalesce("_effect", F.lit(0.0))
-    adjusted = lookup(levelled, effects, ["_level"]).withColumn("_estimate", estimate)
-    return adjusted.select(*rows.columns)
+    return lookup(rows, effects, [level]).withColumn("_estimate", estimate).drop(level, "_effect")
+
 
+def estimate_prices(listings: DataFrame, learn_from: Column, keep: Sequence[str]) -> DataFrame:
+    """The columns to `keep` and an `estimated_price` for every listing.
 
-def estimate_prices(listings: DataFrame, learn_from: Column) -> DataFrame:
-    """Add `estimated_price`, learnt from the positive `min_price` of the rows in `learn_from`."""
-    known = checkpointed(listings.withColumn("_known", F.when(learn_from, F.log("min_price"))))
-    overall = known.agg(F.avg(F.col("_known").cast(_EXACT)).cast("double")).scalar()
-    rows = known.withColumn("_estimate", F.coalesce(overall, F.lit(0.0)))
-    for factor, doubt in _factors():
-        rows = checkpointed(_with_effect(rows, factor, doubt))
+    Args:
+        learn_from: selects the listings whose `min_price`, which must be positive, is learnt.
+    """
+    factors = {f"_level_{number}": factor for number, factor in enumerate(_factors())}
+    levels = [F.xxhash64(*columns).alias(level) for level, (columns, _) in factors.items()]
+    price = F.when(learn_from, F.log("min_price")).alias("_known")
+    known = checkpointed(listings.select(*keep, *levels, price))
+    (overall,) = known.agg(F.avg(F.col("_known").cast(_EXACT)).cast("double")).first()
+    rows = known.withColumn("_estimate", F.lit(overall or 0.0))
+    for level, (_, doubt) in factors.items():
+        rows = checkpointed(_with_effect(rows, level, doubt))
     bounded = F.greatest(F.least("_estimate", F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
-    return rows.withColumn("estimated_price", F.exp(bounded)).drop("_known", "_estimate")
+    return rows.select(*keep, F.exp(bounded).alias("estimated_price"))
 
 
 def listing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +76,4 @@ def listing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = F.when(F.col("id") % _HOLD_OUT_EVERY == 0, "test").otherwise("train")
     role = F.when(F.col("min_price") > 0, priced).otherwise("unpriced")
     listings = current.select("id", role.alias("role"), "min_price", *described).distinct()
-    estimates = estimate_prices(listings, F.col("role") == "train")
-    return estimates.select("id", "role", "min_price", "estimated_price")
+    return estimate_prices(listings, F.col("role") == "train", ["id", "role", "min_price"])

@@ -15,13 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import BatchKeys
-from gleanery.sources.versioned import Snapshot, VersionedTable, conform
+from gleanery.sources.versioned import Opened, Snapshot, VersionedTable, conform
 
 Mark = date | int | None
 
 
-def _together(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return stored.unionByName(conform(batch, stored.schema))
+def _put_back(
+    table: VersionedTable,
+    opened: Opened,
+    kept: DataFrame,
+    added: DataFrame | None = None,
+    *,
+    shuffled: bool = False,
+) -> Snapshot:
+    """Stage what is `kept` of the opened rows, which a join may have `shuffled`, and more rows."""
+    if opened.arranged and not shuffled:
+        return table.stage(opened.draft, added, copied=kept)
+    rows = kept if added is None else kept.unionByName(conform(added, kept.schema))
+    return table.stage(opened.draft, rows)
 
 
 def _except_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -90,11 +101,9 @@ def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publi
     draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
     if not draft.folders:
         return table.publish(table.stage(draft, batch), **publishing)
-    draft, stored = table.take_out(draft, incoming.matched)
-    if incoming.are_few:
-        staged = table.stage(draft, batch, copied=incoming.unmatched(stored))
-    else:
-        staged = table.stage(draft, _together(incoming.unmatched(stored), batch))
+    opened = table.take_out(draft, incoming.matched)
+    kept = incoming.unmatched(opened.rows)
+    staged = _put_back(table, opened, kept, batch, shuffled=not incoming.are_few)
     return table.publish(staged, **publishing)
 
 
@@ -123,27 +132,26 @@ def merge(
 
     near = batch if keys_decide_folder else None
     if incoming.are_few:
-        draft, stored = table.take_out(draft, incoming.matched, alongside=near)
-        changed, unchanged = folded(incoming.matched(stored)), incoming.unmatched(stored)
-        return table.publish(table.stage(draft, changed, copied=unchanged), **publishing)
+        opened = table.take_out(draft, incoming.matched, alongside=near)
+        kept, changed = incoming.unmatched(opened.rows), folded(incoming.matched(opened.rows))
+        return table.publish(_put_back(table, opened, kept, changed), **publishing)
     # A large batch has matches in nearly all its own folders; a shuffle to look would not pay.
     affected = (lambda rows: rows) if keys_decide_folder else incoming.matched
-    draft, stored = table.take_out(draft, affected, alongside=near)
-    return table.publish(table.stage(draft, folded(stored)), **publishing)
+    opened = table.take_out(draft, affected, alongside=near)
+    return table.publish(table.stage(opened.draft, folded(opened.rows)), **publishing)
 
 
 def delete_where(table: VersionedTable, condition: Column, **publishing) -> Snapshot:
     """Delete the rows for which `condition` is true. Where it is null, the row stays."""
-    draft = table.head().successor("delete")
-    draft, stored = table.take_out(draft, lambda rows: rows.where(condition))
-    return table.publish(table.stage(draft, copied=_except_where(stored, condition)), **publishing)
+    opened = table.take_out(table.head().successor("delete"), lambda rows: rows.where(condition))
+    kept = _except_where(opened.rows, condition)
+    return table.publish(_put_back(table, opened, kept), **publishing)
 
 
 def replace_where(
     table: VersionedTable, condition: Column, batch: DataFrame, **publishing
 ) -> Snapshot:
     """Swap the stored rows that meet `condition` for the rows of `batch` that do."""
-    draft = table.head().successor("upsert")
-    draft, stored = table.take_out(draft, lambda rows: rows.where(condition))
-    staged = table.stage(draft, batch.where(condition), copied=_except_where(stored, condition))
-    return table.publish(staged, **publishing)
+    opened = table.take_out(table.head().successor("upsert"), lambda rows: rows.where(condition))
+    kept = _except_where(opened.rows, condition)
+    return table.publish(_put_back(table, opened, kept, batch.where(condition)), **publishing)

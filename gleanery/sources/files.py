@@ -24,8 +24,12 @@ class Folder:
     def _path(self, name: str):
         return self._to_path(join_path(self.location, name))
 
+    def address(self) -> str:
+        """The folder's full location, which means the same on every machine."""
+        return self._system.makeQualified(self._path("")).toString()
+
     def uri(self) -> str:
-        """The folder's full address, which means the same on every machine."""
+        """The `address` with its special characters escaped."""
         return self._system.makeQualified(self._path("")).toUri().toString()
 
     def exists(self, name: str = "") -> bool:

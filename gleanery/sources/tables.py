@@ -47,6 +47,11 @@ SCHEMAS = {
 }
 
 
+def location_of(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return join_path(data_dir, f"{name}.parquet")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open an input table with its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(location_of(data_dir, name))

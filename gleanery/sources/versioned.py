@@ -17,7 +17,9 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import filterfalse
 from pathlib import PurePosixPath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +58,7 @@ class Snapshot:
     """One version of a table. Number 0 stands for the empty table before the first write.
 
     Attributes:
-        folders: the folders, relative to the table, that hold the version's rows.
+        folders: those that hold its rows: relative to the table, or in full if they are adopted.
         progress: how far each loader has come; later versions inherit it.
         details: what the writer noted about this version alone.
     """
@@ -98,11 +100,27 @@ class Snapshot:
         return cls(**record)
 
 
+class Opened(NamedTuple):
+    """A draft that some folders were taken out of, and their rows.
+
+    Attributes:
+        arranged: the rows can be written back as they are read, without a shuffle.
+    """
+
+    draft: Snapshot
+    rows: DataFrame
+    arranged: bool
+
+
 def new_write_id(snapshot_id: int) -> str:
     """A name for a write's folder that no repeated or competing attempt will use."""
     return f"{snapshot_id:06d}-{uuid.uuid4().hex[:16]}"
 
 
+def _is_own(folder: str) -> bool:
+    return folder.startswith(f"{WRITE_KEY}=")
+
+
 def _record_name(snapshot_id: int) -> str:
     return f"{snapshot_id:06d}.json"
 
@@ -187,6 +205,12 @@ class TableReader:
         """The rows of every data file, whether it is current, replaced or never published."""
         return self._scan(dataclasses.replace(self.head(), folders=self._write_folders()))
 
+    def files(self, snapshot: Snapshot) -> DataFrame:
+        """The `path` and the `length` in bytes of each of a version's data files."""
+        folders = [join_path(self.location, f) if _is_own(f) else f for f in snapshot.folders]
+        listing = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return listing.select("path", "length")
+
     def head(self) -> Snapshot:
         """The table's present state."""
         return self.snapshot()
@@ -200,18 +224,23 @@ class TableReader:
         return Snapshot.from_json(self._history.read_text(_record_name(snapshot_id)))
 
     def _write_folders(self) -> list[str]:
-        return [name for name in self._root.names() if name.startswith(f"{WRITE_KEY}=")]
+        return list(filter(_is_own, self._root.names()))
 
     def _scan(self, snapshot: Snapshot, folder_column: str | None = None) -> DataFrame:
-        return read_parquet(
+        rows = read_parquet(
             self.spark,
             self.location,
             snapshot.schema,
             snapshot.layout,
-            below=snapshot.folders,
+            below=list(filter(_is_own, snapshot.folders)),
             outer_keys=[WRITE_KEY],
             folder_column=folder_column,
         )
+        for folder in filterfalse(_is_own, snapshot.folders):
+            adopted = self.spark.read.schema(snapshot.schema).parquet(folder)
+            label = {folder_column: F.lit(folder)} if folder_column else {}
+            rows = rows.unionByName(adopted.withColumns(label))
+        return rows
 
     def _without(self, folders: Iterable[str], dropped: Collection[str]) -> list[str]:
         """The fewest folders that hold everything below `folders` except `dropped`."""
@@ -264,17 +293,15 @@ class VersionedTable(TableReader):
 
         Args:
             rows: in any arrangement; they are shuffled to their folders.
-            copied: straight from the table's own files, so that they need no shuffle.
+            copied: as they were read from the table's own files, so that they need no shuffle.
         """
         schema, layout = draft.schema or rows.schema, draft.layout
-        # An order spans all files of a folder, so there even copied rows have to move.
-        grouped = not layout.descending
-        parts = [conform(part, schema) for part in (copied, rows) if part is not None]
-        if grouped and rows is not None:
-            parts[-1] = group_by_folder(parts[-1], layout)
+        parts = [] if copied is None else [conform(copied, schema)]
+        if rows is not None:
+            parts.append(group_by_folder(conform(rows, schema), layout))
         folder = f"{WRITE_KEY}={new_write_id(draft.snapshot_id)}"
         target = join_path(self.location, folder)
-        count = write_parquet(reduce(DataFrame.union, parts), target, layout, grouped=grouped)
+        count = write_parquet(reduce(DataFrame.union, parts), target, layout, grouped=True)
         folders = [*draft.folders, folder] if count else draft.folders
         return dataclasses.replace(draft, schema=schema, folders=folders, rows_written=count)
 
@@ -297,6 +324,16 @@ class VersionedTable(TableReader):
         """Publish `rows` as the whole table."""
         return self.publish(self.stage(self.emptied(self.head(), rows.schema), rows), **publishing)
 
+    def adopt(self, location: str, **publishing) -> Snapshot:
+        """Publish existing Parquet as the whole table, where it lies, without copying it.
+
+        Those files must stay as they are. The first refresh that changes any of their rows brings
+        them all into the table's own folders.
+        """
+        draft = self.emptied(self.head(), self._schema or self.spark.read.parquet(location).schema)
+        folders = [Folder(self.spark, location).address()]
+        return self.publish(dataclasses.replace(draft, folders=folders), **publishing)
+
     def append(self, rows: DataFrame, **publishing) -> Snapshot:
         """Publish a version that shares the stored files and adds `rows`."""
         return self.publish(self.stage(self.head().successor("append"), rows), **publishing)
@@ -306,8 +343,8 @@ class VersionedTable(TableReader):
         draft: Snapshot,
         affected: Callable[[DataFrame], DataFrame],
         alongside: DataFrame | None = None,
-    ) -> tuple[Snapshot, DataFrame]:
-        """`draft` without the folders that hold affected rows, and all rows of those folders.
+    ) -> Opened:
+        """Take the folders that hold affected rows out of `draft`, to write them anew.
 
         Args:
             affected: selects the stored rows that will change, keeping their columns.
@@ -316,9 +353,11 @@ class VersionedTable(TableReader):
         found = affected(self._scan_alongside(draft, alongside)).select(_FOLDER).distinct()
         untouched = self._without(draft.folders, {folder for (folder,) in found.collect()})
         touched = self._without(draft.folders, set(untouched))
-        return (
+        return Opened(
             dataclasses.replace(draft, folders=untouched),
             self._scan(dataclasses.replace(draft, folders=touched)),
+            # An order spans all files of a folder, so it has to be made again.
+            arranged=all(map(_is_own, touched)) and not draft.layout.descending,
         )
 
     def read_alongside(self, version: Snapshot, rows: DataFrame) -> DataFrame:
@@ -345,4 +384,5 @@ class VersionedTable(TableReader):
         if rows is None or not (base.folders and base.layout.folders):
             return stored
         below_write = F.substring_index(_FOLDER, "/", -len(base.layout.folders))
-        return stored.where(below_write.isin(sorted(folders_for(rows, base.layout))))
+        adopted = ~F.col(_FOLDER).startswith(WRITE_KEY)
+        return stored.where(adopted | below_write.isin(sorted(folders_for(rows, base.layout))))

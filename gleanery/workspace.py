@@ -55,12 +55,18 @@ def checkpointed_with_count(
     return stored, observation.get["rows"]
 
 
+def _write_and_open(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    rows.write.mode("append").parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: far smaller, and read column by column."""
+    return _write_and_open(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows` as a written table, opened in `spark`, that lasts until the block ends.
-
-    Unlike a checkpoint, it is read column by column, and a long-running job leaves none behind.
-    """
+    """`rows` as a written table, opened in `spark`, that is removed when the block ends."""
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as location:
-        rows.write.mode("append").parquet(location)
-        yield spark.read.schema(rows.schema).parquet(location)
+        yield _write_and_open(spark, rows, location)

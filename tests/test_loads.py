@@ -33,7 +33,7 @@ def test_a_second_load_adds_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, tmp_path)
     stored = data_files(table.location)
     job(spark, awkward_dir, tmp_path)
-    assert [s.rows_written > 0 for s in table.snapshots()] == [True, True, False]
+    assert [s.rows_written > 0 for s in table.snapshots()] == [False, True, False]
     assert data_files(table.location) == stored
     assert rows_of(table.read(1)) == rows_of(load(spark, awkward_dir, "climate_archive"))
 

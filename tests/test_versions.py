@@ -77,6 +77,25 @@ def test_versions_share_what_did_not_change(table, rows):
     assert {file.parent.name for file in data_files(table.location) - stored} == {"day=2"}
 
 
+def test_adopted_files_are_shared_until_a_row_of_theirs_changes(spark, tmp_path, rows, either_join):
+    outside = str(tmp_path / "plain files")
+    rows(*FIRST).write.parquet(outside)
+    untouched = data_files(outside)
+    table = VersionedTable(spark, tmp_path / "weather", layout=Layout(["day"]))
+    table.adopt(outside)
+    table.append(rows(("a", 2, 1.0)))
+    assert upsert(table, rows(("a", 2, 2.0)), ["station", "day"]).rows_written == 1
+    assert table.files(table.head()).count() == len(untouched) + 1
+
+    keys = ["station", "day"]
+    assert insert_missing(table, rows(*FIRST), keys, keys_decide_folder=True).rows_written == 0
+    assert upsert(table, rows(("b", 1, 0.0)), keys).rows_written == 3
+    assert rows_of(table.read()) == [("a", 1, 10.0), ("a", 2, 2.0), ("b", 1, 0.0), ("c", 1, None)]
+    assert rows_of(table.read(1)) == FIRST
+    assert all(folder.startswith(table.location) for folder in table.retain(1))
+    assert data_files(outside) == untouched
+
+
 def test_null_keys_match_nothing_in_an_upsert(table, rows, either_join):
     batch = [("a", 1, None), ("a", 1, 0.0), (None, 1, 1.0), ("b", None, 2.0)]
     for _ in range(2):
