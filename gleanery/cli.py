@@ -89,7 +89,7 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> RunSummary:
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Apply a dataset's retention, and list the folders that may now be deleted."""
+    """Apply a dataset's retention, and list the data that may now be deleted."""
     return "\n".join(Dataset(spark, args.dataset.manifest, args.root).expire_old_versions())
 
 

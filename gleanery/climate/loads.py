@@ -31,8 +31,9 @@ from gleanery.plans.refresh import (
 )
 from gleanery.sources.json_files import read_json, write_json
 from gleanery.sources.parquet import Layout
+from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.tables import SCHEMAS, load
-from gleanery.sources.versioned import Snapshot, VersionedTable
+from gleanery.sources.versioned import VersionedTable
 from gleanery.workspace import checkpointed, scratch_folder, written
 
 _MONTHLY_PROGRESS = "monthly loads"

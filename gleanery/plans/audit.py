@@ -75,9 +75,8 @@ def audit_dataset(dataset: Dataset, now: datetime) -> DataFrame:
         _findings(rows, records, _check("age_hours", age, limit, age <= limit)),
         *_content_findings(rows, manifest),
     ]
-    if (expected_mb := manifest.expected_file_size_mb) and snapshot.folders:
-        files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
-        size_mb = F.ceil(F.sum("file_size") / BYTES_PER_MB)
-        findings.append(_findings(files, _about("size_mb", size_mb, expected_mb)))
+    if expected_mb := manifest.expected_file_size_mb:
+        size = _about("size_mb", F.ceil(F.sum("length") / BYTES_PER_MB), expected_mb)
+        findings.append(_findings(dataset.table.files(snapshot), size))
     report = reduce(DataFrame.unionByName, findings)
     return report.select(F.lit(manifest.dataset_id).alias("dataset_id"), "*")

@@ -1,6 +1,5 @@
 """Many publications from one pass over the data, instead of one scan for each."""
 
-import dataclasses
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
@@ -9,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.functions.times import from_micros
+from gleanery.operators.columns import conform
 from gleanery.plans.dataset import Manifest
 from gleanery.sources.files import Folder, join_path
 from gleanery.sources.parquet import folder_name, read_parquet, write_parquet
-from gleanery.sources.versioned import WRITE_KEY, Snapshot, VersionedTable, conform, new_write_id
+from gleanery.sources.snapshot import Snapshot
+from gleanery.sources.versioned import WRITE_KEY, VersionedTable, new_write_id
 
 _TABLE_KEY = "table"
 
@@ -43,8 +44,7 @@ def publish_runs(table: VersionedTable, history: DataFrame) -> list[Snapshot]:
 
 
 def _holding(draft: Snapshot, write_id: str, size: int) -> Snapshot:
-    folders = [f"{WRITE_KEY}={write_id}"] if size else []
-    return dataclasses.replace(draft, folders=folders, rows_written=size)
+    return draft.holding([f"{WRITE_KEY}={write_id}"] if size else [], rows_written=size)
 
 
 class TableFamily:
@@ -68,7 +68,7 @@ class TableFamily:
 
     def read(self) -> DataFrame:
         """The current rows of all the tables together."""
-        return self._read({member: table.head().folders for member, table in self.tables.items()})
+        return self._read({member: table.head().paths for member, table in self.tables.items()})
 
     def replace(
         self, rows: DataFrame, members: Collection[str], at: datetime | None = None
@@ -89,12 +89,12 @@ class TableFamily:
         for member, draft in drafts.items():
             tables[member].publish(_holding(draft, write_id, sizes.get(member, 0)), at=at)
 
-    def _read(self, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+    def _read(self, paths: Mapping[str, Sequence[str]]) -> DataFrame:
         return read_parquet(
             self._spark,
             self._location,
             self._schema,
             self._layout,
-            below=[f"{self._folders[m]}/{folder}" for m in folders for folder in folders[m]],
+            below=[f"{self._folders[m]}/{path}" for m in paths for path in paths[m]],
             outer_keys=[_TABLE_KEY, WRITE_KEY],
         )

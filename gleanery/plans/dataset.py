@@ -13,7 +13,8 @@ from gleanery.operators.quality import DEFAULT_FRESHNESS_HOURS
 from gleanery.sources.exports import current_export, new_export
 from gleanery.sources.files import join_path
 from gleanery.sources.parquet import Layout
-from gleanery.sources.versioned import Snapshot, VersionedTable
+from gleanery.sources.snapshot import Snapshot
+from gleanery.sources.versioned import VersionedTable
 from gleanery.workspace import scratch_folder
 
 DATASET_ID = r"[A-Za-z0-9][\w.-]*"
@@ -128,10 +129,10 @@ class Dataset:
         )
 
     def expire_old_versions(self) -> list[str]:
-        """Apply the manifest's retention and return the folders that are now free to delete."""
+        """Apply the manifest's retention and return the paths that are now free to delete."""
         unused = self.table.retain(self.manifest.retention_snapshots)
-        for folder in unused:
-            _log.info("free to delete: %s", folder)
+        for path in unused:
+            _log.info("free to delete: %s", path)
         return unused
 
     def _export_metadata(self, snapshot: Snapshot) -> None:
@@ -140,7 +141,7 @@ class Dataset:
             "dataset_name": F.lit(self.manifest.name),
             "base_path": F.lit(self.location),
             "history_path": F.lit(join_path(self.location, "history")),
-            "data_path": F.lit(join_path(self.location, *snapshot.folders)),
+            "data_path": F.lit(join_path(self.location, *snapshot.paths)),
             "total_records": F.lit(snapshot.rows_written).cast("bigint"),
             "last_updated": F.lit(snapshot.created_at),
             "note": F.lit(f"Published as version {snapshot.snapshot_id}"),

@@ -10,7 +10,8 @@ from gleanery.operators.changes import bag_diff, keyed_diff
 from gleanery.operators.runs import STAMP_COLUMNS
 from gleanery.plans.dataset import DATASET_ID
 from gleanery.sources.files import join_path
-from gleanery.sources.versioned import Snapshot, TableReader, VersionNotFound
+from gleanery.sources.snapshot import Snapshot
+from gleanery.sources.versioned import TableReader, VersionNotFound
 
 _REF = re.compile(rf"(?P<id>{DATASET_ID})(@(?P<tag>[0-9]{{8}})|@v(?P<number>[0-9]+))?")
 

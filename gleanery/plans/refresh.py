@@ -1,7 +1,7 @@
 """Ways to bring a published table up to date. Each publishes exactly one version.
 
-Only the folders that hold affected rows are written again, and as long as a batch has few keys,
-the other rows of those folders are copied without a shuffle.
+Only the files that hold affected rows are written again, and as long as a batch has few keys,
+the other rows of those files are copied without a shuffle.
 
 Refreshes that match keys read their batch more than once. A batch that is costly or not
 repeatable should be stored first, for instance with `temporary_table`. Further keyword arguments
@@ -14,8 +14,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.columns import conform
 from gleanery.operators.joins import BatchKeys
-from gleanery.sources.versioned import Opened, Snapshot, VersionedTable, conform
+from gleanery.sources.snapshot import Snapshot
+from gleanery.sources.versioned import Opened, VersionedTable
 
 Mark = date | int | None
 
@@ -53,7 +55,7 @@ def stage_after_mark(
     # What the last load appended lies beyond all else, so the rest need not be read again.
     follows_load = base.details.get("cursor") == cursor and base.rows_written > 0
     newest = table.read_written(base) if follows_load else table.read(base)
-    mark = high_water_mark(newest, cursor, default) if base.folders else default
+    mark = high_water_mark(newest, cursor, default) if base.paths else default
     newer = batch.where(F.col(cursor).isNotNull() if mark is None else F.col(cursor) > mark)
     details = {"cursor": cursor, "mark": None if mark is None else str(mark)}
     return table.stage(base.successor("append", details=details), newer)
@@ -86,8 +88,8 @@ def insert_missing(
             folders need not even be searched.
     """
     base = table.head()
-    if base.folders:
-        stored = table.read_alongside(base, batch) if keys_decide_folder else table.read(base)
+    if base.paths:
+        stored = table.read(base, alongside=batch if keys_decide_folder else None)
         batch = BatchKeys(batch, keys).new_to(stored)
     return table.publish(table.stage(base.successor("append"), choose(batch)), **publishing)
 
@@ -99,7 +101,7 @@ def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publi
     record. A key with a null in it matches nothing.
     """
     draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
-    if not draft.folders:
+    if not draft.paths:
         return table.publish(table.stage(draft, batch), **publishing)
     opened = table.take_out(draft, incoming.matched)
     kept = incoming.unmatched(opened.rows)
@@ -124,7 +126,7 @@ def merge(
         keys_decide_folder: see `insert_missing`.
     """
     draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
-    if not draft.folders:
+    if not draft.paths:
         return table.publish(table.stage(draft, combine(batch)), **publishing)
 
     def folded(stored: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def merge(
         opened = table.take_out(draft, incoming.matched, alongside=near)
         kept, changed = incoming.unmatched(opened.rows), folded(incoming.matched(opened.rows))
         return table.publish(_put_back(table, opened, kept, changed), **publishing)
-    # A large batch has matches in nearly all its own folders; a shuffle to look would not pay.
+    # A large batch has matches in most files of its folders; a shuffle to look would not pay.
     affected = (lambda rows: rows) if keys_decide_folder else incoming.matched
     opened = table.take_out(draft, affected, alongside=near)
     return table.publish(table.stage(opened.draft, folded(opened.rows)), **publishing)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.changes import DELETE, INSERT
 from gleanery.plans.refresh import merge
-from gleanery.sources.versioned import Snapshot, VersionedTable
+from gleanery.sources.snapshot import Snapshot
+from gleanery.sources.versioned import VersionedTable
 
 _PROGRESS = "change sets"
 

@@ -59,10 +59,10 @@ def _folder_path(keys: Sequence[str]) -> Column:
     return F.concat_ws("/", *[F.concat(F.lit(f"{k}="), value) for k, value in zip(keys, values)])
 
 
-def folders_for(rows: DataFrame, layout: Layout) -> set[str]:
+def _folders_for(rows: DataFrame, layout: Layout) -> list[str]:
     """The relative folders that `rows` would be written to."""
     keys = _with_folder_keys(rows, layout).select(*layout.folders).distinct()
-    return {path for (path,) in keys.select(_folder_path(layout.folders)).collect()}
+    return sorted(path for (path,) in keys.select(_folder_path(layout.folders)).collect())
 
 
 def group_by_folder(rows: DataFrame, layout: Layout, outer_keys: Sequence[str] = ()) -> DataFrame:
@@ -118,24 +118,29 @@ def read_parquet(
     *,
     below: Sequence[str] = ("",),
     outer_keys: Sequence[str] = (),
-    folder_column: str | None = None,
+    alongside: DataFrame | None = None,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read what `write_parquet` stored. Filters on folder keys skip the other folders.
 
     Args:
-        below: the subfolders to read, at any depth.
-        folder_column: a name for one more column, holding each row's relative folder.
+        below: the subfolders and files to read, at any depth.
+        alongside: skip the folders that none of these rows belongs in.
+        file_column: a name for one more column, holding the relative path of each row's file.
     """
+    if not below:
+        added = [StructField(file_column, StringType())] if file_column else []
+        blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in (*schema, *added)]
+        return spark.range(1).select(blanks).limit(0)
+
     hidden = [StructField(key, StringType()) for key in (*outer_keys, *layout.derived)]
-    stored = StructType([*schema.fields, *hidden])
-    if below:
-        reader = spark.read.schema(stored).option("basePath", str(location))
-        rows = reader.parquet(*[join_path(location, folder) for folder in below])
-    else:
-        blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in stored]
-        rows = spark.range(1).select(*blanks).limit(0)
+    reader = spark.read.schema(StructType([*schema, *hidden])).option("basePath", str(location))
+    rows = reader.parquet(*[join_path(location, path) for path in below])
+    if alongside is not None and layout.folders:
+        rows = rows.where(_folder_path(layout.folders).isin(_folders_for(alongside, layout)))
     spelt = _text_keys(schema, layout)
-    columns = [_text_of_folder(F.col(n)).alias(n) if n in spelt else n for n in schema.names]
-    if folder_column:
-        columns.append(_folder_path([*outer_keys, *layout.folders]).alias(folder_column))
-    return rows.select(*columns)
+    columns = [_text_of_folder(F.col(n)).alias(n) if n in spelt else f"`{n}`" for n in schema.names]
+    if file_column:
+        folder = _folder_path([*outer_keys, *layout.folders])
+        columns.append(F.concat_ws("/", folder, "_metadata.file_name").alias(file_column))
+    return rows.select(columns)

@@ -1,9 +1,9 @@
 """Parquet tables whose earlier versions stay readable.
 
 A write puts its rows in a folder of its own and then records, in one small JSON file, which
-folders make up the table. Readers go by those records, so they never see a write that stopped
-halfway, and versions share every folder that did not change. No data file is ever altered or
-deleted. A table has one writer at a time; a second one finds its version number taken.
+folders and files make up the table. Readers go by those records, so they never see a write that
+stopped halfway, and versions share every file that did not change. No data file is ever altered
+or deleted. A table has one writer at a time; a second one finds its version number taken.
 
     <location>/write_id=000001-5f3a.../country=XAR/year=2025/month=11/part-....parquet
     <location>/history/000001.json
@@ -11,10 +11,8 @@ deleted. A table has one writer at a time; a second one finds its version number
 
 import bisect
 import dataclasses
-import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import filterfalse
@@ -26,24 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.functions.times import in_utc
+from gleanery.operators.columns import conform
 from gleanery.sources.files import Folder, join_path
-from gleanery.sources.parquet import (
-    Layout,
-    folders_for,
-    group_by_folder,
-    read_parquet,
-    write_parquet,
-)
+from gleanery.sources.parquet import Layout, group_by_folder, read_parquet, write_parquet
+from gleanery.sources.snapshot import Notes, Snapshot
 
 WRITE_KEY = "write_id"
-_FOLDER = "_folder"
+_FILE = "_file"
 _EXPIRED = "expired"
 _HISTORY_SCHEMA = """snapshot_id bigint, created_at timestamp, parent_snapshot_id bigint,
     operation string, rows_written bigint, progress map<string, string>,
     details map<string, string>"""
 
-Notes = Mapping[str, int | str | None]
-
 
 class VersionNotFound(LookupError):
     """The version asked for was never written or has expired."""
@@ -53,55 +45,8 @@ class ConcurrentWrite(RuntimeError):
     """Another writer published a version after this one had started."""
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. Number 0 stands for the empty table before the first write.
-
-    Attributes:
-        folders: those that hold its rows: relative to the table, or in full if they are adopted.
-        progress: how far each loader has come; later versions inherit it.
-        details: what the writer noted about this version alone.
-    """
-
-    snapshot_id: int
-    schema: StructType
-    layout: Layout
-    folders: Sequence[str] = ()
-    operation: str | None = None
-    created_at: datetime | None = None
-    parent_snapshot_id: int | None = None
-    rows_written: int = 0
-    progress: Notes = field(default_factory=dict)
-    details: Notes = field(default_factory=dict)
-
-    def successor(self, operation: str, **changes) -> "Snapshot":
-        """An unpublished next version that holds the same rows unless `changes` say otherwise."""
-        lineage = {
-            "snapshot_id": self.snapshot_id + 1,
-            "parent_snapshot_id": self.snapshot_id or None,
-            "created_at": None,
-            "rows_written": 0,
-            "details": {},
-        }
-        return dataclasses.replace(self, operation=operation, **{**lineage, **changes})
-
-    def to_json(self) -> str:
-        """The record that the history keeps."""
-        nested = {"schema": self.schema.jsonValue(), "layout": dataclasses.asdict(self.layout)}
-        return json.dumps({**vars(self), **nested, "created_at": self.created_at.isoformat()})
-
-    @classmethod
-    def from_json(cls, text: str) -> "Snapshot":
-        """The inverse of `to_json`."""
-        record = json.loads(text)
-        record["schema"] = StructType.fromJson(record["schema"])
-        record["layout"] = Layout(**record["layout"])
-        record["created_at"] = datetime.fromisoformat(record["created_at"])
-        return cls(**record)
-
-
 class Opened(NamedTuple):
-    """A draft that some folders were taken out of, and their rows.
+    """A draft that some files were taken out of, and their rows.
 
     Attributes:
         arranged: the rows can be written back as they are read, without a shuffle.
@@ -117,21 +62,14 @@ def new_write_id(snapshot_id: int) -> str:
     return f"{snapshot_id:06d}-{uuid.uuid4().hex[:16]}"
 
 
-def _is_own(folder: str) -> bool:
-    return folder.startswith(f"{WRITE_KEY}=")
+def _is_own(path: str) -> bool:
+    return path.startswith(f"{WRITE_KEY}=")
 
 
 def _record_name(snapshot_id: int) -> str:
     return f"{snapshot_id:06d}.json"
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns by name, in its order and types. A missing column is an error."""
-    return rows.selectExpr(
-        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
-    )
-
-
 class TableReader:
     """Read-only access to a versioned table, given nothing but its location."""
 
@@ -179,19 +117,29 @@ class TableReader:
             raise VersionNotFound(f"{self.location} has no version as of {moment}")
         return self._load(newest.snapshot_id)
 
+    def head(self) -> Snapshot:
+        """The table's present state."""
+        return self.snapshot()
+
     def history(self) -> DataFrame:
         """One row per kept version: its number, time, parent, operation and notes."""
         records = [join_path(self._history.location, _record_name(n)) for n in self.kept_ids()]
         return self.spark.read.schema(_HISTORY_SCHEMA).json(records)
 
-    def read(self, version: Snapshot | int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest, from that version's files only."""
-        return self._scan(version if isinstance(version, Snapshot) else self.snapshot(version))
+    def read(
+        self, version: Snapshot | int | None = None, alongside: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the newest, from that version's files only.
+
+        Args:
+            alongside: skip the folders that none of these rows belongs in.
+        """
+        snapshot = version if isinstance(version, Snapshot) else self.snapshot(version)
+        return self._scan(snapshot, alongside)
 
     def read_written(self, snapshot: Snapshot) -> DataFrame:
         """Only the rows that the write of this version stored, such as an appended batch."""
-        own = snapshot.folders[-1:] if snapshot.rows_written else ()
-        return self._scan(dataclasses.replace(snapshot, folders=own))
+        return self._scan(snapshot.holding(snapshot.paths[-1:] if snapshot.rows_written else ()))
 
     def read_every_version(self) -> DataFrame:
         """The rows of all kept versions, each with the `snapshot_id` it was read from."""
@@ -202,23 +150,19 @@ class TableReader:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
     def read_all_files(self) -> DataFrame:
-        """The rows of every data file, whether it is current, replaced or never published."""
-        return self._scan(dataclasses.replace(self.head(), folders=self._write_folders()))
+        """The rows of every data file in the table's folder: current, replaced or unpublished."""
+        return self._scan(self.head().holding(self._write_folders()))
 
     def files(self, snapshot: Snapshot) -> DataFrame:
         """The `path` and the `length` in bytes of each of a version's data files."""
-        folders = [join_path(self.location, f) if _is_own(f) else f for f in snapshot.folders]
-        listing = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        paths = [join_path(self.location, p) if _is_own(p) else p for p in snapshot.paths]
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         return listing.select("path", "length")
 
-    def head(self) -> Snapshot:
-        """The table's present state."""
-        return self.snapshot()
-
-    def unused_folders(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """Data that no kept version needs. It is free to delete while no write is running."""
-        used = {folder for snapshot in self.snapshots() for folder in snapshot.folders}
-        return [join_path(self.location, f) for f in self._without(self._write_folders(), used)]
+        used = {path for snapshot in self.snapshots() for path in snapshot.paths}
+        return [join_path(self.location, p) for p in self._without(self._write_folders(), used)]
 
     def _load(self, snapshot_id: int) -> Snapshot:
         return Snapshot.from_json(self._history.read_text(_record_name(snapshot_id)))
@@ -226,34 +170,37 @@ class TableReader:
     def _write_folders(self) -> list[str]:
         return list(filter(_is_own, self._root.names()))
 
-    def _scan(self, snapshot: Snapshot, folder_column: str | None = None) -> DataFrame:
+    def _scan(
+        self, snapshot: Snapshot, alongside: DataFrame | None = None, file_column: str | None = None
+    ) -> DataFrame:
         rows = read_parquet(
             self.spark,
             self.location,
             snapshot.schema,
             snapshot.layout,
-            below=list(filter(_is_own, snapshot.folders)),
+            below=list(filter(_is_own, snapshot.paths)),
             outer_keys=[WRITE_KEY],
-            folder_column=folder_column,
+            alongside=alongside,
+            file_column=file_column,
         )
-        for folder in filterfalse(_is_own, snapshot.folders):
-            adopted = self.spark.read.schema(snapshot.schema).parquet(folder)
-            label = {folder_column: F.lit(folder)} if folder_column else {}
+        for path in filterfalse(_is_own, snapshot.paths):
+            adopted = self.spark.read.schema(snapshot.schema).parquet(path)
+            label = {file_column: F.lit(path)} if file_column else {}
             rows = rows.unionByName(adopted.withColumns(label))
         return rows
 
-    def _without(self, folders: Iterable[str], dropped: Collection[str]) -> list[str]:
-        """The fewest folders that hold everything below `folders` except `dropped`."""
-        opened = {str(parent) for folder in dropped for parent in PurePosixPath(folder).parents}
-        pending, remaining = list(folders), []
+    def _without(self, paths: Iterable[str], dropped: Collection[str]) -> list[str]:
+        """The fewest folders and files that hold everything in `paths` except `dropped`."""
+        opened = {str(parent) for path in dropped for parent in PurePosixPath(path).parents}
+        pending, remaining = list(paths), []
         while pending:
-            folder = pending.pop()
-            if folder in dropped:
+            path = pending.pop()
+            if path in dropped:
                 continue
-            if folder in opened:
-                pending.extend(f"{folder}/{name}" for name in self._root.names(folder))
+            if path in opened:
+                pending.extend(f"{path}/{name}" for name in self._root.names(path))
             else:
-                remaining.append(folder)
+                remaining.append(path)
         return sorted(remaining)
 
 
@@ -284,7 +231,26 @@ class VersionedTable(TableReader):
     def emptied(self, base: Snapshot, schema: StructType) -> Snapshot:
         """The start of a full replacement of `base` by rows that have `schema`."""
         layout = self._layout or base.layout
-        return base.successor("replace", schema=self._schema or schema, layout=layout, folders=())
+        return base.successor("replace", schema=self._schema or schema, layout=layout, paths=())
+
+    def take_out(
+        self,
+        draft: Snapshot,
+        affected: Callable[[DataFrame], DataFrame],
+        alongside: DataFrame | None = None,
+    ) -> Opened:
+        """Take the files that hold affected rows out of `draft`, to write them anew.
+
+        Args:
+            affected: selects the stored rows that will change, keeping their columns.
+            alongside: look for affected rows only in the folders that these rows belong in.
+        """
+        found = affected(self._scan(draft, alongside, _FILE)).select(_FILE).distinct()
+        untouched = self._without(draft.paths, {file for (file,) in found.collect()})
+        touched = self._without(draft.paths, set(untouched))
+        # An order spans all files of a folder, so it has to be made again.
+        arranged = all(map(_is_own, touched)) and not draft.layout.descending
+        return Opened(draft.holding(untouched), self._scan(draft.holding(touched)), arranged)
 
     def stage(
         self, draft: Snapshot, rows: DataFrame | None = None, *, copied: DataFrame | None = None
@@ -302,8 +268,8 @@ class VersionedTable(TableReader):
         folder = f"{WRITE_KEY}={new_write_id(draft.snapshot_id)}"
         target = join_path(self.location, folder)
         count = write_parquet(reduce(DataFrame.union, parts), target, layout, grouped=True)
-        folders = [*draft.folders, folder] if count else draft.folders
-        return dataclasses.replace(draft, schema=schema, folders=folders, rows_written=count)
+        paths = [*draft.paths, folder] if count else draft.paths
+        return draft.holding(paths, schema=schema, rows_written=count)
 
     def publish(
         self, draft: Snapshot, at: datetime | None = None, progress: Notes | None = None
@@ -331,43 +297,15 @@ class VersionedTable(TableReader):
         them all into the table's own folders.
         """
         draft = self.emptied(self.head(), self._schema or self.spark.read.parquet(location).schema)
-        folders = [Folder(self.spark, location).address()]
-        return self.publish(dataclasses.replace(draft, folders=folders), **publishing)
+        return self.publish(draft.holding([Folder(self.spark, location).address()]), **publishing)
 
     def append(self, rows: DataFrame, **publishing) -> Snapshot:
         """Publish a version that shares the stored files and adds `rows`."""
         return self.publish(self.stage(self.head().successor("append"), rows), **publishing)
 
-    def take_out(
-        self,
-        draft: Snapshot,
-        affected: Callable[[DataFrame], DataFrame],
-        alongside: DataFrame | None = None,
-    ) -> Opened:
-        """Take the folders that hold affected rows out of `draft`, to write them anew.
-
-        Args:
-            affected: selects the stored rows that will change, keeping their columns.
-            alongside: look for affected rows only in the folders that these rows belong in.
-        """
-        found = affected(self._scan_alongside(draft, alongside)).select(_FOLDER).distinct()
-        untouched = self._without(draft.folders, {folder for (folder,) in found.collect()})
-        touched = self._without(draft.folders, set(untouched))
-        return Opened(
-            dataclasses.replace(draft, folders=untouched),
-            self._scan(dataclasses.replace(draft, folders=touched)),
-            # An order spans all files of a folder, so it has to be made again.
-            arranged=all(map(_is_own, touched)) and not draft.layout.descending,
-        )
-
-    def read_alongside(self, version: Snapshot, rows: DataFrame) -> DataFrame:
-        """A version's rows in just those folders that `rows` belong in."""
-        return self._scan_alongside(version, rows).drop(_FOLDER)
-
     def restore(self, snapshot_id: int, **publishing) -> Snapshot:
         """Make an earlier version current again, as a new version that copies no data."""
-        number = self.head().snapshot_id + 1
-        draft = self.snapshot(snapshot_id).successor("restore", snapshot_id=number)
+        draft = self.snapshot(snapshot_id).successor("restore", snapshot_id=self.last_id() + 1)
         return self.publish(draft, **publishing)
 
     def retain(self, versions: int) -> list[str]:
@@ -377,12 +315,4 @@ class VersionedTable(TableReader):
         expiring = self.kept_ids()[:-versions]
         if expiring:
             self._history.create(f"{_EXPIRED}/{expiring[-1]:06d}")
-        return self.unused_folders()
-
-    def _scan_alongside(self, base: Snapshot, rows: DataFrame | None) -> DataFrame:
-        stored = self._scan(base, _FOLDER)
-        if rows is None or not (base.folders and base.layout.folders):
-            return stored
-        below_write = F.substring_index(_FOLDER, "/", -len(base.layout.folders))
-        adopted = ~F.col(_FOLDER).startswith(WRITE_KEY)
-        return stored.where(adopted | below_write.isin(sorted(folders_for(rows, base.layout))))
+        return self.unused_paths()

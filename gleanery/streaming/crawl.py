@@ -10,8 +10,9 @@ from gleanery.listings.records import hit_precedence, listing_hits
 from gleanery.operators.answers import HTTP_OK, rejection, with_elements
 from gleanery.plans.dataset import Dataset, Manifest
 from gleanery.plans.refresh import merge, upsert
+from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.tables import load
-from gleanery.sources.versioned import Snapshot, VersionedTable
+from gleanery.sources.versioned import VersionedTable
 from gleanery.streaming.replay import replay
 from gleanery.streaming.sink import into_tables
 from gleanery.workspace import temporary_table

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from gleanery.session import concurrently
-from gleanery.sources.versioned import Snapshot, VersionedTable
+from gleanery.sources.snapshot import Snapshot
+from gleanery.sources.versioned import VersionedTable
 from gleanery.workspace import temporary_table
 
 # Called as `update(table, batch, progress=...)`; publishes one version that records the progress.

@@ -1,6 +1,7 @@
 """Versioned tables and the ways to refresh them."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -77,6 +78,19 @@ def test_versions_share_what_did_not_change(table, rows):
     assert {file.parent.name for file in data_files(table.location) - stored} == {"day=2"}
 
 
+def test_a_key_that_changes_often_does_not_drag_the_table_along(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.replace(spark.range(1000, numPartitions=4))
+    rewritten = [upsert(table, spark.range(7, 8), ["id"]).rows_written for _ in range(3)]
+    assert rewritten == [250, 1, 1]
+    assert rows_of(table.read()) == rows_of(table.read(1))
+
+    for path in map(Path, table.retain(1)):
+        for file in [path] if path.is_file() else data_files(str(path)):
+            file.write_bytes(b"")
+    assert rows_of(table.read()) == [(number,) for number in range(1000)]
+
+
 def test_adopted_files_are_shared_until_a_row_of_theirs_changes(spark, tmp_path, rows, either_join):
     outside = str(tmp_path / "plain files")
     rows(*FIRST).write.parquet(outside)
@@ -146,7 +160,7 @@ def test_failed_and_abandoned_writes_stay_invisible(table, rows):
         replace_where(table, F.col("day") == 1, failing)
     abandoned = table.stage(table.head().successor("append"), rows(("z", 9, 0.0)))
     assert (table.last_id(), rows_of(table.read())) == (1, FIRST)
-    assert f"{table.location}/{abandoned.folders[-1]}" in table.unused_folders()
+    assert f"{table.location}/{abandoned.paths[-1]}" in table.unused_paths()
 
 
 def test_the_slower_of_two_writers_is_refused(table, rows):
@@ -162,7 +176,7 @@ def test_retention_spares_the_data_of_a_restored_version(table, rows):
     table.replace(rows(FIRST[0]))
     table.restore(1)
     stored = data_files(table.location)
-    assert table.retain(2) == table.retain(2) == [f"{table.location}/{second.folders[0]}"]
+    assert table.retain(2) == table.retain(2) == [f"{table.location}/{second.paths[0]}"]
     assert [rows_of(table.read(number)) for number in table.kept_ids()] == [FIRST[:1], FIRST]
     assert data_files(table.location) == stored
     for number in (0, 1, 2, 5):
