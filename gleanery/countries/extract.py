@@ -24,6 +24,7 @@ COUNTRIES = Manifest(
     layout=Layout(folders=("year", "month"), descending="population"),
     coverage=GLOBE,
 )
+# What is published in place of missing text.
 UNKNOWN = "Unknown"
 
 

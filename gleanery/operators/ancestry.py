@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
-from gleanery.workspace import checkpointed, checkpointed_with_count
+from gleanery.workspace import checkpointed, counting, written
 
 
 def _into_chains(nodes: DataFrame, block_bits: int) -> DataFrame:
@@ -12,9 +12,9 @@ def _into_chains(nodes: DataFrame, block_bits: int) -> DataFrame:
 
     A chain stays within one block of ids, which bounds the window however large a forest is.
     """
-    block = Window.partitionBy("forest", F.shiftright("node", block_bits)).orderBy("node")
+    block = Window.partitionBy("forest", "_block").orderBy("node")
     follows = F.lag("node").over(block) == F.col("parent")
-    numbered = nodes.withColumns(
+    numbered = nodes.withColumn("_block", F.shiftright("node", block_bits)).withColumns(
         {"_place": F.row_number().over(block), "_starts": ~F.coalesce(follows, F.lit(False))}
     )
 
@@ -74,9 +74,9 @@ def trace_ancestry(nodes: DataFrame, block_bits: int = 16) -> DataFrame:
     chained = checkpointed(_into_chains(nodes, block_bits))
     newest = chained.groupBy("forest").agg(F.max("chain"), F.max("node"))
     newest = newest.drop("forest").toDF("chain", "last_on_line")
-    jumps, climbing = checkpointed_with_count(_first_jumps(chained, newest), ~F.col("at_root"))
+    jumps, climbing = counting(written, _first_jumps(chained, newest), ~F.col("at_root"))
     while climbing:
-        jumps, climbing = checkpointed_with_count(_doubled(jumps), ~F.col("at_root"))
+        jumps, climbing = counting(written, _doubled(jumps), ~F.col("at_root"))
 
     # The line leaves each of its chains at the node that the next one branches from.
     exits = jumps.where(F.col("on_line") & F.col("parent_chain").isNotNull())

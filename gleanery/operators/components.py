@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
-from gleanery.workspace import checkpointed, checkpointed_with_count
+from gleanery.workspace import checkpointed, counting, written
 
 _LINKS_IN_MEMORY = 2_000_000
 
@@ -80,7 +80,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(leaders)
         between = _renamed(_renamed(links, "a", leaders), "b", leaders).where("a != b")
         ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, remaining = checkpointed_with_count(ordered.distinct())
+        links, remaining = counting(written, ordered.distinct())
         if not remaining:
             break
     components = passes.pop()

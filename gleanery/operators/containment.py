@@ -16,7 +16,7 @@ from gleanery.operators.grid import (
     place_points,
 )
 from gleanery.operators.joins import lookup
-from gleanery.workspace import checkpointed, checkpointed_with_count
+from gleanery.workspace import checkpointed, counting
 
 _POINT = ("longitude", "latitude")
 
@@ -63,7 +63,7 @@ def covering_boxes(points: DataFrame, boxes: DataFrame, crowd: int = 256) -> Dat
         positions = checkpointed(place_points(positions, level))
         pieces = checkpointed(_merged(cut_boxes(pieces, level), *CELL, *BOX, "owner"))
         busy = [cells_with_more_than(rows, crowd) for rows in (pieces, positions)]
-        crowded, cells = checkpointed_with_count(lookup(*busy, CELL, "left_semi"))
+        crowded, cells = counting(checkpointed, lookup(*busy, CELL, "left_semi"))
         if not cells or level == FINEST_LEVEL:
             matches.append(_matches(positions, pieces))
             break

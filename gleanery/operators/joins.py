@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.rows import all_present
+from gleanery.session import shuffle_partitions
 
 # The session setting for how many bytes of keys may be broadcast, and its default.
 BROADCAST_SETTING = "spark.gleanery.broadcastKeyBytes"
 _BROADCAST_BYTES = 64 * 2**20
 # What Spark needs to hold a value, beyond the value's own bytes.
 _OVERHEAD_BYTES = 24
+# At most this many keys are salted, each in at most this many ways.
+_MOST_SALTS = 1000
 
 
 def lookup(
@@ -30,6 +33,22 @@ def lookup(
     return rows.join(renamed, same_key, how).drop(*[f"_other_{key}" for key in keys])
 
 
+def salted_lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `lookup` through a shuffle that shares out the common keys of `rows` itself.
+
+    Spark judges skew by compressed size, and so overlooks a key whose rows are all alike. Finding
+    such keys takes one more pass over the key columns of `rows`.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    key = F.xxhash64(*keys)
+    sampled = rows.select(key.alias("key")).sample(0.01, seed=0)
+    (common,) = sampled.freqItems(["key"], 1 / salts).first()
+    ways = F.when(key.isin(common), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 class BatchKeys:
     """The keys of a batch, to compare with those of a table that may be far larger.
 
@@ -74,5 +93,4 @@ class BatchKeys:
         keys = self._keys_of(others).distinct()
         if self.are_few:
             return rows.join(F.broadcast(keys), self._names, how).select(*rows.columns)
-        # Keys compress so well that Spark, going by file sizes, might still broadcast them.
-        return lookup(rows, keys.hint("merge"), self._names, how)
+        return salted_lookup(rows, keys, self._names, how)

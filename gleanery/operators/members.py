@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.documents import is_object, json_type, members_of
-from gleanery.workspace import checkpointed_with_count
+from gleanery.workspace import checkpointed, counting
 
 
 def _open_next_level(rows: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def object_members(documents: DataFrame, column: str) -> DataFrame:
         members = _open_next_level(_open_next_level(unlisted)).where(F.col("_value").isNotNull())
         passes.append(members)
         deeper = members.where(is_object(F.col("_unopened")))
-        objects, remaining = checkpointed_with_count(deeper.select(*objects.columns))
+        objects, remaining = counting(checkpointed, deeper.select(*objects.columns))
     return reduce(DataFrame.unionByName, passes).select(
         *carried,
         F.substr("path", F.lit(2)).alias("path"),

@@ -14,7 +14,7 @@ from gleanery.functions.geometry import BOX
 from gleanery.operators.components import merge_sets
 from gleanery.operators.grid import CELL, FINEST_LEVEL, cells_with_more_than, cut_boxes, levels_for
 from gleanery.operators.joins import lookup
-from gleanery.workspace import checkpointed, checkpointed_with_count
+from gleanery.workspace import checkpointed, counting, written
 
 
 def _sweep_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +91,12 @@ def touching_links(boxes: DataFrame, crowd: int = 512) -> DataFrame:
     pieces, links, settled = boxes.select("node", *BOX), [], []
     for level in levels_for(pieces):
         pieces = cut_boxes(pieces, level)
-        crowded, cells = checkpointed_with_count(cells_with_more_than(pieces, crowd))
+        crowded, cells = counting(checkpointed, cells_with_more_than(pieces, crowd))
         if not cells or level == FINEST_LEVEL:
             settled.append(pieces)
             break
         settled.append(lookup(pieces, crowded, CELL, "left_anti"))
-        thinned = checkpointed(_with_absorber(lookup(pieces, crowded, CELL, "left_semi")))
+        thinned = written(_with_absorber(lookup(pieces, crowded, CELL, "left_semi")))
         absorbed = F.col("absorber").isNotNull()
         links.append(thinned.where(absorbed).select("node", "absorber").toDF("a", "b"))
         pieces = thinned.where(~absorbed).drop("absorber")

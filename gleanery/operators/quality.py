@@ -13,6 +13,7 @@ from gleanery.functions.times import hours_between, in_utc
 from gleanery.operators.joins import lookup
 
 BYTES_PER_MB = 1_000_000
+# How old a dataset may get unless its manifest says otherwise: thirty days.
 DEFAULT_FRESHNESS_HOURS = 720
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.session import shuffle_partitions
 
+# The side of a request tile in degrees, small enough for the listing search to answer in full.
 TILE_STEP = Decimal("0.03")
 # West, north, east and south.
 EDGES = ("tl_long", "tl_lat", "br_long", "br_lat")

@@ -18,6 +18,7 @@ from gleanery.sources.versioned import VersionedTable
 from gleanery.workspace import scratch_folder
 
 DATASET_ID = r"[A-Za-z0-9][\w.-]*"
+# How many versions a dataset keeps unless its manifest says otherwise.
 DEFAULT_RETENTION = 12
 
 _log = logging.getLogger(__name__)

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from gleanery.operators.answers import HTTP_OK
 from gleanery.sources.web import FetchPolicy, HttpSource, Source, fetch_once
-from gleanery.workspace import checkpointed_with_count, scratch_folder
+from gleanery.workspace import checkpointed, counting, scratch_folder
 
 # Spark's default format stops at milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -77,7 +77,7 @@ def read_json_answer(
 ) -> DataFrame:
     """The records in a source's answer to one request. It is stored, so it is fetched only once."""
     usable = (F.col("status") == HTTP_OK) & F.col("body").isNotNull()
-    answer, succeeded = checkpointed_with_count(fetch_once(spark, source, policy=policy), usable)
+    answer, succeeded = counting(checkpointed, fetch_once(spark, source, policy=policy), usable)
     if not succeeded:
         raise SourceUnavailable(f"{source} gave status {answer.select('status').first().status}")
     folder = scratch_folder(spark, "answer")

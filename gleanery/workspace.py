@@ -5,7 +5,7 @@ They all go to the folder that the cluster names in `spark.checkpoint.dir`.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -45,26 +45,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with_count(
-    rows: DataFrame, condition: Column | None = None
-) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and, in the same pass, count them or those that meet `condition`."""
-    observation = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = checkpointed(rows.observe(observation, count.alias("rows")))
-    return stored, observation.get["rows"]
-
-
 def _write_and_open(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: far smaller, and read column by column."""
+    """Like `checkpointed`, but as Parquet: far smaller, and read column by column.
+
+    A loop that joins its state to itself must store it this way. A checkpoint inherits its plan's
+    size estimate, which each such join squares, until Spark spends minutes on that one number.
+    """
     return _write_and_open(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def counting(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, condition: Column | None = None
+) -> tuple[DataFrame, int]:
+    """`store(rows)` and, from the same pass, the number of rows or of those meeting `condition`."""
+    observation = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored = store(rows.observe(observation, count.alias("rows")))
+    return stored, observation.get["rows"]
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` as a written table, opened in `spark`, that is removed when the block ends."""

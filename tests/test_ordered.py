@@ -102,6 +102,13 @@ def test_ancestry(spark, block_bits):
     )
 
 
+def test_ancestry_of_a_long_history_that_branches_at_every_step(spark):
+    node = F.col("id")
+    nodes = spark.range(80_000).select(node, F.lit("a"), node - 2).toDF("node", "forest", "parent")
+    traced = trace_ancestry(nodes).select("node", "root", "depth", "on_line")
+    assert rows_of(traced) == [(n, n % 2, n // 2, n % 2 == 1) for n in range(80_000)]
+
+
 def test_runs_are_numbered_alike_however_many_there_are(history):
     expected = [(JANUARY, 1, FEBRUARY), (FEBRUARY, 2, MARCH), (MARCH, 3, APRIL), (APRIL, 4, None)]
     for inline_runs in (2, 100):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs import ready_made_jobs
 from gleanery.operators.dedupe import first_per_key
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, salted_lookup
 from gleanery.sources.parquet import Layout, write_parquet
 from gleanery.workspace import checkpointed, shared_folder, temporary_table
 from tests.support import final_plan, recorded_plans
@@ -85,6 +85,14 @@ def test_a_hot_key_is_looked_up_by_several_tasks(skewed, settings):
     assert "skew=true" in final_plan(lookup(skewed, skewed.groupBy("key").count(), ["key"]))
 
 
+def test_copies_of_one_row_are_joined_by_several_tasks(spark, skewed, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    joined = salted_lookup(skewed.drop("id"), spark.range(-1, 500).toDF("key"), ["key"], "inner")
+    assert joined.count() == skewed.where("key < 500").count()
+    tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 15_000
+
+
 def test_a_hot_folder_is_written_by_several_tasks(skewed, settings, tmp_path):
     settings({**SMALL_PARTITIONS, "spark.sql.shuffle.partitions": "32"})
     write_parquet(skewed.where("key < 3"), tmp_path, Layout(["key"]))
