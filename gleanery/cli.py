@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.catalog.discovery import has_facets, search
 from gleanery.catalog.extractions import RECIPES
-from gleanery.jobs import ready_made_jobs
-from gleanery.listings.crawl import crawl_coverage
+from gleanery.jobs import options_of, ready_made_jobs
+from gleanery.listings.crawl import Crawl
 from gleanery.listings.records import LISTINGS
 from gleanery.operators.changes import change_counts
 from gleanery.plans.audit import audit_dataset
@@ -40,7 +41,8 @@ def _recipe(name: str) -> Recipe:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made job on a folder of input tables."""
-    return ready_made_jobs()[args.name](spark, args.data_dir)
+    job = ready_made_jobs()[args.name]
+    return job(spark, args.data_dir, **{o.name: getattr(args, o.name) for o in options_of(job)})
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> RunSummary:
@@ -54,15 +56,15 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> RunSummary:
     """Crawl a live listings API, area by area and tile by tile, and publish what is found."""
     given = (header.partition(":") for header in args.header)
     headers = {**FetchPolicy().headers, **{name: value.strip() for name, _, value in given}}
-    return crawl_coverage(
-        Dataset(spark, LISTINGS, args.root),
-        read_records(spark, args.coverage),
-        HttpSource(args.areas_url),
-        HttpSource(args.tiles_url),
-        args.time,
-        FetchPolicy(headers, args.rate_limit, tries=args.tries),
-        args.search_step,
-    )
+    policy = FetchPolicy(headers, args.rate_limit, tries=args.tries)
+    crawl = Crawl(Dataset(spark, LISTINGS, args.root), policy, args.waves)
+    if args.resume:
+        crawl.resume(crawl.areas.read(), HttpSource(args.tiles_url))
+    else:
+        coverage = read_records(spark, args.coverage)
+        areas = crawl.search_areas(coverage, HttpSource(args.areas_url), args.search_step)
+        crawl.start(areas, HttpSource(args.tiles_url))
+    return crawl.publish(args.time)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -104,12 +106,33 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return search(entries, args.terms) if args.terms else entries.select("id", "name", "category")
 
 
+def _add_jobs(parser: argparse.ArgumentParser, output: argparse.ArgumentParser) -> None:
+    """Give `parser` a command for each ready-made job, with a flag for each of its options."""
+    parser.set_defaults(action=_job)
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, job in ready_made_jobs().items():
+        purpose = inspect.getdoc(job)
+        summary = purpose.partition("\n")[0].replace("%", "%%")
+        own = names.add_parser(name, parents=[output], help=summary, description=purpose)
+        own.add_argument("data_dir", help="the folder of input tables")
+        for option in options_of(job):
+            kind, *_ = typing.get_args(option.annotation) or [option.annotation]
+            own.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=datetime.fromisoformat if kind is datetime else kind,
+                nargs="+" if isinstance(option.default, tuple) else None,
+                default=option.default,
+                help="default: %(default)s",
+            )
+
+
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--save", metavar="FOLDER", help="write a whole result as Parquet")
+    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="or show this much")
     moment = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
+    shared = argparse.ArgumentParser(add_help=False, parents=[output])
     shared.add_argument("--time", **moment, default=datetime.now(UTC), help="instead of now")
-    shared.add_argument("--save", metavar="FOLDER", help="write a whole result as Parquet")
-    shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="or show this much")
     parser = argparse.ArgumentParser("gleanery", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -121,13 +144,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(argument, type=_recipe if argument == "dataset" else str, help=meaning)
         return own.add_argument
 
-    jobs = commands.add_parser("job", help=_job.__doc__, description=_job.__doc__)
-    jobs.set_defaults(action=_job)
-    names = jobs.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, job in ready_made_jobs().items():
-        purpose = inspect.getdoc(job).replace("%", "%%").partition("\n")[0]
-        names.add_parser(name, parents=[shared], help=purpose).add_argument("data_dir")
-
+    _add_jobs(commands.add_parser("job", help=_job.__doc__, description=_job.__doc__), output)
     add = command(_publish, dataset=_DATASET, root=_ROOT)
     add("--source", help="a URL, JSON files or *.parquet, instead of the recipe's source")
     add = command(_crawl, coverage="a table of countries and their boxes", root=_ROOT)
@@ -137,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--rate-limit", type=float, help="requests per second, over the whole cluster")
     add("--tries", type=int, default=3)
     add("--search-step", type=Decimal, help="search for areas in boxes of this many degrees")
+    add("--waves", type=int, default=1, help="store the answers in this many parts")
+    add("--resume", action="store_true", help="request only what the last crawl still lacks")
     add = command(_query, root=_ROOT, ref=_REF, sql="a query")
     add("--as-of", **moment, help="read the version that was current then")
     command(_history, root=_ROOT, ref="a dataset's id")

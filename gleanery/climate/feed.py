@@ -4,7 +4,7 @@ import dataclasses
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import finite_number
@@ -41,12 +41,17 @@ def typed_readings(feed: DataFrame) -> DataFrame:
     )
 
 
+def latest_first() -> list[Column]:
+    """Which of several readings counts: the one pulled last, and of those the highest id."""
+    return [F.desc("extracted_at"), F.desc("reading_id")]
+
+
 def latest_readings(readings: DataFrame, keys: Sequence[str] = STATION_DAY) -> DataFrame:
-    """One reading per key: the one pulled last, and of those the one with the highest id."""
-    return first_per_key(readings, keys, [F.desc("extracted_at"), F.desc("reading_id")])
+    """The latest reading of each key."""
+    return first_per_key(readings, keys, latest_first())
 
 
-def clean_readings(feed: DataFrame, keys: Sequence[str] = STATION_DAY) -> DataFrame:
+def clean_readings(feed: DataFrame, keys: Sequence[str] = CLIMATE.keys) -> DataFrame:
     """The latest successful reading of each key, typed. Null is a key value like any other."""
     return latest_readings(typed_readings(feed), keys)
 

@@ -15,7 +15,7 @@ from gleanery.climate.feed import (
     STATION_DAY,
     assess_readings,
     clean_readings,
-    latest_readings,
+    latest_first,
     stored_climate,
     typed_readings,
 )
@@ -55,7 +55,7 @@ def backfill_late_days(table: VersionedTable, feed: DataFrame) -> DataFrame:
     """Insert the station days up to the table's newest day that it lacks, and return them."""
     mark = high_water_mark(table.read(table.head()), "date", FIRST_MARK)
     late = typed_readings(feed).where(F.col("station_id").isNotNull() & (F.col("date") <= mark))
-    return table.read_written(insert_missing(table, late, STATION_DAY, latest_readings))
+    return table.read_written(insert_missing(table, late, STATION_DAY, latest_first()))
 
 
 def load_by_station(table: VersionedTable, feed: DataFrame) -> DataFrame:

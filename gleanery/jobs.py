@@ -16,6 +16,11 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def options_of(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters beyond the session and the folder. All have a default."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name, package by package."""
     jobs = {}

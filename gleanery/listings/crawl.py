@@ -1,157 +1,122 @@
-"""Crawling listings tile by tile, from a live API or from a recording of one."""
+"""Crawling listings tile by tile, from a live API or from a recording of one.
+
+A crawl keeps three tables beside the dataset: `area_responses` and `responses` with what the two
+searches answered, so that nothing is requested twice, and `quarantine` with what could not be used.
+"""
 
-from collections.abc import Mapping
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.geometry import geojson_type
-from gleanery.functions.numbers import millionths, plain_decimal
-from gleanery.listings.areas import area_boxes
 from gleanery.listings.records import LISTINGS, crawl_problems, extract_listings
-from gleanery.operators.answers import HTTP_OK, with_elements
-from gleanery.operators.dedupe import first_per_key
-from gleanery.operators.joins import lookup
+from gleanery.listings.requests import (
+    TILE_KEY,
+    plan_tiles,
+    replay_of,
+    request_boxes,
+    unanswered_tiles,
+)
+from gleanery.operators.answers import HTTP_OK
 from gleanery.operators.tiling import EDGES, cut_into_tiles
 from gleanery.plans.dataset import Dataset, RunSummary
 from gleanery.plans.refresh import high_water_mark
 from gleanery.session import concurrently
-from gleanery.sources.recorded import RecordedSource
-from gleanery.sources.tables import RUN_TIME, load, location_of
-from gleanery.sources.versioned import VersionedTable
-from gleanery.sources.web import PARAMS, FetchPolicy, HttpSource, Source, fetch
-from gleanery.workspace import checkpointed, scratch_folder
-
-# The parameters by which both searches are given a box, and the edge that each one carries.
-BOX_PARAMETERS = {
-    "topLeft[lat]": "tl_lat",
-    "topLeft[long]": "tl_long",
-    "bottomRight[lat]": "br_lat",
-    "bottomRight[long]": "br_long",
-}
-# A tile's identity: its `EDGES` in millionths of a degree.
-TILE_KEY = ("west_e6", "north_e6", "east_e6", "south_e6")
-# The side of the boxes in which the area search is asked.
-AREA_SEARCH_STEP = Decimal("0.3")
-
-
-def _box_parameters() -> Mapping[str, Column]:
-    return {name: plain_decimal(F.col(edge)) for name, edge in BOX_PARAMETERS.items()}
-
-
-def _with_tile_key(tiles: DataFrame) -> DataFrame:
-    return tiles.withColumns({key: millionths(F.col(edge)) for key, edge in zip(TILE_KEY, EDGES)})
-
-
-def replay_of(responses: DataFrame) -> Source:
-    """A source that answers for a box as it was last answered in `responses`."""
-    return RecordedSource(responses, BOX_PARAMETERS, millionths)
-
-
-def plan_tiles(area_responses: DataFrame) -> DataFrame:
-    """The tiles to request. One that several areas share is planned once, for the first by name.
+from gleanery.sources.tables import RUN_TIME, SCHEMAS, load, location_of
+from gleanery.sources.web import FetchPolicy, HttpSource, Source
+from gleanery.workspace import checkpointed
 
-    That area would win every listing in the tile anyway, so the others' requests are saved.
-    """
-    tiles = cut_into_tiles(area_boxes(area_responses)).select("country", "area_name", *EDGES)
-    first_area = [F.asc_nulls_last("area_name"), "country", *EDGES]
-    return first_per_key(_with_tile_key(tiles), TILE_KEY, first_area)
+# The side, in degrees, of the boxes in which the area search is asked.
+AREA_SEARCH_STEP = Decimal("0.3")
 
 
-def request_boxes(boxes: DataFrame, source: Source, policy: FetchPolicy) -> DataFrame:
-    """Ask `source` for each row's `EDGES`. Answers are numbered unless the source does that."""
-    answers = fetch(boxes.drop(*TILE_KEY), source, _box_parameters(), policy).drop(PARAMS)
+def _numbered(answers: DataFrame) -> DataFrame:
+    """Give the answers a `response_id`, unless their source has done so."""
     if "response_id" in answers.columns:
         return answers
     return answers.withColumn("response_id", F.monotonically_increasing_id())
 
 
-def crawl_areas(
-    dataset: Dataset,
-    area_responses: DataFrame,
-    source: Source,
-    run_time: datetime,
-    policy: FetchPolicy = FetchPolicy(),
-    min_records: int = 0,
-) -> RunSummary:
-    """Request every tile of the areas and publish the listings found as a new version.
-
-    The answers are stored in the side table `responses` first, so nothing is requested twice.
-    What cannot be used of them goes to the side table `quarantine`.
-    """
-    landing = dataset.side_table("responses")
-    landed = landing.replace(request_boxes(plan_tiles(area_responses), source, policy), at=run_time)
-    responses = landing.read(landed)
-    _, summary = concurrently(
-        dataset.spark,
-        lambda: dataset.side_table("quarantine").replace(crawl_problems(responses), at=run_time),
-        lambda: dataset.publish(extract_listings(responses, run_time), run_time, min_records),
-    )
-    return summary
-
-
-def crawl_coverage(
-    dataset: Dataset,
-    coverage: DataFrame,
-    area_source: Source,
-    tile_source: Source,
-    run_time: datetime,
-    policy: FetchPolicy = FetchPolicy(),
-    search_step: Decimal | None = None,
-    min_records: int = 1,
-) -> RunSummary:
-    """Search each country's coverage box for areas, then crawl those areas.
+class Crawl:
+    """The steps of a crawl of `dataset`: search for areas, request their tiles, and publish.
 
     Args:
-        search_step: search in boxes of this many degrees, instead of once for a whole country.
+        waves: request the tiles in this many parts and store each part's answers, so that a long
+            crawl which is stopped loses at most one part.
     """
-    whole = dict(zip(EDGES, map(F.col, ("min_lon", "max_lat", "max_lon", "min_lat"))))
-    searches = cut_into_tiles(coverage, search_step) if search_step else coverage.withColumns(whole)
-    landing = dataset.side_table("area_responses")
-    answers = request_boxes(searches.select("country", *EDGES), area_source, policy)
-    areas = landing.read(landing.replace(answers, at=run_time))
-    return crawl_areas(dataset, areas, tile_source, run_time, policy, min_records)
-
-
-def unanswered_tiles(area_responses: DataFrame, tile_responses: DataFrame) -> DataFrame:
-    """The planned tiles without a good response, with their `tries` and their `last_status`."""
-    tried = (
-        _with_tile_key(with_elements(tile_responses))
-        .groupBy(*TILE_KEY)
-        .agg(
-            F.count("*").alias("tries"),
-            F.max_by("status", "response_id").alias("last_status"),
-            F.count("elements").alias("_good"),
-        )
-    )
-    planned = lookup(plan_tiles(area_responses), tried, TILE_KEY).fillna(0, ["tries", "_good"])
-    return planned.where(F.col("_good") == 0).drop("_good")
-
-
-def resume_crawl(
-    responses: VersionedTable,
-    area_responses: DataFrame,
-    source: Source,
-    policy: FetchPolicy = FetchPolicy(),
-) -> DataFrame:
-    """Request only the unanswered tiles, append the answers to `responses`, and list the tiles."""
-    stored = responses.read()
-    pending = checkpointed(unanswered_tiles(area_responses, stored))
-    first_id = high_water_mark(stored, "response_id", 0) + 1
-    answers = request_boxes(pending.drop("tries", "last_status"), source, policy)
-    responses.append(answers.withColumn("response_id", F.monotonically_increasing_id() + first_id))
-    return pending
 
+    def __init__(self, dataset: Dataset, policy: FetchPolicy = FetchPolicy(), waves: int = 1):
+        self.dataset, self._policy, self._waves = dataset, policy, waves
+        self.areas = dataset.side_table("area_responses", fields=SCHEMAS["area_responses"])
+        self.responses = dataset.side_table("responses", fields=SCHEMAS["tile_responses"])
+        self.quarantine = dataset.side_table("quarantine")
+
+    def search_areas(
+        self, coverage: DataFrame, source: Source, step: Decimal | None = None
+    ) -> DataFrame:
+        """The stored answers of the area search for each country's coverage box.
+
+        Args:
+            step: search in boxes of this many degrees, instead of once for a whole country.
+        """
+        whole = dict(zip(EDGES, map(F.col, ("min_lon", "max_lat", "max_lon", "min_lat"))))
+        boxes = cut_into_tiles(coverage, step) if step else coverage.withColumns(whole)
+        answers = request_boxes(boxes.select("country", *EDGES), source, self._policy)
+        return self.areas.read(self.areas.replace(_numbered(answers)))
+
+    def start(self, area_responses: DataFrame, source: Source) -> None:
+        """Put the last crawl's answers aside, and request every tile of the areas."""
+        self.responses.clear()
+        self._request(plan_tiles(area_responses), source)
+
+    def resume(self, area_responses: DataFrame, source: Source) -> DataFrame:
+        """Request only the tiles without a good stored answer, and list them with their tries."""
+        stored = self.responses.read(self.responses.head())
+        pending = checkpointed(unanswered_tiles(area_responses, stored))
+        self._request(pending, source)
+        return pending
+
+    def publish(self, run_time: datetime, min_records: int = 1) -> RunSummary:
+        """Replace the dataset with the listings in the stored answers, if there are enough."""
+        answers = self.responses.read()
+        listings = extract_listings(answers, run_time)
+        _, summary = concurrently(
+            self.dataset.spark,
+            lambda: self.quarantine.replace(crawl_problems(answers), at=run_time),
+            lambda: self.dataset.publish(listings, run_time, min_records),
+        )
+        return summary
+
+    def tally(self) -> DataFrame:
+        """Per country, the requests and answers of both searches and the listings published."""
+
+        def of_search(responses: DataFrame, kind: str) -> DataFrame:
+            return responses.groupBy("country").agg(
+                F.count("*").alias(f"{kind}_requests"),
+                F.count_if(F.col("status") == HTTP_OK).alias(f"{kind}_answers"),
+            )
+
+        listings = self.dataset.table.read().groupBy("country").agg(F.count("*").alias("listings"))
+        return (
+            of_search(self.areas.read(), "area")
+            .join(of_search(self.responses.read(), "tile"), "country", "left")
+            .join(listings, "country", "left")
+            .fillna(0)
+        )
 
-def land_answers(
-    requests: DataFrame, source: Source, table: VersionedTable, name: str, policy: FetchPolicy
-) -> DataFrame:
-    """Ask for each row's box, store the answers in `table` and offer them to SQL as `name`."""
-    landed = table.replace(fetch(requests, source, _box_parameters(), policy))
-    table.read(landed).createOrReplaceTempView(name)
-    return table.spark.table(name)
+    def _request(self, tiles: DataFrame, source: Source) -> None:
+        parts = [tiles.select("country", "area_name", *EDGES)]
+        if self._waves > 1:
+            parts = checkpointed(parts[0]).randomSplit([1.0] * self._waves, seed=0)
+        for part in parts:
+            answers, stored = request_boxes(part, source, self._policy), self.responses.head()
+            if stored.paths:
+                # A later try has a higher id than all that came before it.
+                first = high_water_mark(self.responses.read(stored), "response_id", 0) + 1
+                answers = answers.withColumn("response_id", F.monotonically_increasing_id() + first)
+            self.responses.append(_numbered(answers))
 
 
 def listings_crawl_publish(
@@ -161,11 +126,24 @@ def listings_crawl_publish(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Crawl the recorded areas against the recorded tiles, publish, and read the table back."""
-    dataset = Dataset(spark, LISTINGS, output_root)
+    crawl = Crawl(Dataset(spark, LISTINGS, output_root))
     source = replay_of(load(spark, data_dir, "tile_responses"))
-    crawl_areas(dataset, load(spark, data_dir, "area_responses"), source, run_time)
-    published = dataset.table.read().withColumn("geometry", geojson_type(F.col("geometry")))
-    return published.withColumnRenamed("geometry", "geometry_type")
+    crawl.start(load(spark, data_dir, "area_responses"), source)
+    published = crawl.dataset.table.read(crawl.publish(run_time, min_records=0).snapshot_id)
+    shown = published.withColumn("geometry", geojson_type(F.col("geometry")))
+    return shown.withColumnRenamed("geometry", "geometry_type")
+
+
+def listings_crawl_resume(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Take the recorded crawl up where it stopped, and list the tiles that had to be requested."""
+    crawl = Crawl(Dataset(spark, LISTINGS, output_root))
+    if not crawl.responses.last_id():
+        crawl.responses.adopt(location_of(data_dir, "tile_responses"))
+    source = replay_of(load(spark, data_dir, "tile_responses"))
+    pending = crawl.resume(load(spark, data_dir, "area_responses"), source)
+    return pending.select(*TILE_KEY, "tries", "last_status")
 
 
 def live_api_crawl(
@@ -173,61 +151,21 @@ def live_api_crawl(
     data_dir: str,
     output_root: str | None = None,
     run_time: datetime = RUN_TIME,
-    urls: tuple[str, str] | None = None,
-    policy: FetchPolicy = FetchPolicy(),
+    areas_url: str | None = None,
+    tiles_url: str | None = None,
+    rate_limit: float | None = None,
 ) -> DataFrame:
     """Crawl from the coverage boxes on, and count each country's requests and listings.
 
-    Args:
-        urls: the addresses of the area search and the listing search. Without them, both are
-            answered from the recorded responses.
+    A search that is given no URL is answered from its recorded responses.
     """
-    recordings = (load(spark, data_dir, name) for name in ("area_responses", "tile_responses"))
-    sources = map(HttpSource, urls) if urls else map(replay_of, recordings)
-    dataset = Dataset(spark, LISTINGS, output_root)
-    coverage = load(spark, data_dir, "coverage_boxes")
-    min_records = 1 if urls else 0
-    crawl_coverage(dataset, coverage, *sources, run_time, policy, AREA_SEARCH_STEP, min_records)
-
-    def requests(table: str, kind: str) -> DataFrame:
-        answered = F.count_if(F.col("status") == HTTP_OK).alias(f"{kind}_answers")
-        responses = dataset.side_table(table).read()
-        return responses.groupBy("country").agg(F.count("*").alias(f"{kind}_requests"), answered)
-
-    listings = dataset.table.read().groupBy("country").agg(F.count("*").alias("listings"))
-    return (
-        requests("area_responses", "area")
-        .join(requests("responses", "tile"), "country", "left")
-        .join(listings, "country", "left")
-        .fillna(0)
-    )
 
+    def source(url: str | None, recording: str) -> Source:
+        return HttpSource(url) if url else replay_of(load(spark, data_dir, recording))
 
-def listings_crawl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the recorded crawl up where it stopped, and list the tiles that had to be requested."""
-    recorded = load(spark, data_dir, "tile_responses")
-    responses = Dataset(spark, LISTINGS).side_table("responses")
-    responses.adopt(location_of(data_dir, "tile_responses"))
-    pending = resume_crawl(responses, load(spark, data_dir, "area_responses"), replay_of(recorded))
-    return pending.select(*TILE_KEY, "tries", "last_status")
-
-
-def tile_fetch_landing(
-    spark: SparkSession, data_dir: str, rate_limit: float | None = None
-) -> DataFrame:
-    """Send each area's tile requests again, and show what was sent and what came back."""
-    recorded = load(spark, data_dir, "tile_responses")
-    landed = land_answers(
-        recorded.select("area_name", *EDGES).distinct(),
-        RecordedSource(recorded, BOX_PARAMETERS),
-        VersionedTable(spark, scratch_folder(spark, "tile_answers")),
-        "tile_answers",
-        FetchPolicy(rate_limit=rate_limit),
-    )
-    return landed.select(
-        "area_name",
-        *EDGES,
-        F.concat_ws(",", *[F.col(PARAMS)[name] for name in BOX_PARAMETERS]).alias("params"),
-        "status",
-        F.octet_length("body").cast("bigint").alias("body_bytes"),
-    )
+    crawl = Crawl(Dataset(spark, LISTINGS, output_root), FetchPolicy(rate_limit=rate_limit))
+    coverage = load(spark, data_dir, "coverage_boxes")
+    areas = crawl.search_areas(coverage, source(areas_url, "area_responses"), AREA_SEARCH_STEP)
+    crawl.start(areas, source(tiles_url, "tile_responses"))
+    crawl.publish(run_time, min_records=1 if areas_url or tiles_url else 0)
+    return crawl.tally()

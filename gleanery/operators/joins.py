@@ -58,39 +58,32 @@ class BatchKeys:
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
-        self._batch, self._names = batch, list(keys)
+        self._names = list(keys)
+        self._keys = batch.select(*keys).where(all_present(keys))
 
     @cached_property
     def are_few(self) -> bool:
         """Whether the keys are small enough to broadcast, so that filtered rows stay in place."""
-        limit = int(self._batch.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+        limit = int(self._keys.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
         lengths = [F.octet_length(F.col(name).cast("string")) for name in self._names]
         size = F.coalesce(F.sum(sum(length + _OVERHEAD_BYTES for length in lengths)), F.lit(0))
         distinct_share = F.try_divide(F.approx_count_distinct(F.xxhash64("*")), F.count("*"))
-        keys = self._keys_of(self._batch)
         # One pass without a shuffle settles most cases. The estimate can only rule a broadcast out.
-        with_repeats, estimate = keys.agg(size, size * distinct_share).first()
+        with_repeats, estimate = self._keys.agg(size, size * distinct_share).first()
         if with_repeats <= limit:
             return True
-        return estimate <= limit and keys.distinct().agg(size).first()[0] <= limit
+        return estimate <= limit and self._keys.distinct().agg(size).first()[0] <= limit
 
     def matched(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the batch."""
-        return self._filter(rows, self._batch, "left_semi")
+        return self._filter(rows, "left_semi")
 
     def unmatched(self, rows: DataFrame) -> DataFrame:
         """The rows that `matched` leaves out."""
-        return self._filter(rows, self._batch, "left_anti")
+        return self._filter(rows, "left_anti")
 
-    def new_to(self, rows: DataFrame) -> DataFrame:
-        """The part of the batch whose keys `rows` do not have."""
-        return self._filter(self._batch, self.matched(rows) if self.are_few else rows, "left_anti")
-
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._names).where(all_present(self._names))
-
-    def _filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = self._keys_of(others).distinct()
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = self._keys.distinct()
         if self.are_few:
             return rows.join(F.broadcast(keys), self._names, how).select(*rows.columns)
         return salted_lookup(rows, keys, self._names, how)

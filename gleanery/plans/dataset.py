@@ -90,9 +90,11 @@ class Dataset:
         self.location = join_path(self.root, manifest.dataset_id)
         self.table = VersionedTable(spark, self.location, manifest.fields, manifest.layout)
 
-    def side_table(self, name: str, layout: Layout | None = None) -> VersionedTable:
+    def side_table(
+        self, name: str, layout: Layout | None = None, fields: str | None = None
+    ) -> VersionedTable:
         """A table that accompanies the published one, such as its responses or its quarantine."""
-        return VersionedTable(self.spark, join_path(self.location, name), layout=layout)
+        return VersionedTable(self.spark, join_path(self.location, name), fields, layout)
 
     def publish(
         self, rows: DataFrame, run_time: datetime | None = None, min_records: int = 0

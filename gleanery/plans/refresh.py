@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.columns import conform
+from gleanery.operators.dedupe import first_per_key
 from gleanery.operators.joins import BatchKeys
 from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.versioned import Opened, VersionedTable
@@ -75,23 +76,28 @@ def insert_missing(
     table: VersionedTable,
     batch: DataFrame,
     keys: Sequence[str],
-    choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    order: Sequence[Column] = (),
     *,
     keys_decide_folder: bool = False,
     **publishing,
 ) -> Snapshot:
-    """Append the rows whose key the table does not have.
+    """Append one row for each key that the table lacks. No key may have a null in it.
 
     Args:
-        choose: reduces those rows to the ones to store, where a key may come several times.
+        order: decides among the batch's rows of one key, unless they are all copies.
         keys_decide_folder: rows with the same key always lie in the same folder, so the other
             folders need not even be searched.
     """
-    base = table.head()
+    base, candidates = table.head(), batch.withColumn("_is_new", F.lit(True))
     if base.paths:
         stored = table.read(base, alongside=batch if keys_decide_folder else None)
-        batch = BatchKeys(batch, keys).new_to(stored)
-    return table.publish(table.stage(base.successor("append"), choose(batch)), **publishing)
+        incoming = BatchKeys(batch, keys)
+        known = (incoming.matched(stored) if incoming.are_few else stored).select(*keys)
+        rivals = known.withColumn("_is_new", F.lit(False))
+        candidates = candidates.unionByName(rivals, allowMissingColumns=True)
+    # A stored key outranks the batch's rows, so one shuffle drops both known keys and repeats.
+    missing = first_per_key(candidates, keys, ["_is_new", *order]).where("_is_new")
+    return table.publish(table.stage(base.successor("append"), missing), **publishing)
 
 
 def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publishing) -> Snapshot:

@@ -7,7 +7,8 @@ of the rows with Arrow. Shapes are parsed and measured in Spark; the task only p
 import itertools
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,10 @@ def _to_wkb(shapes: pa.StructArray) -> pa.Array:
     return pc.choose(pc.index_in(kinds, pa.array(list(WKB_CODES))), single, polygon, several)
 
 
-def _geo_metadata(column: str) -> str:
+def _geo_metadata(column: str, kinds: Iterable[str]) -> str:
     description = {
         "encoding": "WKB",
-        "geometry_types": list(WKB_CODES),
+        "geometry_types": sorted(kinds),
         "covering": {BBOX: {side: [BBOX, side] for side in _BBOX_SIDES}},
     }
     return json.dumps(
@@ -82,50 +83,56 @@ def _geo_metadata(column: str) -> str:
     )
 
 
+def _write_file(
+    uri: str, column: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write a task's rows, if it has any, as one file in the folder at `uri`."""
+    first = next(batches, None)
+    if first is None:
+        return
+    task = TaskContext.get()
+    system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    system.create_dir(path)
+    # Only a finished attempt takes the visible name, so a lost or repeated one does no harm.
+    draft, name = f"_attempt-{task.taskAttemptId()}", f"part-{task.partitionId():06d}.parquet"
+    index, kinds = first.schema.get_field_index(column), set()
+    schema = first.schema.set(index, pa.field(column, pa.binary()))
+    options = {"filesystem": system, "compression": "zstd", "store_schema": False}
+    with pq.ParquetWriter(f"{path}/{draft}", schema, **options) as writer:
+        for batch in itertools.chain([first], batches):
+            kinds.update(pc.struct_field(batch[column], "type").drop_null().unique().to_pylist())
+            writer.write_batch(batch.set_column(index, column, _to_wkb(batch[column])))
+        writer.add_key_value_metadata({"geo": _geo_metadata(column, kinds)})
+    system.move(f"{path}/{draft}", f"{path}/{name}")
+    yield pa.record_batch({"file": [name]})
+
+
+def _with_parsed_shapes(rows: DataFrame, column: str) -> DataFrame:
+    """Replace the GeoJSON in `column` by its shape and add its box, or nulls if it is unusable."""
+    typed = computed_once(rows, "_type", geojson_type(F.col(column)))
+    shapes = computed_once(typed, "_shape", shape_from_text(F.col(column), F.col("_type")))
+    shape, measured = F.col("_shape"), F.col("_extent")
+    usable = shape["type"].isin(list(WKB_CODES)) & is_well_formed(shape)
+    bbox = F.struct(*[measured[side].alias(name) for name, side in _BBOX_SIDES.items()])
+    return (
+        computed_once(shapes, "_extent", F.when(usable, extent(shape)))
+        .withColumn(column, F.when(measured.isNotNull(), shape))
+        .withColumn(BBOX, F.when(measured.isNotNull(), bbox))
+        .drop("_type", "_shape", "_extent")
+    )
+
+
 def write_geoparquet(rows: DataFrame, location: str, column: str = "geometry") -> DataFrame:
     """Write `rows` to a new folder with their GeoJSON `column` as WKB, and open the result.
 
     A `bbox` column is added, by which readers filter without decoding shapes. A geometry that is
     unreadable, without positions or not of a type in `WKB_CODES` is stored as null.
     """
-    typed = computed_once(rows, "_type", geojson_type(F.col(column)))
-    shapes = computed_once(typed, "_shape", shape_from_text(F.col(column), F.col("_type")))
-    shape = F.col("_shape")
-    usable = shape["type"].isin(list(WKB_CODES)) & is_well_formed(shape)
-    shapes = computed_once(shapes, "_extent", F.when(usable, extent(shape)))
-    measured = F.col("_extent")
-    bbox = F.struct(*[measured[side].alias(name) for name, side in _BBOX_SIDES.items()])
-    shapes = shapes.withColumns(
-        {column: F.when(measured.isNotNull(), shape), BBOX: F.when(measured.isNotNull(), bbox)}
-    ).drop("_type", "_shape", "_extent")
-
     folder = Folder(rows.sparkSession, location)
     if folder.exists():
         raise FileExistsError(location)
-    uri = re.sub(r"^s3[an]:", "s3:", folder.uri())
-    footer = {"geo": _geo_metadata(column)}
-
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = (
-            batch.set_column(batch.schema.get_field_index(column), column, _to_wkb(batch[column]))
-            for batch in batches
-        )
-        first = next(encoded, None)
-        if first is None:
-            return
-        task = TaskContext.get()
-        system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        system.create_dir(path)
-        # Only a finished attempt takes the visible name, so a lost or repeated one does no harm.
-        draft = f"{path}/_attempt-{task.taskAttemptId()}"
-        name = f"part-{task.partitionId():06d}.parquet"
-        schema = first.schema.with_metadata(footer)
-        with pq.ParquetWriter(draft, schema, filesystem=system, compression="zstd") as writer:
-            for batch in itertools.chain([first], encoded):
-                writer.write_batch(batch)
-        system.move(draft, f"{path}/{name}")
-        yield pa.record_batch({"file": [name]})
-
+    write_file = partial(_write_file, re.sub(r"^s3[an]:", "s3:", folder.uri()), column)
+    shapes = _with_parsed_shapes(rows, column)
     shapes.mapInArrow(write_file, "file string").write.format("noop").mode("append").save()
     folder.create("_SUCCESS")
     stored = shapes.withColumn(column, F.lit(None).cast("binary")).schema

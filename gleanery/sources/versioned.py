@@ -290,6 +290,10 @@ class VersionedTable(TableReader):
         """Publish `rows` as the whole table."""
         return self.publish(self.stage(self.emptied(self.head(), rows.schema), rows), **publishing)
 
+    def clear(self, **publishing) -> Snapshot:
+        """Publish a version without any rows."""
+        return self.publish(self.head().successor("delete", paths=()), **publishing)
+
     def adopt(self, location: str, **publishing) -> Snapshot:
         """Publish existing Parquet as the whole table, where it lies, without copying it.
 

@@ -46,12 +46,7 @@ def upsert_readings(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
 
 def append_readings(feed: DataFrame, table: VersionedTable, mark: date) -> DataStreamWriter:
     """Land in `table` each successful reading dated after `mark`, however often it is delivered."""
-    land = partial(
-        insert_missing,
-        keys=LANDED_READINGS.keys,
-        choose=lambda copies: copies.distinct(),
-        keys_decide_folder=True,
-    )
+    land = partial(insert_missing, keys=LANDED_READINGS.keys, keys_decide_folder=True)
     readings = typed_readings(feed).where(F.col("date") > mark)
     dated = readings.withColumns({"year": F.year("date"), "month": F.month("date")})
     return into_tables(dated.select(*table.head().schema.names), {table: land})

@@ -125,9 +125,16 @@ def test_mistaken_recipes_are_refused(correct, mistaken):
         Recipe.from_toml(RECIPE.format(strategy="upsert").replace(correct, mistaken))
 
 
+def test_a_job_takes_its_options_as_flags(result_of, small_dir, tmp_path):
+    options = "--output-root", tmp_path, "--run-time", "2026-03-01T00:30+02:00"
+    result_of("job", "countries_extract_publish", small_dir, *options)
+    stamps = result_of("query", tmp_path, "countries", "SELECT DISTINCT year, month FROM data")
+    assert rows_of(stamps) == [(2026, 2)]
+
+
 def test_searching_agrees_with_the_ready_made_jobs(result_of, medium_dir):
     registry = f"{medium_dir}/dataset_registry.parquet"
-    by_term = result_of("job", "registry_keyword_search", medium_dir).where("term = 'temperature'")
+    by_term = result_of("job", "registry_keyword_search", medium_dir, "--terms", "temperature")
     assert rows_of(result_of("search", registry, "temperature")) == rows_of(by_term) != []
     by_facet = result_of("job", "registry_facet_filter", medium_dir).where("facet = 'category'")
     listed = result_of("search", registry, "--category", "climate")

@@ -14,18 +14,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.listings.crawl import (
-    BOX_PARAMETERS,
-    crawl_coverage,
-    live_api_crawl,
-    resume_crawl,
-    tile_fetch_landing,
-)
+from gleanery.cli import main
+from gleanery.listings.crawl import Crawl, live_api_crawl
 from gleanery.listings.records import LISTINGS
+from gleanery.listings.requests import BOX_PARAMETERS, tile_fetch_landing
 from gleanery.plans.dataset import Dataset, TooFewRecords
 from gleanery.sources.json_files import SourceUnavailable, read_json_answer
 from gleanery.sources.tables import RUN_TIME, SCHEMAS
-from gleanery.sources.web import Answer, Endpoint, FetchPolicy, HttpSource, Request, fetch
+from gleanery.sources.web import Answer, Endpoint, FetchPolicy, HttpSource, Request, Source, fetch
 from tests.support import frame, in_order, rows_of, run_sql, write_tables
 
 
@@ -34,6 +30,7 @@ def area(name, west, east):
     return {"id": name, "name": name, "geometry": {"type": "Polygon", "coordinates": outline}}
 
 
+COVERAGE = [("XAR", 19, 21, 9, 11)]
 AREAS = json.dumps([area("Beta", 10, 10.07), area("Alpha", 10.05, 10.07), area(None, 10, 10.07)])
 # The answer for each tile, by its western edge.
 TILES = {
@@ -61,22 +58,24 @@ class Scripted(Endpoint):
         return sorted(entries, key=lambda entry: entry[0])
 
 
-def crawl(spark, tmp_path, area_answer=Answer(200, AREAS)):
-    dataset = Dataset(spark, LISTINGS, tmp_path)
-    coverage = frame(spark, SCHEMAS["coverage_boxes"], [("XAR", 19, 21, 9, 11)])
-    areas = Scripted(tmp_path / "areas", {"9.0": area_answer})
+def run_crawl(spark, tmp_path, area_answer=Answer(200, AREAS)):
+    crawl = Crawl(Dataset(spark, LISTINGS, tmp_path))
+    coverage = frame(spark, SCHEMAS["coverage_boxes"], COVERAGE)
+    areas = crawl.search_areas(coverage, Scripted(tmp_path / "areas", {"9.0": area_answer}))
     tiles = Scripted(tmp_path / "tiles", TILES)
-    return dataset, tiles, crawl_coverage(dataset, coverage, areas, tiles, RUN_TIME)
+    crawl.start(areas, tiles)
+    return crawl, tiles, crawl.publish(RUN_TIME)
 
 
 def test_a_crawl_publishes_one_row_per_listing_and_asks_once(spark, tmp_path):
-    dataset, tiles, summary = crawl(spark, tmp_path)
+    crawl, tiles, summary = run_crawl(spark, tmp_path)
+    dataset = crawl.dataset
     assert rows_of(dataset.table.read().select("id", "area_name", "name", "geometry")) == [
         (None, "Beta", None, None),
         (1, "Alpha", "late", None),
         (2, "Beta", None, '{"type":"Point","coordinates":[10.02,20.01]}'),
     ]
-    assert rows_of(dataset.side_table("quarantine").read().select("reason", "content")) == [
+    assert rows_of(crawl.quarantine.read().select("reason", "content")) == [
         ("failed_status", "<html>busy</html>"),
         ("malformed_body", '[{"id":3'),
         ("unreadable_value", "on request"),
@@ -88,20 +87,43 @@ def test_a_crawl_publishes_one_row_per_listing_and_asks_once(spark, tmp_path):
 
 
 def test_an_outage_does_not_empty_the_table(spark, tmp_path):
-    dataset, _, _ = crawl(spark, tmp_path)
+    crawl, _, _ = run_crawl(spark, tmp_path)
     with pytest.raises(TooFewRecords):
-        crawl(spark, tmp_path, Answer(500, None))
-    assert (dataset.table.last_id(), dataset.table.read().count()) == (1, 3)
+        run_crawl(spark, tmp_path, Answer(500, None))
+    assert (crawl.dataset.table.last_id(), crawl.dataset.table.read().count()) == (1, 3)
 
 
-def test_a_resumed_crawl_asks_only_for_what_it_lacks(spark, tmp_path):
-    dataset, _, _ = crawl(spark, tmp_path)
-    responses, areas = dataset.side_table("responses"), dataset.side_table("area_responses").read()
+def test_a_crawl_that_dies_between_waves_keeps_their_answers(spark, tmp_path, monkeypatch):
+    good = {edge: Answer(200, f'[{{"id":{number}}}]') for number, edge in enumerate(TILES)}
+    endpoints = {
+        "areas": Scripted(tmp_path / "areas", {"9.0": Answer(200, AREAS)}),
+        "tiles": Scripted(tmp_path / "tiles", good),
+    }
+
+    class Dying(Source):
+        def answer(self, requests, policy):
+            if endpoints["tiles"].requests():
+                raise InterruptedError
+            return endpoints["tiles"].answer(requests, policy)
+
+    monkeypatch.setattr("gleanery.cli.HttpSource", {**endpoints, "dying": Dying()}.get)
+    coverage = f"{write_tables(tmp_path, coverage_boxes=COVERAGE)}/coverage_boxes.parquet"
+    command = ["crawl", coverage, str(tmp_path), "--areas-url", "areas", "--tiles-url"]
+    with pytest.raises(InterruptedError):
+        main([*command, "dying", "--waves", "4"], spark)
+    assert 0 < len(endpoints["tiles"].requests()) < len(TILES)
+    main([*command, "tiles", "--resume"], spark)
+    assert len(endpoints["tiles"].requests()) == len(TILES)
+    assert Dataset(spark, LISTINGS, tmp_path).table.read().count() == len(TILES)
+
+
+def test_a_resumed_crawl_asks_again_for_what_failed(spark, tmp_path):
+    crawl, _, _ = run_crawl(spark, tmp_path)
     mended = Scripted(tmp_path / "again", dict.fromkeys(TILES, Answer(200, "[]")))
-    assert [resume_crawl(responses, areas, mended).count() for _ in range(2)] == [2, 0]
+    assert [crawl.resume(crawl.areas.read(), mended).count() for _ in range(2)] == [2, 0]
     asked = sorted(params["topLeft[long]"] for _, _, params in mended.requests())
     assert asked == ["10.03", "10.06"]
-    assert responses.read().select("response_id").distinct().count() == len(TILES) + 2
+    assert crawl.responses.read().select("response_id").distinct().count() == len(TILES) + 2
 
 
 def test_tasks_share_the_rate_limit_and_repeat_passing_failures(spark, tmp_path):
@@ -156,7 +178,7 @@ def test_landed_answers_are_the_last_recorded_ones(spark, awkward_rows, awkward_
         edges(r): (r["status"], None if r["body"] is None else len(r["body"].encode()))
         for r in recorded
     }
-    landed = tile_fetch_landing(spark, awkward_dir, rate_limit)
+    landed = tile_fetch_landing(spark, awkward_dir, rate_limit=rate_limit)
     expected = {(r["area_name"], *edges(r), *last[edges(r)]) for r in recorded}
     assert rows_of(landed.drop("params")) == in_order(expected)
     for row in landed.collect():

@@ -64,10 +64,13 @@ def test_geoparquet_holds_every_shape_exactly(spark, data_dir, history, tmp_path
     assert rows_of(exported) == in_order(expected)
     files = data_files(current_export(spark, tmp_path))
     assert sum(pq.read_metadata(file).num_rows for file in files) == len(expected)
-    for schema in map(pq.read_schema, files):
-        geo = json.loads(schema.metadata[b"geo"])
-        assert schema.names == [*history[0], "bbox"]
-        assert geo["columns"][geo["primary_column"]]["encoding"] == "WKB"
+    for file in map(pq.ParquetFile, files):
+        geo = json.loads(file.schema_arrow.metadata[b"geo"])
+        described, stored = geo["columns"][geo["primary_column"]], file.read()
+        codes = {binary[1] for binary in stored["geometry"].drop_null().to_pylist()}
+        kinds = sorted({1: "Point", 3: "Polygon", 6: "MultiPolygon"}[code] for code in codes)
+        assert (described["encoding"], described["geometry_types"]) == ("WKB", kinds)
+        assert stored.column_names == [*history[0], "bbox"]
 
 
 def test_broken_shapes_are_exported_as_null(spark, tmp_path):
