@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.climate.feed import STATION_DAY, typed_readings
@@ -87,6 +87,11 @@ def station_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_gaps(stored.unionByName(delivered))
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    # Only a merged sketch is estimated in a way that ignores the order in which values came.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated stations and station days in the feed, per country and month.
 
@@ -105,6 +110,6 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([["country", "month_start"], ["country"]], "country", "month_start")
         .agg(
             F.sum("readings").alias("readings"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[_distinct_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
         )
     )

@@ -1,9 +1,9 @@
 """Estimating the asking price of listings that were published without one.
 
-The logarithm of a price is modelled as a sum of effects: of the currency, of the developer, and
-of the place at three scales. Each effect is the mean of what the earlier ones leave unexplained,
-shrunk towards zero where it rests on few listings. Effects are tables that are joined to the
-listings, so the model grows with the data and never has to fit one machine.
+The logarithm of a price is modelled as a sum of effects: of the currency, the area, the developer
+and the neighbourhood. Each effect is the mean of what the earlier ones leave unexplained, shrunk
+towards zero where it rests on few listings. Effects are tables that are joined to the listings,
+so the model grows with the data and never has to fit one machine.
 """
 
 from collections.abc import Sequence
@@ -35,10 +35,10 @@ def _factors() -> list[tuple[list[Column | str], float]]:
 
     return [
         ([folded("currency")], 0.1),
+        # Area names recur in other parts of a country.
+        ([*cell(1.0), folded("area_name")], 1.0),
         ([folded("developer_name")], 2.0),
-        (cell(1.0), 2.0),
-        (["country", folded("area_name")], 1.5),
-        (cell(0.1), 3.0),
+        (cell(0.1), 5.0),
     ]
 
 

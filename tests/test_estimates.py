@@ -70,6 +70,20 @@ def test_station_counts_are_within_five_percent(spark, data_dir):
         assert row.station_days == pytest.approx(len(set(days)), rel=0.05, abs=2)
 
 
+def test_neither_repeats_nor_order_change_a_station_count(spark, tmp_path_factory):
+    readings = [
+        (n, RUN_TIME, f"s{n}", None, "XAR", date(2025, 1 + n % 2, 1), None, None, 200)
+        for n in range(40_000)
+    ]
+    once, twice = (
+        write_tables(tmp_path_factory.mktemp("feed"), station_readings=rows)
+        for rows in (readings, readings[::-1] + readings)
+    )
+    estimates = [rows_of(approx_reporting_stations(spark, folder)) for folder in (once, twice)]
+    assert [row[3:] for row in estimates[0]] == [row[3:] for row in estimates[1]]
+    assert all(stations == pytest.approx(size, rel=0.05) for *_, size, stations, _ in estimates[0])
+
+
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     groups = grouped(
         ((row["extracted_at"], row["country"], row["currency"]), row["min_price"])
