@@ -62,17 +62,19 @@ def expired_files(registry: DataFrame, log: DataFrame, files: DataFrame) -> Data
 
     removed = F.col("removed_snapshot_id")
     snapshots = log.select(*_DATASET, "snapshot_id", "snapshot_id", F.lit(1))
-    spans = totals_as_of(
-        files.withColumn("_end", removed - 1),
+    ended = totals_as_of(
+        files.where(removed.isNotNull()).withColumn("_end", removed - 1).drop("record_count"),
         snapshots.toDF(*_DATASET, "_end", "_last_logged", "_logged_so_far"),
         _DATASET,
         "_end",
         {"_last_logged": F.max, "_logged_so_far": F.sum},
     )
+    in_use = files.where(removed.isNull())
     within = F.col("_last_logged") >= F.col("added_snapshot_id")
     needed = removed.isNull() | (within & (F.col("_logged_so_far") > F.col("_expiring")))
     return (
-        lookup(spans, expiring, _DATASET, "inner")
+        lookup(ended, expiring, _DATASET, "inner")
+        .unionByName(in_use, allowMissingColumns=True)
         .groupBy(*_DATASET, "file_path")
         .agg(
             F.max("size_bytes").alias("size_bytes"),

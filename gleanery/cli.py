@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.catalog.discovery import has_facets, search
@@ -29,7 +30,14 @@ from gleanery.sources.web import FetchPolicy, HttpSource
 _DATASET = f"one of {', '.join(RECIPES)}, or the path of a TOML recipe"
 _REF = "a dataset as id, id@YYYYMMDD or id@vNUMBER"
 _ROOT = "the folder that holds all datasets"
-_EXPECTED_FAILURES = (ConcurrentWrite, SourceUnavailable, TooFewRecords, VersionNotFound)
+# Failures that a message explains better than a traceback does.
+_EXPECTED_FAILURES = (
+    AnalysisException,
+    ConcurrentWrite,
+    SourceUnavailable,
+    TooFewRecords,
+    VersionNotFound,
+)
 
 
 def _recipe(name: str) -> Recipe:

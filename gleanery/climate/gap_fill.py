@@ -6,7 +6,7 @@ is learnt from all stations together. A missing day gets the departure to be exp
 nearest known days, so a short gap follows its neighbours and a long one falls back on the level.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.climate.feed import STATION_DAY
@@ -21,6 +21,11 @@ _SEASON_DAYS = 15
 _HIGHEST_PERSISTENCE = 0.99
 
 
+def _steady(aggregate: Column) -> Column:
+    """Rounded enough to leave no trace of the order in which rows were added up."""
+    return F.round(aggregate, 3)
+
+
 def _with_neighbours(days: DataFrame) -> DataFrame:
     """Add each day's level and departure, and the nearest known departures before and after."""
     # A station has one row per day here, so its window is bounded by the calendar.
@@ -61,24 +66,26 @@ def _expected_departure(persistence: float) -> Column:
 def fill_temperatures(days: DataFrame) -> DataFrame:
     """The rows of `days` whose `known_c` is null, each with an `estimated_c`.
 
-    A station without any known day gets its country's mean for that month of the year.
+    A station without any known day takes the level of its country's other gaps in that month.
 
     Args:
         days: one row per `station_id` and `date`, with a `country` and `known_c`.
     """
-    described = checkpointed(_with_neighbours(days).withColumn("_month", F.month("date")))
-    known = described.where(F.col("known_c").isNotNull())
-    yesterday = F.when(F.col("_before._day") == F.col("_day") - 1, F.col("_before._departure"))
-    slope = F.try_divide(F.sum(yesterday * F.col("_departure")), F.sum(yesterday**2))
-    # Three places are plenty, and leave no trace of the order in which the rows were added up.
-    persistence, overall = known.agg(F.round(slope, 3), F.round(F.avg("known_c"), 3)).first()
-    persistence = min(max(persistence or 0.0, 0.0), _HIGHEST_PERSISTENCE)
-
-    normals = known.groupBy("country", "_month").agg(F.round(F.avg("known_c"), 3).alias("_normal"))
-    wanted = lookup(described.where(F.col("known_c").isNull()), normals, ["country", "_month"])
-    level = F.coalesce("_level", "_normal", F.lit(overall or 0.0))
-    estimate = level + _expected_departure(persistence)
-    return wanted.select(*days.columns, estimate.alias("estimated_c"))
+    today, was_yesterday = F.col("_departure"), F.col("_before._day") == F.col("_day") - 1
+    yesterday = F.when(today.isNotNull() & was_yesterday, F.col("_before._departure"))
+    slope = F.try_divide(F.sum(yesterday * today), F.sum(yesterday**2))
+    learnt = Observation()
+    described = _with_neighbours(days).observe(
+        learnt, _steady(slope).alias("persistence"), _steady(F.avg("known_c")).alias("mean")
+    )
+    gaps = described.where(F.col("known_c").isNull()).withColumn("_month", F.month("date"))
+    gaps = checkpointed(gaps)
+    persistence = min(max(learnt.get["persistence"] or 0.0, 0.0), _HIGHEST_PERSISTENCE)
+
+    normals = gaps.groupBy("country", "_month").agg(_steady(F.avg("_level")).alias("_normal"))
+    level = F.coalesce("_level", "_normal", F.lit(learnt.get["mean"] or 0.0))
+    estimate = (level + _expected_departure(persistence)).alias("estimated_c")
+    return lookup(gaps, normals, ["country", "_month"]).select(*days.columns, estimate)
 
 
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,26 +44,32 @@ def _version_sizes(table: TableReader) -> DataFrame:
     return table.read_every_version().groupBy("snapshot_id").agg(F.count("*").alias("row_count"))
 
 
-def listings_snapshot_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_snapshot_list(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """The table's versions, each with its time, its parent and the rows that reading it gives."""
-    table = publish_history(spark, data_dir).table
+    table = publish_history(spark, data_dir, output_root).table
     versions = table.history().select("snapshot_id", "created_at", "parent_snapshot_id")
     return versions.join(_version_sizes(table), "snapshot_id", "left").fillna(0, ["row_count"])
 
 
-def listings_read_version(spark: SparkSession, data_dir: str, snapshot_id: int = 5) -> DataFrame:
+def listings_read_version(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_id: int = 5
+) -> DataFrame:
     """The listings exactly as one version published them."""
-    return TableReader(spark, publish_history(spark, data_dir).location).read(snapshot_id)
+    table = TableReader(spark, publish_history(spark, data_dir, output_root).location)
+    return table.read(snapshot_id)
 
 
 def listings_read_as_of(
     spark: SparkSession,
     data_dir: str,
+    output_root: str | None = None,
     moment: datetime = datetime(2025, 1, 15, 10, tzinfo=UTC),
     tag: str = "20250201",
 ) -> DataFrame:
     """Listings per country as of a moment, as of a date tag, and in the newest version."""
-    dataset = publish_history(spark, data_dir)
+    dataset = publish_history(spark, data_dir, output_root)
     name = dataset.manifest.dataset_id
     opened = {
         "time": resolve(spark, dataset.root, name, as_of=moment),
@@ -88,10 +94,14 @@ def listings_read_as_of(
 
 
 def listings_snapshot_diff(
-    spark: SparkSession, data_dir: str, old_id: int = 5, new_id: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    old_id: int = 5,
+    new_id: int = 10,
 ) -> DataFrame:
     """The listings inserted, deleted or updated between two versions, and in which columns."""
-    table = TableReader(spark, publish_history(spark, data_dir).location)
+    table = TableReader(spark, publish_history(spark, data_dir, output_root).location)
     return keyed_diff(table.read(old_id), table.read(new_id), LISTINGS.keys, STAMP_COLUMNS).select(
         "id",
         "operation",
@@ -112,10 +122,12 @@ def listings_retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.withColumn("retained", retained).join(sizes, "snapshot_id", "left")
 
 
-def parquet_prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_prefix_scan(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Per area, what all the dataset's data files hold, those of replaced versions included."""
     return (
-        publish_history(spark, data_dir)
+        publish_history(spark, data_dir, output_root)
         .table.read_all_files()
         .groupBy("country", "area_name")
         .agg(

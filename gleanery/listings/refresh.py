@@ -81,11 +81,18 @@ def listings_monthly_refresh(
     )
 
 
-def listings_strict_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh last month's table of every crawled country strictly, and report how each fared."""
+def listings_strict_publish(
+    spark: SparkSession, data_dir: str, location: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Refresh the table of every crawled country strictly, and report how each fared.
+
+    A country that has no table below `location` yet starts with last month's listings.
+    """
     responses = load(spark, data_dir, "tile_responses")
     history = load(spark, data_dir, "listing_history")
-    countries = TableFamily(scratch_folder(spark, "countries"), LISTINGS, responses, "country")
+    location = location or scratch_folder(spark, "countries")
+    countries = TableFamily(location, LISTINGS, responses, "country")
+    new = [country for country, table in countries.tables.items() if not table.last_id()]
     last_month = latest_run_time(history)
-    countries.replace(run_at(history, last_month), countries.tables, last_month)
-    return refresh_strictly(countries, responses, RUN_TIME).drop("first_bad_response")
+    countries.replace(run_at(history, last_month), new, last_month)
+    return refresh_strictly(countries, responses, run_time).drop("first_bad_response")

@@ -20,8 +20,8 @@ BROADCAST_SETTING = "spark.gleanery.broadcastKeyBytes"
 _BROADCAST_BYTES = 64 * 2**20
 # What Spark needs to hold a value, beyond the value's own bytes.
 _OVERHEAD_BYTES = 24
-# At most this many keys are salted, each in at most this many ways.
-_MOST_SALTS = 1000
+# A key with this share of the rows is salted. Rarer ones are left to adaptive execution.
+_COMMON_SHARE = 0.01
 
 
 def lookup(
@@ -36,14 +36,13 @@ def lookup(
 def salted_lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A `lookup` through a shuffle that shares out the common keys of `rows` itself.
 
-    Spark judges skew by compressed size, and so overlooks a key whose rows are all alike. Finding
+    Spark detects skew by compressed size, and so overlooks a key whose rows are all alike. Finding
     such keys takes one more pass over the key columns of `rows`.
     """
-    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
     key = F.xxhash64(*keys)
     sampled = rows.select(key.alias("key")).sample(0.01, seed=0)
-    (common,) = sampled.freqItems(["key"], 1 / salts).first()
-    ways = F.when(key.isin(common), salts).otherwise(1)
+    (common,) = sampled.freqItems(["key"], _COMMON_SHARE).first()
+    ways = F.when(key.isin(common), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return lookup(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

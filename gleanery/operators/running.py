@@ -6,6 +6,7 @@ each starts from the total of the ranges before it, which is found from one row
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -23,21 +24,30 @@ _RANGE = "_range"
 _ROLE = "_role"
 # The order of rows at one position. What a range starts from has no role, and comes before both.
 _EVENT, _PROBE = 0, 1
+_SAMPLES_PER_RANGE = 500
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """The last values of ranges over an integer column. They affect balance, never results."""
+    """Ranges over an integer column. They affect balance, never results.
+
+    Attributes:
+        cuts: the last value of each range but the highest, in rising order, with the number of
+            ranges that the rows of this one value would fill.
+    """
 
     column: str
-    cuts: Sequence[float]
+    cuts: Mapping[float, int]
 
     @classmethod
     def balancing(cls, rows: DataFrame, column: str) -> "Ranges":
         """One range per shuffle partition, each with about the same share of `rows`."""
         count = max(shuffle_partitions(rows.sparkSession), 2)
-        shares = [step / count for step in range(1, count)]
-        return cls(column, sorted(set(rows.approxQuantile(column, shares, 0.25 / count))) or [0.0])
+        # Quantiles are merged in one task, so they are taken from a sample of bounded size.
+        fraction = min(_SAMPLES_PER_RANGE * count / max(rows.count(), 1), 1.0)
+        sample = rows.select(column).sample(fraction, seed=0)
+        cuts = sample.approxQuantile(column, [n / count for n in range(1, count)], 0.1 / count)
+        return cls(column, Counter(cuts or [0.0]))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the number of the range that each row falls in."""
@@ -50,6 +60,10 @@ class Ranges:
         here, following = value.cast("double"), F.try_add(value, F.lit(1)).cast("double")
         return here.isin(list(self.cuts)) & (following > here)
 
+    def tasks_for_last(self) -> Column:
+        """Among how many tasks to share the rows that have the last value of this row's range."""
+        return F.get(F.lit(list(self.cuts.values())), F.col(_RANGE).cast("int"))
+
 
 def _accumulate(
     placed: DataFrame,
@@ -104,24 +118,22 @@ def totals_as_of(
     """Add to each probe the `totals` over its key's events at or before its `position`.
 
     With `F.max` over a struct that starts with the position, this is an as-of join. Probes and
-    events are merged in order rather than paired, so the work is one shuffle of both. A probe
-    without a position gets nulls. Rows that are equal in every column stay together, so probes
-    that may be copies of each other should be made distinct first.
+    events are merged in order rather than paired, so the work is one shuffle of both. No position
+    may be null. Rows that are equal in every column stay together, so probes that may be copies
+    of each other should be made distinct first.
     """
-    place = F.col(position)
-    happened = events.where(place.isNotNull()).select(*keys, position, *totals)
     timeline = probes.withColumn(_ROLE, F.lit(_PROBE)).unionByName(
-        happened.withColumn(_ROLE, F.lit(_EVENT)), allowMissingColumns=True
+        events.select(*keys, position, *totals, F.lit(_EVENT).alias(_ROLE)),
+        allowMissingColumns=True,
     )
     ranges = Ranges.balancing(timeline, position)
 
     # Any number of rows may share the last position of a range. Their order is free as long as
     # events come before probes, so they are dealt into further ranges between it and the next.
-    shares = shuffle_partitions(probes.sparkSession)
-    share = F.col(_ROLE) * shares + F.pmod(F.xxhash64(*timeline.columns), F.lit(shares))
-    fraction = F.when(ranges.is_last() | place.isNull(), (share + 1) / (2 * shares + 1))
-    dealt = F.coalesce(_RANGE, F.lit(-1.0)) + F.coalesce(fraction, F.lit(0.0))
-    placed = ranges.assign(timeline).withColumn(_RANGE, dealt)
+    shares = ranges.tasks_for_last()
+    share = F.col(_ROLE) * shares + F.pmod(F.xxhash64(*timeline.columns), shares)
+    fraction = F.when(ranges.is_last(), (share + 1) / (2 * shares + 1)).otherwise(0.0)
+    placed = ranges.assign(timeline).withColumn(_RANGE, F.col(_RANGE) + fraction)
 
     totalled = _accumulate(placed, keys, [position, _ROLE], totals, Window.currentRow)
     return totalled.where(F.col(_ROLE) == _PROBE).drop(_RANGE, _ROLE)

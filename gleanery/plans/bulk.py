@@ -21,13 +21,15 @@ _TABLE_KEY = "table"
 def publish_runs(table: VersionedTable, history: DataFrame) -> list[Snapshot]:
     """Publish each run in `history`, in time order, as a version that replaces the one before.
 
-    A version is created at its run's `extracted_at` and has a folder of its own.
+    A version is created at its run's `extracted_at` and has a folder of its own. Runs that are not
+    newer than the table are passed over, so the job can be repeated.
     """
-    run = F.unix_micros("extracted_at")
+    base, run = table.head(), F.unix_micros("extracted_at")
+    if base.created_at:
+        history = history.where(F.col("extracted_at") > base.created_at)
     sizes = sorted(history.groupBy(run).count().collect())
     if not sizes:
         return []
-    base = table.head()
     form = table.emptied(base, history.schema)
     write_ids = [new_write_id(form.snapshot_id + later) for later in range(len(sizes))]
     times = F.lit([micros for micros, _ in sizes]).cast("array<bigint>")

@@ -81,7 +81,7 @@ def insert_missing(
     keys_decide_folder: bool = False,
     **publishing,
 ) -> Snapshot:
-    """Append one row for each key that the table lacks. No key may have a null in it.
+    """Append one row for each key that the table lacks. The batch's keys must have no nulls.
 
     Args:
         order: decides among the batch's rows of one key, unless they are all copies.

@@ -79,7 +79,8 @@ def read_json_answer(
     usable = (F.col("status") == HTTP_OK) & F.col("body").isNotNull()
     answer, succeeded = counting(checkpointed, fetch_once(spark, source, policy=policy), usable)
     if not succeeded:
-        raise SourceUnavailable(f"{source} gave status {answer.select('status').first().status}")
+        (status,) = answer.select("status").first()
+        raise SourceUnavailable(f"no records from {source}: {status or 'it could not be reached'}")
     folder = scratch_folder(spark, "answer")
     write_documents(answer, F.col("body"), folder)
     return read_json(spark, folder, schema)

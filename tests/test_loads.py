@@ -17,7 +17,7 @@ from gleanery.climate.loads import (
 from gleanery.listings.records import LISTINGS
 from gleanery.listings.refresh import listings_monthly_refresh, refresh_strictly
 from gleanery.operators.runs import change_feed
-from gleanery.plans.bulk import TableFamily
+from gleanery.plans.bulk import TableFamily, publish_runs
 from gleanery.plans.dataset import Dataset
 from gleanery.plans.replica import apply_changes, sync_replica
 from gleanery.sources.tables import RUN_TIME, SCHEMAS, load
@@ -70,6 +70,14 @@ def test_last_month_stays_readable_after_a_refresh(spark, awkward_dir, tmp_path)
     assert listings_monthly_refresh(spark, awkward_dir, tmp_path).isEmpty()
 
 
+def test_only_new_runs_are_published(spark, awkward_dir, tmp_path):
+    history = load(spark, awkward_dir, "listing_history")
+    table = VersionedTable(spark, tmp_path)
+    deliveries = history.where("year = 2024"), history, history
+    assert [len(publish_runs(table, runs)) for runs in deliveries] == [7, 7, 0]
+    assert rows_of(table.read_all_files()) == rows_of(history)
+
+
 def test_one_country_fails_a_strict_refresh_alone(spark, tmp_path, caplog):
     bodies = {"bad": '[{"id":1,"lat":""}]', "empty": "[]", "good": '[{"id":1},{"id":"2"}]'}
     answers = [

@@ -35,21 +35,22 @@ def test_running_totals_do_not_depend_on_the_ranges(spark, cuts, include_own):
         return sum(amounts) if amounts else None
 
     table = frame(spark, "key string, n bigint, v bigint", rows)
-    found = running(table, ["key"], Ranges("n", cuts), {"v": F.sum}, include_own=include_own)
+    ranges = Ranges("n", dict.fromkeys(cuts, 1))
+    found = running(table, ["key"], ranges, {"v": F.sum}, include_own=include_own)
     assert rows_of(found) == in_order((key, n, total(key, n)) for key, n, _ in rows)
 
 
 @pytest.mark.parametrize("offset", [0, 2**60, 2**63 - 51])
 def test_totals_as_of_with_common_and_huge_positions(spark, offset):
     chance = random.Random(0)
-    positions = [None, *[offset + n for n in [*range(51), *[7] * 60]]]
+    positions = [offset + n for n in [*range(51), *[7] * 60]]
     events, probes = (
         [(chance.choice(["a", "a", "b", None]), chance.choice(positions), n) for n in range(400)]
         for _ in range(2)
     )
 
     def total(key, at):
-        amounts = [v for k, p, v in events if k == key and None not in (p, at) and p <= at]
+        amounts = [v for k, p, v in events if k == key and p <= at]
         return sum(amounts) if amounts else None
 
     found = totals_as_of(

@@ -25,6 +25,8 @@ def assert_matches_sql(spark, name: str, data_dir: str) -> None:
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_sample_tables(spark, samples, name, tables):
+    if tables == "odd" and not (samples / tables).exists():
+        pytest.skip("the samples come without their optional odd copy")
     assert_matches_sql(spark, name, str(samples / tables))
 
 

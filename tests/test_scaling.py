@@ -55,6 +55,12 @@ def test_scans_read_only_what_is_needed(spark, small_dir, name, expected):
     assert re.search(expected, final_plan(JOBS[name](spark, small_dir)))
 
 
+def test_an_incremental_load_skips_old_days_in_the_scan(spark, small_dir):
+    with recorded_plans(spark) as plans:
+        JOBS["climate_incremental_load"](spark, small_dir)
+    assert re.search(r"PushedFilters: .*status_code,200.*GreaterThan\(date,2025-", "".join(plans))
+
+
 @pytest.mark.parametrize(
     ("name", "column"),
     [
