@@ -58,7 +58,8 @@ class Ranges:
         """Whether a row's value is the highest of its range, as every very common value is."""
         value = F.col(self.column)
         here, following = value.cast("double"), F.try_add(value, F.lit(1)).cast("double")
-        return here.isin(list(self.cuts)) & (following > here)
+        # Beyond 53 bits several integers are the same double, and only the highest is the last.
+        return here.isin(list(self.cuts)) & ~following.eqNullSafe(here)
 
     def tasks_for_last(self) -> Column:
         """Among how many tasks to share the rows that have the last value of this row's range."""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.quality import DEFAULT_FRESHNESS_HOURS
 from gleanery.sources.exports import current_export, new_export
-from gleanery.sources.files import join_path
+from gleanery.sources.files import Folder, join_path
 from gleanery.sources.parquet import Layout
 from gleanery.sources.snapshot import Snapshot
-from gleanery.sources.versioned import VersionedTable
+from gleanery.sources.versioned import HISTORY, VersionedTable
 from gleanery.workspace import scratch_folder
 
 DATASET_ID = r"[A-Za-z0-9][\w.-]*"
@@ -132,8 +132,11 @@ class Dataset:
         )
 
     def expire_old_versions(self) -> list[str]:
-        """Apply the manifest's retention and return the paths that are now free to delete."""
-        unused = self.table.retain(self.manifest.retention_snapshots)
+        """Apply the retention, to the side tables too, and return what is now free to delete."""
+        folder = Folder(self.spark, self.location)
+        beside = [name for name in folder.names() if folder.exists(f"{name}/{HISTORY}")]
+        tables = [self.table, *map(self.side_table, beside)]
+        unused = [p for table in tables for p in table.retain(self.manifest.retention_snapshots)]
         for path in unused:
             _log.info("free to delete: %s", path)
         return unused
@@ -143,7 +146,7 @@ class Dataset:
             "dataset_id": F.lit(self.manifest.dataset_id),
             "dataset_name": F.lit(self.manifest.name),
             "base_path": F.lit(self.location),
-            "history_path": F.lit(join_path(self.location, "history")),
+            "history_path": F.lit(join_path(self.location, HISTORY)),
             "data_path": F.lit(join_path(self.location, *snapshot.paths)),
             "total_records": F.lit(snapshot.rows_written).cast("bigint"),
             "last_updated": F.lit(snapshot.created_at),

@@ -32,6 +32,7 @@ class Recipe:
             `cursor` (`incremental`), or `upsert` by the manifest's keys.
         first_mark: the cursor value that an incremental load of an empty table starts after.
         source_schema: the records' schema as DDL; without one it is inferred.
+        min_records: a replacement with fewer rows fails, so an outage cannot empty the table.
     """
 
     manifest: Manifest
@@ -41,6 +42,7 @@ class Recipe:
     cursor: str | None = None
     first_mark: Mark = None
     source_schema: str | None = None
+    min_records: int = 0
 
     def __post_init__(self):
         if self.strategy not in STRATEGIES:
@@ -66,7 +68,7 @@ class Recipe:
         """Publish what `records` yield as the next version of `dataset`."""
         rows, table = self.extract(records, run_time), dataset.table
         if self.strategy == "replace":
-            return dataset.publish(rows, run_time)
+            return dataset.publish(rows, run_time, self.min_records)
         if self.strategy == "append":
             snapshot = table.append(rows, at=run_time)
         elif self.strategy == "incremental":

@@ -30,6 +30,7 @@ from gleanery.sources.parquet import Layout, group_by_folder, read_parquet, writ
 from gleanery.sources.snapshot import Notes, Snapshot
 
 WRITE_KEY = "write_id"
+HISTORY = "history"
 _FILE = "_file"
 _EXPIRED = "expired"
 _HISTORY_SCHEMA = """snapshot_id bigint, created_at timestamp, parent_snapshot_id bigint,
@@ -77,7 +78,7 @@ class TableReader:
         self.spark = spark
         self.location = str(location)
         self._root = Folder(spark, self.location)
-        self._history = Folder(spark, join_path(self.location, "history"))
+        self._history = Folder(spark, join_path(self.location, HISTORY))
 
     def last_id(self) -> int:
         """The number of the newest version, or 0 if there is none."""
@@ -307,6 +308,14 @@ class VersionedTable(TableReader):
         """Publish a version that shares the stored files and adds `rows`."""
         return self.publish(self.stage(self.head().successor("append"), rows), **publishing)
 
+    def compact(self, **publishing) -> Snapshot:
+        """Publish the same rows, with the files that do not even fill a row group merged."""
+        draft = self.head().successor("compact")
+        is_small = F.col("count") < draft.layout.row_group_rows
+        opened = self.take_out(draft, lambda rows: rows.groupBy(_FILE).count().where(is_small))
+        rows = opened.rows if draft.layout.folders else opened.rows.hint("rebalance")
+        return self.publish(self.stage(opened.draft, rows), **publishing)
+
     def restore(self, snapshot_id: int, **publishing) -> Snapshot:
         """Make an earlier version current again, as a new version that copies no data."""
         draft = self.snapshot(snapshot_id).successor("restore", snapshot_id=self.last_id() + 1)

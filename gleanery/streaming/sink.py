@@ -14,6 +14,8 @@ from gleanery.workspace import temporary_table
 
 # Called as `update(table, batch, progress=...)`; publishes one version that records the progress.
 Update = Callable[..., Snapshot]
+# Every batch leaves small files. They are merged after this many versions.
+COMPACT_EVERY = 100
 
 
 def into_tables(
@@ -39,5 +41,8 @@ def into_tables(
                 if table.head().progress.get(loader, -1) < batch_id
             ]
             concurrently(spark, *due)
+        for table in updates:
+            if table.last_id() % COMPACT_EVERY == 0:
+                table.compact()
 
     return stream.writeStream.foreachBatch(apply)

@@ -1,6 +1,7 @@
 """Declared datasets, from their recipe to their audit, through the command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -98,6 +99,14 @@ def test_looking_back_and_going_back(spark, publish_buoys, result_of, tmp_path,
         result_of("query", tmp_path, "buoys@v1", ids)
 
 
+def test_too_small_a_replacement_is_not_published(publish_buoys, result_of, tmp_path):
+    recipe = Path(publish_buoys("replace"))
+    recipe.write_text(f"{recipe.read_text()}min_records = 3")
+    with pytest.raises(SystemExit, match="only 2 records"):
+        result_of("publish", recipe, tmp_path, "--source", tmp_path / "delivery.json")
+    assert result_of("history", tmp_path, "buoys").count() == 2
+
+
 def test_an_audit_reports_what_the_manifest_rules_out(publish_buoys, result_of, tmp_path):
     publish_buoys("append")
     stricter = tmp_path / "stricter.toml"

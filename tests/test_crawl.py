@@ -7,7 +7,7 @@ import urllib.error
 import urllib.request
 import urllib.response
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from email.message import Message
 from pathlib import Path
 
@@ -93,6 +93,14 @@ def test_an_outage_does_not_empty_the_table(spark, tmp_path):
     assert (crawl.dataset.table.last_id(), crawl.dataset.table.read().count()) == (1, 3)
 
 
+def test_retention_frees_the_answers_of_old_crawls(spark, tmp_path):
+    for _ in range(2):
+        run_crawl(spark, tmp_path)
+    dataset = Dataset(spark, replace(LISTINGS, retention_snapshots=1), tmp_path)
+    freed = sorted(Path(path).parent.name for path in dataset.expire_old_versions())
+    assert freed == ["area_responses", "listings", "quarantine", "responses"]
+
+
 def test_a_crawl_that_dies_between_waves_keeps_their_answers(spark, tmp_path, monkeypatch):
     good = {edge: Answer(200, f'[{{"id":{number}}}]') for number, edge in enumerate(TILES)}
     endpoints = {

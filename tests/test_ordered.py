@@ -73,8 +73,9 @@ def test_totals_as_of_share_one_key_and_position_among_tasks(spark, settings):
     assert max(task["count"] for task in tasks) < 10_000
 
 
-def test_ties_share_a_rank(spark):
-    sizes = [5, 5, 9, 0, -(2**63), 2**63 - 1, 2**63 - 2, *[5] * 40, *range(40)]
+@pytest.mark.parametrize("common", [5, -(2**63), 2**63 - 2])
+def test_ties_share_a_rank(spark, common):
+    sizes = [5, 5, 9, 0, -(2**63), 2**63 - 1, 2**63 - 2, *[common] * 40, *range(40)]
     ranked = rank_descending(frame(spark, "size bigint", zip(sizes)), "size", "place")
     assert rows_of(ranked) == in_order((n, 1 + sum(m > n for m in sizes)) for n in sizes)
 

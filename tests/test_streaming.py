@@ -68,3 +68,20 @@ def test_bad_responses_are_quarantined_once(spark, awkward_rows, awkward_dir, tm
     ]
     assert dataset.table.last_id() == 4
     assert rows_of(dataset.side_table("quarantine").read().select("response_id")) == sorted(bad)
+
+
+def test_a_stream_merges_its_small_files(spark, awkward_dir, tmp_path, monkeypatch):
+    def landed(name: str):
+        table = Dataset(spark, LANDED_READINGS, tmp_path / name).table
+        feed = load(spark, awkward_dir, "station_readings")
+        replay(feed, partial(append_readings, table=table, mark=FIRST_MARK))
+        return table
+
+    scattered = landed("scattered")
+    monkeypatch.setattr("gleanery.streaming.sink.COMPACT_EVERY", 3)
+    merged = landed("merged")
+    folders = merged.read().select("year", "month").distinct().count()
+    assert merged.files(merged.head()).count() == folders
+    assert scattered.files(scattered.head()).count() > folders
+    assert rows_of(merged.read()) == rows_of(scattered.read())
+    assert merged.head().progress == merged.snapshot(3).progress

@@ -91,6 +91,15 @@ def test_a_key_that_changes_often_does_not_drag_the_table_along(spark, tmp_path)
     assert rows_of(table.read()) == [(number,) for number in range(1000)]
 
 
+def test_compaction_leaves_large_files_alone(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, layout=Layout(row_group_rows=100))
+    table.replace(spark.range(500, numPartitions=1))
+    table.append(spark.range(500, 540, numPartitions=8))
+    compacted = table.compact()
+    assert (compacted.rows_written, table.files(compacted).count()) == (40, 2)
+    assert rows_of(table.read()) == rows_of(table.read(2))
+
+
 def test_adopted_files_are_shared_until_a_row_of_theirs_changes(spark, tmp_path, rows, either_join):
     outside = str(tmp_path / "plain files")
     rows(*FIRST).write.parquet(outside)
