@@ -9,7 +9,7 @@ condition hashes differently from the aggregation and so restores that shuffle.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.rows import all_present
@@ -48,6 +48,25 @@ def salted_lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return lookup(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    lengths = [F.octet_length(F.col(name).cast("string")) for name in rows.columns]
+    row_bytes = sum(F.coalesce(length, F.lit(0)) + _OVERHEAD_BYTES for length in lengths)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def measured_lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `lookup` that broadcasts `per_key` if it measures small enough, and else is salted."""
+    if per_key.agg(_total_bytes(per_key)).first()[0] <= _broadcast_limit(rows):
+        return lookup(rows, F.broadcast(per_key), keys, how)
+    return salted_lookup(rows, per_key, keys, how)
+
+
 class BatchKeys:
     """The keys of a batch, to compare with those of a table that may be far larger.
 
@@ -63,9 +82,7 @@ class BatchKeys:
     @cached_property
     def are_few(self) -> bool:
         """Whether the keys are small enough to broadcast, so that filtered rows stay in place."""
-        limit = int(self._keys.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-        lengths = [F.octet_length(F.col(name).cast("string")) for name in self._names]
-        size = F.coalesce(F.sum(sum(length + _OVERHEAD_BYTES for length in lengths)), F.lit(0))
+        limit, size = _broadcast_limit(self._keys), _total_bytes(self._keys)
         distinct_share = F.try_divide(F.approx_count_distinct(F.xxhash64("*")), F.count("*"))
         # One pass without a shuffle settles most cases. The estimate can only rule a broadcast out.
         with_repeats, estimate = self._keys.agg(size, size * distinct_share).first()
