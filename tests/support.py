@@ -24,7 +24,7 @@ def utc(*fields: int) -> datetime:
     return datetime(*fields, tzinfo=UTC)
 
 
-def _arrow_table(schema: str, rows) -> pa.Table:
+def arrow_table(schema: str, rows) -> pa.Table:
     form = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(form.names, row)) for row in rows]
     return pa.Table.from_pylist(records, form)
@@ -32,13 +32,13 @@ def _arrow_table(schema: str, rows) -> pa.Table:
 
 def frame(spark, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples or dictionaries. Values that a row leaves out are null."""
-    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_tables(folder: Path, **tables) -> str:
     """Store rows as the input tables of the ready-made jobs. Tables left out are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
