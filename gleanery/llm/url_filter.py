@@ -94,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     # No rule sees further into a URL than this, so all URLs that agree so far are judged once.
     address = F.struct(
-        F.substring_index("host", ".", max(labels, default=0)).alias("host"),
+        F.substring_index("host", ".", -max(labels, default=0)).alias("host"),
         F.left("path", F.lit(max(lengths, default=0))).alias("path"),
     )
     parsed = with_fields(pages, _host_and_path(F.col("url")))
