@@ -74,7 +74,8 @@ class ShardIndex:
         self._vectors, self._hashing = vectors, hashing
         random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.hashes)
         self._directions = random.normal(size=(*shape, vectors.shape[1] + 1)) / hashing.width
-        self._shifts = random.random(shape)
+        # Slots lie far from zero, where the keys of all tables would coincide.
+        self._shifts = random.random(shape) + 1000
         self._multipliers = random.integers(-(2**62), 2**62, shape)
         self._sequence = probing_sequence(hashing.hashes, hashing.probes)
 
