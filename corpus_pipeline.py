@@ -5,11 +5,14 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `docum
 columns pass through as the operators describe, and no documents give no rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.decontamination import remove_leaks
-from gleanery.llm.frames import stored
+from gleanery.llm.frames import stored, unused_name
 from gleanery.llm.personal_data import redact_personal_data
 from gleanery.llm.queries import load, packing_layout, toxicity_model
 from gleanery.llm.simhash import drop_near_duplicates
@@ -18,12 +21,13 @@ from gleanery.sources.files import join_path
 from gleanery.workspace import scratch_folder
 
 
-def _remeasured(docs: DataFrame) -> DataFrame:
-    """Bring `n_chars` up to date with an edited text. That of a null text stays."""
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `edit`, and bring `n_chars` up to date where that changed the length of a text."""
     if "n_chars" not in docs.columns:
-        return docs
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return edit(docs)
+    before, length = unused_name(docs, "before"), F.length("text")
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +42,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats the benchmark, and drop documents that mostly do."""
-    return _remeasured(remove_leaks(docs, load(spark, sf_dir, "benchmark")))
+    return _edited(docs, partial(remove_leaks, benchmark=load(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders."""
-    return _remeasured(redact_personal_data(docs))
+    return _edited(docs, redact_personal_data)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Each writes a folder below `location` for the next to read."""
+    """Apply all stages to `documents`. Each leaves the next a folder below `location`."""
     docs, location = load(spark, sf_dir, "documents"), location or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), join_path(location, name))
