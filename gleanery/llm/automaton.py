@@ -38,7 +38,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest stretch is that of `state` plus `symbol`, split off if need be."""
+        """The state whose longest stretch is that of `state` plus `symbol`; split off if new."""
         target, length = self.edges[state][symbol], self.lengths[state] + 1
         if self.lengths[target] == length:
             return target

@@ -45,13 +45,13 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
 
 
-def stored(rows: DataFrame, location: str, folders: Sequence[str] = ()) -> DataFrame:
+def stored(rows: DataFrame, location: str) -> DataFrame:
     """Write `rows` to a new location and open them there.
 
     Spark frees the write's shuffle files at once, instead of at some later garbage collection.
     """
     with _freeing_shuffles(rows.sparkSession):
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders).parquet(location)
+        rows.write.options(**_WRITE_OPTIONS).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

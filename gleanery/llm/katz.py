@@ -46,6 +46,7 @@ SHARD_TOKENS = 2_000_000
 # A context is spread if it would fill more than one of this many parts of a shard.
 _PARTS = 8
 _SMALL_COUNTS = DISCOUNTED_UP_TO + 2
+_TABLE = f"{PACKET}, totals array<bigint>, weights array<double>"
 _SUMS = "numbers array<bigint>, scores array<double>"
 
 
@@ -147,7 +148,8 @@ class Level:
         for _, contexts, sums in map(self._context_sums, _rows(batches)):
             spread = self._spread_out(contexts)
             words = pa.array(contexts[spread].tolist(), pa.list_(pa.int64()))
-            yield pa.record_batch([words, *sums[spread].T], ["context", "total", "freed", "shorter"])
+            names = ["context", "total", "freed", "shorter"]
+            yield pa.record_batch([words, *sums[spread].T], names)
 
     def normalise(self, batches: Iterator[pa.RecordBatch], whole: dict) -> Iterator[pa.RecordBatch]:
         """Turn counted shards into rows of the table, given the `whole` sums of spread contexts."""
@@ -191,7 +193,8 @@ def _plan_sharding(corpus: Corpus, order: int, shards: int) -> Sharding:
 
     part = max(corpus.vocabulary.frequencies.tokens / (_PARTS * shards), 1)
     counts = corpus.blocks.mapInArrow(common, "key bigint, count bigint").groupBy("key")
-    crowded = counts.agg(F.ceil(F.sum("count") / part).alias("spread")).where("spread > 1").toArrow()
+    spreads = counts.agg(F.ceil(F.sum("count") / part).alias("spread"))
+    crowded = spreads.where("spread > 1").toArrow()
     return Sharding(shards, crowded["key"].to_numpy(), crowded["spread"].to_numpy())
 
 
@@ -230,7 +233,7 @@ class KatzModel:
 
 
 def _count(corpus: Corpus, sharding: Sharding, shorter: KatzModel | None) -> DataFrame:
-    """The counted training n-grams of the next order as one packet per shard, with their `types`."""
+    """The counted n-grams of the next order: per shard, a packet and its counts of counts."""
     order = shorter.top.order + 1 if shorter else 2
 
     def in_blocks(batches: Iterator[pa.RecordBatch], route: Sharding) -> Iterator[pa.RecordBatch]:
@@ -264,8 +267,8 @@ def train_katz(
         raise ValueError("a model that backs off has an order of at least 2")
     spark, frequencies = corpus.blocks.sparkSession, corpus.vocabulary.frequencies
     shorter = train_katz(corpus, order - 1, location, shard_tokens) if order > 2 else None
-    shards = max(math.ceil(frequencies.tokens / shard_tokens), spark.sparkContext.defaultParallelism)
-    sharding = _plan_sharding(corpus, order, shards)
+    shards = math.ceil(frequencies.tokens / shard_tokens)
+    sharding = _plan_sharding(corpus, order, max(shards, spark.sparkContext.defaultParallelism))
     with staging_area(spark) as area:
         counted = stored(_count(corpus, sharding, shorter), join_path(area, "counts"))
         types = counted.agg(*[F.sum(F.col("types")[r]) for r in range(_SMALL_COUNTS)]).first()
@@ -275,6 +278,6 @@ def train_katz(
         schema = "context array<bigint>, total double, freed double, shorter double"
         sums = counted.mapInArrow(level.partial_sums, schema).groupBy("context").sum().collect()
         normalise = partial(level.normalise, whole={tuple(row[0]): row[1:] for row in sums})
-        table = counted.mapInArrow(normalise, f"{PACKET}, totals array<bigint>, weights array<double>")
+        table = counted.mapInArrow(normalise, _TABLE)
         tables = {order: stored(table, join_path(location, f"order={order}"))}
     return KatzModel(level, {**shorter.tables, **tables} if shorter else tables)

@@ -18,7 +18,7 @@ class Discounts:
 
     @classmethod
     def good_turing(cls, types: np.ndarray) -> "Discounts":
-        """From `types[r]`, the number of n-grams seen r times, for r up to the first reliable count.
+        """From `types[r]`, the number of n-grams seen r times, up to the first reliable r.
 
         A count whose ratio would not lie between 0 and 1, as in tiny corpora, is left whole.
         """

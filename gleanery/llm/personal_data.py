@@ -185,7 +185,8 @@ def find_spans(
     spans, covered = [], bytearray(len(text))
     for recognizer in recognizers:
         for span in recognizer.find(text):
-            if recognizer.always or (span.score >= threshold and 0 in covered[span.start : span.end]):
+            is_new = 0 in covered[span.start : span.end]
+            if recognizer.always or (span.score >= threshold and is_new):
                 spans.append(span)
                 covered[span.start : span.end] = b"\1" * (span.end - span.start)
     return spans

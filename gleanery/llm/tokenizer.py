@@ -27,7 +27,7 @@ def _is_plain_byte_bpe(parts: dict) -> bool:
     model, cutter = parts["model"], parts["pre_tokenizer"] or {}
     extras = [parts["normalizer"], cutter.get("add_prefix_space"), model.get("dropout")]
     extras += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
-    extras += [t[rule] for t in parts["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")]
+    extras += [t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"]]
     if (model.get("type"), cutter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]

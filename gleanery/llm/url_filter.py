@@ -100,7 +100,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     parsed = with_fields(pages, _host_and_path(F.col("url")))
     expressions = _expand(parsed.select(address.alias("address")).distinct(), labels, lengths)
     suspects = BatchKeys(compiled, ["prefix"]).matched(expressions)
-    confirmed = measured_lookup(suspects, compiled.select("digest", "decision"), ["digest"], "inner")
+    decisions = compiled.select("digest", "decision")
+    confirmed = measured_lookup(suspects, decisions, ["digest"], "inner")
     decided = confirmed.groupBy("address").agg(F.max("decision").alias("decision"))
 
     carried = parsed.select(F.struct("*").alias("page"), address.alias("address"))

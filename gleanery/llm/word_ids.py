@@ -22,7 +22,8 @@ from gleanery.sources.files import join_path
 UNKNOWN, END = 0, 1
 
 _BLOCK_BYTES = 8 * 2**20
-_TEXTS = "numbers array<bigint>, doc_ids array<bigint>, training array<boolean>, sizes array<bigint>"
+_TEXTS = """numbers array<bigint>, doc_ids array<bigint>, training array<boolean>,
+    sizes array<bigint>"""
 _BLOCK = f"{_TEXTS}, tokens binary"
 
 
@@ -187,7 +188,8 @@ def encode_corpus(
     local = texts.mapInArrow(_local_blocks, schema).withColumn("block", F.col("numbers")[0])
     with staging_area(documents.sparkSession) as area:
         blocks = stored(local, join_path(area, "blocks"))
-        vocabulary = vocabulary or _learn_vocabulary(blocks, area, join_path(location, "vocabulary"))
+        if vocabulary is None:
+            vocabulary = _learn_vocabulary(blocks, area, join_path(location, "vocabulary"))
         asked = blocks.select("block", F.posexplode("words")).toDF("block", "slot", "word")
         known = asked.join(vocabulary.words, "word").drop("word").groupBy("block")
         encoded = blocks.drop("words", "counts").groupBy("block").cogroup(known)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 CLASHING = "score fields share first row length spans overlap digest host rule cell identity number"
 _EXTRA = ", ".join(f"{name} string" for name in CLASHING.split())
 SCHEMAS = {
-    "documents": f"doc_id bigint, text string, lang string, source string, n_chars bigint, {_EXTRA}",
+    "documents": f"doc_id bigint, text string, lang string, source string, n_chars int, {_EXTRA}",
     "labels": f"doc_id bigint, quality int, toxic int, text string, {_EXTRA}",
     "benchmark": f"item_id bigint, text string, {_EXTRA}",
     "pages": f"page_id bigint, url string, html string, {_EXTRA}",
@@ -47,10 +47,11 @@ def awkward_tables() -> dict[str, list]:
     page, urls = f"<p>{prose(8, 60)}</p>", [None, "", "example.org/es/1", "http://", "a://b://c/d"]
     urls += ["HTTP://WWW.Example.ORG/es/x?y#z", "http://example.org", "http://example.org?/es/"]
     urls += ["http://example.org/en/19", "http://example.org/EN/1", "http://notexample.org/es/"]
-    urls += ["http://com/de/", "http://a.com:80/de/", "http://.É..com/fr/é\n", "http://example.org./"]
-    urls += ["http://" + "a." * 5000 + "com/de/" + "b/" * 5000]
+    urls += ["http://com/de/", "http://a.com:80/de/", "http://.É..com/fr/é\n"]
+    urls += ["http://example.org./", "http://" + "a." * 5000 + "com/de/" + "b/" * 5000]
     htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, page, page, page, "y" * 300_000]
-    htmls += ["a\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "b\r\n", "\r\n" * 7, "\r", page, "\0"]
+    htmls += ["a\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "b\r\n", "\r\n" * 7, "\r"]
+    htmls += [page, "\0"]
     pages = [(20 - n, url, html) for n, (url, html) in enumerate(zip(urls, htmls, strict=True))]
     pages += [pages[5], pages[6], (None, urls[5], page), (-3, "http://x/\r\nWARC-Type: y", "z")]
 

@@ -23,7 +23,8 @@ def render(messages: list[tuple], perspective: str) -> tuple[str, list]:
 
 def test_whole_tables_without_python_on_the_executors(spark, corpus_dir):
     dialogues = defaultdict(set)
-    for conv_id, turn, role, text in read(corpus_dir, "conversations", "conv_id", "turn", "role", "text"):
+    turns = read(corpus_dir, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, turn, role, text in turns:
         dialogues[conv_id].add((turn, role or "unknown", text or ""))
     expected = [
         (conv_id, speaker, *render(in_order(messages), speaker))
@@ -39,7 +40,8 @@ def test_whole_tables_without_python_on_the_executors(spark, corpus_dir):
 
 def test_three_parties_give_three_examples(spark):
     turns = [(1, 0, "ann", "Tea?"), (1, 1, "bo", "Yes."), (1, 2, "cy", "No."), (1, 3, "bo", "Two.")]
-    examples = rotate_perspectives(frame(spark, TURNS, turns), "author").sort("perspective").collect()
+    rotated = rotate_perspectives(frame(spark, TURNS, turns), "author")
+    examples = rotated.sort("perspective").collect()
     assert [example.perspective for example in examples] == ["ann", "bo", "cy"]
     second = examples[1]
     assert [message[:2] for message in second.messages] == [

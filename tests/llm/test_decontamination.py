@@ -53,7 +53,7 @@ def test_whole_tables(spark, corpus_dir):
 def test_the_automaton_tracks_the_longest_match(items, text):
     automaton = SuffixAutomaton(item.encode() for item in items)
     expected = [
-        max(n for n in range(end + 1) if not n or any(text[end - n : end] in item for item in items))
+        max(n for n in range(end + 1) if text[end - n : end] in "|".join(items))
         for end in range(1, len(text) + 1)
     ]
     assert [length for _, length in automaton.matches(text.encode())] == expected
@@ -63,7 +63,8 @@ def test_the_automaton_tracks_the_longest_match(items, text):
 def test_a_benchmark_in_several_automata_gives_the_same_result(spark):
     documents = [(n, prose(n, 60, vocabulary=7)) for n in range(40)]
     items = [(n, prose(100 + n, 4 + n, vocabulary=7)) for n in range(12)]
-    tables, limits = (frame(spark, DOCUMENTS, documents), frame(spark, ITEMS, items)), Limits(5, 0.6)
+    tables = frame(spark, DOCUMENTS, documents), frame(spark, ITEMS, items)
+    limits = Limits(words=5, coverage=0.6)
     whole, dealt = (find_leaks(*tables, limits, size).drop("text") for size in (10**6, 120))
     assert rows_of(dealt) == rows_of(whole)
     assert rows_of(whole.drop("longest_match", "spans")) == leaks(documents, items, limits)

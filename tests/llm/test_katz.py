@@ -82,7 +82,8 @@ def test_whole_tables(spark, corpus_dir):
         base = sum(math.log10((count + 1) / (total + distinct + 1)) for count in counts)
         known = np.count_nonzero(counts)
         expected.append((doc_id, held_out, len(counts), known, total, base, plain.score(text)))
-    for row, wanted in zip(rows_of(katz_scores(spark, corpus_dir)), in_order(expected), strict=True):
+    found = rows_of(katz_scores(spark, corpus_dir))
+    for row, wanted in zip(found, in_order(expected), strict=True):
         assert row[:5] == wanted[:5] and row[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 

@@ -30,7 +30,7 @@ def recall(result, rows: list[tuple], k: int, every: int) -> float:
         exact = sorted((-math.fsum(vector * other), n) for n, other in usable if n != query)
         scores = {n: score for score, n in exact}
         assert listed == sorted(listed) and len(listed) == min(k, len(exact))
-        assert [score for score, _ in listed] == pytest.approx([scores[n] for _, n in listed], 1e-12)
+        assert all(score == pytest.approx(scores[n], rel=1e-12) for score, n in listed)
         hits += [n in {neighbour for _, neighbour in listed} for _, n in exact[:k]]
     return np.mean(hits) if hits else 1.0
 

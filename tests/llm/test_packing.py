@@ -111,7 +111,8 @@ def test_sequences_hold_the_ids_of_their_documents(spark):
 
 
 def test_clashing_columns_are_kept_or_replaced(spark):
-    pieces = frame(spark, "length int, row string, place int, offset string", [(3, "a", 1, "x")] * 2)
+    schema = "length int, row string, place int, offset string"
+    pieces = frame(spark, schema, [(3, "a", 1, "x")] * 2)
     assert rows_of(pack(pieces, 8)) == [(3, "a", 1, 0, 0), (3, "a", 1, 3, 0)]
 
 

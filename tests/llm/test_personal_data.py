@@ -52,8 +52,11 @@ def test_certain_kinds_on_whole_tables(spark, corpus_dir):
         assert row[:-1] == wanted[:-1] and row[-1].startswith(wanted[-1])
 
 
+PIECES = [*"a@.-+ (é10", "256", "a.b", "1.2", "0255", "4111 1111", "5550100"]
+
+
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.-+ (é10", "256", "a.b", "1.2", "0255", "4111 1111", "5550100"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_the_linear_searches_find_what_the_plain_patterns_find(pieces):
     text = "".join(pieces)
     assert [span[:3] for span in find_spans(text) if span.kind in PLAIN] == plain_spans(text)

@@ -93,8 +93,8 @@ def test_damaged_files_are_refused(spark, tmp_path, content, problem):
 
 def test_a_payload_that_changed_in_storage_is_noticed(spark, tmp_path):
     digest = [hashlib.sha256(b"original").digest()]
-    header = {"file": ["f"], "offset": [0], "head": [b""], "digest": digest, "holds_payload": [True]}
-    pq.write_to_dataset(pa.table(header), tmp_path / "headers")
+    header = {"file": ["f"], "offset": [0], "head": [b""], "holds_payload": [True]}
+    pq.write_to_dataset(pa.table({"digest": digest, **header}), tmp_path / "headers")
     pq.write_to_dataset(pa.table({"digest": digest, "payload": [b"rotten"]}), tmp_path / "payloads")
     with pytest.raises(Exception, match="damaged payload"):
         Archive(spark, str(tmp_path)).records().select(F.length(record_bytes())).collect()
