@@ -1,47 +1,63 @@
-"""Suggesting a category for a dataset from the words that describe it."""
+"""Suggesting a category for a dataset from the words that describe it.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+The model is naive Bayes over a table of words and labels. It is joined to the entries, so it has
+every word that any example uses, however large the registry is.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import measured_lookup
 from gleanery.sources.tables import load
+from gleanery.workspace import checkpointed
 
-# The model has at most this many weights per category, however large the registry is.
-_VOCABULARY = 2**16
+# How often a word is taken to have occurred under a label that never had it.
+_SMOOTHING = 0.1
+# Sums of decimals do not depend on the order of the rows, so neither do the suggestions.
+_EXACT = "decimal(18, 9)"
 # Entries whose id ends in one of these digits are held out, to measure the model's accuracy.
 _HELD_OUT_ENDINGS = ("0", "5")
 
 
 def suggest_categories(entries: DataFrame, learn_from: Column) -> DataFrame:
-    """Add `suggested_category`, by naive Bayes over each entry's name, description and tags.
+    """Add `suggested_category` to entries with a unique `id`, from name, description and tags.
 
-    Words that only one example uses, place names mostly, are not learnt.
+    It is the likeliest of the labels that share a word with the entry, or else the commonest.
 
     Args:
         learn_from: selects the entries whose `label` is learnt. Without any, nothing is suggested.
     """
-    enough_to_share = len(entries.where(learn_from).select("label").take(2))
-    if not enough_to_share:
-        return entries.withColumn("suggested_category", F.lit(None).cast("string"))
-
-    # Every entry has the word "dataset", so the vocabulary is never empty.
-    text = F.lower(F.concat_ws(" ", F.lit("dataset"), "name", "description", "tags"))
-    worded = entries.withColumn("_words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
-    stages = [
-        StringIndexer(inputCol="label", outputCol="_class"),
-        CountVectorizer(
-            inputCol="_words", outputCol="_counts", minDF=enough_to_share, vocabSize=_VOCABULARY
-        ),
-        NaiveBayes(featuresCol="_counts", labelCol="_class"),
-    ]
-    classes, vocabulary, bayes = Pipeline(stages=stages).fit(worded.where(learn_from)).stages
-    naming = IndexToString(
-        inputCol="prediction", outputCol="suggested_category", labels=classes.labels
+    text = F.lower(F.concat_ws(" ", "name", "description", "tags"))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    word, examples = F.explode(words).alias("word"), entries.where(learn_from)
+    counts = checkpointed(examples.select("label", word).groupBy("word", "label").count())
+    labels = checkpointed(
+        examples.groupBy("label").agg(
+            F.count("*").alias("examples"), F.sum(F.size(words)).alias("words")
+        )
+    )
+    vocabulary = counts.select("word").distinct()
+    commonest = labels.orderBy(F.desc("examples"), "label").first()
+
+    # Under a label that lacks it, every known word has the same small probability. So only what
+    # the other words gain over that needs a row, and one more row without a label counts the word.
+    gain = F.log1p(F.col("count") / _SMOOTHING).cast(_EXACT).alias("gain")
+    model = counts.select("word", "label", gain).unionByName(vocabulary, allowMissingColumns=True)
+    evidence = (
+        measured_lookup(entries.select("id", word), model, ["word"], "inner")
+        .groupBy("id", "label")
+        .agg(F.sum("gain").alias("gain"), F.count("*").alias("known"))
+        .withColumn("known", F.max("known").over(Window.partitionBy("id")))
+    )
+    unseen = F.log(_SMOOTHING / (F.col("words") + _SMOOTHING * vocabulary.count()))
+    likelihood = F.log("examples") + F.col("known") * unseen + F.col("gain")
+    best = (
+        measured_lookup(evidence.dropna(), labels, ["label"], "inner")
+        .groupBy("id")
+        .agg(F.min(F.struct(-likelihood, "label"))["label"].alias("suggested_category"))
     )
-    suggestions = naming.transform(bayes.transform(vocabulary.transform(worded)))
-    return suggestions.select(*entries.columns, "suggested_category")
+    suggested = F.coalesce("suggested_category", F.lit(commonest and commonest.label))
+    return entries.join(best, "id", "left").withColumn("suggested_category", suggested)
 
 
 def dataset_category_suggest(spark: SparkSession, data_dir: str) -> DataFrame:

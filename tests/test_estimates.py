@@ -1,6 +1,7 @@
 """Sketches against exact figures, and models against values that were held out."""
 
 import bisect
+import itertools
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -209,3 +210,12 @@ def test_one_wordless_example_is_enough_for_a_suggestion(spark, tmp_path):
         ("a1", "train", "transit", "transit"),
         ("a2", "unfiled", None, "transit"),
     ]
+
+
+def test_a_word_used_once_among_very_many_decides_a_suggestion(spark, tmp_path):
+    many = " ".join(map("".join, itertools.product("abcdefghijklmnopq", repeat=4)))
+    labels = ("climate", "transit")
+    entries = [(f"{label}{n}", None, label, many) for label in labels for n in (1, 2)]
+    entries += [("c3", "thaw", "climate"), ("t3", "funicular", "transit"), ("new", "Funicular")]
+    suggested = dataset_category_suggest(spark, write_tables(tmp_path, dataset_registry=entries))
+    assert suggested.where("id = 'new'").first().suggested_category == "transit"
