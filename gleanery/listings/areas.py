@@ -10,7 +10,7 @@ from gleanery.operators.answers import answer_elements
 from gleanery.operators.columns import computed_once
 from gleanery.operators.components import connected_components
 from gleanery.operators.containment import covering_boxes
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, measured_lookup, salted_lookup
 from gleanery.operators.overlap import touching_links
 from gleanery.operators.runs import latest_run
 from gleanery.operators.tiling import EDGES, cut_into_tiles, split_crowded_tiles
@@ -42,12 +42,12 @@ def group_overlapping(areas: DataFrame) -> DataFrame:
         boxes.groupBy(*BOX).agg(F.min("area_id").alias("node"), F.count("*").alias("areas"))
     )
     grouped = lookup(shapes, connected_components(touching_links(shapes)), ["node"])
-    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    grouped = checkpointed(grouped.withColumn("component", F.coalesce("component", "node")))
     groups = grouped.groupBy("component").agg(
         F.min("node").alias("group_id"), F.sum("areas").alias("group_size"), *spanning_box()
     )
-    members = lookup(boxes, grouped, BOX).select("area_id", "component")
-    return lookup(members, groups, ["component"]).drop("component")
+    members = measured_lookup(boxes, grouped, BOX).select("area_id", "component")
+    return measured_lookup(members, groups, ["component"]).drop("component")
 
 
 def reassign_areas(listings: DataFrame, areas: DataFrame) -> DataFrame:
@@ -56,7 +56,9 @@ def reassign_areas(listings: DataFrame, areas: DataFrame) -> DataFrame:
     named = listings.where(F.col("id").isNotNull())
     placed = checkpointed(named.select("id", "area_name", *position).distinct())
     boxes = areas.withColumnsRenamed({"area_id": "owner", "area_name": "name"})
-    return lookup(placed, covering_boxes(placed, boxes), position).select(
+    located, unlocated = placed.where(all_present(position)), placed.where(~all_present(position))
+    covered = salted_lookup(located, covering_boxes(located, boxes), position, "left")
+    return covered.unionByName(unlocated, allowMissingColumns=True).select(
         "id",
         F.col("area_name").alias("old_area_name"),
         F.col("name").alias("new_area_name"),

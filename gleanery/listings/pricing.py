@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import measured_lookup
 from gleanery.operators.runs import latest_run
 from gleanery.sources.tables import load
 from gleanery.workspace import checkpointed
@@ -46,9 +46,10 @@ def _with_effect(rows: DataFrame, level: str, doubt: float) -> DataFrame:
     examples = rows.where(F.col("_known").isNotNull())
     unexplained = (F.col("_known") - F.col("_estimate")).cast(_EXACT)
     effect = F.sum(unexplained).cast("double") / (F.count("*") + doubt)
-    effects = examples.groupBy(level).agg(effect.alias("_effect"))
+    effects = checkpointed(examples.groupBy(level).agg(effect.alias("_effect")))
     estimate = F.col("_estimate") + F.coalesce("_effect", F.lit(0.0))
-    return lookup(rows, effects, [level]).withColumn("_estimate", estimate).drop(level, "_effect")
+    estimated = measured_lookup(rows, effects, [level]).withColumn("_estimate", estimate)
+    return estimated.drop(level, "_effect")
 
 
 def estimate_prices(listings: DataFrame, learn_from: Column, keep: Sequence[str]) -> DataFrame:
@@ -64,7 +65,7 @@ def estimate_prices(listings: DataFrame, learn_from: Column, keep: Sequence[str]
     (overall,) = known.agg(F.avg(F.col("_known").cast(_EXACT)).cast("double")).first()
     rows = known.withColumn("_estimate", F.lit(overall or 0.0))
     for level, (_, doubt) in factors.items():
-        rows = checkpointed(_with_effect(rows, level, doubt))
+        rows = _with_effect(rows, level, doubt)
     bounded = F.greatest(F.least("_estimate", F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
     return rows.select(*keep, F.exp(bounded).alias("estimated_price"))
 

@@ -1,6 +1,6 @@
 """Connected components of a graph that is given as a table of links."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, measured_lookup
 from gleanery.workspace import checkpointed, counting, written
 
 _LINKS_IN_MEMORY = 2_000_000
@@ -55,9 +55,11 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _renamed(
+    rows: DataFrame, column: str, leaders: DataFrame, join: Callable = lookup
+) -> DataFrame:
     """Replace the nodes in `column` by their leaders; one without a leader stays."""
-    found = lookup(rows, leaders.toDF(column, "_leader"), [column])
+    found = join(rows, leaders.toDF(column, "_leader"), [column])
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -85,5 +87,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     components = passes.pop()
     while passes:
-        components = checkpointed(_renamed(passes.pop(), "component", components))
+        # One component may hold most of the nodes.
+        components = checkpointed(_renamed(passes.pop(), "component", components, measured_lookup))
     return components

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from gleanery.functions.rows import all_present, fingerprint
 from gleanery.functions.times import from_micros, in_utc
 from gleanery.operators.changes import DELETE, INSERT, UPDATE
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, measured_lookup
 from gleanery.operators.running import rank_ascending
 from gleanery.workspace import checkpointed
 
 STAMP_COLUMNS = ("extracted_at", "year", "month")
-# Up to this many run times are written into the plan; more are numbered by Spark and joined.
-_INLINE_RUNS = 512
 
 
 def stamp_run(rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -41,20 +39,14 @@ def run_at(history: DataFrame, run_time: datetime | None) -> DataFrame:
     return history.where(F.col("extracted_at") == F.lit(run_time))
 
 
-def number_runs(history: DataFrame, inline_runs: int = _INLINE_RUNS) -> DataFrame:
+def number_runs(history: DataFrame) -> DataFrame:
     """Add `run`, counting runs from 1 in time order, and `next_run_at`, null for the last."""
     runs = history.select(F.unix_micros("extracted_at").alias("_micros")).distinct()
-    few = sorted(micros for (micros,) in runs.take(inline_runs + 1))
-    if len(few) <= inline_runs:
-        times = F.lit(few).cast("array<bigint>")
-        numbered = history.withColumn("run", F.array_position(times, F.unix_micros("extracted_at")))
-        following = F.get(times, F.col("run").cast("int"))
-        return numbered.withColumn("next_run_at", F.timestamp_micros(following))
-
     counted = rank_ascending(checkpointed(runs), "_micros", "run")
     calendar = counted.select("run", F.timestamp_micros("_micros").alias("extracted_at"))
     following = calendar.select(F.col("run") - 1, "extracted_at").toDF("run", "next_run_at")
-    return lookup(history, lookup(calendar, following, ["run"]), ["extracted_at"])
+    numbers = checkpointed(lookup(calendar, following, ["run"]))
+    return measured_lookup(history, numbers, ["extracted_at"])
 
 
 def _appearances(history: DataFrame, keys: Sequence[str], values: Sequence[Column | str]):

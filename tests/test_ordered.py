@@ -111,12 +111,11 @@ def test_ancestry_of_a_long_history_that_branches_at_every_step(spark):
     assert rows_of(traced) == [(n, n % 2, n // 2, n % 2 == 1) for n in range(80_000)]
 
 
-def test_runs_are_numbered_alike_however_many_there_are(history):
+def test_runs_are_numbered_in_time_order(history):
     expected = [(JANUARY, 1, FEBRUARY), (FEBRUARY, 2, MARCH), (MARCH, 3, APRIL), (APRIL, 4, None)]
-    for inline_runs in (2, 100):
-        numbered = number_runs(history, inline_runs).select("extracted_at", "run", "next_run_at")
-        assert numbered.count() == len(HISTORY)
-        assert rows_of(numbered.distinct()) == expected
+    numbered = number_runs(history).select("extracted_at", "run", "next_run_at")
+    assert numbered.count() == len(HISTORY)
+    assert rows_of(numbered.distinct()) == expected
 
 
 def test_a_key_that_skips_a_run_is_deleted_and_inserted(history):
