@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from gleanery.operators.dedupe import top_per_key
 from gleanery.sources.tables import load
 
+# What searching and browsing need of an entry.
+SEARCHED_FIELDS = """id string, name string, category string, description string,
+    tags array<string>, geography array<string>"""
+
 
 def search(registry: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per term and entry whose name, description or a tag contains it, in any case."""

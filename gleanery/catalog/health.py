@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.climate.feed import STATION_DAY, stored_climate
 from gleanery.functions.times import utc_text
-from gleanery.listings.history import publish_current
+from gleanery.listings.history import publish_history
 from gleanery.operators.quality import freshness_report, key_violations, volume_report
 from gleanery.plans.audit import audit_dataset
 from gleanery.session import concurrently
@@ -79,9 +79,10 @@ def published_dataset_audit(
     spark: SparkSession, data_dir: str, output_root: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
     """The stored climate and listings tables, checked against all that their manifests declare."""
-    datasets = concurrently(
-        spark,
-        lambda: stored_climate(spark, data_dir, output_root),
-        lambda: publish_current(spark, data_dir, output_root),
+    climate = stored_climate(spark, data_dir, output_root)
+    listings = publish_history(spark, data_dir, output_root)
+    boxes = load(spark, data_dir, "coverage_boxes")
+    reports = concurrently(
+        spark, lambda: audit_dataset(climate, now), lambda: audit_dataset(listings, now, boxes)
     )
-    return reduce(DataFrame.unionByName, [audit_dataset(dataset, now) for dataset in datasets])
+    return reduce(DataFrame.unionByName, reports)

@@ -1,6 +1,6 @@
 """The central index of datasets, as JSON for the tools that browse it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.catalog.discovery import category_totals
@@ -14,10 +14,15 @@ from gleanery.sources.tables import load
 from gleanery.workspace import scratch_folder
 
 
+def started_megabytes(size_bytes: Column) -> Column:
+    """Bytes as whole megabytes, rounded up."""
+    return F.call_function("div", size_bytes + (BYTES_PER_MB - 1), F.lit(BYTES_PER_MB))
+
+
 def index_entries(registry: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
     """The registry with measured instead of reported metrics, `snapshots` and `updated`."""
-    started_megabytes = F.expr(f"(size_bytes + {BYTES_PER_MB - 1}) DIV {BYTES_PER_MB}")
-    metrics = F.struct("records", started_megabytes.alias("file_size_mb"), "metrics.downloads")
+    size = started_megabytes(F.col("size_bytes")).alias("file_size_mb")
+    metrics = F.struct("records", size, "metrics.downloads")
     return (
         with_last_update(with_current_size(registry, files), log)
         .withColumns({"metrics": metrics, "updated": utc_date(F.col("last_updated"))})
@@ -32,7 +37,13 @@ def publish_index(entries: DataFrame, location: str) -> DataFrame:
         write_json(entries, join_path(folder, "datasets"))
         written = read_json(spark, join_path(folder, "datasets"), entries.schema)
         write_json(category_totals(written), join_path(folder, "totals"))
-    return written
+    return read_json(spark, join_path(location, "datasets"), entries.schema)
+
+
+def read_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The totals that are stored with an index."""
+    schema = "is_total boolean, category string, datasets bigint, total_records bigint"
+    return read_json(spark, join_path(location, "totals"), schema)
 
 
 def registry_index_publish(

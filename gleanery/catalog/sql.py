@@ -59,13 +59,21 @@ PRIMARY_KEY_CHECK_SQL = " UNION ALL ".join(
 
 _AGE = f"(epoch_us({_NOW}) - epoch_us(max(extracted_at))) / 3600000000"
 
+# For inputs that have their declared columns and types.
 PUBLISHED_DATASET_AUDIT_SQL = f"""
     SELECT 'listings' AS dataset_id, 'outside_coverage' AS "check", count(*)::DOUBLE AS observed,
         0::DOUBLE AS expected, count(*) = 0 AS passed
-    FROM {CURRENT} WHERE abs(latitude) > 90 OR abs(longitude) > 180""" + "".join(
+    FROM {CURRENT} LEFT JOIN coverage_boxes USING (country)
+    WHERE latitude NOT BETWEEN coalesce(min_lat, -90) AND coalesce(max_lat, 90)
+        OR longitude NOT BETWEEN coalesce(min_lon, -180) AND coalesce(max_lon, 180)
+    UNION ALL SELECT 'climate', 'records', count(*), NULL, count(*) > 0 FROM climate_archive
+    UNION ALL SELECT 'listings', 'records', sizes[1], sizes[2], 2 * sizes[1] > coalesce(sizes[2], 0)
+    FROM (SELECT coalesce(list(size ORDER BY extracted_at DESC), [0]) AS sizes
+        FROM (SELECT extracted_at, count(*) AS size
+            FROM listing_history GROUP BY ALL))""" + "".join(
     f"""
-    UNION ALL SELECT '{dataset}', unnest(['absent_columns', 'unfit_values']), 0, 0, true
-    UNION ALL SELECT '{dataset}', 'records', count(*), NULL, count(*) > 0 FROM {table}
+    UNION ALL SELECT '{dataset}', unnest(['absent_columns', 'mistyped_columns', 'unfit_values']),
+        0, 0, true
     UNION ALL SELECT '{dataset}', 'age_hours', {_AGE}, 720, ({_AGE} <= 720) IS TRUE FROM {table}
     UNION ALL SELECT '{dataset}', 'null_keys', count(*), 0, count(*) = 0
         FROM (SELECT DISTINCT {keys} FROM {table} WHERE {incomplete})
@@ -78,6 +86,26 @@ PUBLISHED_DATASET_AUDIT_SQL = f"""
     )
 )
 
+DATASET_MISSED_RUNS_SQL = """
+    WITH schedules AS (
+        SELECT id AS dataset_id, coalesce(schedule.frequency, 'monthly') AS frequency,
+            coalesce(schedule.day, 1) AS chosen, coalesce(schedule.time, '02:00') AS time_of_day,
+            (SELECT min(created_at) FROM snapshot_log WHERE dataset_id = id) AS began
+        FROM dataset_registry),
+    due AS (
+        SELECT *, day::TIMESTAMPTZ + to_hours(TRY_CAST(split_part(time_of_day, ':', 1) AS INT))
+            AS due_at
+        FROM (SELECT *, unnest(generate_series(began::DATE, DATE '2025-10-31', INTERVAL 1 DAY))
+            AS day FROM schedules)
+        WHERE regexp_full_match(time_of_day, '([01]?[0-9]|2[0-3]):[0-5][0-9]') AND due_at > began
+            AND (frequency IN ('hourly', 'daily')
+                OR frequency = 'weekly' AND isodow(day) - 1 = chosen
+                OR frequency = 'monthly' AND day(day) = chosen))
+    SELECT dataset_id, due_at, max(created_at) FILTER (created_at < due_at) AS last_published_at,
+        min(created_at) FILTER (created_at > due_at) AS next_published_at
+    FROM due JOIN snapshot_log USING (dataset_id)
+    GROUP BY ALL HAVING NOT bool_or(created_at >= due_at AND created_at::DATE = day)"""
+
 REGISTRY_INDEX_PUBLISH_SQL = f"""
     SELECT id, name, category, coalesce(len(tags), 0)::INT AS tag_count, records,
         ceil(bytes / 1000000)::BIGINT AS file_size_mb, snapshots,

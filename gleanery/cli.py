@@ -12,28 +12,33 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.catalog.discovery import has_facets, search
+from gleanery.catalog.discovery import SEARCHED_FIELDS, has_facets, search
 from gleanery.catalog.extractions import RECIPES
+from gleanery.catalog.registration import register
 from gleanery.jobs import options_of, ready_made_jobs
 from gleanery.listings.crawl import Crawl
 from gleanery.listings.records import LISTINGS
 from gleanery.operators.changes import change_counts
 from gleanery.plans.audit import audit_dataset
 from gleanery.plans.dataset import Dataset, RunSummary, TooFewRecords
-from gleanery.plans.reader import diff_datasets, query_dataset, resolve
+from gleanery.plans.reader import diff_datasets, export_geoparquet, query_dataset, resolve
 from gleanery.plans.recipe import Recipe
 from gleanery.session import build_session
-from gleanery.sources.json_files import SourceUnavailable, read_records
+from gleanery.sources.api import records_in_files
+from gleanery.sources.files import Folder, join_path
+from gleanery.sources.json_files import SourceUnavailable, is_url, read_records
 from gleanery.sources.versioned import ConcurrentWrite, VersionNotFound
-from gleanery.sources.web import FetchPolicy, HttpSource
+from gleanery.sources.web import FetchPolicy, HttpSource, parse_headers
 
 _DATASET = f"one of {', '.join(RECIPES)}, or the path of a TOML recipe"
 _REF = "a dataset as id, id@YYYYMMDD or id@vNUMBER"
+_INDEX = "the folder of the central index"
 _ROOT = "the folder that holds all datasets"
 # Failures that a message explains better than a traceback does.
 _EXPECTED_FAILURES = (
     AnalysisException,
     ConcurrentWrite,
+    FileExistsError,
     SourceUnavailable,
     TooFewRecords,
     VersionNotFound,
@@ -55,16 +60,25 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> RunSummary:
     """Extract a dataset from its source and publish it as a new version."""
-    recipe = args.dataset
-    records = read_records(spark, args.source or recipe.source, recipe.source_schema)
-    return recipe.run(Dataset(spark, recipe.manifest, args.root), records, args.time)
+    summary = args.dataset.publish(spark, args.root, args.time, args.source)
+    if args.index:
+        _register(spark, args)
+    return summary
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Enter a published dataset in an index, or bring its entry up to date."""
+    return register([Dataset(spark, args.dataset.manifest, args.root)], args.index)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Hand a version of a dataset with a geometry to mapping tools, as GeoParquet."""
+    return f"{export_geoparquet(spark, args.root, args.ref, args.location).count()} rows exported"
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> RunSummary:
     """Crawl a live listings API, area by area and tile by tile, and publish what is found."""
-    given = (header.partition(":") for header in args.header)
-    headers = {**FetchPolicy().headers, **{name: value.strip() for name, _, value in given}}
-    policy = FetchPolicy(headers, args.rate_limit, tries=args.tries)
+    policy = FetchPolicy(parse_headers(args.header), args.rate_limit, tries=args.tries)
     crawl = Crawl(Dataset(spark, LISTINGS, args.root), policy, args.waves)
     if args.resume:
         crawl.resume(crawl.areas.read(), HttpSource(args.tiles_url))
@@ -105,12 +119,20 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check a published dataset against its manifest."""
-    return audit_dataset(Dataset(spark, args.dataset.manifest, args.root), args.time)
+    boxes = read_records(spark, args.coverage) if args.coverage else None
+    return audit_dataset(Dataset(spark, args.dataset.manifest, args.root), args.time, boxes)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find datasets in a registry by keyword, category or place."""
-    entries = read_records(spark, args.registry).where(has_facets(args.category, args.geography))
+    location = args.registry
+    if not is_url(location) and Folder(spark, location).exists("datasets"):
+        location = join_path(location, "datasets")
+    if args.records_path:
+        entries = records_in_files(spark, location, args.records_path, SEARCHED_FIELDS)
+    else:
+        entries = read_records(spark, location, SEARCHED_FIELDS)
+    entries = entries.where(has_facets(args.category, args.geography))
     return search(entries, args.terms) if args.terms else entries.select("id", "name", "category")
 
 
@@ -155,6 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_jobs(commands.add_parser("job", help=_job.__doc__, description=_job.__doc__), output)
     add = command(_publish, dataset=_DATASET, root=_ROOT)
     add("--source", help="a URL, JSON files or *.parquet, instead of the recipe's source")
+    add("--index", help=f"{_INDEX}, to register the dataset in")
+    command(_register, dataset=_DATASET, root=_ROOT, index=_INDEX)
+    command(_export, root=_ROOT, ref=_REF, location="a new folder, or that of an earlier export")
     add = command(_crawl, coverage="a table of countries and their boxes", root=_ROOT)
     add("--areas-url", required=True)
     add("--tiles-url", required=True)
@@ -173,8 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_restore, dataset=_DATASET, root=_ROOT)
     add("version", type=int)
     command(_expire, dataset=_DATASET, root=_ROOT)
-    command(_audit, dataset=_DATASET, root=_ROOT)
-    add = command(_search, registry="the registry, as JSON files or *.parquet")
+    add = command(_audit, dataset=_DATASET, root=_ROOT)
+    add("--coverage", help="a table of countries and the boxes that their rows must lie in")
+    add = command(_search, registry=f"{_INDEX}, or entries as JSON files or *.parquet")
+    add("--records-path", help="where the entries lie in a wrapped document")
     add("terms", nargs="*")
     add("--category")
     add("--geography")

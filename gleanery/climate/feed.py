@@ -12,7 +12,7 @@ from gleanery.functions.rows import all_present
 from gleanery.operators.answers import HTTP_OK
 from gleanery.operators.dedupe import first_per_key
 from gleanery.plans.dataset import Dataset, Manifest
-from gleanery.sources.parquet import Layout
+from gleanery.sources.parquet import Layout, key_bucket
 from gleanery.sources.tables import SCHEMAS, load, location_of
 
 STATION_DAY = ("station_id", "date")
@@ -25,7 +25,13 @@ CLIMATE = Manifest(
     name="Daily weather readings",
     fields=SCHEMAS["climate_archive"],
     keys=STATION_DAY,
-    layout=Layout(folders=("country", "year"), derived={"year": "year(date)"}),
+    layout=Layout(
+        folders=("year", "bucket"),
+        derived={"year": "year(date)", "bucket": key_bucket("station_id", 16)},
+    ),
+    description="Temperature and precipitation per weather station and day.",
+    category="climate",
+    tags=("weather", "temperature"),
 )
 # What a full extraction publishes: the same table, with the stations' names.
 NAMED_CLIMATE = dataclasses.replace(CLIMATE, fields=f"{CLIMATE.fields}, station_name string")

@@ -124,15 +124,14 @@ def load_run_by_run(table: VersionedTable, by_run: DataFrame) -> DataFrame:
     """Publish one version per outstanding run, and report on all the table's runs so far."""
     for draft in pending_loads(table, by_run):
         table.publish(draft)
-    sizes = table.read_every_version().groupBy("snapshot_id").count()
     month = F.col("progress")[_MONTHLY_PROGRESS].cast("date")
     versions = table.history().withColumn("run_month", month).where(month.isNotNull())
     runs = first_per_key(versions, ["run_month"], ["snapshot_id"])
-    return runs.join(sizes, "snapshot_id", "left").select(
+    return runs.join(table.version_sizes(), "snapshot_id", "left").select(
         "run_month",
         F.col("details.mark").cast("date").alias("mark"),
         F.col("rows_written").alias("rows_appended"),
-        F.coalesce("count", F.lit(0)).alias("rows_after"),
+        F.coalesce("row_count", F.lit(0)).alias("rows_after"),
     )
 
 

@@ -23,6 +23,9 @@ COUNTRIES = Manifest(
     keys=("country_code",),
     layout=Layout(folders=("year", "month"), descending="population"),
     coverage=GLOBE,
+    description="Population, area, region and capital of every country and territory.",
+    category="demographics",
+    tags=("world", "population"),
 )
 # What is published in place of missing text.
 UNKNOWN = "Unknown"

@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options under which `from_json` takes nothing but standard JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # JSON type names by the first letters of the SQL type that Spark reports for a variant.
 _JSON_TYPES = {
     "OBJ": "object",

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import is_present, member, text_at
+from gleanery.functions.documents import STRICT_JSON, is_present, member, text_at
 
 # How deeply each GeoJSON type nests its coordinates.
 _DEPTHS = {
@@ -21,7 +21,6 @@ _DEPTHS = {
     "MultiPolygon": 4,
 }
 _FULL_DEPTH = 4
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 BOX = ("min_lon", "max_lon", "min_lat", "max_lat")
 GLOBE = dict(zip(BOX, (-180.0, 180.0, -90.0, 90.0)))
@@ -58,7 +57,7 @@ def shape_from_text(geojson: Column, kind: Column) -> Column:
     """The shape of GeoJSON text of a known type. Coordinates keep every bit, even a zero's sign."""
 
     def coordinates_as(sql_type: str) -> Column:
-        return F.from_json(geojson, f"coordinates {sql_type}", _STRICT_JSON)["coordinates"]
+        return F.from_json(geojson, f"coordinates {sql_type}", STRICT_JSON)["coordinates"]
 
     return _shape(kind, coordinates_as)
 

@@ -4,16 +4,18 @@ A crawl keeps three tables beside the dataset: `area_responses` and `responses`
 searches answered, so that nothing is requested twice, and `quarantine` with what could not be used.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.geometry import geojson_type
-from gleanery.listings.records import LISTINGS, crawl_problems, extract_listings
+from gleanery.listings.records import LISTINGS, assessed_hits, best_hits, crawl_problems
 from gleanery.listings.requests import (
     TILE_KEY,
+    RecordedAreas,
     plan_tiles,
     replay_of,
     request_boxes,
@@ -25,18 +27,23 @@ from gleanery.plans.dataset import Dataset, RunSummary
 from gleanery.plans.refresh import high_water_mark
 from gleanery.session import concurrently
 from gleanery.sources.tables import RUN_TIME, SCHEMAS, load, location_of
-from gleanery.sources.web import FetchPolicy, HttpSource, Source
-from gleanery.workspace import checkpointed
+from gleanery.sources.web import FetchPolicy, HttpSource, Source, parse_headers
+from gleanery.workspace import checkpointed, temporary_table
 
-# The side, in degrees, of the boxes in which the area search is asked.
-AREA_SEARCH_STEP = Decimal("0.3")
+# A response's id holds the number of its try above this many bits, and a hash of its box in them.
+_BOX_BITS = 52
 
 
-def _numbered(answers: DataFrame) -> DataFrame:
-    """Give the answers a `response_id`, unless their source has done so."""
-    if "response_id" in answers.columns:
+def _response_id(attempt: int) -> Column:
+    """An id that is higher for a later try, and does not depend on tasks or waves."""
+    return F.pmod(F.xxhash64("country", *EDGES), F.lit(1 << _BOX_BITS)) + (attempt << _BOX_BITS)
+
+
+def _numbered(answers: DataFrame, attempt: int = 0) -> DataFrame:
+    """Give the answers a `response_id`. On a first try, one that their source gave them stays."""
+    if "response_id" in answers.columns and not attempt:
         return answers
-    return answers.withColumn("response_id", F.monotonically_increasing_id())
+    return answers.withColumn("response_id", _response_id(attempt))
 
 
 class Crawl:
@@ -78,24 +85,26 @@ class Crawl:
         self._request(pending, source)
         return pending
 
-    def publish(self, run_time: datetime, min_records: int = 1) -> RunSummary:
+    def publish(self, run_time: datetime, min_records: int | None = None) -> RunSummary:
         """Replace the dataset with the listings in the stored answers, if there are enough."""
-        answers = self.responses.read()
-        listings = extract_listings(answers, run_time)
-        _, summary = concurrently(
-            self.dataset.spark,
-            lambda: self.quarantine.replace(crawl_problems(answers), at=run_time),
-            lambda: self.dataset.publish(listings, run_time, min_records),
-        )
+        spark, areas = self.dataset.spark, self.areas.read(self.areas.head())
+        with temporary_table(spark, assessed_hits(self.responses.read())) as hits:
+            _, summary = concurrently(
+                spark,
+                lambda: self.quarantine.replace(crawl_problems(areas, hits), at=run_time),
+                lambda: self.dataset.publish(best_hits(hits, run_time), run_time, min_records),
+            )
         return summary
 
     def tally(self) -> DataFrame:
-        """Per country, the requests and answers of both searches and the listings published."""
+        """Per country, the boxes requested and answered in both searches, and the listings."""
 
         def of_search(responses: DataFrame, kind: str) -> DataFrame:
-            return responses.groupBy("country").agg(
+            answered = F.bool_or(F.col("status") == HTTP_OK).alias("answered")
+            boxes = responses.groupBy("country", *EDGES).agg(answered)
+            return boxes.groupBy("country").agg(
                 F.count("*").alias(f"{kind}_requests"),
-                F.count_if(F.col("status") == HTTP_OK).alias(f"{kind}_answers"),
+                F.count_if("answered").alias(f"{kind}_answers"),
             )
 
         listings = self.dataset.table.read().groupBy("country").agg(F.count("*").alias("listings"))
@@ -110,13 +119,13 @@ class Crawl:
         parts = [tiles.select("country", "area_name", *EDGES)]
         if self._waves > 1:
             parts = checkpointed(parts[0]).randomSplit([1.0] * self._waves, seed=0)
+        stored, attempt = self.responses.head(), 0
+        if stored.paths:
+            highest = high_water_mark(self.responses.read(stored), "response_id", 0)
+            attempt = (max(highest, 0) >> _BOX_BITS) + 1
         for part in parts:
-            answers, stored = request_boxes(part, source, self._policy), self.responses.head()
-            if stored.paths:
-                # A later try has a higher id than all that came before it.
-                first = high_water_mark(self.responses.read(stored), "response_id", 0) + 1
-                answers = answers.withColumn("response_id", F.monotonically_increasing_id() + first)
-            self.responses.append(_numbered(answers))
+            answers = request_boxes(part, source, self._policy)
+            self.responses.append(_numbered(answers, attempt))
 
 
 def listings_crawl_publish(
@@ -128,8 +137,9 @@ def listings_crawl_publish(
     """Crawl the recorded areas against the recorded tiles, publish, and read the table back."""
     crawl = Crawl(Dataset(spark, LISTINGS, output_root))
     source = replay_of(load(spark, data_dir, "tile_responses"))
-    crawl.start(load(spark, data_dir, "area_responses"), source)
-    published = crawl.dataset.table.read(crawl.publish(run_time, min_records=0).snapshot_id)
+    areas = crawl.areas.read(crawl.areas.adopt(location_of(data_dir, "area_responses")))
+    crawl.start(areas, source)
+    published = crawl.dataset.table.read(crawl.publish(run_time).snapshot_id)
     shown = published.withColumn("geometry", geojson_type(F.col("geometry")))
     return shown.withColumnRenamed("geometry", "geometry_type")
 
@@ -154,18 +164,22 @@ def live_api_crawl(
     areas_url: str | None = None,
     tiles_url: str | None = None,
     rate_limit: float | None = None,
+    headers: Sequence[str] = (),
+    tries: int = 3,
 ) -> DataFrame:
-    """Crawl from the coverage boxes on, and count each country's requests and listings.
+    """Ask once for each coverage box's areas and once per tile, and count what each country got.
 
-    A search that is given no URL is answered from its recorded responses.
+    A search that is given no URL is answered from its recorded responses. Headers are written as
+    `Name: value`.
     """
 
-    def source(url: str | None, recording: str) -> Source:
-        return HttpSource(url) if url else replay_of(load(spark, data_dir, recording))
+    def source(url: str | None, replay: Callable[[DataFrame], Source], recording: str) -> Source:
+        return HttpSource(url) if url else replay(load(spark, data_dir, recording))
 
-    crawl = Crawl(Dataset(spark, LISTINGS, output_root), FetchPolicy(rate_limit=rate_limit))
+    policy = FetchPolicy(parse_headers(headers), rate_limit, tries=tries)
+    crawl = Crawl(Dataset(spark, LISTINGS, output_root), policy)
     coverage = load(spark, data_dir, "coverage_boxes")
-    areas = crawl.search_areas(coverage, source(areas_url, "area_responses"), AREA_SEARCH_STEP)
-    crawl.start(areas, source(tiles_url, "tile_responses"))
-    crawl.publish(run_time, min_records=1 if areas_url or tiles_url else 0)
+    areas = crawl.search_areas(coverage, source(areas_url, RecordedAreas, "area_responses"))
+    crawl.start(areas, source(tiles_url, replay_of, "tile_responses"))
+    crawl.publish(run_time)
     return crawl.tally()

@@ -1,24 +1,33 @@
 """Handing the listings to others: plain Parquet folders, GeoParquet and a downstream copy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.listings.records import LISTINGS
+from gleanery.listings.records import LISTINGS, extract_listings
 from gleanery.operators.columns import largest_first
 from gleanery.operators.runs import change_feed
 from gleanery.plans.dataset import Dataset
+from gleanery.plans.reader import export_geoparquet
 from gleanery.plans.refresh import high_water_mark
-from gleanery.plans.replica import sync_replica
-from gleanery.sources.exports import current_export, new_export
-from gleanery.sources.geoparquet import BBOX, wkb_type, write_geoparquet
+from gleanery.plans.replica import replica_table, sync_replica
+from gleanery.sources.exports import new_export
+from gleanery.sources.geoparquet import BBOX, with_binary_geometry, wkb_type, write_geoparquet
 from gleanery.sources.parquet import Layout, read_parquet, write_parquet
-from gleanery.sources.tables import load
-from gleanery.sources.versioned import VersionedTable
+from gleanery.sources.tables import RUN_TIME, load
 from gleanery.workspace import scratch_folder
 
+# The listings with their geometry as well-known binary instead of GeoJSON text.
+SPATIAL_LISTINGS = replace(
+    LISTINGS,
+    dataset_id="spatial_listings",
+    fields=LISTINGS.fields.replace("geometry string", "geometry binary"),
+)
+
 _REPLICATED = ("country", "name", "min_price", "status")
-_REPLICA_FIELDS = """id bigint, country string, name string, min_price double, status string,
-    inserted_at timestamp, changed_at timestamp"""
+_REPLICA_FIELDS = "id bigint, country string, name string, min_price double, status string"
 
 
 def export_folders(listings: DataFrame, location: str) -> DataFrame:
@@ -26,13 +35,11 @@ def export_folders(listings: DataFrame, location: str) -> DataFrame:
     spark = listings.sparkSession
     with new_export(spark, location) as folder:
         write_parquet(listings, folder, LISTINGS.layout)
-    return read_parquet(spark, current_export(spark, location), listings.schema, LISTINGS.layout)
+    return read_parquet(spark, location, listings.schema, LISTINGS.layout)
 
 
-def export_shapes(listings: DataFrame, location: str) -> DataFrame:
-    """Export the distinct `listings` as GeoParquet, replacing an earlier export, and open it."""
-    with new_export(listings.sparkSession, location) as folder:
-        return write_geoparquet(listings.distinct(), folder)
+def _stored_geometry() -> list[Column]:
+    return [wkb_type(F.col("geometry")).alias("geometry_type"), F.hex("geometry").alias("wkb_hex")]
 
 
 def listings_partitioned_write(
@@ -68,13 +75,25 @@ def listings_geoparquet_export(
 ) -> DataFrame:
     """Export all runs of the listings as GeoParquet, and show each geometry as it was stored."""
     history = load(spark, data_dir, "listing_history")
-    return export_shapes(history, location or scratch_folder(spark, "shapes")).select(
-        "extracted_at",
-        "id",
-        wkb_type(F.col("geometry")).alias("geometry_type"),
-        F.hex("geometry").alias("wkb_hex"),
-        f"{BBOX}.*",
-    )
+    exported = write_geoparquet(history.distinct(), location or scratch_folder(spark, "shapes"))
+    return exported.select("extracted_at", "id", *_stored_geometry(), f"{BBOX}.*")
+
+
+def listings_spatial_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    location: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Publish the stored crawl with binary geometries, and export that version as GeoParquet."""
+    dataset = Dataset(spark, SPATIAL_LISTINGS, output_root)
+    listings = extract_listings(load(spark, data_dir, "tile_responses"), run_time)
+    summary = dataset.publish(with_binary_geometry(listings), run_time)
+    version = f"{summary.dataset_id}@v{summary.snapshot_id}"
+    location = location or scratch_folder(spark, "shapes")
+    exported = export_geoparquet(spark, dataset.root, version, location)
+    return exported.select("id", "country", "area_name", *_stored_geometry())
 
 
 def listings_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +107,6 @@ def listings_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     change_sets.replace(change_feed(history, LISTINGS.keys, _REPLICATED))
     changes = change_sets.read()
     newest = high_water_mark(changes, "run", 0)
-    replica = VersionedTable(spark, scratch_folder(spark, "replica"), _REPLICA_FIELDS)
-    sync_replica(replica, changes, LISTINGS.keys, newest - 1)
-    return replica.read(sync_replica(replica, changes, LISTINGS.keys, newest))
+    replica = replica_table(spark, scratch_folder(spark, "replica"), _REPLICA_FIELDS, LISTINGS.keys)
+    sync_replica(replica, changes, newest - 1)
+    return replica.read(sync_replica(replica, changes, newest)).drop("operation")

@@ -40,17 +40,13 @@ def publish_current(spark: SparkSession, data_dir: str, output_root: str | None
     return dataset
 
 
-def _version_sizes(table: TableReader) -> DataFrame:
-    return table.read_every_version().groupBy("snapshot_id").agg(F.count("*").alias("row_count"))
-
-
 def listings_snapshot_list(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """The table's versions, each with its time, its parent and the rows that reading it gives."""
     table = publish_history(spark, data_dir, output_root).table
     versions = table.history().select("snapshot_id", "created_at", "parent_snapshot_id")
-    return versions.join(_version_sizes(table), "snapshot_id", "left").fillna(0, ["row_count"])
+    return versions.join(table.version_sizes(), "snapshot_id", "left").fillna(0, ["row_count"])
 
 
 def listings_read_version(
@@ -118,7 +114,7 @@ def listings_retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset.expire_old_versions()
     written = spark.range(1, restored.snapshot_id + 1, numPartitions=1).toDF("snapshot_id")
     retained = F.col("snapshot_id") >= dataset.table.kept_ids().start
-    sizes = _version_sizes(dataset.table)
+    sizes = dataset.table.version_sizes()
     return written.withColumn("retained", retained).join(sizes, "snapshot_id", "left")
 
 

@@ -8,6 +8,7 @@ from gleanery.functions.geometry import extent, point, shape_from_document
 from gleanery.listings.records import (
     NUMBER_MEMBERS,
     TEXT_MEMBERS,
+    assessed_hits,
     crawl_problems,
     listing_hits,
     read_number,
@@ -133,7 +134,8 @@ def crawl_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_quarantine_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response and value that extraction would pass over, with the reason and the text."""
-    return crawl_problems(load(spark, data_dir, "tile_responses"))
+    tiles = assessed_hits(load(spark, data_dir, "tile_responses"))
+    return crawl_problems(load(spark, data_dir, "area_responses"), tiles)
 
 
 def listing_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """From the tile responses of a crawl to typed listings."""
 
-import operator
 from collections.abc import Collection, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.documents import record_type
-from gleanery.functions.geometry import GLOBE, geojson_or_point
+from gleanery.functions.documents import is_present, record_type
+from gleanery.functions.geometry import GLOBE, geojson_or_point, is_well_formed, shape_from_document
 from gleanery.functions.numbers import finite_number, whole_number
 from gleanery.operators.answers import answer_elements, rejection, with_elements
 from gleanery.operators.dedupe import first_per_key
@@ -25,6 +23,9 @@ LISTINGS = Manifest(
     keys=("id",),
     layout=Layout(folders=("country", "year", "month")),
     coverage=GLOBE,
+    description="Residential developments with their place, developer, prices and status.",
+    category="real-estate",
+    tags=("geospatial", "monthly"),
 )
 
 # Each published column, and the member of a listing that it comes from.
@@ -44,7 +45,9 @@ NUMBER_MEMBERS = {
 }
 _MEMBERS = {**TEXT_MEMBERS, **NUMBER_MEMBERS, "geometry": "geometry"}
 
-UNREADABLE_VALUE = "unreadable_value"
+# Which copy of a listing is kept: that of the first area by name, then the earliest.
+HIT_PRECEDENCE = ("area_name IS NULL", "area_name", "response_id", "position")
+UNREADABLE_VALUE, UNREADABLE_GEOMETRY = "unreadable_value", "unreadable_geometry"
 
 
 def read_number(text: Column, path: str) -> Column:
@@ -52,6 +55,17 @@ def read_number(text: Column, path: str) -> Column:
     return whole_number(text) if path == "id" else finite_number(text)
 
 
+def _listing_type(columns: Collection[str]) -> str:
+    paths = [path for column, path in _MEMBERS.items() if column in columns]
+    return record_type({path: "variant" if path == "geometry" else "string" for path in paths})
+
+
+def _typed(columns: Collection[str]) -> dict[str, Column]:
+    values = {name: F.col(f"element.{path}") for name, path in _MEMBERS.items() if name in columns}
+    numbers = [name for name in values if name in NUMBER_MEMBERS]
+    return values | {name: read_number(values[name], _MEMBERS[name]) for name in numbers}
+
+
 def listing_hits(responses: DataFrame, columns: Collection[str] = tuple(_MEMBERS)) -> DataFrame:
     """One row for every time a good response names a listing, with the response's columns.
 
@@ -59,55 +73,73 @@ def listing_hits(responses: DataFrame, columns: Collection[str] = tuple(_MEMBERS
         columns: the published columns to read from each listing. All come typed, except that
             `geometry` is the supplied GeoJSON as a variant.
     """
-    paths = {column: path for column, path in _MEMBERS.items() if column in columns}
-    types = {path: "variant" if path == "geometry" else "string" for path in paths.values()}
+    elements = answer_elements(responses, _listing_type(columns))
+    return elements.withColumns(_typed(columns)).drop("element")
 
-    def typed(column: str) -> Column:
-        value = F.col(f"element.{paths[column]}")
-        return read_number(value, paths[column]) if column in NUMBER_MEMBERS else value
 
-    elements = answer_elements(responses, record_type(types))
-    return elements.withColumns({column: typed(column) for column in paths}).drop("element")
+def _problem(reason: Column, field: str | None, content: Column) -> Column:
+    named = F.lit(field).cast("string")
+    found = F.struct(reason.alias("reason"), named.alias("field"), content.alias("content"))
+    return F.when(reason.isNotNull(), found)
 
 
-def hit_precedence() -> list[Column]:
-    """Which copy of a listing is kept: that of the first area by name, then the earliest."""
-    area = F.col("area_name")
-    return [area.isNull(), area, F.col("response_id"), F.col("position")]
+def _unreadable(column: str) -> Column:
+    path = _MEMBERS[column]
+    value = F.col(f"element.{path}")
+    if column == "geometry":
+        broken = is_present(value) & ~is_well_formed(shape_from_document(value))
+        return _problem(F.when(broken, UNREADABLE_GEOMETRY), path, F.to_json(value))
+    broken = value.isNotNull() & read_number(value, path).isNull()
+    return _problem(F.when(broken, UNREADABLE_VALUE), path, value)
 
 
-def extract_listings(
-    responses: DataFrame, run_time: datetime, keys: Sequence[str] = LISTINGS.keys
+def assessed_hits(responses: DataFrame, columns: Collection[str] = tuple(_MEMBERS)) -> DataFrame:
+    """The `listing_hits` and all that is wrong with the responses, from one parse of each body.
+
+    A hit has its `unreadable` values. A response without hits has one row without a `position`;
+    if it is not good, that row has a `reason` and the `body`. All rows have the `http_status`.
+    """
+    checked = [name for name in _MEMBERS if name in columns and name not in TEXT_MEMBERS]
+    unreadable = F.array_compact(F.array(*map(_unreadable, checked)))
+    return (
+        with_elements(responses, _listing_type(columns))
+        .withColumns({"reason": rejection(), "body": F.when(F.isnull("elements"), F.col("body"))})
+        .withColumnRenamed("status", "http_status")
+        .select("*", F.posexplode_outer("elements").alias("position", "element"))
+        .withColumns({**_typed(columns), "unreadable": unreadable})
+        .drop("elements", "element")
+    )
+
+
+def best_hits(
+    hits: DataFrame, run_time: datetime, keys: Sequence[str] = LISTINGS.keys
 ) -> DataFrame:
     """One stamped row per listing. All those without a readable id count as one."""
-    listings = first_per_key(listing_hits(responses), keys, hit_precedence())
+    listings = first_per_key(hits.where("position >= 0"), keys, [*map(F.expr, HIT_PRECEDENCE)])
     geometry = geojson_or_point(F.col("geometry"), F.col("longitude"), F.col("latitude"))
     return stamp_run(listings.withColumn("geometry", geometry), run_time)
 
 
-def crawl_problems(responses: DataFrame) -> DataFrame:
-    """Everything that extraction passes over, with a `reason` and the offending `content`.
+def extract_listings(
+    responses: DataFrame, run_time: datetime, keys: Sequence[str] = LISTINGS.keys
+) -> DataFrame:
+    """The `best_hits` of the responses."""
+    return best_hits(listing_hits(responses), run_time, keys)
+
+
+def problems_in(assessed: DataFrame) -> DataFrame:
+    """Everything in `assessed_hits` that cannot be used, with a `reason` and its `content`.
 
-    A response that is not good gives one row with its body. An unreadable number gives one with
-    its `position`, its `field` and its text.
+    A response that is not good gives one row with its body. An unreadable number or geometry gives
+    one with its `position`, its `field` and its text.
     """
-    texts = {path: F.col(f"element.{path}") for path in NUMBER_MEMBERS.values()}
-    unreadable = {
-        path: text.isNotNull() & read_number(text, path).isNull() for path, text in texts.items()
-    }
-
-    def problem(reason: Column, field: str | None, content: Column) -> Column:
-        named = F.lit(field).cast("string")
-        return F.struct(reason.alias("reason"), named.alias("field"), content.alias("content"))
-
-    origin = ("response_id", "country", "area_name", "status")
-    rejected = problem(rejection(), None, F.when(F.col("elements").isNull(), F.col("body")))
-    of_values = [problem(F.when(unreadable[p], UNREADABLE_VALUE), p, texts[p]) for p in texts]
-    return (
-        with_elements(responses, record_type(dict.fromkeys(texts, "string")))
-        .withColumn("_rejected", rejected)
-        .select(*origin, "_rejected", F.posexplode_outer("elements").alias("position", "element"))
-        .where(reduce(operator.or_, unreadable.values(), F.col("_rejected.reason").isNotNull()))
-        .select(*origin, "position", F.inline(F.array("_rejected", *of_values)))
-        .where(F.col("reason").isNotNull())
-    )
+    rejected = F.array_compact(F.array(_problem(F.col("reason"), None, F.col("body"))))
+    origin = ["response_id", "country", "area_name", F.col("http_status").alias("status")]
+    return assessed.select(*origin, "position", F.inline(F.concat(rejected, "unreadable")))
+
+
+def crawl_problems(area_responses: DataFrame, assessed_tiles: DataFrame) -> DataFrame:
+    """The `problems_in` both searches. `search` says whose `response_id` a row has."""
+    unnamed = area_responses.withColumn("area_name", F.lit(None).cast("string"))
+    areas, tiles = problems_in(assessed_hits(unnamed, ["geometry"])), problems_in(assessed_tiles)
+    return areas.selectExpr("'areas' AS search", "*").union(tiles.selectExpr("'tiles'", "*"))

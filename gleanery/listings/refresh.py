@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.listings.history import publish_current
-from gleanery.listings.records import LISTINGS, UNREADABLE_VALUE, crawl_problems, extract_listings
+from gleanery.listings.records import (
+    LISTINGS,
+    NUMBER_MEMBERS,
+    UNREADABLE_VALUE,
+    assessed_hits,
+    extract_listings,
+    problems_in,
+)
 from gleanery.operators.answers import MALFORMED_BODY
 from gleanery.operators.changes import keyed_diff
 from gleanery.operators.runs import STAMP_COLUMNS, latest_run_time, run_at
@@ -38,7 +45,8 @@ def refresh_strictly(countries: TableFamily, responses: DataFrame, run_time: dat
     country: `outcome`, `bad_responses`, `first_bad_response` and the table's `current_rows`.
     """
     unreadable = F.col("reason").isin(MALFORMED_BODY, UNREADABLE_VALUE)
-    offending = crawl_problems(responses).where(unreadable).select("country", "response_id")
+    problems = problems_in(assessed_hits(responses, NUMBER_MEMBERS))
+    offending = problems.where(unreadable).select("country", "response_id")
     verdicts = checkpointed(
         offending.unionByName(responses.select("country"), allowMissingColumns=True)
         .groupBy("country")

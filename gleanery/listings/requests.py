@@ -7,6 +7,7 @@ from gleanery.functions.numbers import millionths, plain_decimal
 from gleanery.listings.areas import area_boxes
 from gleanery.operators.answers import with_elements
 from gleanery.operators.dedupe import first_per_key
+from gleanery.operators.joins import lookup, measured_lookup
 from gleanery.operators.tiling import EDGES, cut_into_tiles
 from gleanery.sources.recorded import RecordedSource
 from gleanery.sources.tables import load
@@ -65,6 +66,32 @@ def replay_of(responses: DataFrame) -> Source:
     return RecordedSource(responses, BOX_PARAMETERS, millionths)
 
 
+class RecordedAreas(Source):
+    """Answers for a country's box from a recording that was made in smaller boxes.
+
+    The answer comes in pages: a row for the last try of each recorded box that overlaps the one
+    asked for. A box that none overlaps looks like a timeout.
+    """
+
+    def __init__(self, recording: DataFrame):
+        self._last = first_per_key(recording, ["country", *EDGES], [F.desc("response_id")])
+
+    def answer(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+        west, north, east, south = map(F.col, EDGES)
+        page = F.struct(*EDGES).alias("_page")
+        pages = self._last.select("country", page, "response_id", "status", "body")
+        answered = measured_lookup(pages, requests, ["country"], "inner").where(
+            (F.col("_page.tl_long") < east)
+            & (F.col("_page.br_long") > west)
+            & (F.col("_page.br_lat") < north)
+            & (F.col("_page.tl_lat") > south)
+        )
+        box = ["country", *EDGES]
+        unanswered = lookup(requests, answered.select(box).distinct(), box, "left_anti")
+        answers = answered.drop("_page").unionByName(unanswered, allowMissingColumns=True)
+        return answers.withColumn("fetched_at", F.current_timestamp())
+
+
 def land_answers(
     boxes: DataFrame, source: Source, table: VersionedTable, name: str, policy: FetchPolicy
 ) -> DataFrame:

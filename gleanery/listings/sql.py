@@ -152,17 +152,33 @@ _UNREADABLE_AT = {
 }
 _UNREADABLE = " OR ".join(_UNREADABLE_AT.values())
 
-CRAWL_QUARANTINE_LIST_SQL = f"""
-    WITH hits AS {HITS}
-    SELECT response_id, country, area_name, status, NULL::INT AS position,
+_SORTED_GEOMETRY = """json_merge_patch('{}', json_object(
+    'coordinates', e->'$.geometry.coordinates', 'type', e->'$.geometry.type'))::VARCHAR"""
+
+CRAWL_QUARANTINE_LIST_SQL = f"WITH hits AS {HITS}" + " UNION ALL ".join(
+    [
+        f"""
+    SELECT '{search}' AS search, response_id, country, {area} AS area_name, status,
+        NULL::INT AS position,
         CASE WHEN status IS DISTINCT FROM 200 THEN 'failed_status'
             WHEN body IS NULL THEN 'missing_body' ELSE 'malformed_body' END AS reason,
         NULL::VARCHAR AS field, body AS content
-    FROM {_parsed("tile_responses")} WHERE items IS NULL""" + "".join(
-    f"""
-    UNION ALL SELECT response_id, country, area_name, 200, position, 'unreadable_value', '{path}',
+    FROM {_parsed(table)} WHERE items IS NULL
+    UNION ALL SELECT '{search}', response_id, country, {area}, 200, position,
+        'unreadable_geometry', 'geometry', {_SORTED_GEOMETRY}
+    FROM {_elements(table)}
+    WHERE {_text("geometry")} IS NOT NULL AND coalesce(len({_axis("e", "$.geometry", 1)}), 0) = 0"""
+        for search, table, area in (
+            ("areas", "area_responses", "NULL::VARCHAR"),
+            ("tiles", "tile_responses", "area_name"),
+        )
+    ]
+    + [
+        f"""
+    SELECT 'tiles', response_id, country, area_name, 200, position, 'unreadable_value', '{path}',
         {_text(path)} FROM hits WHERE {condition}"""
-    for path, condition in _UNREADABLE_AT.items()
+        for path, condition in _UNREADABLE_AT.items()
+    ]
 )
 
 LISTINGS_STRICT_PUBLISH_SQL = f"""

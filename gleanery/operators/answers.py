@@ -8,6 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.documents import STRICT_JSON
 from gleanery.operators.columns import computed_once
 
 HTTP_OK = 200
@@ -20,6 +21,35 @@ MALFORMED_BODY = "malformed_body"
 
 # A member name that no source can know.
 _END = f"end_{secrets.token_hex(6)}"
+_REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Everything up to the end of the next -0.0 that is outside a string and has no exponent.
+_NEGATIVE_ZERO = r"-0\.0++(?![0-9eE])"
+_UP_TO_NEGATIVE_ZERO = rf'\G(?:"(?:[^"\\]|\\.)*+"|(?!{_NEGATIVE_ZERO})[^"])*+{_NEGATIVE_ZERO}'
+
+
+def with_document(responses: DataFrame, sql_type: str) -> DataFrame:
+    """Add `document`: the body as `sql_type`, if the status is 200 and it is one JSON value.
+
+    An object that repeats a member keeps the last value. Spark offers that only as a setting, so
+    it is switched on in the session of `responses`. Valid JSON that is beyond the parser's limits,
+    such as a string of over 20 million characters, fails the job and names the response.
+    """
+    responses.sparkSession.conf.set(_REPEATED_MEMBERS_SETTING, "true")
+    # Without an exponent -0.0 would be read as a decimal, which loses the sign.
+    signed = F.regexp_replace("body", _UP_TO_NEGATIVE_ZERO, "$0e0")
+    body = F.when(F.col("body").contains("-0.0"), signed).otherwise(F.col("body"))
+    # Spark's parser ignores whatever follows the first value. Inside an envelope, text after it
+    # is a syntax error or hides the closing member.
+    envelope = F.concat(F.lit('{"document":'), body, F.lit(f',"{_END}":true}}'))
+    # This parser only skips over the body, and so has no limit on the length of a value.
+    is_valid = F.from_json(envelope, f"{_END} boolean", STRICT_JSON)[_END]
+    name = F.col("response_id") if "response_id" in responses.columns else F.left("body", F.lit(80))
+    too_large = F.raise_error(F.format_string("response %s is valid JSON but too large", name))
+    parsed = F.coalesce(F.try_parse_json(envelope), F.when(is_valid, too_large))
+    opened = F.try_variant_get(parsed, "$", f"struct<document:{sql_type}, {_END}:boolean>")
+    rows = computed_once(responses, "_opened", F.when(F.col("status") == HTTP_OK, opened))
+    document = F.when(F.col("_opened")[_END], F.col("_opened.document"))
+    return rows.withColumn("document", document).drop("_opened")
 
 
 def with_elements(responses: DataFrame, element_type: str = UNREAD) -> DataFrame:
@@ -29,14 +59,8 @@ def with_elements(responses: DataFrame, element_type: str = UNREAD) -> DataFrame
         element_type: the SQL type to convert each element to, such as `variant` or a
             `record_type`. What does not convert becomes null and spoils nothing around it.
     """
-    # Spark's parser ignores whatever follows the first value. Inside an envelope, text after the
-    # array is a syntax error or hides the closing member.
-    envelope = F.concat(F.lit('{"elements":'), "body", F.lit(f',"{_END}":true}}'))
-    form = f"struct<elements:array<{element_type}>, {_END}:boolean>"
-    opened = F.try_variant_get(F.try_parse_json(envelope), "$", form)
-    parsed = computed_once(responses, "_parsed", F.when(F.col("status") == HTTP_OK, opened))
-    elements = F.when(F.col("_parsed")[_END], F.col("_parsed.elements"))
-    return parsed.withColumn("elements", elements).drop("_parsed")
+    parsed = with_document(responses, f"array<{element_type}>")
+    return parsed.withColumnRenamed("document", "elements")
 
 
 def answer_elements(responses: DataFrame, element_type: str = "variant") -> DataFrame:

@@ -1,6 +1,5 @@
 """A published table, checked against everything that its manifest declares."""
 
-from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
 
@@ -10,11 +9,15 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions.geometry import in_box
 from gleanery.functions.times import hours_between, in_utc
+from gleanery.operators.joins import measured_lookup
 from gleanery.operators.quality import BYTES_PER_MB, key_violations, schema_violations
 from gleanery.plans.dataset import Dataset, Manifest
+from gleanery.sources.arrow_files import stored_columns
+from gleanery.sources.snapshot import Snapshot
 
 # Expected sizes are rough figures. A table passes if it is within this factor of them.
 _SIZE_TOLERANCE = 2
+_POSITION = ("longitude", "latitude")
 
 
 def _check(name: str, observed: Column, expected: float | None, passed: Column) -> Column:
@@ -42,39 +45,73 @@ def _findings(rows: DataFrame, *checks: Column) -> DataFrame:
     return rows.agg(F.array(*checks).alias("_checks")).select(F.inline("_checks"))
 
 
-def _content_findings(rows: DataFrame, manifest: Manifest) -> Iterator[DataFrame]:
-    yield _findings(
-        schema_violations(rows, StructType.fromDDL(manifest.fields)),
-        _none_of("absent_columns", F.count_if(~F.col("present"))),
-        _none_of("unfit_values", F.sum("unfit")),
-    )
-    if manifest.keys and set(manifest.keys) <= set(rows.columns):
-        yield _findings(
-            key_violations(rows.select(*manifest.keys), manifest.keys),
-            _none_of("null_keys", F.count_if(F.col("problem") == "null_key")),
-            _none_of("repeated_keys", F.count_if(F.col("problem") == "repeated_key")),
+def _file_faults(dataset: Dataset, snapshot: Snapshot) -> tuple[set[str], set[str]]:
+    """The columns that some file lacks, and those that some file stores as another type."""
+    types, path = F.col("types"), F.col("path")
+    states = [
+        F.struct(
+            F.lit(column.name).alias("name"),
+            (types[column.name].isNull() & ~path.contains(f"/{column.name}=")).alias("lacks"),
+            (types[column.name] != column.dataType.simpleString()).alias("differs"),
         )
-    if manifest.coverage and {"longitude", "latitude"} <= set(rows.columns):
-        boxed = rows.withColumns({side: F.lit(value) for side, value in manifest.coverage.items()})
-        outside = ~in_box(F.col("longitude"), F.col("latitude"))
-        yield _findings(boxed, _none_of("outside_coverage", F.count_if(outside)))
+        for column in snapshot.schema
+    ]
+    footers = stored_columns(dataset.table.files(snapshot))
+    found = footers.select(F.inline(F.array(*states))).distinct().collect()
+    return {row.name for row in found if row.lacks}, {row.name for row in found if row.differs}
+
+
+def _outside_coverage(rows: DataFrame, manifest: Manifest, boxes: DataFrame | None) -> DataFrame:
+    declared = {side: F.lit(value) for side, value in manifest.coverage.items()}
+    if boxes is not None:
+        rows = measured_lookup(rows.select("country", *_POSITION), boxes, ["country"])
+        declared = {side: F.coalesce(side, value) for side, value in declared.items()}
+    outside = F.count_if(~in_box(*map(F.col, _POSITION)))
+    return _findings(rows.withColumns(declared), _none_of("outside_coverage", outside))
 
 
-def audit_dataset(dataset: Dataset, now: datetime) -> DataFrame:
+def _records(dataset: Dataset, snapshot: Snapshot) -> Column:
+    expected, count = dataset.manifest.expected_records, F.count("*")
+    if expected or snapshot.parent_snapshot_id not in dataset.table.kept_ids():
+        return _about("records", count, expected)
+    earlier = dataset.table.read(snapshot.parent_snapshot_id).count()
+    return _check("records", count, earlier, count * _SIZE_TOLERANCE > earlier)
+
+
+def audit_dataset(dataset: Dataset, now: datetime, boxes: DataFrame | None = None) -> DataFrame:
     """One row per `check` of the current version: what was `observed`, `expected`, and `passed`.
 
-    The age is that of the newest `extracted_at`, or of the version if there is no such column.
-    Coverage and megabytes are checked only if the manifest states them.
+    Columns and types are read from every file's own footer. The age is that of the newest
+    `extracted_at`, or of the version if there is no such column. Coverage and megabytes are
+    checked if the manifest states them. If it expects no number of records, the table must not
+    have shrunk to half of the version before.
+
+    Args:
+        boxes: for each `country` a box that is to hold its rows, in place of the manifest's.
     """
-    manifest, snapshot = dataset.manifest, dataset.table.snapshot()
-    rows = dataset.table.read(snapshot)
+    manifest, snapshot = dataset.manifest, dataset.table.head()
+    lacking, mistyped = _file_faults(dataset, snapshot)
+    # A column that is stored as another type cannot even be read.
+    rows, name = dataset.table.read(snapshot).drop(*mistyped), F.col("field")
+    absent = name.isin([*lacking]) | ~(F.col("present") | name.isin([*mistyped]))
     newest = F.max("extracted_at") if "extracted_at" in rows.columns else F.lit(snapshot.created_at)
     age, limit = hours_between(newest, F.lit(in_utc(now))), manifest.freshness_hours
-    records = _about("records", F.count("*"), manifest.expected_records)
     findings = [
-        _findings(rows, records, _check("age_hours", age, limit, age <= limit)),
-        *_content_findings(rows, manifest),
+        _findings(rows, _records(dataset, snapshot), _check("age_hours", age, limit, age <= limit)),
+        _findings(
+            schema_violations(rows, StructType.fromDDL(manifest.fields)),
+            _none_of("absent_columns", F.count_if(absent)),
+            _none_of("mistyped_columns", F.lit(len(mistyped))),
+            _none_of("unfit_values", F.sum("unfit")),
+        ),
     ]
+    if manifest.keys and set(manifest.keys) <= set(rows.columns):
+        faulty = key_violations(rows.select(*manifest.keys), manifest.keys)
+        null_keys = _none_of("null_keys", F.count_if(F.col("problem") == "null_key"))
+        repeated = _none_of("repeated_keys", F.count_if(F.col("problem") == "repeated_key"))
+        findings.append(_findings(faulty, null_keys, repeated))
+    if manifest.coverage and set(_POSITION) <= set(rows.columns):
+        findings.append(_outside_coverage(rows, manifest, boxes))
     if expected_mb := manifest.expected_file_size_mb:
         size = _about("size_mb", F.ceil(F.sum("length") / BYTES_PER_MB), expected_mb)
         findings.append(_findings(dataset.table.files(snapshot), size))

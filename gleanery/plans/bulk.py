@@ -12,8 +12,8 @@ from gleanery.operators.columns import conform
 from gleanery.plans.dataset import Manifest
 from gleanery.sources.files import Folder, join_path
 from gleanery.sources.parquet import folder_name, read_parquet, write_parquet
-from gleanery.sources.snapshot import Snapshot
-from gleanery.sources.versioned import WRITE_KEY, VersionedTable, new_write_id
+from gleanery.sources.snapshot import WRITE_KEY, Snapshot
+from gleanery.sources.versioned import VersionedTable, new_write_id
 
 _TABLE_KEY = "table"
 

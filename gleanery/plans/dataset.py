@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.quality import DEFAULT_FRESHNESS_HOURS
-from gleanery.sources.exports import current_export, new_export
+from gleanery.sources.exports import new_export
 from gleanery.sources.files import Folder, join_path
 from gleanery.sources.parquet import Layout
 from gleanery.sources.snapshot import Snapshot
@@ -38,6 +38,7 @@ class Manifest:
         retention_snapshots: how many versions `Dataset.expire_old_versions` keeps.
         freshness_hours: how old the newest version may get.
         coverage: `min_lon`, `max_lon`, `min_lat` and `max_lat` of the ground that rows lie on.
+        description, category, tags, geography: what the registry says, and finds the dataset by.
     """
 
     dataset_id: str
@@ -50,6 +51,10 @@ class Manifest:
     expected_records: int | None = None
     expected_file_size_mb: int | None = None
     coverage: Mapping[str, float] | None = None
+    description: str | None = None
+    category: str | None = None
+    tags: Sequence[str] = ()
+    geography: Sequence[str] = ()
 
     def __post_init__(self):
         if not re.fullmatch(DATASET_ID, self.dataset_id):
@@ -97,14 +102,17 @@ class Dataset:
         return VersionedTable(self.spark, join_path(self.location, name), fields, layout)
 
     def publish(
-        self, rows: DataFrame, run_time: datetime | None = None, min_records: int = 0
+        self, rows: DataFrame, run_time: datetime | None = None, min_records: int | None = None
     ) -> RunSummary:
         """Replace the table with `rows`, export the run's metadata and sum the run up.
 
-        With fewer than `min_records` the run fails and the earlier version stays current, so an
-        outage at the source cannot empty the table.
+        With fewer than `min_records` the run fails and the earlier version stays current. By
+        default it does so if it would empty a table that has rows, as an outage would.
         """
-        draft = self.table.stage(self.table.emptied(self.table.head(), rows.schema), rows)
+        base = self.table.head()
+        draft = self.table.stage(self.table.emptied(base, rows.schema), rows)
+        if min_records is None:
+            min_records = 0 if draft.rows_written or self.table.read(base).isEmpty() else 1
         if draft.rows_written < min_records:
             raise TooFewRecords(f"only {draft.rows_written} records for {self.location}")
         snapshot = self.table.publish(draft, at=run_time)
@@ -127,9 +135,7 @@ class Dataset:
 
     def metadata(self) -> DataFrame:
         """The one row that the last full publication exported."""
-        return self.spark.read.parquet(
-            current_export(self.spark, join_path(self.location, "metadata"))
-        )
+        return self.spark.read.parquet(join_path(self.location, "metadata"))
 
     def expire_old_versions(self) -> list[str]:
         """Apply the retention, to the side tables too, and return what is now free to delete."""

@@ -10,6 +10,7 @@ from gleanery.operators.changes import bag_diff, keyed_diff
 from gleanery.operators.runs import STAMP_COLUMNS
 from gleanery.plans.dataset import DATASET_ID
 from gleanery.sources.files import join_path
+from gleanery.sources.geoparquet import write_geoparquet
 from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.versioned import TableReader, VersionNotFound
 
@@ -53,6 +54,11 @@ def open_dataset(spark: SparkSession, root: str, ref: str, **selector) -> DataFr
     return table.read(snapshot)
 
 
+def export_geoparquet(spark: SparkSession, root: str, ref: str, location: str) -> DataFrame:
+    """Export a version with all its columns as GeoParquet, replacing an earlier export."""
+    return write_geoparquet(open_dataset(spark, root, ref), location)
+
+
 def select_from(
     rows: DataFrame, name: str, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -9,13 +9,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions.times import in_utc
 from gleanery.plans.dataset import Dataset, Manifest, RunSummary
 from gleanery.plans.reader import select_from
 from gleanery.plans.refresh import Mark, append_after_mark, upsert
+from gleanery.sources.api import Requests, records_in, records_in_files
+from gleanery.sources.json_files import is_url, read_records
 from gleanery.sources.parquet import Layout
+from gleanery.sources.web import HttpSource, Source
 from gleanery.workspace import temporary_table
 
 STRATEGIES = ("replace", "append", "incremental", "upsert")
@@ -32,7 +35,8 @@ class Recipe:
             `cursor` (`incremental`), or `upsert` by the manifest's keys.
         first_mark: the cursor value that an incremental load of an empty table starts after.
         source_schema: the records' schema as DDL; without one it is inferred.
-        min_records: a replacement with fewer rows fails, so an outage cannot empty the table.
+        min_records: a replacement with fewer rows fails; by default, one that empties the table.
+        requests: what a URL is asked, and where the records lie in its answers or in files.
     """
 
     manifest: Manifest
@@ -42,7 +46,8 @@ class Recipe:
     cursor: str | None = None
     first_mark: Mark = None
     source_schema: str | None = None
-    min_records: int = 0
+    min_records: int | None = None
+    requests: Requests = Requests()
 
     def __post_init__(self):
         if self.strategy not in STRATEGIES:
@@ -54,15 +59,41 @@ class Recipe:
 
     @classmethod
     def from_toml(cls, text: str) -> "Recipe":
-        """The recipe in the tables `[manifest]` and `[run]`. Its SQL may use `:run_time`."""
+        """The recipe in `[manifest]`, `[requests]` and `[run]`. Its SQL may use `:run_time`."""
         document = tomllib.loads(text)
         manifest, run = document["manifest"], document["run"]
-        layout, sql = Layout(**manifest.pop("layout", {})), run.pop("sql")
+        layout, sql = Layout.from_dict(manifest.pop("layout", {})), run.pop("sql")
+        requests = Requests(**document.get("requests", {}))
 
         def extract(records: DataFrame, run_time: datetime) -> DataFrame:
             return select_from(records, "source", sql, {"run_time": in_utc(run_time)})
 
-        return cls(Manifest(layout=layout, **manifest), extract=extract, **run)
+        return cls(Manifest(layout=layout, **manifest), extract=extract, requests=requests, **run)
+
+    def publish(
+        self,
+        spark: SparkSession,
+        output_root: str | None,
+        run_time: datetime,
+        source: Source | str | None = None,
+    ) -> RunSummary:
+        """Read the recipe's source, or another, and `run` with its records.
+
+        Answers are first stored in the side table `responses`, so no request is sent twice.
+        """
+        dataset, source = Dataset(spark, self.manifest, output_root), source or self.source
+        path, schema = self.requests.records_path, self.source_schema
+        if isinstance(source, str) and is_url(source):
+            source = HttpSource(source)
+        if isinstance(source, Source):
+            responses = dataset.side_table("responses")
+            stored = responses.replace(self.requests.send(spark, source), at=run_time)
+            records = records_in(responses.read(stored), path, schema)
+        elif path:
+            records = records_in_files(spark, source, path, schema)
+        else:
+            records = read_records(spark, source, schema)
+        return self.run(dataset, records, run_time)
 
     def run(self, dataset: Dataset, records: DataFrame, run_time: datetime) -> RunSummary:
         """Publish what `records` yield as the next version of `dataset`."""

@@ -1,14 +1,15 @@
 """Ways to bring a published table up to date. Each publishes exactly one version.
 
-Only the files that hold affected rows are written again, and as long as a batch has few keys,
-the other rows of those files are copied without a shuffle.
+Only the folders that hold affected rows are written again, and as long as a batch has few keys,
+the other rows of those folders are copied without a shuffle.
 
 Refreshes that match keys read their batch more than once. A batch that is costly or not
 repeatable should be stored first, for instance with `temporary_table`. Further keyword arguments
 go to `VersionedTable.publish`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ from gleanery.sources.versioned import Opened, VersionedTable
 
 Mark = date | int | None
 
+_FOLDED, _ADDED = "rows folded", "rows added since"
+# A merged table is folded when this many times its rows have been added since the last fold.
+_FOLD_RATIO = 3
+
 
 def _put_back(
     table: VersionedTable,
@@ -85,12 +90,12 @@ def insert_missing(
 
     Args:
         order: decides among the batch's rows of one key, unless they are all copies.
-        keys_decide_folder: rows with the same key always lie in the same folder, so the other
-            folders need not even be searched.
+        keys_decide_folder: rows with the same key always lie in the same folder, even where
+            folders are named after other columns, so no other folder needs to be searched.
     """
     base, candidates = table.head(), batch.withColumn("_is_new", F.lit(True))
     if base.paths:
-        stored = table.read(base, alongside=batch if keys_decide_folder else None)
+        stored = table.read(base, alongside=batch if keys_decide_folder else batch.select(*keys))
         incoming = BatchKeys(batch, keys)
         known = (incoming.matched(stored) if incoming.are_few else stored).select(*keys)
         rivals = known.withColumn("_is_new", F.lit(False))
@@ -109,44 +114,30 @@ def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publi
     draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
     if not draft.paths:
         return table.publish(table.stage(draft, batch), **publishing)
-    opened = table.take_out(draft, incoming.matched)
+    opened = table.take_out(draft, incoming.matched, alongside=batch.select(*keys))
     kept = incoming.unmatched(opened.rows)
     staged = _put_back(table, opened, kept, batch, shuffled=not incoming.are_few)
     return table.publish(staged, **publishing)
 
 
-def merge(
-    table: VersionedTable,
-    batch: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    *,
-    keys_decide_folder: bool = False,
-    **publishing,
-) -> Snapshot:
-    """Fold `batch` into a table that has one row per key, none of them null.
+def merge(table: VersionedTable, batch: DataFrame, **publishing) -> Snapshot:
+    """Merge `batch` into a table whose layout has a reduction, at the cost of the batch alone.
 
-    Args:
-        combine: reduces stored and new rows together to at most one row per key. Columns that
-            only the batch has are null in the stored rows.
-        keys_decide_folder: see `insert_missing`.
+    The batch is reduced and appended, and readers finish the reduction. Now and then the whole
+    table is folded instead. That happens ever more rarely as it grows, so all merges together
+    write less than three times the rows of their batches.
     """
-    draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
-    if not draft.paths:
-        return table.publish(table.stage(draft, combine(batch)), **publishing)
-
-    def folded(stored: DataFrame) -> DataFrame:
-        return combine(stored.unionByName(batch, allowMissingColumns=True))
-
-    near = batch if keys_decide_folder else None
-    if incoming.are_few:
-        opened = table.take_out(draft, incoming.matched, alongside=near)
-        kept, changed = incoming.unmatched(opened.rows), folded(incoming.matched(opened.rows))
-        return table.publish(_put_back(table, opened, kept, changed), **publishing)
-    # A large batch has matches in most files of its folders; a shuffle to look would not pay.
-    affected = (lambda rows: rows) if keys_decide_folder else incoming.matched
-    opened = table.take_out(draft, affected, alongside=near)
-    return table.publish(table.stage(opened.draft, folded(opened.rows)), **publishing)
+    draft = table.head().successor("upsert")
+    reduction, rows = draft.layout.reduction, conform(batch, draft.schema)
+    folded, added = (draft.progress.get(note, 0) for note in (_FOLDED, _ADDED))
+    if added < _FOLD_RATIO * folded:
+        staged = table.stage(draft, reduction.combine(rows))
+        sizes = {_ADDED: added + staged.rows_written}
+    else:
+        everything = reduction.combine(table.read(draft).union(rows)).where(reduction.keep)
+        staged = table.stage(draft.holding(()), everything)
+        sizes = {_FOLDED: staged.rows_written, _ADDED: 0}
+    return table.publish(replace(staged, progress={**staged.progress, **sizes}), **publishing)
 
 
 def delete_where(table: VersionedTable, condition: Column, **publishing) -> Snapshot:

@@ -1,54 +1,48 @@
 """A downstream copy that follows a table through its change sets instead of reloading it.
 
-Beside its keys and values, the copy has `inserted_at` and `changed_at`: the runs of each row's
-last insertion, and of its last insertion or update.
+Beside its keys and values, the copy has `inserted_at` and `changed_at`, the runs of each row's
+last insertion and of its last insertion or update, and that last `operation`.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.changes import DELETE, INSERT
+from gleanery.operators.reduction import Reduction
 from gleanery.plans.refresh import merge
+from gleanery.sources.parquet import Layout
 from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.versioned import VersionedTable
 
 _PROGRESS = "change sets"
 
 
-def _outcomes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What is left of each key after its latest event. A stored row has no `operation`."""
-    values = [name for name in events.columns if name not in (*keys, "inserted_at")]
-    return (
-        events.groupBy(*keys)
-        .agg(
-            F.max("inserted_at").alias("inserted_at"),
-            F.max_by(F.struct(*values), "changed_at").alias("_latest"),
-        )
-        .select(*keys, "inserted_at", "_latest.*")
-        .where(~F.col("operation").eqNullSafe(DELETE))
+def replica_table(
+    spark: SparkSession, location: str, fields: str, keys: Sequence[str]
+) -> VersionedTable:
+    """The copy of `fields` at a location. Each key's latest event decides its row."""
+    outcome = Reduction(
+        keys, latest="changed_at", greatest=["inserted_at"], keep=f"operation != '{DELETE}'"
     )
+    fields = f"{fields}, inserted_at timestamp, changed_at timestamp, operation string"
+    return VersionedTable(spark, location, fields, Layout(reduction=outcome))
 
 
-def apply_changes(
-    replica: VersionedTable, changes: DataFrame, keys: Sequence[str], **publishing
-) -> Snapshot:
+def apply_changes(replica: VersionedTable, changes: DataFrame, **publishing) -> Snapshot:
     """Merge into `replica` a part of a change feed, which may span several runs.
 
-    The latest event decides a row, so the last change set can be applied again without effect.
+    The last change set can be applied again without effect.
     """
     run_time = F.col("extracted_at")
     events = changes.withColumns(
         {"inserted_at": F.when(F.col("operation") == INSERT, run_time), "changed_at": run_time}
-    ).select(*replica.head().schema.names, "operation")
-    return merge(replica, events, keys, partial(_outcomes, keys=keys), **publishing)
+    )
+    return merge(replica, events, **publishing)
 
 
-def sync_replica(
-    replica: VersionedTable, changes: DataFrame, keys: Sequence[str], up_to_run: int
-) -> Snapshot:
+def sync_replica(replica: VersionedTable, changes: DataFrame, up_to_run: int) -> Snapshot:
     """Merge into `replica` the change sets up to `up_to_run` that it has not had yet.
 
     A copy that is several runs behind catches up in one merge; one that is not behind is left
@@ -59,4 +53,4 @@ def sync_replica(
     if up_to_run <= applied:
         return state
     pending = changes.where(F.col("run").between(applied + 1, up_to_run))
-    return apply_changes(replica, pending, keys, progress={_PROGRESS: up_to_run})
+    return apply_changes(replica, pending, progress={_PROGRESS: up_to_run})

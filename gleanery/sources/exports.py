@@ -1,8 +1,11 @@
-"""Exports that can be repeated while others are reading them.
+"""Exports that can be repeated: plain files directly below a location, for any reader.
 
-Each export goes to the next numbered folder below its location and replaces the one before at
-the moment it is complete. Overwriting in place would leave nothing to read if the job died
-halfway, and would pull the files from under running readers.
+An export is written to a numbered folder beside its location, and moved in once it is complete.
+The export that it replaces moves back to its own numbered folder and stays there. So a job that
+dies while writing leaves the earlier export as it was, and nothing is ever deleted.
+
+    <location>/country=XAR/...          the current export, with its number in `_EXPORT`
+    <location>.exports/000001/...       an earlier one
 """
 
 from collections.abc import Iterator
@@ -12,26 +15,33 @@ from pyspark.sql import SparkSession
 
 from gleanery.sources.files import Folder, join_path
 
-_COMPLETE = "_COMPLETE"
+_MARKER = "_EXPORT"
 
 
-def _numbered(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.isdecimal()]
+def _move_content(parent: Folder, source: str, target: str) -> None:
+    for name in parent.names(source, hidden=True):
+        if name != _MARKER:
+            parent.rename(f"{source}/{name}", f"{target}/{name}")
 
 
 @contextmanager
 def new_export(spark: SparkSession, location: str) -> Iterator[str]:
-    """Yield an unused folder, which becomes the current export if the block succeeds."""
-    folder = Folder(spark, location)
-    name = f"{max(map(int, _numbered(folder)), default=0) + 1:06d}"
-    yield join_path(location, name)
-    folder.create(f"{name}/{_COMPLETE}")
-
-
-def current_export(spark: SparkSession, location: str) -> str:
-    """The folder of the newest complete export. It holds plain files that any reader can open."""
-    folder = Folder(spark, location)
-    for name in sorted(_numbered(folder), key=int, reverse=True):
-        if folder.exists(f"{name}/{_COMPLETE}"):
-            return join_path(location, name)
-    raise FileNotFoundError(f"no complete export below {location}")
+    """Yield an unused folder, whose content takes over `location` if the block succeeds.
+
+    A location that holds anything but an earlier export is refused.
+    """
+    above, _, name = Folder(spark, location).address().rpartition("/")
+    parent, store, marker = Folder(spark, f"{above}/"), f"{name}.exports", f"{name}/{_MARKER}"
+    if parent.names(name, hidden=True) and not parent.exists(marker):
+        raise FileExistsError(f"{location} holds something other than an export")
+    number = f"{max(map(int, parent.names(store)), default=0) + 1:06d}"
+    yield join_path(above, store, number)
+
+    parent.create(f"{store}/{number}/{_MARKER}", number)
+    # The marker leaves last and arrives first, so a move that is cut short can be repeated.
+    if parent.exists(marker):
+        earlier = f"{store}/{int(parent.read_text(marker)):06d}"
+        _move_content(parent, name, earlier)
+        parent.rename(marker, f"{earlier}/{_MARKER}")
+    parent.rename(f"{store}/{number}/{_MARKER}", marker)
+    _move_content(parent, f"{store}/{number}", name)

@@ -36,12 +36,12 @@ class Folder:
         """Whether the folder, or the entry `name` below it, exists."""
         return self._system.exists(self._path(name))
 
-    def names(self, below: str = "") -> list[str]:
-        """The sorted entries of the folder or a subfolder, without those Spark treats as hidden."""
+    def names(self, below: str = "", *, hidden: bool = False) -> list[str]:
+        """The sorted entries of the folder or a subfolder; by default, those that Spark reads."""
         if not self.exists(below):
             return []
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(below)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if hidden or not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,32 +1,35 @@
 """GeoParquet 1.1 files, which mapping tools open directly.
 
 Spark's own writer cannot put the `geo` entry in a file's footer, so each task writes its share
-of the rows with Arrow. Shapes are parsed and measured in Spark; the task only packs bytes.
+of the rows with Arrow. Shapes are parsed and measured in Spark; Python only packs bytes.
 """
 
 import itertools
 import json
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from gleanery.functions.geometry import extent, geojson_type, is_well_formed, shape_from_text
 from gleanery.operators.columns import computed_once
+from gleanery.sources.arrow_files import ArrowFiles
+from gleanery.sources.exports import new_export
 from gleanery.sources.files import Folder
+from gleanery.sources.parquet import Layout
 
 # Type codes of well-known binary.
 WKB_CODES = {"Point": 1, "Polygon": 3, "MultiPolygon": 6}
 BBOX = "bbox"
 _BBOX_SIDES = {"xmin": "min_lon", "ymin": "min_lat", "xmax": "max_lon", "ymax": "max_lat"}
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def _header(kind: str) -> bytes:
@@ -56,7 +59,7 @@ def _prefixed(prefix: bytes | pa.Array, content: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(prefix, content, b"")
 
 
-def _to_wkb(shapes: pa.StructArray) -> pa.Array:
+def _to_wkb(shapes: pa.Array) -> pa.Array:
     """Little-endian, two-dimensional well-known binary for a whole column of shapes."""
     kinds, coords = shapes.flatten()
     polygons = coords.flatten()
@@ -72,43 +75,55 @@ def _to_wkb(shapes: pa.StructArray) -> pa.Array:
     return pc.choose(pc.index_in(kinds, pa.array(list(WKB_CODES))), single, polygon, several)
 
 
-def _geo_metadata(column: str, kinds: Iterable[str]) -> str:
-    description = {
-        "encoding": "WKB",
-        "geometry_types": sorted(kinds),
-        "covering": {BBOX: {side: [BBOX, side] for side in _BBOX_SIDES}},
-    }
+def _geo_metadata(column: str, codes: Iterable[bytes], has_boxes: bool) -> str:
+    kinds = [kind for kind in sorted(WKB_CODES) if _header(kind) in codes]
+    description = {"encoding": "WKB", "geometry_types": kinds}
+    if has_boxes:
+        description["covering"] = {BBOX: {side: [BBOX, side] for side in _BBOX_SIDES}}
     return json.dumps(
         {"version": "1.1.0", "primary_column": column, "columns": {column: description}}
     )
 
 
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        rows, size = sum(map(len, held)), sum(part.nbytes for part in held)
+        if held and (rows + len(batch) > Layout().row_group_rows or size > _ROW_GROUP_BYTES):
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch)
+    yield pa.Table.from_batches(held)
+
+
 def _write_file(
-    uri: str, column: str, batches: Iterator[pa.RecordBatch]
+    stores: ArrowFiles, uri: str, column: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's rows, if it has any, as one file in the folder at `uri`."""
     first = next(batches, None)
     if first is None:
         return
-    task = TaskContext.get()
-    system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    task, codes = TaskContext.get(), set()
+    system, path = stores.locate(uri)
     system.create_dir(path)
     # Only a finished attempt takes the visible name, so a lost or repeated one does no harm.
     draft, name = f"_attempt-{task.taskAttemptId()}", f"part-{task.partitionId():06d}.parquet"
-    index, kinds = first.schema.get_field_index(column), set()
-    schema = first.schema.set(index, pa.field(column, pa.binary()))
     options = {"filesystem": system, "compression": "zstd", "store_schema": False}
-    with pq.ParquetWriter(f"{path}/{draft}", schema, **options) as writer:
-        for batch in itertools.chain([first], batches):
-            kinds.update(pc.struct_field(batch[column], "type").drop_null().unique().to_pylist())
-            writer.write_batch(batch.set_column(index, column, _to_wkb(batch[column])))
-        writer.add_key_value_metadata({"geo": _geo_metadata(column, kinds)})
+    with pq.ParquetWriter(f"{path}/{draft}", first.schema, **options) as writer:
+        for group in _row_groups(itertools.chain([first], batches)):
+            codes.update(pc.binary_slice(group[column], 0, 5).unique().to_pylist())
+            writer.write_table(group)
+        geo = _geo_metadata(column, codes, BBOX in first.schema.names)
+        writer.add_key_value_metadata({"geo": geo})
     system.move(f"{path}/{draft}", f"{path}/{name}")
     yield pa.record_batch({"file": [name]})
 
 
-def _with_parsed_shapes(rows: DataFrame, column: str) -> DataFrame:
-    """Replace the GeoJSON in `column` by its shape and add its box, or nulls if it is unusable."""
+def with_binary_geometry(rows: DataFrame, column: str = "geometry") -> DataFrame:
+    """Replace the GeoJSON text in `column` by well-known binary, and add its `bbox`.
+
+    Both are null for a geometry that is unreadable, without positions or not in `WKB_CODES`.
+    """
     typed = computed_once(rows, "_type", geojson_type(F.col(column)))
     shapes = computed_once(typed, "_shape", shape_from_text(F.col(column), F.col("_type")))
     shape, measured = F.col("_shape"), F.col("_extent")
@@ -116,24 +131,24 @@ def _with_parsed_shapes(rows: DataFrame, column: str) -> DataFrame:
     bbox = F.struct(*[measured[side].alias(name) for name, side in _BBOX_SIDES.items()])
     return (
         computed_once(shapes, "_extent", F.when(usable, extent(shape)))
-        .withColumn(column, F.when(measured.isNotNull(), shape))
+        .withColumn(column, F.arrow_udf(_to_wkb, "binary")(F.when(measured.isNotNull(), shape)))
         .withColumn(BBOX, F.when(measured.isNotNull(), bbox))
         .drop("_type", "_shape", "_extent")
     )
 
 
 def write_geoparquet(rows: DataFrame, location: str, column: str = "geometry") -> DataFrame:
-    """Write `rows` to a new folder with their GeoJSON `column` as WKB, and open the result.
+    """Export `rows`, replacing an earlier export, and open the result.
 
-    A `bbox` column is added, by which readers filter without decoding shapes. A geometry that is
-    unreadable, without positions or not of a type in `WKB_CODES` is stored as null.
+    `column` holds well-known binary or GeoJSON text. Text goes through `with_binary_geometry`,
+    whose `bbox` lets readers filter without decoding shapes.
     """
-    folder = Folder(rows.sparkSession, location)
-    if folder.exists():
-        raise FileExistsError(location)
-    write_file = partial(_write_file, re.sub(r"^s3[an]:", "s3:", folder.uri()), column)
-    shapes = _with_parsed_shapes(rows, column)
-    shapes.mapInArrow(write_file, "file string").write.format("noop").mode("append").save()
-    folder.create("_SUCCESS")
-    stored = shapes.withColumn(column, F.lit(None).cast("binary")).schema
-    return rows.sparkSession.read.schema(stored).parquet(str(location))
+    spark = rows.sparkSession
+    if rows.schema[column].dataType != BinaryType():
+        rows = with_binary_geometry(rows, column)
+    with new_export(spark, location) as draft:
+        folder = Folder(spark, draft)
+        write_file = partial(_write_file, ArrowFiles.of(spark), folder.uri(), column)
+        rows.mapInArrow(write_file, "file string").write.format("noop").mode("append").save()
+        folder.create("_SUCCESS")
+    return spark.read.schema(rows.schema).parquet(str(location))

@@ -86,9 +86,14 @@ def read_json_answer(
     return read_json(spark, folder, schema)
 
 
+def is_url(location: str) -> bool:
+    """Whether a location is asked for over the web, as opposed to being read as files."""
+    return location.startswith(("http://", "https://"))
+
+
 def read_records(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """The records at a URL, in `*.parquet`, in whole `*.json` documents or else in JSON lines."""
-    if location.startswith(("http://", "https://")):
+    if is_url(location):
         return read_json_answer(spark, HttpSource(location), schema)
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.load(location, "parquet", schema)

@@ -1,12 +1,14 @@
 """Compressed Parquet in `key=value` folders."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gleanery.operators.reduction import Reduction
 from gleanery.sources.files import join_path
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]*\z"
@@ -20,15 +22,36 @@ class Layout:
 
     Attributes:
         folders: the keys that name the folders, outermost first.
-        derived: SQL for those keys that are not columns of the table, such as `year(date)`.
+        derived: SQL for those keys that are not columns of the table, such as `year(date)` or
+            `key_bucket("id", 64)`.
         descending: a column whose values fall from the first file of a folder to its last.
         row_group_rows: the most rows that one Parquet row group holds.
+        reduction: how readers make one row of the rows that several writes stored for a key.
     """
 
     folders: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     descending: str | None = None
     row_group_rows: int = 100_000
+    reduction: Reduction | None = None
+
+    @classmethod
+    def from_dict(cls, values: Mapping) -> "Layout":
+        """The layout that a manifest or a version's record spells out."""
+        reduction = values.get("reduction") and Reduction(**values["reduction"])
+        return cls(**{**values, "reduction": reduction})
+
+    def decided_by(self, known: Collection[str], schema: StructType) -> "Layout":
+        """The folder keys that depend on none of the schema's columns but the `known` ones."""
+        unknown = {name.lower() for name in schema.names if name not in known}
+        mentioned = {k: re.findall(r"\w+", self.derived.get(k, k).lower()) for k in self.folders}
+        keys = [key for key in self.folders if unknown.isdisjoint(mentioned[key])]
+        return Layout(keys, {key: sql for key, sql in self.derived.items() if key in keys})
+
+
+def key_bucket(column: str, buckets: int) -> str:
+    """SQL for a folder key from a column's hash, so that an upsert touches few folders."""
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
 def folder_name(text: Column) -> Column:
@@ -119,28 +142,33 @@ def read_parquet(
     below: Sequence[str] = ("",),
     outer_keys: Sequence[str] = (),
     alongside: DataFrame | None = None,
-    file_column: str | None = None,
+    excluded: Sequence[str] = (),
+    folder_column: str | None = None,
 ) -> DataFrame:
     """Read what `write_parquet` stored. Filters on folder keys skip the other folders.
 
     Args:
-        below: the subfolders and files to read, at any depth.
-        alongside: skip the folders that none of these rows belongs in.
-        file_column: a name for one more column, holding the relative path of each row's file.
+        below: the subfolders to read, at any depth.
+        alongside: skip the folders that, by the columns they have, none of these rows belongs in.
+        excluded: the relative paths of innermost folders to skip.
+        folder_column: a name for one more column, holding the relative path of each row's folder.
     """
     if not below:
-        added = [StructField(file_column, StringType())] if file_column else []
+        added = [StructField(folder_column, StringType())] if folder_column else []
         blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in (*schema, *added)]
         return spark.range(1).select(blanks).limit(0)
 
     hidden = [StructField(key, StringType()) for key in (*outer_keys, *layout.derived)]
     reader = spark.read.schema(StructType([*schema, *hidden])).option("basePath", str(location))
     rows = reader.parquet(*[join_path(location, path) for path in below])
-    if alongside is not None and layout.folders:
-        rows = rows.where(_folder_path(layout.folders).isin(_folders_for(alongside, layout)))
+    folder = _folder_path([*outer_keys, *layout.folders])
+    if excluded:
+        rows = rows.where(~folder.isin(*excluded))
+    if alongside is not None and (known := layout.decided_by(alongside.columns, schema)).folders:
+        typed = alongside.withColumns(
+            {f.name: F.col(f.name).cast(f.dataType) for f in schema if f.name in alongside.columns}
+        )
+        rows = rows.where(_folder_path(known.folders).isin(_folders_for(typed, known)))
     spelt = _text_keys(schema, layout)
     columns = [_text_of_folder(F.col(n)).alias(n) if n in spelt else f"`{n}`" for n in schema.names]
-    if file_column:
-        folder = _folder_path([*outer_keys, *layout.folders])
-        columns.append(F.concat_ws("/", folder, "_metadata.file_name").alias(file_column))
-    return rows.select(columns)
+    return rows.select(*columns, *([folder.alias(folder_column)] if folder_column else []))

@@ -11,6 +11,17 @@ from pyspark.sql.types import StructType
 from gleanery.sources.parquet import Layout
 
 Notes = Mapping[str, int | str | None]
+WRITE_KEY = "write_id"
+
+
+def is_own(path: str) -> bool:
+    """Whether a path lies in the table's folder, as opposed to being adopted."""
+    return path.startswith(f"{WRITE_KEY}=")
+
+
+def write_of(folder: str) -> str:
+    """The entry of `Snapshot.paths` that a partition folder belongs to."""
+    return folder.partition("/")[0] if is_own(folder) else folder
 
 
 @dataclass(frozen=True)
@@ -18,7 +29,8 @@ class Snapshot:
     """One version of a table. Number 0 stands for the empty table before the first write.
 
     Attributes:
-        paths: the folders and files that hold its rows, relative to the table unless adopted.
+        paths: the folders of the writes that hold its rows, relative to the table unless adopted.
+        excluded: the partition folders of those writes whose rows were since replaced.
         progress: how far each loader has come; later versions inherit it.
         details: what the writer noted about this version alone.
     """
@@ -27,6 +39,7 @@ class Snapshot:
     schema: StructType
     layout: Layout
     paths: Sequence[str] = ()
+    excluded: Sequence[str] = ()
     operation: str | None = None
     created_at: datetime | None = None
     parent_snapshot_id: int | None = None
@@ -47,7 +60,8 @@ class Snapshot:
 
     def holding(self, paths: Sequence[str], **changes) -> "Snapshot":
         """This version with other `paths`."""
-        return dataclasses.replace(self, paths=paths, **changes)
+        excluded = [f for f in changes.pop("excluded", self.excluded) if write_of(f) in paths]
+        return dataclasses.replace(self, paths=paths, excluded=excluded, **changes)
 
     def to_json(self) -> str:
         """The record as the history keeps it."""
@@ -59,6 +73,6 @@ class Snapshot:
         """The inverse of `to_json`."""
         record = json.loads(text)
         record["schema"] = StructType.fromJson(record["schema"])
-        record["layout"] = Layout(**record["layout"])
+        record["layout"] = Layout.from_dict(record["layout"])
         record["created_at"] = datetime.fromisoformat(record["created_at"])
         return cls(**record)

@@ -1,9 +1,9 @@
 """Parquet tables whose earlier versions stay readable.
 
 A write puts its rows in a folder of its own and then records, in one small JSON file, which
-folders and files make up the table. Readers go by those records, so they never see a write that
-stopped halfway, and versions share every file that did not change. No data file is ever altered
-or deleted. A table has one writer at a time; a second one finds its version number taken.
+folders make up the table. Readers go by those records, so they never see a write that stopped
+halfway, and versions share every folder that did not change. No data file is ever altered or
+deleted. A table has one writer at a time; a second one finds its version number taken.
 
     <location>/write_id=000001-5f3a.../country=XAR/year=2025/month=11/part-....parquet
     <location>/history/000001.json
@@ -12,14 +12,13 @@ or deleted. A table has one writer at a time; a second one finds its version num
 import bisect
 import dataclasses
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import filterfalse
-from pathlib import PurePosixPath
+from itertools import filterfalse, groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +26,10 @@ from gleanery.functions.times import in_utc
 from gleanery.operators.columns import conform
 from gleanery.sources.files import Folder, join_path
 from gleanery.sources.parquet import Layout, group_by_folder, read_parquet, write_parquet
-from gleanery.sources.snapshot import Notes, Snapshot
+from gleanery.sources.snapshot import WRITE_KEY, Notes, Snapshot, is_own, write_of
 
-WRITE_KEY = "write_id"
 HISTORY = "history"
-_FILE = "_file"
+_FOLDER = "_folder"
 _EXPIRED = "expired"
 _HISTORY_SCHEMA = """snapshot_id bigint, created_at timestamp, parent_snapshot_id bigint,
     operation string, rows_written bigint, progress map<string, string>,
@@ -47,7 +45,7 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Opened(NamedTuple):
-    """A draft that some files were taken out of, and their rows.
+    """A draft that some folders were taken out of, and their rows.
 
     Attributes:
         arranged: the rows can be written back as they are read, without a shuffle.
@@ -63,14 +61,21 @@ def new_write_id(snapshot_id: int) -> str:
     return f"{snapshot_id:06d}-{uuid.uuid4().hex[:16]}"
 
 
-def _is_own(path: str) -> bool:
-    return path.startswith(f"{WRITE_KEY}=")
-
-
 def _record_name(snapshot_id: int) -> str:
     return f"{snapshot_id:06d}.json"
 
 
+def _versions_using(snapshots: Sequence[Snapshot]) -> Column:
+    """The numbers of those `snapshots` that a row's folder is part of."""
+    folder, outermost = F.col(_FOLDER), F.substring_index(_FOLDER, "/", 1)
+    write = F.when(folder.startswith(WRITE_KEY), outermost).otherwise(folder)
+    numbers = [
+        F.when(write.isin([*s.paths]) & ~folder.isin([*s.excluded]), s.snapshot_id)
+        for s in snapshots
+    ]
+    return F.array_compact(F.array(*numbers)).cast("array<bigint>")
+
+
 class TableReader:
     """Read-only access to a versioned table, given nothing but its location."""
 
@@ -133,22 +138,27 @@ class TableReader:
         """The rows of a version, by default the newest, from that version's files only.
 
         Args:
-            alongside: skip the folders that none of these rows belongs in.
+            alongside: skip the folders that, by their columns, none of these rows belongs in.
         """
         snapshot = version if isinstance(version, Snapshot) else self.snapshot(version)
-        return self._scan(snapshot, alongside)
+        rows, reduction = self._scan(snapshot, alongside), snapshot.layout.reduction
+        return reduction.combine(rows).where(reduction.keep) if reduction else rows
 
     def read_written(self, snapshot: Snapshot) -> DataFrame:
         """Only the rows that the write of this version stored, such as an appended batch."""
         return self._scan(snapshot.holding(snapshot.paths[-1:] if snapshot.rows_written else ()))
 
     def read_every_version(self) -> DataFrame:
-        """The rows of all kept versions, each with the `snapshot_id` it was read from."""
-        labelled = [
-            self._scan(s).withColumn("snapshot_id", F.lit(s.snapshot_id).cast("bigint"))
-            for s in self.snapshots() or [self.head()]
-        ]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+        """The stored rows of all kept versions, each with its `snapshot_id`.
+
+        A folder is read once, however many versions share it.
+        """
+        return self._per_version(lambda rows: rows)
+
+    def version_sizes(self) -> DataFrame:
+        """The `snapshot_id` and stored `row_count` of each kept version that has rows."""
+        folders = self._per_version(lambda rows: rows.groupBy(_FOLDER).count())
+        return folders.groupBy("snapshot_id").agg(F.sum("count").alias("row_count"))
 
     def read_all_files(self) -> DataFrame:
         """The rows of every data file in the table's folder: current, replaced or unpublished."""
@@ -156,53 +166,54 @@ class TableReader:
 
     def files(self, snapshot: Snapshot) -> DataFrame:
         """The `path` and the `length` in bytes of each of a version's data files."""
-        paths = [join_path(self.location, p) if _is_own(p) else p for p in snapshot.paths]
+        paths = [join_path(self.location, p) if is_own(p) else p for p in snapshot.paths]
         listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return listing.select("path", "length")
+        folder = F.regexp_extract("path", f"({WRITE_KEY}=.*)/[^/]+$", 1)
+        return listing.where(~folder.isin([*snapshot.excluded])).select("path", "length")
 
     def unused_paths(self) -> list[str]:
         """Data that no kept version needs. It is free to delete while no write is running."""
-        used = {path for snapshot in self.snapshots() for path in snapshot.paths}
-        return [join_path(self.location, p) for p in self._without(self._write_folders(), used)]
+        kept = self.snapshots()
+        unused = {*self._write_folders(), *(folder for s in kept for folder in s.excluded)}
+        for snapshot in kept:
+            paths, excluded = set(snapshot.paths), set(snapshot.excluded)
+            unused = {f for f in unused if write_of(f) not in paths or f in excluded}
+        return [join_path(self.location, folder) for folder in sorted(unused)]
 
     def _load(self, snapshot_id: int) -> Snapshot:
         return Snapshot.from_json(self._history.read_text(_record_name(snapshot_id)))
 
     def _write_folders(self) -> list[str]:
-        return list(filter(_is_own, self._root.names()))
+        return list(filter(is_own, self._root.names()))
 
     def _scan(
-        self, snapshot: Snapshot, alongside: DataFrame | None = None, file_column: str | None = None
+        self, snapshot: Snapshot, alongside: DataFrame | None = None, folder: str | None = None
     ) -> DataFrame:
         rows = read_parquet(
             self.spark,
             self.location,
             snapshot.schema,
             snapshot.layout,
-            below=list(filter(_is_own, snapshot.paths)),
+            below=list(filter(is_own, snapshot.paths)),
             outer_keys=[WRITE_KEY],
             alongside=alongside,
-            file_column=file_column,
+            excluded=snapshot.excluded,
+            folder_column=folder,
         )
-        for path in filterfalse(_is_own, snapshot.paths):
+        for path in filterfalse(is_own, snapshot.paths):
             adopted = self.spark.read.schema(snapshot.schema).parquet(path)
-            label = {file_column: F.lit(path)} if file_column else {}
-            rows = rows.unionByName(adopted.withColumns(label))
+            rows = rows.unionByName(adopted.withColumns({folder: F.lit(path)} if folder else {}))
         return rows
 
-    def _without(self, paths: Iterable[str], dropped: Collection[str]) -> list[str]:
-        """The fewest folders and files that hold everything in `paths` except `dropped`."""
-        opened = {str(parent) for path in dropped for parent in PurePosixPath(path).parents}
-        pending, remaining = list(paths), []
-        while pending:
-            path = pending.pop()
-            if path in dropped:
-                continue
-            if path in opened:
-                pending.extend(f"{path}/{name}" for name in self._root.names(path))
-            else:
-                remaining.append(path)
-        return sorted(remaining)
+    def _per_version(self, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `summarize` makes of each folder, repeated for every version that uses it."""
+        parts = []
+        for _, alike in groupby(self.snapshots() or [self.head()], lambda s: (s.schema, s.layout)):
+            snapshots = list(alike)
+            paths = sorted({path for snapshot in snapshots for path in snapshot.paths})
+            rows = summarize(self._scan(snapshots[0].holding(paths, excluded=()), folder=_FOLDER))
+            parts.append(rows.withColumn("snapshot_id", F.explode(_versions_using(snapshots))))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).drop(_FOLDER)
 
 
 class VersionedTable(TableReader):
@@ -232,7 +243,7 @@ class VersionedTable(TableReader):
     def emptied(self, base: Snapshot, schema: StructType) -> Snapshot:
         """The start of a full replacement of `base` by rows that have `schema`."""
         layout = self._layout or base.layout
-        return base.successor("replace", schema=self._schema or schema, layout=layout, paths=())
+        return base.successor("replace", schema=self._schema or schema, layout=layout).holding(())
 
     def take_out(
         self,
@@ -240,18 +251,31 @@ class VersionedTable(TableReader):
         affected: Callable[[DataFrame], DataFrame],
         alongside: DataFrame | None = None,
     ) -> Opened:
-        """Take the files that hold affected rows out of `draft`, to write them anew.
+        """Take the folders that hold affected rows out of `draft`, to write them anew.
+
+        An adopted table counts as one folder. So does one whose rows are reduced on reading.
 
         Args:
             affected: selects the stored rows that will change, keeping their columns.
             alongside: look for affected rows only in the folders that these rows belong in.
         """
-        found = affected(self._scan(draft, alongside, _FILE)).select(_FILE).distinct()
-        untouched = self._without(draft.paths, {file for (file,) in found.collect()})
-        touched = self._without(draft.paths, set(untouched))
+        if draft.layout.reduction:
+            return Opened(draft.holding(()), self.read(draft), False)
+
+        def folders_of(rows: DataFrame) -> set[str]:
+            return {folder for (folder,) in rows.select(_FOLDER).distinct().collect()}
+
+        touched = folders_of(affected(self._scan(draft, alongside, _FOLDER)))
+        writes = sorted(set(map(write_of, touched)))
+        rows = self._scan(draft.holding(writes), folder=_FOLDER)
+        is_touched = F.col(_FOLDER).isin([*touched])
+        spared = folders_of(rows.where(~is_touched)) if touched.difference(writes) else ()
+        emptied = set(writes).difference(map(write_of, spared))
+        remaining = [path for path in draft.paths if path not in emptied]
         # An order spans all files of a folder, so it has to be made again.
-        arranged = all(map(_is_own, touched)) and not draft.layout.descending
-        return Opened(draft.holding(untouched), self._scan(draft.holding(touched)), arranged)
+        arranged = all(map(is_own, writes)) and not draft.layout.descending
+        rest = draft.holding(remaining, excluded=sorted(touched.union(draft.excluded)))
+        return Opened(rest, rows.where(is_touched).drop(_FOLDER), arranged)
 
     def stage(
         self, draft: Snapshot, rows: DataFrame | None = None, *, copied: DataFrame | None = None
@@ -293,7 +317,7 @@ class VersionedTable(TableReader):
 
     def clear(self, **publishing) -> Snapshot:
         """Publish a version without any rows."""
-        return self.publish(self.head().successor("delete", paths=()), **publishing)
+        return self.publish(self.head().successor("delete").holding(()), **publishing)
 
     def adopt(self, location: str, **publishing) -> Snapshot:
         """Publish existing Parquet as the whole table, where it lies, without copying it.
@@ -308,13 +332,15 @@ class VersionedTable(TableReader):
         """Publish a version that shares the stored files and adds `rows`."""
         return self.publish(self.stage(self.head().successor("append"), rows), **publishing)
 
-    def compact(self, **publishing) -> Snapshot:
-        """Publish the same rows, with the files that do not even fill a row group merged."""
-        draft = self.head().successor("compact")
-        is_small = F.col("count") < draft.layout.row_group_rows
-        opened = self.take_out(draft, lambda rows: rows.groupBy(_FILE).count().where(is_small))
-        rows = opened.rows if draft.layout.folders else opened.rows.hint("rebalance")
-        return self.publish(self.stage(opened.draft, rows), **publishing)
+    def compact(self, after: int = 0, **publishing) -> Snapshot:
+        """Publish the same rows, with all that was written since version `after` as one write."""
+        draft, first = self.head().successor("compact"), f"{WRITE_KEY}={after + 1:06d}"
+        recent = [path for path in draft.paths if is_own(path) and path >= first]
+        rows, layout = self._scan(draft.holding(recent)), draft.layout
+        rows = layout.reduction.combine(rows) if layout.reduction else rows
+        older = draft.holding([path for path in draft.paths if path not in recent])
+        staged = self.stage(older, rows if layout.folders else rows.hint("rebalance"))
+        return self.publish(staged, **publishing)
 
     def restore(self, snapshot_id: int, **publishing) -> Snapshot:
         """Make an earlier version current again, as a new version that copies no data."""

@@ -1,13 +1,16 @@
 """One web request per table row, sent from the executors."""
 
+import email.utils
 import http.client
+import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.operators.columns import computed_once
+from gleanery.workspace import checkpointed, counting
 
 PARAMS = "params"
 _ANSWER_COLUMNS = "fetched_at timestamp, status int, body string"
@@ -34,10 +38,11 @@ class Request(NamedTuple):
 
 
 class Answer(NamedTuple):
-    """What an endpoint said. Both parts are None if it could not be reached."""
+    """What an endpoint said. Status and body are None if it could not be reached."""
 
     status: int | None
     body: str | None
+    retry_after_seconds: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -47,9 +52,11 @@ class FetchPolicy:
     Attributes:
         headers: sent with every request.
         rate_limit: the most requests per second over all tasks, repeated tries included.
-        tasks: how many tasks share the requests; by default, one per core of the cluster.
+        tasks: how many tasks share the requests at least; by default, one per core of the cluster.
+        task_requests: the most requests of one task, and so the most that a lost one repeats.
         tries: how often a request is sent while it meets a failure that may pass.
         backoff_seconds: the pause before the second try; each later one waits twice as long.
+            A longer pause is made if the server asks for one in `Retry-After`.
     """
 
     headers: Mapping[str, str] = field(default_factory=lambda: {"Accept": "application/json"})
@@ -57,12 +64,19 @@ class FetchPolicy:
     tasks: int | None = None
     tries: int = 1
     backoff_seconds: float = 1.0
+    task_requests: int = 1000
 
     def __post_init__(self):
         if self.tries < 1 or (self.rate_limit is not None and self.rate_limit <= 0):
             raise ValueError("tries and rate_limit must be positive")
 
 
+def parse_headers(lines: Iterable[str]) -> dict[str, str]:
+    """The default headers, together with those written as `Name: value`."""
+    given = (line.partition(":") for line in lines)
+    return {**FetchPolicy().headers, **{name: value.strip() for name, _, value in given}}
+
+
 class Source(ABC):
     """Something that answers a table of requests."""
 
@@ -79,10 +93,12 @@ class Endpoint(Source):
         """Answer one request. A failure is an answer too, not an exception."""
 
     def answer(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
-        tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        requests, count = counting(checkpointed, requests)
+        tasks = max(policy.tasks or cores, math.ceil(count / policy.task_requests))
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sender = _Sender(self, policy, tasks, TaskContext.get().partitionId())
+            sender = _Sender(self, policy, min(tasks, cores), TaskContext.get().partitionId())
             for batch in batches:
                 for start in range(0, len(batch), _ANSWERS_IN_MEMORY):
                     yield sender.with_answers(batch.slice(start, _ANSWERS_IN_MEMORY))
@@ -91,6 +107,44 @@ class Endpoint(Source):
         return requests.repartition(tasks).mapInArrow(send_all, schema)
 
 
+class _KeptConnections(urllib.request.BaseHandler):
+    """Sends all requests for one host over one connection. Proxied ones are left to `urllib`."""
+
+    handler_order = 400
+
+    def __init__(self):
+        self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def http_open(self, request: urllib.request.Request):
+        if request.host != urllib.parse.urlsplit(request.full_url).netloc:
+            return None
+        kept = self._connections.pop((request.type, request.host), None)
+        kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+        connection = kept or kinds[request.type](request.host, timeout=request.timeout)
+        try:
+            connection.request("GET", request.selector, headers=dict(request.header_items()))
+            reply = connection.getresponse()
+        except (OSError, http.client.HTTPException) as failure:
+            connection.close()
+            # A server may close an idle connection at any time.
+            if kept and not isinstance(failure, TimeoutError):
+                return self.http_open(request)
+            raise
+        self._connections[request.type, request.host] = connection
+        reply.url, reply.msg = request.full_url, reply.reason
+        return reply
+
+    https_open = http_open
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """The pause that a `Retry-After` header asks for, as seconds or as a date."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = email.utils.parsedate_tz(retry_after)
+    return max(email.utils.mktime_tz(date) - time.time(), 0.0) if date else 0.0
+
+
 @dataclass(frozen=True)
 class HttpSource(Endpoint):
     """A live endpoint that is asked with GET."""
@@ -104,14 +158,20 @@ class HttpSource(Endpoint):
         try:
             with self.open(urllib.request.Request(address, headers=dict(request.headers))) as reply:
                 charset = reply.headers.get_content_charset("utf-8")
-                return Answer(reply.status, reply.read().decode(charset, errors="replace"))
+                body = reply.read().decode(charset, errors="replace")
+                pause = _seconds_to_wait(reply.headers.get("Retry-After", ""))
+                return Answer(reply.status, body, pause)
         except (OSError, LookupError, http.client.HTTPException):
             return Answer(None, None)
 
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        return urllib.request.build_opener(_KeptConnections())
+
     def open(self, request: urllib.request.Request):
         """The server's reply, whatever its status. Override it to add a proxy or a signature."""
         try:
-            return urllib.request.urlopen(request, timeout=self.timeout_seconds)
+            return self._opener.open(request, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as refusal:
             return refusal
 
@@ -119,16 +179,16 @@ class HttpSource(Endpoint):
 class _Sender:
     """Sends one task's requests within its share of the rate limit."""
 
-    def __init__(self, endpoint: Endpoint, policy: FetchPolicy, tasks: int, task: int):
+    def __init__(self, endpoint: Endpoint, policy: FetchPolicy, at_once: int, task: int):
         self._endpoint, self._policy = endpoint, policy
         slot = 1 / policy.rate_limit if policy.rate_limit else 0.0
-        self._interval = slot * tasks
+        self._interval = slot * at_once
         # Tasks start one slot apart, so that their first requests do not arrive as a burst.
-        self._next_turn = time.monotonic() + slot * (task + 1)
+        self._next_turn = time.monotonic() + slot * min(task + 1, at_once)
 
     def with_answers(self, requests: pa.RecordBatch) -> pa.RecordBatch:
         times, answers = zip(*map(self._send, requests[PARAMS].to_pylist()))
-        statuses, bodies = zip(*answers)
+        statuses, bodies, _ = zip(*answers)
         return (
             requests.append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
             .append_column("status", pa.array(statuses, pa.int32()))
@@ -136,9 +196,8 @@ class _Sender:
         )
 
     def _send(self, params: list[tuple[str, str]]) -> tuple[int, Answer]:
-        request = Request(self._policy.headers, dict(params))
+        request, backoff = Request(self._policy.headers, dict(params)), 0.0
         for attempt in range(self._policy.tries):
-            backoff = self._policy.backoff_seconds * 2 ** (attempt - 1) if attempt else 0.0
             wait = max(self._next_turn - time.monotonic(), backoff)
             if wait > 0:
                 time.sleep(wait)
@@ -147,6 +206,7 @@ class _Sender:
             answer = self._endpoint.send(request)
             if answer.status not in _PASSING_FAILURES:
                 break
+            backoff = max(self._policy.backoff_seconds * 2**attempt, answer.retry_after_seconds)
         return sent_micros, answer
 
 

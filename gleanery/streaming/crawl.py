@@ -6,78 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gleanery.listings.records import hit_precedence, listing_hits
-from gleanery.operators.answers import HTTP_OK, rejection, with_elements
+from gleanery.listings.records import HIT_PRECEDENCE, assessed_hits
+from gleanery.operators.answers import HTTP_OK
+from gleanery.operators.reduction import Reduction
 from gleanery.plans.dataset import Dataset, Manifest
-from gleanery.plans.refresh import merge, upsert
+from gleanery.plans.refresh import merge
+from gleanery.sources.parquet import Layout
 from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.tables import load
 from gleanery.sources.versioned import VersionedTable
 from gleanery.streaming.replay import replay
 from gleanery.streaming.sink import into_tables
-from gleanery.workspace import temporary_table
 
+_MINUTE = ("country", "window_start")
+_COUNTS = ("requests", "succeeded", "throttled", "timed_out", "other_failures", "body_bytes")
 FOUND_LISTINGS = Manifest(
     dataset_id="found_listings",
     name="The listings that a running crawl has found",
     fields="""id bigint, response_id bigint, position int, country string, area_name string,
         name string, developer_name string, min_price double, status string, hits bigint""",
     keys=("id",),
+    layout=Layout(reduction=Reduction(["id"], earliest=", ".join(HIT_PRECEDENCE), summed=["hits"])),
 )
 CRAWL_HEALTH = Manifest(
     dataset_id="crawl_health",
     name="A crawl's responses per country and minute",
     fields="""country string, window_start timestamp, requests bigint, succeeded bigint,
         throttled bigint, timed_out bigint, other_failures bigint, body_bytes bigint""",
-    keys=("country", "window_start"),
+    keys=_MINUTE,
+    layout=Layout(reduction=Reduction(_MINUTE, summed=_COUNTS)),
 )
 _HTTP_TOO_MANY_REQUESTS = 429
 
 
-def _best_hits(hits: DataFrame) -> DataFrame:
-    """One row per id: the copy that takes precedence, and the sum of `hits`."""
-    values = [name for name in hits.columns if name not in ("id", "hits")]
-    best = F.min_by(F.struct(*values), F.struct(*hit_precedence()))
-    per_id = hits.groupBy("id").agg(best.alias("_best"), F.sum("hits").alias("hits"))
-    return per_id.select("id", "_best.*", "hits")
-
-
-def _merge_listings(table: VersionedTable, responses: DataFrame, **publishing) -> Snapshot:
-    columns = table.head().schema.names
-    hits = listing_hits(responses, columns).where(F.col("id").isNotNull())
-    with temporary_table(table.spark, hits.withColumn("hits", F.lit(1)).select(columns)) as parsed:
-        return merge(table, parsed, FOUND_LISTINGS.keys, _best_hits, **publishing)
-
+def dedupe_listings(responses: DataFrame, dataset: Dataset) -> DataStreamWriter:
+    """Keep one row per listing id in the dataset, and bad responses in its `quarantine`."""
 
-def _quarantine(table: VersionedTable, responses: DataFrame, **publishing) -> Snapshot:
-    assessed = with_elements(responses).withColumn("reason", rejection()).drop("elements")
-    return table.append(assessed.where(F.col("reason").isNotNull()), **publishing)
+    def merge_listings(table: VersionedTable, hits: DataFrame, **publishing) -> Snapshot:
+        return merge(table, hits.where("id IS NOT NULL").withColumn("hits", F.lit(1)), **publishing)
 
+    def quarantine(table: VersionedTable, hits: DataFrame, **publishing) -> Snapshot:
+        rejected = hits.where("reason IS NOT NULL").withColumn("status", F.col("http_status"))
+        return table.append(rejected.select(*responses.columns, "reason"), **publishing)
 
-def dedupe_listings(responses: DataFrame, dataset: Dataset) -> DataStreamWriter:
-    """Keep one row per listing id in the dataset, and bad responses in its `quarantine`."""
-    updates = {dataset.side_table("quarantine"): _quarantine, dataset.table: _merge_listings}
-    return into_tables(responses, updates)
+    updates = {dataset.side_table("quarantine"): quarantine, dataset.table: merge_listings}
+    return into_tables(assessed_hits(responses, dataset.table.head().schema.names), updates)
 
 
 def watch_crawl(responses: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Keep in `table` the outcomes of each country's requests, minute by minute.
 
-    There is no watermark, so a late response still counts in its minute. The state is one row per
-    country and minute, whatever the number of responses.
+    Each batch's counts are added to those in the table. The stream keeps no state and needs no
+    watermark, so a late response still counts in its minute.
     """
-    status = F.col("status")
-    minutes = responses.groupBy("country", F.window("fetched_at", "1 minute")).agg(
-        F.count("*").alias("requests"),
-        F.count_if(status == HTTP_OK).alias("succeeded"),
-        F.count_if(status == _HTTP_TOO_MANY_REQUESTS).alias("throttled"),
-        F.count_if(status.isNull()).alias("timed_out"),
-        F.count_if(~status.isin(HTTP_OK, _HTTP_TOO_MANY_REQUESTS)).alias("other_failures"),
-        F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
+    status, micros = F.col("status"), F.unix_micros("fetched_at")
+    counts = [
+        F.lit(1),
+        status == HTTP_OK,
+        status == _HTTP_TOO_MANY_REQUESTS,
+        status.isNull(),
+        ~status.isin(HTTP_OK, _HTTP_TOO_MANY_REQUESTS),
+        F.octet_length("body"),
+    ]
+    outcomes = responses.select(
+        "country",
+        F.timestamp_micros(micros - F.pmod(micros, F.lit(60_000_000))).alias("window_start"),
+        *[F.coalesce(n.cast("bigint"), F.lit(0)).alias(name) for n, name in zip(counts, _COUNTS)],
     )
-    changed = minutes.withColumn("window_start", F.col("window.start")).drop("window")
-    replace_minutes = partial(upsert, keys=CRAWL_HEALTH.keys)
-    return into_tables(changed, {table: replace_minutes}, stateful=True).outputMode("update")
+    return into_tables(outcomes, {table: merge})
 
 
 def stream_listings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

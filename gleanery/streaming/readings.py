@@ -1,7 +1,7 @@
 """The weather feed as a stream.
 
 Neither job keeps streaming state or a watermark. The table itself remembers what has arrived,
-so no reading is too late, and a batch is compared only with the months that it falls in.
+so no reading is too late, and a batch writes only its own rows.
 """
 
 from datetime import date
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gleanery.climate.feed import CLIMATE, FIRST_MARK, STATION_DAY, latest_readings, typed_readings
+from gleanery.climate.feed import CLIMATE, FIRST_MARK, STATION_DAY, typed_readings
 from gleanery.functions.rows import all_present
+from gleanery.operators.reduction import Reduction
 from gleanery.plans.dataset import Dataset, Manifest
 from gleanery.plans.refresh import high_water_mark, insert_missing, merge
 from gleanery.sources.parquet import Layout
@@ -26,7 +27,7 @@ CURRENT_READINGS = Manifest(
     name="The latest reading of each station and day",
     fields=f"reading_id bigint, {CLIMATE.fields}",
     keys=STATION_DAY,
-    layout=Layout(("year", "month"), derived={"year": "year(date)", "month": "month(date)"}),
+    layout=Layout(reduction=Reduction(STATION_DAY, latest="extracted_at, reading_id")),
 )
 LANDED_READINGS = Manifest(
     dataset_id="landed_readings",
@@ -40,8 +41,7 @@ LANDED_READINGS = Manifest(
 def upsert_readings(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Keep in `table` the latest successful reading of each station and day."""
     readings = typed_readings(feed).where(all_present(STATION_DAY))
-    keep_latest = partial(merge, keys=STATION_DAY, combine=latest_readings, keys_decide_folder=True)
-    return into_tables(readings.select(*table.head().schema.names), {table: keep_latest})
+    return into_tables(readings.select(*table.head().schema.names), {table: merge})
 
 
 def append_readings(feed: DataFrame, table: VersionedTable, mark: date) -> DataStreamWriter:

@@ -6,43 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gleanery.operators.reduction import Reduction
 from gleanery.plans.dataset import Dataset, Manifest
 from gleanery.plans.refresh import merge
+from gleanery.sources.parquet import Layout
 from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.tables import load
 from gleanery.sources.versioned import VersionedTable
 from gleanery.streaming.replay import replay
 from gleanery.streaming.sink import into_tables
-from gleanery.workspace import temporary_table
 
+_NEWEST = Reduction(["dataset_id"], latest="current_snapshot_id", summed=["snapshots"])
 CURRENT_VERSIONS = Manifest(
     dataset_id="current_versions",
     name="The current version of each dataset",
     fields="""dataset_id string, current_snapshot_id bigint, updated_at timestamp,
         operation string, snapshots bigint, listed boolean, category string""",
     keys=("dataset_id",),
+    layout=Layout(reduction=_NEWEST),
 )
 
 
-def _newest(pointers: DataFrame) -> DataFrame:
-    """One row per dataset: that of its highest snapshot, and the sum of `snapshots`."""
-    values = [name for name in pointers.columns if name not in ("dataset_id", "snapshots")]
-    per_dataset = pointers.groupBy("dataset_id").agg(
-        F.max_by(F.struct(*values), "current_snapshot_id").alias("_newest"),
-        F.sum("snapshots").alias("snapshots"),
-    )
-    return per_dataset.select("dataset_id", "_newest.*", "snapshots")
-
-
 def follow_writes(log: DataFrame, registry: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Keep in `table` each dataset's highest announced snapshot, with its registry category."""
     entries = registry.selectExpr("id AS dataset_id", "true AS listed", "category")
 
     def point(target: VersionedTable, batch: DataFrame, **publishing) -> Snapshot:
         # Reducing first leaves one row per dataset, so the join has no hot key.
-        pointers = _newest(batch).join(entries, "dataset_id", "left").fillna(False, ["listed"])
-        with temporary_table(target.spark, pointers) as stored:
-            return merge(target, stored, CURRENT_VERSIONS.keys, _newest, **publishing)
+        pointers = _NEWEST.combine(batch).join(entries, "dataset_id", "left")
+        return merge(target, pointers.fillna(False, ["listed"]), **publishing)
 
     announced = log.select(
         "dataset_id",

@@ -16,25 +16,21 @@ from gleanery.workspace import temporary_table
 Update = Callable[..., Snapshot]
 # Every batch leaves small files. They are merged after this many versions.
 COMPACT_EVERY = 100
+_COMPACTED = "compacted in version"
 
 
-def into_tables(
-    stream: DataFrame, updates: Mapping[VersionedTable, Update], *, stateful: bool = False
-) -> DataStreamWriter:
+def into_tables(stream: DataFrame, updates: Mapping[VersionedTable, Update]) -> DataStreamWriter:
     """A writer that hands every batch to each table's update.
 
     After a stop, Spark repeats the batch that was under way. A batch's number is published in the
     same version as its rows, so each table knows whether it has had that batch and can skip it.
-
-    Args:
-        stateful: the stream keeps state, which advances only if each batch is computed once and
-            in full, even one that is skipped. The batch is then stored before it is handed on.
+    A batch for several tables is stored first, so that it is computed once.
     """
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         loader = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        with temporary_table(spark, batch) if stateful else nullcontext(batch) as rows:
+        with temporary_table(spark, batch) if len(updates) > 1 else nullcontext(batch) as rows:
             due = [
                 partial(update, table, rows, progress={loader: batch_id})
                 for table, update in updates.items()
@@ -42,7 +38,9 @@ def into_tables(
             ]
             concurrently(spark, *due)
         for table in updates:
-            if table.last_id() % COMPACT_EVERY == 0:
-                table.compact()
+            head = table.head()
+            compacted = head.progress.get(_COMPACTED, 0)
+            if head.snapshot_id - compacted >= COMPACT_EVERY:
+                table.compact(compacted, progress={_COMPACTED: head.snapshot_id + 1})
 
     return stream.writeStream.foreachBatch(apply)

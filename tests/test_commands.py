@@ -15,6 +15,7 @@ dataset_id = "buoys"
 name = "Buoys"
 fields = "extracted_at timestamp, id int, day date, latitude double, longitude double"
 keys = ["id"]
+tags = ["Sea", "drift"]
 retention_snapshots = 1
 freshness_hours = 24
 expected_records = 100
@@ -116,6 +117,7 @@ def test_an_audit_reports_what_the_manifest_rules_out(publish_buoys, result_of,
     assert rows_of(report.drop("dataset_id")) == [
         ("absent_columns", 1, 0, False),
         ("age_hours", 12, 24, True),
+        ("mistyped_columns", 0, 0, True),
         ("null_keys", 0, 0, True),
         ("outside_coverage", 1, 0, False),
         ("records", 4, 100, False),
@@ -148,3 +150,18 @@ def test_searching_agrees_with_the_ready_made_jobs(result_of, medium_dir):
     by_facet = result_of("job", "registry_facet_filter", medium_dir).where("facet = 'category'")
     listed = result_of("search", registry, "--category", "climate")
     assert rows_of(listed) == rows_of(by_facet.drop("facet")) != []
+
+
+def test_a_registered_dataset_is_found_by_its_tag(publish_buoys, result_of, tmp_path):
+    recipe, index = publish_buoys("append"), tmp_path / "index"
+    entered = [rows_of(result_of("register", recipe, tmp_path, index)) for _ in range(2)]
+    assert entered[0] == entered[1]
+    assert rows_of(result_of("search", index, "sea").select("id", "in_tags")) == [("buoys", True)]
+
+
+def test_a_wrapped_registry_is_searched(result_of, tmp_path):
+    entry = {"id": "a1", "name": "Tides", "description": None, "tags": ["sea"]}
+    registry = tmp_path / "registry.json"
+    registry.write_text(json.dumps({"version": 1, "entries": [entry]}, indent=1))
+    found = result_of("search", registry, "tide", "--records-path", "entries")
+    assert rows_of(found.select("id")) == [("a1",)]

@@ -1,28 +1,27 @@
 """Sending requests and crawling. The endpoints are made up, and nothing leaves the machine."""
 
+import http.client
 import io
 import json
 import time
-import urllib.error
-import urllib.request
-import urllib.response
 import uuid
 from dataclasses import dataclass, replace
-from email.message import Message
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from gleanery.cli import main
-from gleanery.listings.crawl import Crawl, live_api_crawl
+from gleanery.listings.crawl import Crawl, listings_crawl_publish, live_api_crawl
 from gleanery.listings.records import LISTINGS
 from gleanery.listings.requests import BOX_PARAMETERS, tile_fetch_landing
+from gleanery.operators.answers import answer_elements
 from gleanery.plans.dataset import Dataset, TooFewRecords
 from gleanery.sources.json_files import SourceUnavailable, read_json_answer
 from gleanery.sources.tables import RUN_TIME, SCHEMAS
 from gleanery.sources.web import Answer, Endpoint, FetchPolicy, HttpSource, Request, Source, fetch
-from tests.support import frame, in_order, rows_of, run_sql, write_tables
+from tests.support import frame, in_order, rows_of, write_tables
 
 
 def area(name, west, east):
@@ -91,6 +90,26 @@ def test_an_outage_does_not_empty_the_table(spark, tmp_path):
     with pytest.raises(TooFewRecords):
         run_crawl(spark, tmp_path, Answer(500, None))
     assert (crawl.dataset.table.last_id(), crawl.dataset.table.read().count()) == (1, 3)
+    assert rows_of(crawl.quarantine.read().select("search", "status")) == [("areas", 500)]
+
+
+def test_a_live_crawl_is_seeded_by_one_request_per_box(spark, tmp_path, monkeypatch):
+    shapeless = {"id": 9, "geometry": {"type": "Point", "coordinates": ["east", 1]}}
+    found = json.dumps([shapeless, *json.loads(AREAS)])
+    areas = Scripted(tmp_path / "areas", {"9.0": Answer(200, found)})
+    tiles = Scripted(tmp_path / "tiles", dict.fromkeys(TILES, Answer(200, json.dumps([shapeless]))))
+    monkeypatch.setattr("gleanery.listings.crawl.HttpSource", {"areas": areas, "tiles": tiles}.get)
+    data_dir = write_tables(tmp_path, coverage_boxes=[*COVERAGE, ("XBE", 0, 60, 0, 60)])
+    urls = {"areas_url": "areas", "tiles_url": "tiles"}
+    tally = live_api_crawl(spark, data_dir, tmp_path, **urls, headers=["client: test"])
+    assert rows_of(tally) == [("XAR", 1, 1, 4, 4, 1), ("XBE", 1, 0, 0, 0, 0)]
+    assert [headers["client"] for _, headers, _ in areas.requests()] == ["test"] * 2
+    quarantined = Crawl(Dataset(spark, LISTINGS, tmp_path)).quarantine.read()
+    assert rows_of(quarantined.groupBy("search", "reason").count()) == [
+        ("areas", "failed_status", 1),
+        ("areas", "unreadable_geometry", 1),
+        ("tiles", "unreadable_geometry", 4),
+    ]
 
 
 def test_retention_frees_the_answers_of_old_crawls(spark, tmp_path):
@@ -145,26 +164,65 @@ def test_tasks_share_the_rate_limit_and_repeat_passing_failures(spark, tmp_path)
     assert times[-1] - times[0] >= (21 - 4) / 20
 
 
-def test_http_requests_and_replies(monkeypatch):
-    sent, headers = [], Message()
-    headers["Content-Type"] = "application/json; charset=latin-1"
+def test_requests_share_a_connection_and_replies_become_answers(monkeypatch):
+    sent, connections = [], []
     replies = [
-        urllib.response.addinfourl(io.BytesIO(b'["\xe9"]'), headers, "", 200),
-        urllib.error.HTTPError("", 503, "", headers, io.BytesIO(b"busy")),
+        b'200 OK\r\nContent-Type: application/json; charset=latin-1\r\n\r\n["\xe9"]',
+        b"503 Busy\r\nRetry-After: 7\r\n\r\nbusy",
+        http.client.RemoteDisconnected(),
         TimeoutError(),
     ]
 
-    def urlopen(request, timeout):
-        sent.append((request.full_url, request.get_header("Accept"), timeout))
-        if isinstance(reply := replies.pop(0), Exception):
-            raise reply
-        return reply
+    class Connection(http.client.HTTPSConnection):
+        def __init__(self, host, timeout):
+            connections.append((host, timeout))
+
+        def request(self, method, address, headers):
+            sent.append((method, address, headers["Accept"]))
+
+        def getresponse(self):
+            if isinstance(content := replies.pop(0), Exception):
+                raise content
+            wire = SimpleNamespace(makefile=lambda _: io.BytesIO(b"HTTP/1.1 " + content))
+            reply = http.client.HTTPResponse(wire)
+            reply.begin()
+            return reply
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+        def close(self):
+            pass
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    monkeypatch.setenv("no_proxy", "*")
     source = HttpSource("https://api.invalid/search?v=1", 5)
     request = Request({"Accept": "application/json"}, {"topLeft[lat]": "0.5", "absent": None})
-    assert [source.send(request) for _ in range(3)] == [(200, '["é"]'), (503, "busy"), (None, None)]
-    assert sent[0] == ("https://api.invalid/search?v=1&topLeft%5Blat%5D=0.5", "application/json", 5)
+    answers = [source.send(request) for _ in range(3)]
+    assert answers == [Answer(200, '["é"]'), Answer(503, "busy", 7), Answer(None, None)]
+    assert sent == [("GET", "/search?v=1&topLeft%5Blat%5D=0.5", "application/json")] * 4
+    assert connections == [("api.invalid", 5)] * 2
+
+
+def test_tasks_are_bounded_and_wait_as_long_as_the_server_asks(spark, tmp_path):
+    endpoint = Scripted(tmp_path, {"0": Answer(429, None, retry_after_seconds=0.5)})
+    policy = FetchPolicy(tasks=1, task_requests=3, tries=2, backoff_seconds=0)
+    rows = spark.range(12, numPartitions=1)
+    answers = fetch(rows, endpoint, {"topLeft[long]": F.col("id")}, policy)
+    assert rows_of(answers.groupBy(F.spark_partition_id()).count().select("count")) == [(3,)] * 4
+    first, second = (at for at, _, params in endpoint.requests() if params["topLeft[long]"] == "0")
+    assert second - first >= 0.5
+
+
+def test_a_repeated_member_spoils_no_body_in_any_session(spark):
+    body = '[{"id":1},{"id":2,"name":"a","name":"b"}]'
+    responses = frame(spark.newSession(), "status int, body string", [(200, body)])
+    elements = answer_elements(responses, "struct<id: int, name: string>")
+    assert rows_of(elements.select("element.*")) == [(1, None), (2, "b")]
+
+
+def test_a_body_beyond_the_parser_is_named_instead_of_being_called_malformed(spark):
+    body = F.concat(F.lit('[1,"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"]'))
+    columns = {"response_id": F.lit(77), "status": F.lit(200), "body": body}
+    with pytest.raises(Exception, match="response 77 is valid JSON"):
+        answer_elements(spark.range(21_000_000, 21_000_001).withColumns(columns)).count()
 
 
 def test_records_from_a_single_request(spark, tmp_path):
@@ -203,10 +261,9 @@ def test_a_replayed_crawl_counts_requests_and_listings(spark, tmp_path):
         tile_responses=[(1, "XAR", "Beta", 10, 20.02, 10.03, 20, RUN_TIME, *TILES["10.0"])],
     )
     counts = rows_of(live_api_crawl(spark, data_dir))
-    assert counts == [("XAR", 2, 1, 4, 1, 3), ("XBE", 1, 0, 0, 0, 0)]
+    assert counts == [("XAR", 1, 1, 4, 1, 3), ("XBE", 1, 0, 0, 0, 0)]
 
 
-def test_a_replayed_crawl_finds_most_of_the_sample_listings(spark, small_dir):
-    (found,) = live_api_crawl(spark, small_dir).agg(F.sum("listings")).first()
-    published = run_sql("SELECT DISTINCT id FROM listing_history WHERE month = 8", small_dir)
-    assert found > len(published) / 2
+def test_a_crawl_from_the_coverage_boxes_finds_all_recorded_listings(spark, medium_dir):
+    tally = live_api_crawl(spark, medium_dir).agg(F.max("area_requests"), F.sum("listings"))
+    assert rows_of(tally) == [(1, listings_crawl_publish(spark, medium_dir).count())]

@@ -3,7 +3,6 @@
 import json
 import struct
 from collections import defaultdict
-from pathlib import Path
 
 import pyarrow.dataset
 import pyarrow.parquet as pq
@@ -12,11 +11,18 @@ from pyspark.sql import functions as F
 
 from gleanery.catalog.index import registry_index_publish
 from gleanery.countries.extract import countries_extract_publish
-from gleanery.listings.exports import listings_geoparquet_export, listings_partitioned_write
-from gleanery.sources.exports import current_export, new_export
+from gleanery.listings.exports import (
+    listings_geoparquet_export,
+    listings_partitioned_write,
+    listings_spatial_publish,
+)
+from gleanery.listings.sql import HITS
+from gleanery.plans.reader import export_geoparquet, open_dataset
+from gleanery.sources.arrow_files import ArrowFiles
+from gleanery.sources.exports import new_export
 from gleanery.sources.geoparquet import write_geoparquet
 from gleanery.sources.parquet import write_parquet
-from tests.support import data_files, frame, in_order, rows_of
+from tests.support import data_files, frame, in_order, rows_of, run_sql
 
 
 def packed(geojson: str | None) -> tuple:
@@ -62,7 +68,7 @@ def test_geoparquet_holds_every_shape_exactly(spark, data_dir, history, tmp_path
     exported = listings_geoparquet_export(spark, data_dir, str(tmp_path))
     expected = {(row["extracted_at"], row["id"], *packed(row["geometry"])) for row in history}
     assert rows_of(exported) == in_order(expected)
-    files = data_files(current_export(spark, tmp_path))
+    files = data_files(str(tmp_path))
     assert sum(pq.read_metadata(file).num_rows for file in files) == len(expected)
     for file in map(pq.ParquetFile, files):
         geo = json.loads(file.schema_arrow.metadata[b"geo"])
@@ -73,6 +79,31 @@ def test_geoparquet_holds_every_shape_exactly(spark, data_dir, history, tmp_path
         assert stored.column_names == [*history[0], "bbox"]
 
 
+def test_the_crawl_is_published_and_exported_with_binary_geometries(spark, data_dir, tmp_path):
+    winners = f"""
+        SELECT id, country, area_name, coalesce(e->>'geometry',
+            json_object('type', 'Point', 'coordinates', [longitude, latitude])::VARCHAR)
+        FROM {HITS} QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY area_name NULLS LAST, response_id, position) = 1"""
+    expected = [(*row[:3], *packed(row[3])[:2]) for row in rows_of(run_sql(winners, data_dir))]
+    location = str(tmp_path / "map")
+    assert rows_of(listings_spatial_publish(spark, data_dir, tmp_path, location)) == expected
+
+    published = open_dataset(spark, tmp_path, "spatial_listings")
+    assert (len(published.columns), dict(published.dtypes)["geometry"]) == (16, "binary")
+    export_geoparquet(spark, tmp_path, "spatial_listings@20251101", location)
+    assert rows_of(pq.read_table(location)) == rows_of(published)
+
+
+def test_tasks_reach_the_object_store_of_the_session(spark, settings):
+    # These credentials are made up for the test.
+    settings({"fs.s3a.endpoint": "store.invalid", "fs.s3a.path.style.access": "true"})
+    settings({"fs.s3a.access.key": "general", "fs.s3a.bucket.maps.access.key": "own"})
+    options = ArrowFiles.of(spark).s3_options("maps")
+    assert options.items() >= {"endpoint_override": "store.invalid", "access_key": "own"}.items()
+    assert not options["force_virtual_addressing"]
+
+
 def test_broken_shapes_are_exported_as_null(spark, tmp_path):
     # Corrupted on purpose, for the test.
     coordinates = ["[1]", "[1,null]", '["1","2"]', "[[1,2]]", "[[[1,2],null]]", "[null]", "[1,2"]
@@ -101,8 +132,10 @@ def test_a_repeated_export_replaces_the_folders(spark, data_dir, history, tmp_pa
         assert (folder.row_count, folder.files) == (len(rows), 1)
         assert folder.listings == len({row["id"] for row in rows} - {None})
         assert folder.min_price_sum == (pytest.approx(sum(prices)) if prices else None)
-    plain = pyarrow.dataset.dataset(current_export(spark, tmp_path), partitioning="hive")
+    plain = pyarrow.dataset.dataset(tmp_path, partitioning="hive")
     assert (plain.count_rows(), set(plain.schema.names)) == (len(history), set(history[0]))
+    assert spark.read.parquet(str(tmp_path)).count() == len(history)
+    assert len(data_files(str(tmp_path))) == len(folders)
 
 
 def test_files_are_zstd_with_bounded_row_groups(spark, tmp_path):
@@ -113,13 +146,20 @@ def test_files_are_zstd_with_bounded_row_groups(spark, tmp_path):
     assert groups[0].column(0).compression == "ZSTD"
 
 
-def test_an_unfinished_export_is_not_the_current_one(spark, tmp_path):
+def test_an_unfinished_export_leaves_the_earlier_one(spark, tmp_path):
     with new_export(spark, tmp_path) as finished:
         write_parquet(spark.range(1), finished)
     with pytest.raises(InterruptedError), new_export(spark, tmp_path) as unfinished:
-        write_parquet(spark.range(1), unfinished)
+        write_parquet(spark.range(5), unfinished)
         raise InterruptedError
-    assert current_export(spark, tmp_path) == finished
+    assert rows_of(pq.read_table(tmp_path)) == [(0,)]
+
+
+def test_a_folder_with_other_content_is_refused(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError), new_export(spark, tmp_path):
+        pass
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_countries_are_stored_largest_first_across_files(spark, medium_dir, tmp_path, settings):
@@ -136,7 +176,7 @@ def test_the_index_is_nested_json_with_totals(spark, small_dir, tmp_path):
     registry_index_publish(spark, small_dir, str(tmp_path))
 
     def records(name):
-        files = Path(current_export(spark, tmp_path), name).glob("*.json")
+        files = (tmp_path / name).glob("*.json")
         return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
     datasets = records("datasets")

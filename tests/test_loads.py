@@ -18,8 +18,8 @@ from gleanery.listings.records import LISTINGS
 from gleanery.listings.refresh import listings_monthly_refresh, refresh_strictly
 from gleanery.operators.runs import change_feed
 from gleanery.plans.bulk import TableFamily, publish_runs
-from gleanery.plans.dataset import Dataset
-from gleanery.plans.replica import apply_changes, sync_replica
+from gleanery.plans.dataset import Dataset, TooFewRecords
+from gleanery.plans.replica import apply_changes, replica_table, sync_replica
 from gleanery.sources.tables import RUN_TIME, SCHEMAS, load
 from gleanery.sources.versioned import VersionedTable
 from tests.support import data_files, frame, rows_of, utc, write_tables
@@ -70,6 +70,13 @@ def test_last_month_stays_readable_after_a_refresh(spark, awkward_dir, tmp_path)
     assert listings_monthly_refresh(spark, awkward_dir, tmp_path).isEmpty()
 
 
+def test_an_outage_leaves_last_month_current(spark, awkward_rows, tmp_path):
+    data_dir = write_tables(tmp_path, listing_history=awkward_rows["listing_history"])
+    with pytest.raises(TooFewRecords):
+        listings_monthly_refresh(spark, data_dir, tmp_path)
+    assert Dataset(spark, LISTINGS, tmp_path).table.last_id() == 1
+
+
 def test_only_new_runs_are_published(spark, awkward_dir, tmp_path):
     history = load(spark, awkward_dir, "listing_history")
     table = VersionedTable(spark, tmp_path)
@@ -99,14 +106,14 @@ def test_one_country_fails_a_strict_refresh_alone(spark, tmp_path, caplog):
 
 
 def test_a_replica_ends_alike_by_single_steps_and_by_catching_up(spark, awkward_dir, tmp_path):
-    fields = "id bigint, status string, inserted_at timestamp, changed_at timestamp"
+    fields = "id bigint, status string"
     changes = change_feed(load(spark, awkward_dir, "listing_history"), ["id"], ["status"])
-    stepwise, at_once = (VersionedTable(spark, tmp_path / name, fields) for name in "ab")
+    stepwise, at_once = (replica_table(spark, tmp_path / name, fields, ["id"]) for name in "ab")
     for run in (1, 2, 3, 3):
-        sync_replica(stepwise, changes, ["id"], run)
-    expected = rows_of(at_once.read(sync_replica(at_once, changes, ["id"], 3)))
+        sync_replica(stepwise, changes, run)
+    expected = rows_of(at_once.read(sync_replica(at_once, changes, 3)))
     assert (stepwise.last_id(), rows_of(stepwise.read())) == (3, expected)
-    apply_changes(stepwise, changes.where("run = 3"), ["id"])
+    apply_changes(stepwise, changes.where("run = 3"))
     assert rows_of(stepwise.read()) == expected
 
 

@@ -15,7 +15,12 @@ from gleanery.workspace import checkpointed, shared_folder, temporary_table
 from tests.support import final_plan, recorded_plans
 
 JOBS = ready_made_jobs()
-NEED_PYTHON = ("listings_geoparquet_export", "overlapping_area_groups")
+NEED_PYTHON = (
+    "listings_geoparquet_export",
+    "listings_spatial_publish",
+    "overlapping_area_groups",
+    "published_dataset_audit",
+)
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
@@ -76,11 +81,25 @@ def test_reports_come_largest_first_from_many_tasks(spark, medium_dir, settings,
     assert values == sorted(values, reverse=True)
 
 
-@pytest.mark.parametrize("name", ["area_bounds", "crawl_quarantine_list", "listing_schema_check"])
+@pytest.mark.parametrize("name", ["area_bounds", "crawl_loss_report", "listing_schema_check"])
 def test_a_body_is_parsed_once(spark, small_dir, name):
     assert final_plan(JOBS[name](spark, small_dir)).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("name", ["listings_crawl_publish", "crawl_quarantine_list"])
+def test_listings_and_their_problems_come_from_one_parse(spark, small_dir, name):
+    with recorded_plans(spark) as plans:
+        JOBS[name](spark, small_dir).collect()
+    executed = "".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+    assert len(re.findall("parseJson.*min_price", executed)) == 1
+
+
+def test_listings_without_a_position_are_not_joined(spark, small_dir):
+    plan = final_plan(JOBS["listings_area_reassign"](spark, small_dir))
+    joined, bypassing = plan.rsplit("Filter", 1)
+    assert "Join" in joined and re.match(r" \(isnull\(longitude\S* OR isnull\(latitude", bypassing)
+
+
 def test_copies_are_dropped_before_the_shuffle(skewed):
     after, before = final_plan(first_per_key(skewed, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in before and "WindowGroupLimit" in after

@@ -84,4 +84,19 @@ def test_a_stream_merges_its_small_files(spark, awkward_dir, tmp_path, monkeypat
     assert merged.files(merged.head()).count() == folders
     assert scattered.files(scattered.head()).count() > folders
     assert rows_of(merged.read()) == rows_of(scattered.read())
-    assert merged.head().progress == merged.snapshot(3).progress
+    assert merged.head().progress.items() >= merged.snapshot(3).progress.items()
+
+
+@pytest.mark.parametrize("stream", [STREAMS[1], STREAMS[2]], ids=lambda s: s[0].dataset_id)
+def test_ten_batches_write_little_more_than_they_hold(spark, small_dir, tmp_path, stream):
+    manifest, source, writer = stream
+    rows, dataset = load(spark, small_dir, source), Dataset(spark, manifest, tmp_path)
+    rows.repartition(10).write.parquet(str(tmp_path / "inbox"))
+    arriving = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+    job = writer(arriving.parquet(str(tmp_path / "inbox")), dataset, None)
+    query = job.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    versions = dataset.table.snapshots()
+    assert len(versions) == 10 and not query.lastProgress["stateOperators"]
+    assert sum(version.rows_written for version in versions) <= 2 * rows.count()
+    assert len(versions[-1].paths) < 10

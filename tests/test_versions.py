@@ -1,13 +1,14 @@
 """Versioned tables and the ways to refresh them."""
 
+import re
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import BROADCAST_SETTING, BatchKeys
+from gleanery.operators.reduction import Reduction
 from gleanery.plans.reader import open_dataset, query_dataset
 from gleanery.plans.refresh import (
     append_after_mark,
@@ -17,10 +18,10 @@ from gleanery.plans.refresh import (
     replace_where,
     upsert,
 )
-from gleanery.sources.parquet import Layout
+from gleanery.sources.parquet import Layout, key_bucket
 from gleanery.sources.versioned import ConcurrentWrite, TableReader, VersionedTable, VersionNotFound
 from tests.odd_tables import COUNTRIES
-from tests.support import data_files, frame, in_order, recorded_plans, rows_of, utc
+from tests.support import data_files, final_plan, frame, in_order, recorded_plans, rows_of, utc
 
 FIELDS = "station string, day int, degrees double"
 FIRST = [("a", 1, 10.0), ("b", 1, 20.0), ("c", 1, None)]
@@ -78,28 +79,48 @@ def test_versions_share_what_did_not_change(table, rows):
     assert {file.parent.name for file in data_files(table.location) - stored} == {"day=2"}
 
 
-def test_a_key_that_changes_often_does_not_drag_the_table_along(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path)
-    table.replace(spark.range(1000, numPartitions=4))
-    rewritten = [upsert(table, spark.range(7, 8), ["id"]).rows_written for _ in range(3)]
-    assert rewritten == [250, 1, 1]
-    assert rows_of(table.read()) == rows_of(table.read(1))
+def test_an_upsert_of_one_key_leaves_the_other_buckets_unwritten(spark, tmp_path, either_join):
+    layout = Layout(["bucket"], {"bucket": key_bucket("id", 8)})
+    table = VersionedTable(spark, tmp_path, layout=layout)
+    table.replace(spark.range(1000))
+    stored = data_files(table.location)
+    with recorded_plans(spark) as plans:
+        versions = [upsert(table, frame(spark, "id int", [(7,)]), ["id"]) for _ in range(3)]
+    (bucket,) = {file.parent.name for file in data_files(table.location) - stored}
+    assert re.search(f"PartitionFilters: .*{bucket}", "".join(plans))
+    assert [(len(s.paths), len(s.excluded)) for s in versions] == [(2, 1)] * 3
 
-    for path in map(Path, table.retain(1)):
-        for file in [path] if path.is_file() else data_files(str(path)):
+    for path in table.retain(1):
+        for file in data_files(path):
             file.write_bytes(b"")
     assert rows_of(table.read()) == [(number,) for number in range(1000)]
 
 
-def test_compaction_leaves_large_files_alone(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path, layout=Layout(row_group_rows=100))
+def test_a_version_record_does_not_grow_with_the_number_of_files(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "5"})
+    table = VersionedTable(spark, tmp_path, layout=Layout(["odd"], {"odd": "id % 2"}))
+    table.replace(spark.range(100))
+    assert ".parquet" not in delete_where(table, F.col("id") == 7).to_json()
+    assert (table.files(table.head()).count(), table.read().count()) == (20, 99)
+
+
+def test_compaction_leaves_earlier_writes_alone(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
     table.replace(spark.range(500, numPartitions=1))
     table.append(spark.range(500, 540, numPartitions=8))
-    compacted = table.compact()
+    compacted = table.compact(after=1)
     assert (compacted.rows_written, table.files(compacted).count()) == (40, 2)
     assert rows_of(table.read()) == rows_of(table.read(2))
 
 
+def test_a_folder_that_versions_share_is_counted_once(table, rows):
+    for day in (2, 3):
+        table.append(rows(("a", day, 0.0), ("a", 1, 0.0)))
+    delete_where(table, F.col("day") == 2)
+    assert rows_of(table.version_sizes()) == [(1, 3), (2, 5), (3, 7), (4, 6)]
+    assert final_plan(table.version_sizes()).count("FileScan") == 1
+
+
 def test_adopted_files_are_shared_until_a_row_of_theirs_changes(spark, tmp_path, rows, either_join):
     outside = str(tmp_path / "plain files")
     rows(*FIRST).write.parquet(outside)
@@ -127,16 +148,21 @@ def test_null_keys_match_nothing_in_an_upsert(table, rows, either_join):
 
 
 @pytest.mark.parametrize("keys_decide_folder", [False, True])
-def test_merging_and_inserting_by_key(table, rows, either_join, keys_decide_folder):
+def test_inserting_by_key(table, rows, either_join, keys_decide_folder):
     keys, batch = ["station", "day"], rows(("a", 1, 5.0), ("b", 1, 25.0), ("a", 2, 1.0))
-
-    def warmest(candidates):
-        return candidates.groupBy(*keys).agg(F.max("degrees").alias("degrees"))
-
     inserted = insert_missing(table, batch, keys, keys_decide_folder=keys_decide_folder)
     assert rows_of(table.read_written(inserted)) == [("a", 2, 1.0)]
-    merge(table, batch, keys, warmest, keys_decide_folder=keys_decide_folder)
-    assert rows_of(table.read()) == [("a", 1, 10.0), ("a", 2, 1.0), ("b", 1, 25.0), ("c", 1, None)]
+
+
+def test_merged_rows_are_reduced_for_any_reader_and_any_later_refresh(spark, tmp_path, rows):
+    warmest = Layout(reduction=Reduction(["station", "day"], greatest=["degrees"]))
+    table = VersionedTable(spark, tmp_path, FIELDS, warmest)
+    merge(table, rows(*FIRST))
+    merge(table, rows(("a", 1, 5.0), ("b", 1, 25.0), ("a", 2, 1.0)))
+    merged = [("a", 1, 10.0), ("a", 2, 1.0), ("b", 1, 25.0), ("c", 1, None)]
+    assert rows_of(TableReader(spark, tmp_path).read()) == merged
+    delete_where(table, F.col("degrees") == 25)
+    assert rows_of(table.read()) == [*merged[:2], merged[3]]
 
 
 def test_keys_are_broadcast_only_if_measured_to_be_few(spark, settings):
