@@ -1,8 +1,10 @@
 """DataFrame steps that several of the operators share."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from gleanery.session import shuffle_partitions
 from gleanery.sources.files import Folder
 from gleanery.workspace import shared_folder
 
+_NUMBERS_FILE = "_numbers.json"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so sizes are checked from the first row on and row groups are small.
 _WRITE_OPTIONS = {
@@ -55,6 +58,17 @@ def stored(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def save_numbers(spark: SparkSession, location: str, **numbers: np.ndarray | int) -> None:
+    """Store a few small arrays beside the table at a location."""
+    listed = {name: np.asarray(values).tolist() for name, values in numbers.items()}
+    Folder(spark, location).create(_NUMBERS_FILE, json.dumps(listed))
+
+
+def load_numbers(spark: SparkSession, location: str) -> dict[str, list | int]:
+    """What `save_numbers` stored."""
+    return json.loads(Folder(spark, location).read_text(_NUMBERS_FILE))
+
+
 def staging_area(spark: SparkSession) -> AbstractContextManager[str]:
     """A new folder that all executors share, which is removed when the block ends."""
     return Folder(spark, shared_folder(spark)).temporary_subfolder()

@@ -14,15 +14,15 @@ tells its count. The driver holds only counts of counts and a few crowded contex
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import staging_area, stored
+from gleanery.llm.frames import load_numbers, save_numbers, staging_area, stored
 from gleanery.llm.ngrams import (
     DISCOUNTED_UP_TO,
     Discounts,
@@ -35,7 +35,7 @@ from gleanery.llm.ngrams import (
 )
 from gleanery.llm.packets import PACKET, from_packets, into_packets
 from gleanery.llm.texts import portions
-from gleanery.llm.word_ids import Block, Corpus, Frequencies
+from gleanery.llm.word_ids import Block, Corpus, Frequencies, Vocabulary
 from gleanery.operators.joins import measured_lookup
 from gleanery.session import shuffle_partitions
 from gleanery.sources.files import join_path
@@ -58,6 +58,16 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
+def _table_folder(location: str, order: int) -> str:
+    return join_path(location, f"order={order}")
+
+
+def _normalised(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The denominator and the backoff weight of contexts, from their `_context_sums`."""
+    totals, spare = reserve(sums[:, 0].astype(np.int64), sums[:, 1])
+    return totals, spare / np.maximum(1 - sums[:, 2], np.finfo(float).eps)
+
+
 class Unigrams:
     """The last resort. What it frees is shared by one more unseen word than there are seen ones."""
 
@@ -79,7 +89,8 @@ class Level:
     """What tasks must know about the table of the n-grams of one `order`, from 2 up.
 
     A row of that table is a shard: a packet of its sorted n-grams with their counts, and the
-    `totals` and backoff `weights` of their contexts.
+    `totals` and backoff `weights` of their contexts. A context that is spread has no shard with
+    all its n-grams, and may have none in some. So `spread` lists those, sorted, with `spread_sums`.
     """
 
     order: int
@@ -87,19 +98,26 @@ class Level:
     discounts: Discounts
     unigrams: Unigrams
     shorter: "Level | None"
+    spread: np.ndarray | None = None
+    spread_sums: np.ndarray | None = None
+
+    def _index(self, grams: np.ndarray) -> SortedGrams:
+        return SortedGrams(grams, int(self.unigrams.frequencies.types.sum()))
 
     def _finder(self, shard: pa.Table) -> Callable[[np.ndarray], tuple[np.ndarray, ...]]:
         """A function from n-grams to their counts and their contexts' totals and weights."""
         rows = from_packets(shard, self.order + 1)
-        index = SortedGrams(rows[:, :-1], int(self.unigrams.frequencies.types.sum()))
-        counts = np.append(rows[:, -1], 0)
+        index, counts = self._index(rows[:, :-1]), np.append(rows[:, -1], 0)
+        spread_weights = np.append(_normalised(self.spread_sums)[1], 1)
         totals, weights = (
             np.append(shard[name].combine_chunks().flatten(), 1) for name in ("totals", "weights")
         )
 
         def find(grams: np.ndarray) -> tuple[np.ndarray, ...]:
             contexts, found = index.find(grams)
-            return counts[found], totals[contexts], weights[contexts]
+            weight, absent = weights[contexts], contexts < 0
+            weight[absent] = spread_weights[self._index(self.spread).find(grams[absent, :-1])[1]]
+            return counts[found], totals[contexts], weight
 
         return find
 
@@ -140,25 +158,26 @@ class Level:
         terms = np.column_stack([counts, self.discounts.freed(counts), shorter])
         return np.column_stack([grams, counts]), grams[starts, :-1], np.add.reduceat(terms, starts)
 
-    def _spread_out(self, contexts: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(self.sharding.spread(context_keys(contexts)) > 1)
+    def with_spread(self, contexts: list, sums: list) -> "Level":
+        """This level, knowing its spread contexts and their sums over all shards."""
+        rows = np.array(contexts, np.int64).reshape(-1, self.order - 1)
+        return replace(self, spread=rows, spread_sums=np.array(sums, float).reshape(-1, 3))
 
     def partial_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's share of the sums of the contexts that are spread."""
         for _, contexts, sums in map(self._context_sums, _rows(batches)):
-            spread = self._spread_out(contexts)
+            spread = self.sharding.spread(context_keys(contexts)) > 1
             words = pa.array(contexts[spread].tolist(), pa.list_(pa.int64()))
             names = ["context", "total", "freed", "shorter"]
             yield pa.record_batch([words, *sums[spread].T], names)
 
-    def normalise(self, batches: Iterator[pa.RecordBatch], whole: dict) -> Iterator[pa.RecordBatch]:
-        """Turn counted shards into rows of the table, given the `whole` sums of spread contexts."""
+    def normalise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn counted shards into rows of the table."""
         for counted in _rows(batches):
             rows, contexts, sums = self._context_sums(counted)
-            for number in self._spread_out(contexts):
-                sums[number] = whole[tuple(contexts[number].tolist())]
-            totals, spare = reserve(sums[:, 0].astype(np.int64), sums[:, 1])
-            weights = spare / np.maximum(1 - sums[:, 2], np.finfo(float).eps)
+            _, spread = self._index(self.spread).find(contexts)
+            sums[spread >= 0] = self.spread_sums[spread[spread >= 0]]
+            totals, weights = _normalised(sums)
             packet = into_packets(rows, np.full(len(rows), counted["shard"][0].as_py()))
             packet = packet.append_column("totals", _single(totals))
             yield packet.append_column("weights", _single(weights))
@@ -205,6 +224,21 @@ class KatzModel:
     top: Level
     tables: dict[int, DataFrame]
 
+    @classmethod
+    def load(
+        cls, spark: SparkSession, vocabulary: Vocabulary, order: int, location: str
+    ) -> "KatzModel":
+        """A model that `train_katz` stored, up to its own order or a lower one."""
+        level, tables, unigrams = None, {}, Unigrams(vocabulary.frequencies)
+        for n in range(2, order + 1):
+            folder = _table_folder(location, n)
+            numbers, tables[n] = load_numbers(spark, folder), spark.read.parquet(folder)
+            crowded, spreads = (np.array(numbers[name], int) for name in ("crowded", "spreads"))
+            sharding = Sharding(numbers["shards"], crowded, spreads)
+            level = Level(n, sharding, Discounts(np.array(numbers["taken"])), unigrams, level)
+            level = level.with_spread(numbers["contexts"], numbers["sums"])
+        return cls(level, tables)
+
     def _sums(self, level: Level, requests: DataFrame) -> DataFrame:
         if not level.shorter:
             return _at_shards(self.tables[level.order], requests, level.answer, _SUMS)
@@ -276,8 +310,11 @@ def train_katz(
         level = Level(order, sharding, discounts, Unigrams(frequencies), shorter and shorter.top)
 
         schema = "context array<bigint>, total double, freed double, shorter double"
-        sums = counted.mapInArrow(level.partial_sums, schema).groupBy("context").sum().collect()
-        normalise = partial(level.normalise, whole={tuple(row[0]): row[1:] for row in sums})
-        table = counted.mapInArrow(normalise, _TABLE)
-        tables = {order: stored(table, join_path(location, f"order={order}"))}
+        whole = counted.mapInArrow(level.partial_sums, schema).groupBy("context").sum()
+        rows = sorted(whole.collect())
+        spread = {"contexts": [row[0] for row in rows], "sums": [row[1:] for row in rows]}
+        level = level.with_spread(**spread)
+        table = counted.mapInArrow(level.normalise, _TABLE)
+        tables = {order: stored(table, _table_folder(location, order))}
+    save_numbers(spark, _table_folder(location, order), **vars(sharding), **vars(discounts), **spread)
     return KatzModel(level, {**shorter.tables, **tables} if shorter else tables)

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import number_within, staging_area, stored
+from gleanery.llm.frames import load_numbers, number_within, save_numbers, staging_area, stored
 from gleanery.llm.packets import pack_integers, unpack_integers
 from gleanery.llm.texts import NOT_SPACE, Words, portions, whole_text
 from gleanery.sources.files import join_path
@@ -21,6 +21,7 @@ from gleanery.sources.files import join_path
 # The id of all words that no training text has, and that of the token that ends every text.
 UNKNOWN, END = 0, 1
 
+_VOCABULARY = "vocabulary"
 _BLOCK_BYTES = 8 * 2**20
 _TEXTS = """numbers array<bigint>, doc_ids array<bigint>, training array<boolean>,
     sizes array<bigint>"""
@@ -59,6 +60,13 @@ class Vocabulary:
     words: DataFrame
     frequencies: Frequencies
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "Vocabulary":
+        """The vocabulary that `encode_corpus` learnt at a location."""
+        folder = join_path(location, _VOCABULARY)
+        numbers = {name: np.array(values) for name, values in load_numbers(spark, folder).items()}
+        return cls(spark.read.parquet(folder), Frequencies(**numbers))
+
 
 class Block:
     """One row of `Corpus.blocks`: the `tokens` of several texts, and a few values for each text."""
@@ -163,7 +171,9 @@ def _learn_vocabulary(blocks: DataFrame, area: str, location: str) -> Vocabulary
         F.broadcast(blocks.sparkSession.createDataFrame(firsts)), "count"
     )
     ids = words.select("word", (F.col("first") + F.col("number")).alias("id"))
-    return Vocabulary(stored(ids, location), frequencies)
+    vocabulary = Vocabulary(stored(ids, location), frequencies)
+    save_numbers(blocks.sparkSession, location, **vars(frequencies))
+    return vocabulary
 
 
 def encode_corpus(
@@ -189,7 +199,7 @@ def encode_corpus(
     with staging_area(documents.sparkSession) as area:
         blocks = stored(local, join_path(area, "blocks"))
         if vocabulary is None:
-            vocabulary = _learn_vocabulary(blocks, area, join_path(location, "vocabulary"))
+            vocabulary = _learn_vocabulary(blocks, area, join_path(location, _VOCABULARY))
         asked = blocks.select("block", F.posexplode("words")).toDF("block", "slot", "word")
         known = asked.join(vocabulary.words, "word").drop("word").groupBy("block")
         encoded = blocks.drop("words", "counts").groupBy("block").cogroup(known)

@@ -11,11 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gleanery.llm.katz import train_katz
+from gleanery.llm.katz import KatzModel, train_katz
 from gleanery.llm.ngrams import add_up
 from gleanery.llm.packets import from_packets, into_packets
 from gleanery.llm.queries import katz_scores
-from gleanery.llm.word_ids import encode_corpus
+from gleanery.llm.word_ids import Vocabulary, encode_corpus
 from tests.llm.tables import prose, read
 from tests.support import frame, in_order, rows_of
 
@@ -99,7 +99,9 @@ def test_higher_orders_in_many_shards_on_new_texts(spark, tmp_path, monkeypatch,
     words = [word.decode() for word in plain.after[()]]
     new = [f"w1 w2 {word}" for word in [*words, "unseen"]] + [prose(999, 900, 600), *texts[:5]]
     table = frame(spark, schema, enumerate(new))
-    scored = model.score(encode_corpus(table, str(tmp_path / "new"), vocabulary=corpus.vocabulary))
+    vocabulary = Vocabulary.load(spark, str(tmp_path / "training"))
+    reloaded = KatzModel.load(spark, vocabulary, order, str(tmp_path / "model"))
+    scored = reloaded.score(encode_corpus(table, str(tmp_path / "new"), vocabulary=vocabulary))
     scores = [score for _, score in rows_of(scored.select("doc_id", "score"))]
     assert scores == pytest.approx([plain.score(text) for text in new], rel=1e-9)
 
