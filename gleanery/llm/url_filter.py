@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.frames import unused_name, with_fields
-from gleanery.operators.joins import BatchKeys, measured_lookup, salted_lookup
+from gleanery.operators.joins import BatchKeys, measured_lookup
 from gleanery.workspace import written
 
 ALLOW, BLOCK = "allow", "block"
@@ -102,12 +102,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     suspects = BatchKeys(compiled, ["prefix"]).matched(expressions)
     decisions = compiled.select("digest", "decision")
     confirmed = measured_lookup(suspects, decisions, ["digest"], "inner")
-    decided = confirmed.groupBy("address").agg(F.max("decision").alias("decision"))
+    decided = written(confirmed.groupBy("address").agg(F.max("decision").alias("decision")))
 
     carried = parsed.select(F.struct("*").alias("page"), address.alias("address"))
     verdict = F.coalesce("decision.verdict", F.lit(default)).alias("verdict")
     outcome = unused_name(parsed, "outcome")
-    judged = salted_lookup(carried, decided, ["address"], "left").select(
+    judged = measured_lookup(carried, decided, ["address"]).select(
         "page.*", F.struct("decision.rule", verdict).alias(outcome)
     )
     return with_fields(judged, F.col(outcome)).drop(outcome)
