@@ -2,25 +2,28 @@
 
 Items and documents are normalised to words of letters and digits, with A-Z lower-cased. Each
 document's words are streamed through the automaton of all items, which tracks the longest match
-that ends at every word. Documents are never shuffled. The automaton is broadcast, so a benchmark
-too large for one is dealt into several, and the documents pass through each in turn.
+that ends at every word. The automaton is broadcast and the documents stay where they lie. A
+benchmark too large for one automaton is dealt into several. Each of those but the last stores just
+its hits, and the pass through the last one adds them to its own.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.automaton import ROOT, SuffixAutomaton
 from gleanery.llm.frames import unused_name, with_fields
 from gleanery.llm.texts import ALPHANUMERIC, Words, per_text, whole_text
+from gleanery.operators.joins import measured_lookup
 from gleanery.workspace import written
 
 # Stands where a passage was. It counts as a word, so no new match can form across the cut.
@@ -101,11 +104,12 @@ class _Benchmark:
         """Each text's overlap with these items, added to its `earlier` overlap with others."""
         words = Words(texts, ALPHANUMERIC)
         hit, windows, overlaps = np.zeros(len(words.starts), bool), defaultdict(set), []
-        for (first, end), found in zip(pairwise(words.bounds.tolist()), earlier.to_pylist()):
-            clean = {"n_hit": 0, "longest_match": 0, "item_ids": [], "spans": []}
-            overlaps.append(found or {"n_words": end - first, **clean})
-            for span in overlaps[-1]["spans"]:
-                hit[first + span["first_word"] :][: span["words"]] = True
+        clean = {"n_hit": 0, "longest_match": 0, "item_ids": [], "spans": []}
+        for text, (size, found) in enumerate(zip(np.diff(words.bounds), earlier.to_pylist())):
+            overlaps.append({"n_words": size, **clean, **(found or {})})
+            for span in overlaps[text]["spans"]:
+                hit[words.bounds[text] + span["first_word"] :][: span["words"]] = True
+                windows[text] = set()
         for text, last, state, length in self._leaks(words):
             ending = list(self._ending(state, length))
             windows[text].update(ending)
@@ -134,21 +138,38 @@ def _cut(content: str, text: int, words: Words, hit: np.ndarray) -> dict:
     }
 
 
+def _with_earlier_hits(documents: DataFrame, hits: list[DataFrame], name: str) -> DataFrame:
+    """Add as `name` all that was found in each text. Copies of a text have the same `digest`."""
+    pooled = F.struct(
+        F.max("longest_match").alias("longest_match"),
+        *[F.flatten(F.collect_set(field)).alias(field) for field in ("item_ids", "spans")],
+    )
+    earlier = written(reduce(DataFrame.union, hits).groupBy("digest").agg(pooled.alias(name)))
+    rows = documents.select(F.struct("*").alias("row"), _digest())
+    return measured_lookup(rows, earlier, ["digest"]).select("row.*", name)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
 def _scanned(
     documents: DataFrame, benchmark: DataFrame, limits: Limits, shard_bytes: int
 ) -> tuple[DataFrame, str]:
     """The documents with one more column, which holds their overlap, and that column's name."""
-    overlap = unused_name(documents, "overlap")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + 1)).first()
-    shards = math.ceil((size or 1) / shard_bytes)
-    documents = documents.withColumn(overlap, F.lit(None).cast(_OVERLAP))
-    for number in range(shards):
-        shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == number)
-        scan = per_text(_Benchmark(shard.toArrow(), limits).scan, _OVERLAP, F.col(overlap))
-        # Writing between passes keeps a worker from holding more than one automaton.
-        documents = (written(documents) if number else documents).withColumn(overlap, scan)
-    return documents, overlap
+    shards, name = math.ceil((size or 1) / shard_bytes), unused_name(documents, "overlap")
+
+    def through(shard: int, rows: DataFrame) -> DataFrame:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
+        scan = per_text(_Benchmark(own.toArrow(), limits).scan, _OVERLAP, F.col(name))
+        return rows.withColumn(name, scan)
+
+    rows, hit = documents.withColumn(name, F.lit(None).cast(_OVERLAP)), F.col(name)["n_hit"] > 0
+    found = [_digest(), *[f"{name}.{field}" for field in ("longest_match", "item_ids", "spans")]]
+    hits = [written(through(shard, rows).where(hit).select(found)) for shard in range(shards - 1)]
+    return through(shards - 1, _with_earlier_hits(documents, hits, name) if hits else rows), name
 
 
 def find_leaks(
