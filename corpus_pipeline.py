@@ -5,6 +5,7 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `docum
 columns pass through as the operators describe, and no documents give no rows.
 """
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -17,6 +18,7 @@ from gleanery.llm.personal_data import redact_personal_data
 from gleanery.llm.queries import load, packing_layout, toxicity_model
 from gleanery.llm.simhash import drop_near_duplicates
 from gleanery.llm.toxicity import drop_toxic
+from gleanery.session import build_session
 from gleanery.sources.files import join_path
 from gleanery.workspace import scratch_folder
 
@@ -70,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), join_path(location, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of input tables")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
