@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
-from gleanery.workspace import checkpointed, counting, written
+from gleanery.workspace import checkpointed, counting, loop_state, written
 
 
 def _into_chains(nodes: DataFrame, block_bits: int) -> DataFrame:
@@ -74,14 +74,15 @@ def trace_ancestry(nodes: DataFrame, block_bits: int = 16) -> DataFrame:
     chained = checkpointed(_into_chains(nodes, block_bits))
     newest = chained.groupBy("forest").agg(F.max("chain"), F.max("node"))
     newest = newest.drop("forest").toDF("chain", "last_on_line")
-    jumps, climbing = counting(written, _first_jumps(chained, newest), ~F.col("at_root"))
-    while climbing:
-        jumps, climbing = counting(written, _doubled(jumps), ~F.col("at_root"))
-
-    # The line leaves each of its chains at the node that the next one branches from.
-    exits = jumps.where(F.col("on_line") & F.col("parent_chain").isNotNull())
-    line = newest.union(exits.select("parent_chain", "parent"))
-    chains = lookup(jumps.select("chain", "above", "distance"), line, ["chain"])
+    with loop_state() as store:
+        jumps, climbing = counting(store, _first_jumps(chained, newest), ~F.col("at_root"))
+        while climbing:
+            jumps, climbing = counting(store, _doubled(jumps), ~F.col("at_root"))
+
+        # The line leaves each of its chains at the node that the next one branches from.
+        exits = jumps.where(F.col("on_line") & F.col("parent_chain").isNotNull())
+        line = newest.union(exits.select("parent_chain", "parent"))
+        chains = written(lookup(jumps.select("chain", "above", "distance"), line, ["chain"]))
     return lookup(chained, chains, ["chain"]).select(
         *nodes.columns,
         F.col("above").alias("root"),

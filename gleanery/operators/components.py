@@ -1,7 +1,6 @@
 """Connected components of a graph that is given as a table of links."""
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup, measured_lookup
-from gleanery.workspace import checkpointed, counting, written
+from gleanery.workspace import checkpointed, counting, loop_state
 
 _LINKS_IN_MEMORY = 2_000_000
 
@@ -63,6 +62,15 @@ def _renamed(
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _best_leaders(links: DataFrame, seed: int) -> DataFrame:
+    node_type = links.schema["a"].dataType.simpleString()
+    schema = f"node {node_type}, component {node_type}, rank bigint"
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    proposals = links.withColumns(ranks).mapInArrow(_propose_leaders, schema)
+    best = F.min(F.struct("rank", "component"))["component"]
+    return proposals.groupBy("node").agg(best.alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` in the columns `a` and `b`, named after one of its nodes.
 
@@ -71,20 +79,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     hash, so even one long chain shrinks by a constant factor per pass. No task needs all of a
     component or all links of a node.
     """
-    node_type = links.schema["a"].dataType.simpleString()
-    proposal_schema = f"node {node_type}, component {node_type}, rank bigint"
-    passes = []
-    for number in count():
-        ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in ("a", "b")}
-        proposals = links.withColumns(ranks).mapInArrow(_propose_leaders, proposal_schema)
-        best = F.min(F.struct("rank", "component"))["component"]
-        leaders = checkpointed(proposals.groupBy("node").agg(best.alias("component")))
-        passes.append(leaders)
-        between = _renamed(_renamed(links, "a", leaders), "b", leaders).where("a != b")
-        ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, remaining = counting(written, ordered.distinct())
-        if not remaining:
-            break
+    passes, remaining = [], True
+    with loop_state() as store:
+        while remaining:
+            passes.append(leaders := checkpointed(_best_leaders(links, len(passes))))
+            between = _renamed(_renamed(links, "a", leaders), "b", leaders).where("a != b")
+            ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            links, remaining = counting(store, ordered.distinct())
     components = passes.pop()
     while passes:
         # One component may hold most of the nodes.

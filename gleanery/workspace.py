@@ -6,7 +6,7 @@ They all go to the folder that the cluster names in `spark.checkpoint.dir`.
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +74,15 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
     """`rows` as a written table, opened in `spark`, that is removed when the block ends."""
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as location:
         yield _write_and_open(spark, rows, location)
+
+
+@contextmanager
+def loop_state() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like `written` that keeps only its latest table, until the block ends."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(temporary_table(rows.sparkSession, rows))
+
+        yield store
