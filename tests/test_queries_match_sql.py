@@ -43,5 +43,7 @@ def test_on_empty_tables(spark, empty_dir, name):
             job(spark, empty_dir)
     elif name in QUERIES:
         assert_matches_sql(spark, name, empty_dir)
+    elif name == "datasets_publish_register":
+        assert [entry.records for entry in job(spark, empty_dir).collect()] == [0, 0, 0]
     else:
         assert job(spark, empty_dir).isEmpty()
