@@ -1,13 +1,15 @@
-"""Files that tasks open themselves, for what Spark's reader and writer do not expose: footers."""
+"""Files that tasks open themselves, where Spark's readers and writers fall short."""
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -53,6 +55,19 @@ class ArrowFiles:
         system = pyarrow.fs.S3FileSystem(**self.s3_options(parts.netloc))
         return system, parts.netloc + unquote(parts.path)
 
+    @contextmanager
+    def task_file(self, folder_uri: str, extension: str) -> Iterator[pa.NativeFile]:
+        """Yield the running task's own new file in a folder.
+
+        Only a finished attempt takes the visible name, so a lost or repeated one does no harm.
+        """
+        task, (system, folder) = TaskContext.get(), self.locate(folder_uri)
+        system.create_dir(folder)
+        draft = f"{folder}/_attempt-{task.taskAttemptId()}"
+        with system.open_output_stream(draft, buffer_size=2**20) as file:
+            yield file
+        system.move(draft, f"{folder}/part-{task.partitionId():06d}.{extension}")
+
 
 def stored_columns(files: DataFrame) -> DataFrame:
     """For each Parquet file's `path`, the `types` of its own columns by name."""

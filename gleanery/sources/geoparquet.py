@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -103,20 +102,17 @@ def _write_file(
     first = next(batches, None)
     if first is None:
         return
-    task, codes = TaskContext.get(), set()
-    system, path = stores.locate(uri)
-    system.create_dir(path)
-    # Only a finished attempt takes the visible name, so a lost or repeated one does no harm.
-    draft, name = f"_attempt-{task.taskAttemptId()}", f"part-{task.partitionId():06d}.parquet"
-    options = {"filesystem": system, "compression": "zstd", "store_schema": False}
-    with pq.ParquetWriter(f"{path}/{draft}", first.schema, **options) as writer:
+    codes, options = set(), {"compression": "zstd", "store_schema": False}
+    with (
+        stores.task_file(uri, "parquet") as file,
+        pq.ParquetWriter(file, first.schema, **options) as writer,
+    ):
         for group in _row_groups(itertools.chain([first], batches)):
             codes.update(pc.binary_slice(group[column], 0, 5).unique().to_pylist())
             writer.write_table(group)
+            yield pa.record_batch({"rows": [len(group)]})
         geo = _geo_metadata(column, codes, BBOX in first.schema.names)
         writer.add_key_value_metadata({"geo": geo})
-    system.move(f"{path}/{draft}", f"{path}/{name}")
-    yield pa.record_batch({"file": [name]})
 
 
 def with_binary_geometry(rows: DataFrame, column: str = "geometry") -> DataFrame:
@@ -149,6 +145,6 @@ def write_geoparquet(rows: DataFrame, location: str, column: str = "geometry") -
     with new_export(spark, location) as draft:
         folder = Folder(spark, draft)
         write_file = partial(_write_file, ArrowFiles.of(spark), folder.uri(), column)
-        rows.mapInArrow(write_file, "file string").write.format("noop").mode("append").save()
+        rows.mapInArrow(write_file, "rows bigint").write.format("noop").mode("append").save()
         folder.create("_SUCCESS")
     return spark.read.schema(rows.schema).parquet(str(location))
