@@ -121,13 +121,13 @@ class ShardIndex:
         steps = np.take_along_axis(steps, nearest_first, 1)
 
         seen, rows, scores = skipped.copy(), np.empty(0, int), np.empty(0)
-        rounds = np.unique(np.geomspace(1, len(self._sequence), 10).round().astype(int))
-        for done, probes in pairwise([0, *rounds, None]):
+        doubling = np.unique(np.geomspace(1, len(self._sequence), 10).round().astype(int))
+        for done, probes in pairwise([0, *doubling, None]):
             fresh = np.full(len(seen), probes is None)
             fresh[self._in_buckets((home + steps @ self._sequence[done:probes].T).ravel())] = True
             found = np.flatnonzero(fresh & ~seen)
             seen |= fresh
-            # Unlike a matrix product, this rounds the scores of equal vectors equally.
+            # Unlike a matrix product, this doubling the scores of equal vectors equally.
             scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(found, 0), query))
             rows, scores = _best(np.append(rows, found), scores, k)
             if len(rows) == k:

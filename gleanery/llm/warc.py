@@ -5,10 +5,11 @@ and, where the block is an HTTP message, the HTTP header. The body is the payloa
 record holds it. Head, body and `RECORD_END` are the record, byte for byte.
 """
 
+import gzip
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import BatchKeys, salted_lookup
+from gleanery.sources.arrow_files import ArrowFiles
+from gleanery.sources.files import Folder
 from gleanery.workspace import written
 
 RECORD_END = "\r\n\r\n"
@@ -28,6 +31,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _PAGE_URN = "urn:gleanery:page:"
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:\s*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:\s*application/http", re.IGNORECASE)
+_GZIP_LEVEL = 4
 _BATCH_BYTES = 8 * 2**20
 
 
@@ -92,16 +96,34 @@ def page_records(
     named = {"record_id": _record_id("page_id")}
     revisiting = BatchKeys(later.withColumns(named), ["record_id", "digest"])
     responses = revisiting.unmatched(digested.withColumns(named))
-    reference = {"WARC_Refers_To": _record_id("first"), "WARC_Profile": F.lit(_REVISIT_PROFILE)}
+    referring = {"WARC_Refers_To": _record_id("first"), "WARC_Profile": F.lit(_REVISIT_PROFILE)}
     return responses.select(_head("response", date, F.col("size")), "body").unionByName(
-        later.select(_head("revisit", date, F.lit(0), **reference), F.lit(b"").alias("body"))
+        later.select(_head("revisit", date, F.lit(0), **referring), F.lit(b"").alias("body"))
     )
 
 
 def write_warc(records: DataFrame, location: str) -> None:
-    """Write records to a new folder, each task's as one gzip-compressed WARC file."""
-    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": RECORD_END}
-    records.select(F.concat("head", "body").cast("string")).write.options(**options).text(location)
+    """Write records to a new folder, one `*.warc.gz` per task.
+
+    Each record is a gzip member of its own, as the tools that index and replay archives expect.
+    """
+    folder, stores = Folder(records.sparkSession, location), ArrowFiles.of(records.sparkSession)
+    if folder.exists():
+        raise FileExistsError(location)
+    uri = folder.uri()
+
+    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        with stores.task_file(uri, "warc.gz") as file:
+            for batch in chain([first], batches):
+                for record in batch.column(0).to_pylist():
+                    file.write(gzip.compress(record, _GZIP_LEVEL, mtime=0))
+                yield pa.record_batch({"records": [len(batch)]})
+
+    counts = records.select(record_bytes().alias("record")).mapInArrow(write_file, "records bigint")
+    counts.write.format("noop").mode("append").save()
+    folder.create("_SUCCESS")
 
 
 def _frame(file: str, pieces: Iterator[bytes]) -> Iterator[tuple[str, int, bytes, bytes]]:

@@ -20,8 +20,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, awkward_cor
     assert prose(1, 30, 9000) not in " ".join(map(str, unleaked)).lower()
     assert set(masked) - set(unleaked) == {"é😀 <EMAIL>, <IP> <EMBEDDED_CARD> or <PHONE>."}
     assert prose(3, 40_000) in masked and len(masked) == len(unleaked)
-    lengths = zip(masked, tables[-1]["n_chars"].to_pylist())
-    assert all(len(text) == n_chars for text, n_chars in lengths if text is not None)
+    edited = [row for row in tables[-1].to_pylist() if row not in tables[0].to_pylist()]
+    assert len(edited) == 2 and all(row["n_chars"] == len(row["text"]) for row in edited)
     assert set(packed["doc_id"].to_pylist()) == set(tables[-1]["doc_id"].to_pylist())
 
 

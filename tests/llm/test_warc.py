@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,6 +51,14 @@ def test_a_written_file_is_plain_warc(spark, tmp_path):
     assert block.startswith(b"HTTP/1.1 200") and block.endswith("\r\n\r\né".encode())
 
 
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = frame(spark, "head binary, body binary", [(b"a", b"1"), (b"b", b"2")])
+    write_warc(records.coalesce(1), str(tmp_path / "out"))
+    member = zlib.decompressobj(wbits=31)
+    assert member.decompress((tmp_path / "out/part-000000.warc.gz").read_bytes()) == b"a1\r\n\r\n"
+    assert gzip.decompress(member.unused_data) == b"b2\r\n\r\n"
+
+
 def test_foreign_files_come_back_byte_for_byte(spark, settings, tmp_path):
     settings({BROADCAST_SETTING: "0"})
     binary = bytes(range(256)) + b"\r\n\r\n\r\n"
