@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,9 @@ SHARD_TOKENS = 2_000_000
 _PARTS = 8
 _SMALL_COUNTS = DISCOUNTED_UP_TO + 2
 _TABLE = f"{PACKET}, totals array<bigint>, weights array<double>"
-_SUMS = "numbers array<bigint>, scores array<double>"
+# The shards' shares of the scores meet in runs of this many consecutive texts.
+_RUN_TEXTS = 1024
+_SUMS = "run bigint, numbers array<bigint>, scores array<double>"
 
 
 def _single(values: np.ndarray) -> pa.Array:
@@ -58,6 +61,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
+def _in_runs(numbers: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """Shares of the scores of texts, as one row for each run of texts."""
+    runs = numbers // _RUN_TEXTS
+    bounds = np.append(group_starts(runs[:, None]), len(runs))
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (numbers, scores)]
+    return pa.record_batch([runs[bounds[:-1]], *lists], ["run", "numbers", "scores"])
+
+
+def _add_shares(run: pa.Table) -> pa.Table:
+    numbers, texts = np.unique(pc.list_flatten(run["numbers"]), return_inverse=True)
+    scores = np.bincount(texts, pc.list_flatten(run["scores"]).to_numpy())
+    return pa.table({"number": numbers, "score": scores})
+
+
 def _table_folder(location: str, order: int) -> str:
     return join_path(location, f"order={order}")
 
@@ -143,7 +160,7 @@ class Level:
                 factors[counts == 0] *= self.unigrams.probabilities(missed[:, 1])
             starts = group_starts(rows[:, :1])
             scores = np.add.reduceat(np.log10(factors), starts)
-            results.append({"numbers": _single(rows[starts, 0]), "scores": _single(scores)})
+            results.append(_in_runs(rows[starts, 0], scores))
         return pa.concat_tables(map(pa.table, results), promote_options="default")
 
     def _context_sums(self, counted: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -245,7 +262,8 @@ class KatzModel:
         answers = _at_shards(self.tables[level.order], requests, level.answer, f"{PACKET}, {_SUMS}")
         answers = stored(answers, scratch_folder(requests.sparkSession, "backoff"))
         missed = answers.select("shard", "size", "packed").dropna()
-        return answers.select("numbers", "scores").union(self._sums(level.shorter, missed))
+        answered = answers.select("run", "numbers", "scores").dropna()
+        return answered.union(self._sums(level.shorter, missed))
 
     def score(self, corpus: Corpus) -> DataFrame:
         """`Corpus.unigram_scores` with `score`, each text's finite log10 probability.
@@ -261,8 +279,7 @@ class KatzModel:
                 yield into_packets(tokens, top.sharding.of(grams))
 
         sums = self._sums(top, corpus.blocks.mapInArrow(ask, PACKET))
-        terms = sums.select(F.inline(F.arrays_zip("numbers", "scores"))).toDF("number", "score")
-        scores = terms.groupBy("number").agg(F.sum("score").alias("score"))
+        scores = sums.groupBy("run").applyInArrow(_add_shares, "number bigint, score double")
         return corpus.unigram_scores().join(scores, "number").drop("number")
 
 
@@ -316,5 +333,6 @@ def train_katz(
         level = level.with_spread(**spread)
         table = counted.mapInArrow(level.normalise, _TABLE)
         tables = {order: stored(table, _table_folder(location, order))}
-    save_numbers(spark, _table_folder(location, order), **vars(sharding), **vars(discounts), **spread)
+    numbers = vars(sharding) | vars(discounts) | spread
+    save_numbers(spark, _table_folder(location, order), **numbers)
     return KatzModel(level, {**shorter.tables, **tables} if shorter else tables)
