@@ -201,7 +201,9 @@ def encode_corpus(
         if vocabulary is None:
             vocabulary = _learn_vocabulary(blocks, area, join_path(location, _VOCABULARY))
         asked = blocks.select("block", F.posexplode("words")).toDF("block", "slot", "word")
-        known = asked.join(vocabulary.words, "word").drop("word").groupBy("block")
+        # Stored, so that the shuffled words are freed before the tokens are shuffled.
+        found = asked.join(vocabulary.words, "word").drop("word")
+        known = stored(found, join_path(area, "ids")).groupBy("block")
         encoded = blocks.drop("words", "counts").groupBy("block").cogroup(known)
         encoded = encoded.applyInArrow(_with_ids, _BLOCK)
         return Corpus(stored(encoded, join_path(location, "blocks")), vocabulary)
