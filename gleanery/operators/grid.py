@@ -24,17 +24,20 @@ def _cell_degrees(level: int) -> float:
     return _COARSEST_DEGREES / _SPLIT**level
 
 
-def _on_globe(coordinate: str) -> Column:
-    return F.greatest(F.least(coordinate, F.lit(180.0)), F.lit(-180.0))
+def _on_grid(coordinate: str) -> Column:
+    """Squeeze what is off the globe into a margin, in order, so that finer cells part it too."""
+    excess = F.abs(coordinate) - 180
+    squeezed = F.signum(coordinate) * F.least(180 + F.log1p(excess) / 4, F.lit(360.0))
+    return F.when(excess > 0, squeezed).otherwise(F.col(coordinate))
 
 
 def _index(coordinate: str, level: int) -> Column:
-    return F.floor(_on_globe(coordinate) / _cell_degrees(level))
+    return F.floor(_on_grid(coordinate) / _cell_degrees(level))
 
 
 def levels_for(boxes: DataFrame) -> range:
     """The levels to work through, from the finest that cuts `boxes` into only a few pieces each."""
-    width, height = (_on_globe(f"max_{axis}") - _on_globe(f"min_{axis}") for axis in ("lon", "lat"))
+    width, height = (_on_grid(f"max_{axis}") - _on_grid(f"min_{axis}") for axis in ("lon", "lat"))
 
     def suits(level: int) -> Column:
         pieces = (width / _cell_degrees(level) + 1) * (height / _cell_degrees(level) + 1)

@@ -9,6 +9,7 @@ import pytest
 
 from gleanery.operators.components import connected_components
 from gleanery.operators.containment import covering_boxes
+from gleanery.operators.grid import place_points
 from gleanery.operators.overlap import touching_links
 from gleanery.operators.tiling import EDGES, cut_into_tiles, split_crowded_tiles
 from tests.support import frame, in_order, rows_of
@@ -127,3 +128,10 @@ def test_points_find_every_box_around_them(spark, crowd):
         crowd,
     )
     assert rows_of(found) == in_order(expected)
+
+
+def test_positions_off_the_globe_get_cells_of_their_own(spark):
+    longitudes = [-1e300, -500, 179, 181, 200, 1e6, 1e300]
+    points = frame(spark, "longitude double, latitude double", [(x, 0) for x in longitudes])
+    cells = [cell for _, cell in rows_of(place_points(points, 3).select("longitude", "cell_lon"))]
+    assert cells == sorted(set(cells))
