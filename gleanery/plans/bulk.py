@@ -70,7 +70,9 @@ class TableFamily:
 
     def read(self) -> DataFrame:
         """The current rows of all the tables together."""
-        return self._read({member: table.head().paths for member, table in self.tables.items()})
+        heads = {member: table.head() for member, table in self.tables.items()}
+        excluded = [f"{self._folders[m]}/{folder}" for m in heads for folder in heads[m].excluded]
+        return self._read({member: head.paths for member, head in heads.items()}, excluded)
 
     def replace(
         self, rows: DataFrame, members: Collection[str], at: datetime | None = None
@@ -91,7 +93,7 @@ class TableFamily:
         for member, draft in drafts.items():
             tables[member].publish(_holding(draft, write_id, sizes.get(member, 0)), at=at)
 
-    def _read(self, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+    def _read(self, paths: Mapping[str, Sequence[str]], excluded: Sequence[str] = ()) -> DataFrame:
         return read_parquet(
             self._spark,
             self._location,
@@ -99,4 +101,5 @@ class TableFamily:
             self._layout,
             below=[f"{self._folders[m]}/{path}" for m in paths for path in paths[m]],
             outer_keys=[_TABLE_KEY, WRITE_KEY],
+            excluded=excluded,
         )

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -73,14 +73,14 @@ def stored_columns(files: DataFrame) -> DataFrame:
     """For each Parquet file's `path`, the `types` of its own columns by name."""
     stores = ArrowFiles.of(files.sparkSession)
 
-    def types_of(uri: str) -> list[tuple[str, str]]:
-        system, path = stores.locate(uri)
+    def types_of(address: str) -> list[tuple[str, str]]:
+        system, path = stores.locate(quote(address, safe="/:@"))
         schema = pq.read_schema(path, filesystem=system)
         return [(column.name, from_arrow_type(column.type).simpleString()) for column in schema]
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            types = [types_of(uri) for uri in batch["path"].to_pylist()]
+            types = [types_of(address) for address in batch["path"].to_pylist()]
             yield batch.append_column("types", pa.array(types, pa.map_(pa.string(), pa.string())))
 
     return files.select("path").mapInArrow(read_footers, "path string, types map<string, string>")

@@ -162,7 +162,7 @@ class TableReader:
 
     def read_all_files(self) -> DataFrame:
         """The rows of every data file in the table's folder: current, replaced or unpublished."""
-        return self._scan(self.head().holding(self._write_folders()))
+        return self._scan(self.head().holding(self._write_folders(), excluded=()))
 
     def files(self, snapshot: Snapshot) -> DataFrame:
         """The `path` and the `length` in bytes of each of a version's data files."""

@@ -83,13 +83,14 @@ def test_an_audit_fails_on_wrong_files_stray_rows_and_a_shrunken_table(spark, tm
         run = {"extracted_at": utc(2025, month, 15), "year": 2025, "month": month}
         return {**run, "country": "XAR", "id": number, "latitude": 5, "longitude": 50}
 
+    (folder := tmp_path / "input tables").mkdir()
     data_dir = write_tables(
-        tmp_path,
+        folder,
         coverage_boxes=[("XAR", 0, 10, 0, 10)],
         climate_archive=[(RUN_TIME, "s", "XAR", date(2025, 1, 1), 1.0, 2.0)],
         listing_history=[listing(9, 1), listing(9, 2), listing(9, 3), listing(10, 1)],
     )
-    archive = tmp_path / "climate_archive.parquet"
+    archive = folder / "climate_archive.parquet"
     altered = pq.read_table(archive).drop(["temperature_c", "precipitation_mm"])
     pq.write_table(altered.append_column("precipitation_mm", [["2"]]), archive)
     failed = published_dataset_audit(spark, data_dir).where("NOT passed").drop("passed")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.catalog.extractions import datasets_run_summary
 from gleanery.climate.feed import CLIMATE
@@ -19,6 +20,7 @@ from gleanery.listings.refresh import listings_monthly_refresh, refresh_strictly
 from gleanery.operators.runs import change_feed
 from gleanery.plans.bulk import TableFamily, publish_runs
 from gleanery.plans.dataset import Dataset, TooFewRecords
+from gleanery.plans.refresh import delete_where
 from gleanery.plans.replica import apply_changes, replica_table, sync_replica
 from gleanery.sources.tables import RUN_TIME, SCHEMAS, load
 from gleanery.sources.versioned import VersionedTable
@@ -105,6 +107,14 @@ def test_one_country_fails_a_strict_refresh_alone(spark, tmp_path, caplog):
     assert "response 41" in caplog.text
 
 
+def test_a_family_is_read_without_what_a_member_deleted(spark, tmp_path):
+    rows = frame(spark, LISTINGS.fields, [{"country": "a", "year": year} for year in (2024, 2025)])
+    countries = TableFamily(str(tmp_path), LISTINGS, rows, "country")
+    countries.replace(rows, ["a"])
+    delete_where(countries.tables["a"], F.col("year") == 2024)
+    assert rows_of(countries.read().select("year")) == [(2025,)]
+
+
 def test_a_replica_ends_alike_by_single_steps_and_by_catching_up(spark, awkward_dir, tmp_path):
     fields = "id bigint, status string"
     changes = change_feed(load(spark, awkward_dir, "listing_history"), ["id"], ["status"])

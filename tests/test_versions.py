@@ -119,6 +119,7 @@ def test_a_folder_that_versions_share_is_counted_once(table, rows):
     delete_where(table, F.col("day") == 2)
     assert rows_of(table.version_sizes()) == [(1, 3), (2, 5), (3, 7), (4, 6)]
     assert final_plan(table.version_sizes()).count("FileScan") == 1
+    assert table.read_all_files().count() == 7
 
 
 def test_adopted_files_are_shared_until_a_row_of_theirs_changes(spark, tmp_path, rows, either_join):
