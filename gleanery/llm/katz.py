@@ -9,7 +9,7 @@ pruned.
 
 Every order is a table of shards of bounded size. A token goes to the shard of its longest n-gram,
 and on a miss takes the weight along to the next shorter one. Unigrams need no table, because an id
-tells its count. The driver holds only counts of counts and a few crowded contexts per shard.
+tells its count. Only counts of counts and a few crowded contexts per shard are ever collected.
 """
 
 import math
@@ -200,23 +200,6 @@ class Level:
             yield packet.append_column("weights", _single(weights))
 
 
-def _at_shards(table: DataFrame, packets: DataFrame, handle: Callable, schema: str) -> DataFrame:
-    """Call `handle(shard, its packets)`. A shard in great demand is copied to share them out."""
-    demand = packets.groupBy("shard").agg(F.ceil(F.sum("size") / SHARD_TOKENS).alias("copies"))
-    popular, copies = written(demand.where("copies > 2")), F.coalesce("copies", F.lit(1))
-    every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
-    one_copy = F.pmod(F.xxhash64(F.spark_partition_id(), "packed"), copies)
-    tasks = shuffle_partitions(table.sparkSession)
-    shards, asking = (
-        measured_lookup(rows, popular, ["shard"])
-        .select(*rows.columns, copy.alias("copy"))
-        .repartition(tasks, "shard", "copy")
-        .groupBy("shard", "copy")
-        for rows, copy in ((table, every_copy), (packets, one_copy))
-    )
-    return shards.cogroup(asking).applyInArrow(lambda shard, own: handle(shard, own), schema)
-
-
 def _plan_sharding(corpus: Corpus, order: int, shards: int) -> Sharding:
     """Find the crowded contexts, of which there are at most `_PARTS` per shard."""
 
@@ -256,10 +239,31 @@ class KatzModel:
             level = level.with_spread(numbers["contexts"], numbers["sums"])
         return cls(level, tables)
 
+    def at_shards(
+        self, level: Level, packets: DataFrame, handle: Callable, schema: str
+    ) -> DataFrame:
+        """Call `handle(shard, its packets)`. A shard in great demand is copied to share them."""
+        demand = packets.groupBy("shard").agg(F.ceil(F.sum("size") / SHARD_TOKENS).alias("copies"))
+        popular, copies = written(demand.where("copies > 2")), F.coalesce("copies", F.lit(1))
+        every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
+        one_copy = F.pmod(F.xxhash64(F.spark_partition_id(), "packed"), copies)
+        # Shards are dealt to tasks in turn. Hashing would give some tasks several and others none.
+        tasks = max(shuffle_partitions(packets.sparkSession), level.sharding.shards)
+        task = F.pmod(F.col("shard") + F.pmod(F.hash("copy"), F.lit(tasks)), F.lit(tasks))
+        shards, asking = (
+            measured_lookup(rows, popular, ["shard"])
+            .select(*rows.columns, copy.alias("copy"))
+            .withColumn("task", task)
+            .repartitionById(tasks, "task")
+            .groupBy("task", "shard", "copy")
+            for rows, copy in ((self.tables[level.order], every_copy), (packets, one_copy))
+        )
+        return shards.cogroup(asking).applyInArrow(lambda shard, own: handle(shard, own), schema)
+
     def _sums(self, level: Level, requests: DataFrame) -> DataFrame:
         if not level.shorter:
-            return _at_shards(self.tables[level.order], requests, level.answer, _SUMS)
-        answers = _at_shards(self.tables[level.order], requests, level.answer, f"{PACKET}, {_SUMS}")
+            return self.at_shards(level, requests, level.answer, _SUMS)
+        answers = self.at_shards(level, requests, level.answer, f"{PACKET}, {_SUMS}")
         answers = stored(answers, scratch_folder(requests.sparkSession, "backoff"))
         missed = answers.select("shard", "size", "packed").dropna()
         answered = answers.select("run", "numbers", "scores").dropna()
@@ -302,7 +306,7 @@ def _count(corpus: Corpus, sharding: Sharding, shorter: KatzModel | None) -> Dat
     packets = corpus.blocks.mapInArrow(partial(in_blocks, route=route), PACKET)
     if shorter:
         annotate = partial(shorter.top.annotate, sharding=sharding)
-        packets = _at_shards(shorter.tables[order - 1], packets, annotate, PACKET)
+        packets = shorter.at_shards(shorter.top, packets, annotate, PACKET)
     by_shard = packets.repartitionById(sharding.shards, "shard").groupBy("shard")
     return by_shard.applyInArrow(in_shard, f"{PACKET}, types array<bigint>")
 
