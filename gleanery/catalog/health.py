@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.climate.feed import STATION_DAY, stored_climate
-from gleanery.functions.times import utc_text
-from gleanery.listings.history import publish_history
+from gleanery.functions.times import from_micros, utc_text
+from gleanery.listings.records import LISTINGS
 from gleanery.operators.quality import freshness_report, key_violations, volume_report
 from gleanery.plans.audit import audit_dataset
+from gleanery.plans.bulk import publish_runs
+from gleanery.plans.dataset import Dataset
 from gleanery.session import concurrently
 from gleanery.sources.tables import RUN_TIME, load
 
@@ -80,7 +82,12 @@ def published_dataset_audit(
 ) -> DataFrame:
     """The stored climate and listings tables, checked against all that their manifests declare."""
     climate = stored_climate(spark, data_dir, output_root)
-    listings = publish_history(spark, data_dir, output_root)
+    listings = Dataset(spark, LISTINGS, output_root)
+    history = load(spark, data_dir, "listing_history")
+    # The audit needs the current version and the one that it is compared with.
+    runs = history.select("extracted_at").distinct().orderBy(F.desc("extracted_at")).limit(2)
+    (since,) = runs.agg(F.unix_micros(F.min("extracted_at"))).first()
+    publish_runs(listings.table, history.where(F.col("extracted_at") >= from_micros(since or 0)))
     boxes = load(spark, data_dir, "coverage_boxes")
     reports = concurrently(
         spark, lambda: audit_dataset(climate, now), lambda: audit_dataset(listings, now, boxes)
