@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,16 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 # The sum of the digits of twice each digit.
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+_ACCOUNT = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# The countries whose account numbers end with a whole group of four, by length (ISO 13616).
+_WHOLE_GROUPS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    32: "LC",
+}
+_ACCOUNT_LENGTHS = {code: size for size, codes in _WHOLE_GROUPS.items() for code in codes.split()}
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
 
 
@@ -81,6 +92,16 @@ def _email_addresses(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def _account_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """A word such as `BIC` looks like one more group, so a match ends at its country's length."""
+    end = 0
+    while match := _ACCOUNT.search(text, end):
+        size = _ACCOUNT_LENGTHS.get(match[0][:2])
+        sizes = [*accumulate(map(len, match[0].split(" ")))]
+        end = match.start() + size + sizes.index(size) if size in sizes else match.end()
+        yield match.start(), end
+
+
 def _matches(pattern: str) -> Callable[[str], Iterable[tuple[int, int]]]:
     compiled = re.compile(pattern)
     return lambda text: (match.span() for match in compiled.finditer(text))
@@ -145,7 +166,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        _matches(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+        _account_numbers,
         passes_mod_97,
         0.85,
         "iban account bank konto compte banque cuenta banco",

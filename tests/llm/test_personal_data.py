@@ -67,6 +67,9 @@ def test_the_linear_searches_find_what_the_plain_patterns_find(pieces):
     [
         ("pay GB82 WEST 1234 5698 7654 32 now", "pay <IBAN> now"),
         ("pay GB83 WEST 1234 5698 7654 32 now", None),
+        ("ES91 2100 0418 4502 0005 1332 BIC TESTESMM", "<IBAN> BIC TESTESMM"),
+        ("ES9121000418450200051332 100 EUR", "<IBAN> 100 EUR"),
+        ("BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32", "<IBAN> <IBAN>"),
         ("4111111111111111 1230", "<EMBEDDED_CARD> 1230"),
         ("order 4111111111111111 1230", None),
         ("4111111111111112", None),
