@@ -7,37 +7,53 @@ the participant said. All of it is Spark SQL; the texts are shuffled once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import measured_lookup
+from gleanery.operators.joins import lookup, measured_lookup
 from gleanery.workspace import written
 
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
+_SPAN_BITS = 16
+
 
 def _harmless(text: Column) -> Column:
     """Break up anything in a text that would be read as the start or end of a message."""
     return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 
 
+def _count_earlier(turns: DataFrame, bits: int = 64) -> DataFrame:
+    """Add `before`: the sum of `count` over the conversation's earlier turns, null being first.
+
+    Turns are summed within spans of turn numbers, and the spans likewise within wider ones. So no
+    window has more rows than a span has numbers, however a conversation is numbered.
+    """
+    widest = bits <= _SPAN_BITS
+    spanned = turns.withColumn("span", F.lit(0) if widest else F.shiftright("turn", _SPAN_BITS))
+    so_far = F.sum("count").over(Window.partitionBy("conv_id", "span").orderBy("turn"))
+    within = spanned.withColumn("before", so_far - F.col("count"))
+    if widest:
+        return within.drop("span")
+    spans = spanned.groupBy("conv_id", "span").sum("count").toDF("conv_id", "turn", "count")
+    ahead = _count_earlier(spans, bits - _SPAN_BITS).select("conv_id", "turn", "before")
+    both = lookup(within, ahead.toDF("conv_id", "span", "ahead"), ["conv_id", "span"])
+    return both.withColumn("before", F.col("before") + F.col("ahead")).drop("span", "ahead")
+
+
 def _segments(messages: DataFrame, size: int) -> DataFrame:
-    """Gather each conversation into sorted arrays of at most about `size` distinct messages.
+    """Gather each conversation into sorted arrays of `size` distinct messages, and the rest.
 
-    A segment spans `size` turn numbers. If tied turns crowd more messages into that span, each of
-    its turns is a segment of its own, cut into as many parts as it needs.
+    Only the turns of longer conversations are counted. Messages of one turn draw their places from
+    that turn's by hash, so ties make the sizes approximate but crowd no segment.
     """
-    span = F.floor(F.col("turn").cast("decimal(20)") / size)
-    crowd = F.sum("count").over(Window.partitionBy("conv_id", span))
-    turns = messages.groupBy("conv_id", "turn").count().withColumn("crowd", crowd)
-    parts = F.ceil(F.col("count") / size).alias("parts")
-    crowded = written(turns.where(F.col("crowd") > size).select("conv_id", "turn", parts))
+    content = F.xxhash64("speaker", "text")
+    long = written(messages.groupBy("conv_id").count().where(F.col("count") > size))
+    hashed = messages.select("conv_id", "turn", content.alias("content"))
+    distinct = measured_lookup(hashed, long, ["conv_id"], "left_semi").distinct()
+    turns = written(_count_earlier(written(distinct.groupBy("conv_id", "turn").count())))
+    place = F.coalesce(F.col("before") + F.pmod(content, "count"), F.lit(0))
     return (
-        measured_lookup(messages, crowded, ["conv_id", "turn"])
-        .groupBy(
-            "conv_id",
-            span.alias("span"),
-            F.when(F.col("parts").isNotNull(), F.col("turn")).alias("crowded_turn"),
-            F.coalesce(F.pmod(F.xxhash64("speaker", "text"), "parts"), F.lit(0)).alias("part"),
-        )
+        measured_lookup(messages, turns, ["conv_id", "turn"])
+        .groupBy("conv_id", F.floor(place / size).alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("said"))
     )
 
@@ -85,13 +101,14 @@ def rotate_perspectives(
 
     Returns `conv_id`, `first_turn`, `part`, `perspective`, `messages` (role, name, content), their
     ChatML `text`, and `loss_mask`: the spans of that text to train on, in code points, with the
-    end excluded. A conversation of over `segment_turns` turns gives several examples, in the order
-    of `first_turn` and `part`, each for the participants who speak in it. No message is left out.
+    end excluded. A conversation of over `segment_turns` messages is cut into parts of that many,
+    numbered from 0, each rendered for the participants who speak in it. No message is left out.
+    Turns only give the order, so they may be any integers, such as timestamps.
 
     The speaker `system` keeps that role and is no participant, so its messages alone give no
     example. A null speaker is the participant `unknown`, a null text is empty, and a null id is one
-    conversation. Null turns form a segment of their own. Tied turns are ordered by speaker and
-    text, and an exactly repeated message is rendered once. Other columns are ignored.
+    conversation. Null turns come first. Within a part, tied turns are ordered by speaker and text.
+    An exactly repeated message is rendered once. Other columns are ignored.
     """
     messages = conversations.select(
         "conv_id",

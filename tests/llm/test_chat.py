@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from gleanery.llm.chat import rotate_perspectives
 from gleanery.llm.queries import chat_perspectives
 from tests.llm.tables import read
@@ -60,3 +62,21 @@ def test_huge_conversations_are_cut_and_every_message_is_trained_on_once(spark):
     trained = [example.text[a:b] for example in examples for a, b in example.loss_mask]
     assert sorted(trained) == sorted(f"{turn[3]}<|im_end|>" for turn in turns)
     assert max(len(example.messages) for example in examples) <= 32
+
+
+@pytest.mark.parametrize("size", [4, 14])
+def test_parts_depend_on_the_order_of_turns_and_not_on_their_numbers(spark, size):
+    sparse = [None, -(2**63), -(2**40), -1, 0, 1, 511, 512, 2**16 - 1, 2**16, 2**32, 2**32 + 5]
+    numberings = {1: [*sparse, 2**50, 2**63 - 1], None: range(14), 3: range(0, 14_000, 1000)}
+    turns = [
+        (conv_id, turn, "ann", f"m{n}")
+        for conv_id, numbers in numberings.items()
+        for n, turn in enumerate(numbers)
+    ]
+    rotated = rotate_perspectives(frame(spark, TURNS, turns * 2), "author", size)
+    expected = [
+        (conv_id, part, [f"m{n}" for n in range(14)[start : start + size]])
+        for conv_id in numberings
+        for part, start in enumerate(range(0, 14, size))
+    ]
+    assert rows_of(rotated.select("conv_id", "part", "messages.content")) == in_order(expected)
