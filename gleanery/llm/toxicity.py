@@ -12,10 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import staging_area, stored, with_fields
+from gleanery.llm.frames import load_numbers, save_numbers, staging_area, stored, with_fields
 from gleanery.llm.texts import (
     ALPHANUMERIC,
     NOT_SPACE,
@@ -118,6 +118,17 @@ class ToxicityModel:
     bias: float
     leak: float
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model in a folder that holds none yet, to score later crawls alike."""
+        save_numbers(spark, location, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        """Exactly the model that `save` stored."""
+        numbers = load_numbers(spark, location)
+        cues, weights = np.array(numbers["cues"], np.int64), np.array(numbers["weights"], float)
+        return cls(cues, weights, numbers["bias"], numbers["leak"])
+
     def judge(self, texts: pa.Array) -> list[tuple[float, list]]:
         """Each text's score and its offending sentences."""
         found = _Sentences(texts, self.cues)

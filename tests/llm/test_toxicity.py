@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm.queries import load, toxicity_model, toxicity_scores
-from gleanery.llm.toxicity import score_toxicity, train_toxicity
+from gleanery.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.tables import prose, read
 from tests.support import frame, in_order, rows_of
 
@@ -62,3 +62,11 @@ def test_sentences_combine_by_noisy_or(model):
 def test_no_more_examples_than_allowed_are_learnt_from(spark, awkward_corpus):
     tables = [load(spark, awkward_corpus, name) for name in ("documents", "labels")]
     assert len(train_toxicity(*tables, max_examples=2).cues) == 0
+
+
+def test_a_stored_model_judges_alike_and_is_never_overwritten(spark, model, tmp_path):
+    texts, location = pa.array(["", f"{prose(4, 200)}. You dolt."]), str(tmp_path / "model")
+    model.save(spark, location)
+    assert ToxicityModel.load(spark, location).judge(texts) == model.judge(texts)
+    with pytest.raises(FileExistsError):
+        model.save(spark, location)
