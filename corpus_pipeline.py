@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences, or just to their layout.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `documents`, `labels` and
 `benchmark`. All but the last return the columns of `docs`. Null texts, repeated rows and further
@@ -6,7 +6,7 @@ columns pass through as the operators describe, and no documents give no rows.
 """
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.decontamination import remove_leaks
 from gleanery.llm.frames import stored, unused_name
+from gleanery.llm.packing import assemble_sequences, cut_into_pieces, pack
 from gleanery.llm.personal_data import redact_personal_data
 from gleanery.llm.queries import load, packing_layout, toxicity_model
 from gleanery.llm.simhash import drop_near_duplicates
+from gleanery.llm.tokenizer import Tokenizer
 from gleanery.llm.toxicity import drop_toxic
 from gleanery.session import build_session
 from gleanery.sources.files import join_path
 from gleanery.workspace import scratch_folder
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `edit`, and bring `n_chars` up to date where that changed the length of a text."""
@@ -57,6 +61,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_layout(docs)
 
 
+def build_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack likewise, but keep the token ids: one row per sequence, as a trainer reads them."""
+    return assemble_sequences(pack(cut_into_pieces(docs, Tokenizer.load(spark))))
+
+
 STAGES = [
     ("toxicity", reject_toxic),
     ("simhash_near_dedup", keep_one_of_each_group),
@@ -64,12 +73,15 @@ STAGES = [
     ("pii", mask_personal_data),
     ("best_fit_packing", pack_sequences),
 ]
+SEQUENCE_STAGES = [*STAGES[:-1], ("sequences", build_sequences)]
 
 
-def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, location: str | None = None, stages: Sequence[Stage] = STAGES
+) -> DataFrame:
     """Apply all stages to `documents`. Each leaves the next a folder below `location`."""
     docs, location = load(spark, sf_dir, "documents"), location or scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), join_path(location, name))
     return docs
 
@@ -78,5 +90,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder of input tables")
     parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("--layout-only", action="store_true", help="place pieces, but store no ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.output)
+    chosen = STAGES if arguments.layout_only else SEQUENCE_STAGES
+    run(build_session(), arguments.tables, arguments.output, chosen)

@@ -1,9 +1,12 @@
 """The stages from raw documents to packed sequences."""
 
+import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.tables import prose
+from gleanery.llm.queries import load
+from gleanery.llm.tokenizer import Tokenizer
+from tests.llm.tables import prose, read
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, awkward_corpus, tmp_path):
@@ -27,3 +30,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, awkward_cor
 
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_sequences_hold_every_token_in_as_many_rows_as_the_layout(spark, awkward_corpus, tmp_path):
+    last = corpus_pipeline.SEQUENCE_STAGES[-1:]
+    sequences = corpus_pipeline.run(spark, awkward_corpus, str(tmp_path), last).collect()
+    tokenizer, texts = Tokenizer.load(spark), read(awkward_corpus, "documents", "text")
+    expected = [token for (text,) in texts for token in (*tokenizer.encode(text or ""), 0)]
+    assert sorted(np.frombuffer(b"".join(row.ids for row in sequences), "<u4")) == sorted(expected)
+    assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 2048 for row in sequences)
+    documents = load(spark, awkward_corpus, "documents")
+    layout = corpus_pipeline.pack_sequences(spark, documents, awkward_corpus)
+    assert len(sequences) == layout.select("sequence_id").distinct().count()
