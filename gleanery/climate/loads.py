@@ -140,7 +140,7 @@ def climate_full_refresh(
 ) -> DataFrame:
     """Land the feed as JSON files, replace the stored table from them, and read it back."""
     landing = scratch_folder(spark, "station_readings")
-    write_json(load(spark, data_dir, "station_readings"), landing)
+    write_json(load(spark, data_dir, "station_readings"), landing, compressed=True)
     dataset = Dataset(spark, NAMED_CLIMATE, stored_climate(spark, data_dir, output_root).root)
     return dataset.table.read(refresh_from_files(dataset, landing).snapshot_id)
 

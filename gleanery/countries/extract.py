@@ -79,6 +79,6 @@ def countries_extract_publish(
 ) -> DataFrame:
     """Land the country feed as JSON files, publish it from there, and read the table back."""
     landing = scratch_folder(spark, "country_feed")
-    write_json(load(spark, data_dir, "country_feed"), landing)
+    write_json(load(spark, data_dir, "country_feed"), landing, compressed=True)
     dataset = Dataset(spark, COUNTRIES, output_root)
     return dataset.table.read(publish_countries(dataset, landing, run_time).snapshot_id)

@@ -12,15 +12,25 @@ from gleanery.workspace import checkpointed, counting, scratch_folder
 
 # Spark's default format stops at milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# One task reads a gzip file from start to end, so a new file is begun after this many records.
+_RECORDS_PER_GZIP_FILE = 100_000
 
 
 class SourceUnavailable(RuntimeError):
     """A source did not answer the one request that a run depends on."""
 
 
-def write_json(rows: DataFrame, location: str) -> None:
-    """Store `rows` in a new folder, one nested JSON record per line."""
-    rows.write.options(timestampFormat=_TIMESTAMP_FORMAT, timeZone="UTC").json(str(location))
+def write_json(rows: DataFrame, location: str, *, compressed: bool = False) -> None:
+    """Store `rows` in a new folder, one nested JSON record per line.
+
+    Args:
+        compressed: write `*.json.gz` files, which `read_json` opens like plain ones. Every record
+            repeats the members' names, so a feed shrinks to a fraction of its size.
+    """
+    writer = rows.write.options(timestampFormat=_TIMESTAMP_FORMAT, timeZone="UTC")
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=_RECORDS_PER_GZIP_FILE)
+    writer.json(str(location))
 
 
 def write_documents(rows: DataFrame, document: Column, location: str) -> None:
