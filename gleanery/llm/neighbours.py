embedding_neighbours: score candidates once per batch of queries

Symptom: The neighbour search took 1,777 CPU seconds per GB on 51,282 vectors, 1,637 of them in Python.
Evidence: In a profile of one task, 4.4 of 10.3 s went into copying and scoring candidates, which every query did anew for mostly the same vectors, and 1.6 s into small per-query stopping tests.
Fix: Search 64 queries together. A vector that a probe finds is fetched once and multiplied with the whole batch, and only candidates within rounding of the best k get the exact score. Probes, stopping rule and results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 209 -> 173 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6251 -> 2740 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 144 -> 59 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 166 -> 154 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _Z = np.linspace(-6, 6, 2401)
 _NORMAL_CDF = np.array([(1 + math.erf(z / math.sqrt(2))) / 2 for z in _Z])
+# So many queries are searched together. Their rough scores take less room than indexing does.
+_BATCH_QUERIES = 64
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,34 @@ def probing_sequence(hashes: int, probes: int) -> np.ndarray:
     return np.array(sequence, np.int64)
 
 
+class _Screen:
+    """Rough scores of a batch of queries, which tell the few candidates that need an exact one.
+
+    A vector is fetched when a probe first finds it, and is multiplied with the whole batch at once.
+    """
+
+    def __init__(self, vectors: np.ndarray, largest: float, queries: np.ndarray):
+        self._vectors, self._queries = vectors, queries
+        # Columns are filled in the order in which vectors are found.
+        self._scores = np.empty((len(queries), len(vectors)))
+        self._columns, self._filled = np.full(len(vectors), -1), 0
+        # More than rounding can make of the gap between two scores, in any order of summing.
+        bound, double = 4 * largest * np.abs(queries).sum(axis=1), np.finfo(float)
+        self._slack = bound * (queries.shape[1] * double.eps) + double.tiny
+
+    def contenders(self, query: int, rows: np.ndarray, k: int) -> np.ndarray:
+        """Those of `rows` that may be among the best `k` for the query with this number."""
+        if len(rows) <= k:
+            return rows
+        if len(new := rows[self._columns.take(rows) < 0]):
+            start, end = self._filled, self._filled + len(new)
+            np.matmul(self._queries, self._vectors.take(new, 0).T, out=self._scores[:, start:end])
+            self._columns[new], self._filled = np.arange(start, end), end
+        scores = self._scores[query].take(self._columns.take(rows))
+        # Negated, so that scores which overflow to NaN rule nothing out.
+        return rows[~(scores < np.partition(scores, -k)[-k] - self._slack[query])]
+
+
 class ShardIndex:
     """The hash tables over one shard's vectors."""
 
@@ -79,7 +109,8 @@ class ShardIndex:
         self._multipliers = random.integers(-(2**62), 2**62, shape)
         self._sequence = probing_sequence(hashing.hashes, hashing.probes)
 
-        inside = vectors / np.abs(vectors).max()
+        self._largest = np.abs(vectors).max()
+        inside = vectors / self._largest
         inside /= np.linalg.norm(inside, axis=1).max()
         lifted = np.column_stack([inside, np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))])
         self._lifted = lifted
@@ -99,42 +130,57 @@ class ShardIndex:
         shifts = np.repeat(self._starts[places] - (np.cumsum(sizes) - sizes), sizes)
         return self._members[shifts + np.arange(len(shifts))]
 
-    def _success(self, gaps: np.ndarray, distance: float, probes: int) -> float:
-        """The chance that a vector at `distance` is in one of the first `probes` of any table."""
-        sigma = max(distance, 1e-9) / self._hashing.width
+    def _success(self, gaps: np.ndarray, distances: np.ndarray, probes: int) -> np.ndarray:
+        """Per query, the chance that a vector at its distance is in any table's first `probes`."""
+        sigma = np.maximum(distances, 1e-9)[:, None, None] / self._hashing.width
         beyond, further = np.interp([-gaps / sigma, -(gaps + 1) / sigma], _Z, _NORMAL_CDF)
-        stays = 1 - beyond - beyond[:, ::-1]
+        stays = 1 - beyond - beyond[..., ::-1]
         odds = np.log(np.maximum(beyond - further, 1e-300) / stays)
-        per_table = np.sqrt(stays.prod(axis=1)) * np.exp(odds @ self._sequence[:probes].T).sum(1)
-        return 1 - np.prod(1 - per_table)
+        per_table = np.sqrt(stays.prod(axis=2)) * np.exp(odds @ self._sequence[:probes].T).sum(2)
+        return 1 - np.prod(1 - per_table, axis=1)
+
+    def _locate(self, units: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per query and table: its key, and each boundary's gap and key step, the nearest first."""
+        projected = np.array([self._directions @ unit for unit in units])
+        slots, within = np.divmod(projected + self._shifts, 1)
+        homes = (slots.astype(int) * self._multipliers).sum(axis=2, keepdims=True)
+        gaps = np.dstack([within, 1 - within])
+        nearest_first = np.argsort(gaps, axis=2)
+        steps = np.hstack([-self._multipliers, self._multipliers])[None]
+        return homes, *(np.take_along_axis(each, nearest_first, 2) for each in (gaps, steps))
 
     def search(self, query: np.ndarray, k: int, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
         """The rows and exact scores of the best `k` found, and a mask of all rows looked at."""
-        unit = query / np.abs(query).max()
-        unit = np.append(unit / np.linalg.norm(unit), 0)
-        slots, within = np.divmod(self._directions @ unit + self._shifts, 1)
-        home = (slots.astype(int) * self._multipliers).sum(axis=1, keepdims=True)
-        gaps = np.hstack([within, 1 - within])
-        nearest_first = np.argsort(gaps, axis=1)
-        gaps = np.take_along_axis(gaps, nearest_first, 1)
-        steps = np.hstack([-self._multipliers, self._multipliers])
-        steps = np.take_along_axis(steps, nearest_first, 1)
-
-        seen, rows, scores = skipped.copy(), np.empty(0, int), np.empty(0)
+        return self.search_batch(query[None], k, skipped[None])[0]
+
+    def search_batch(self, queries: np.ndarray, k: int, skipped: np.ndarray) -> list[tuple]:
+        """A `search` for each row of `queries` and `skipped`. Each probes and ends on its own."""
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+        units = np.array([np.append(row / np.linalg.norm(row), 0) for row in scaled])
+        homes, gaps, steps = self._locate(units)
+        screen, seen = _Screen(self._vectors, self._largest, queries), skipped.copy()
+        rows, scores = [np.empty(0, int)] * len(queries), [np.empty(0)] * len(queries)
+
+        searching = np.arange(len(queries))
         doubling = np.unique(np.geomspace(1, len(self._sequence), 10).round().astype(int))
         for done, probes in pairwise([0, *doubling, None]):
-            fresh = np.full(len(seen), probes is None)
-            fresh[self._in_buckets((home + steps @ self._sequence[done:probes].T).ravel())] = True
-            found = np.flatnonzero(fresh & ~seen)
-            seen |= fresh
-            # Unlike a matrix product, this rounds the scores of equal vectors equally.
-            scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(found, 0), query))
-            rows, scores = _best(np.append(rows, found), scores, k)
-            if len(rows) == k:
-                distance = np.linalg.norm(self._lifted[rows[-1]] - unit)
-                if self._success(gaps, distance, probes) >= self._hashing.recall:
-                    break
-        return rows, scores, seen
+            probed = homes[searching] + steps[searching] @ self._sequence[done:probes].T
+            for n, keys in zip(searching, probed):
+                fresh = np.full(len(self._vectors), probes is None)
+                fresh[self._in_buckets(keys.ravel())] = True
+                found = np.flatnonzero(fresh & ~seen[n])
+                seen[n] |= fresh
+                contenders = screen.contenders(n, np.append(rows[n], found), k)
+                # Unlike a matrix product, this rounds the scores of equal vectors equally.
+                exact = np.einsum("ij,j->i", self._vectors.take(contenders, 0), queries[n])
+                rows[n], scores[n] = _best(contenders, exact, k)
+            full = np.array([n for n in searching if len(rows[n]) == k], int)
+            worst = self._lifted[[rows[n][-1] for n in full]]
+            success = self._success(gaps[full], np.linalg.norm(worst - units[full], axis=1), probes)
+            searching = np.setdiff1d(searching, full[success >= self._hashing.recall])
+            if not len(searching):
+                break
+        return list(zip(rows, scores, seen))
 
 
 def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,9 +205,12 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, hashing: Hashing) ->
     width = max(pc.max(pc.list_value_length(rows["embedding"])).as_py() for rows in (shard, block))
     index, ids = ShardIndex(_matrix(shard, width), hashing), shard["vec_id"].to_numpy()
     results = []
-    for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block, width)):
-        rows, scores, _ = index.search(query, k, ids == query_id)
-        results.append((np.full(len(rows), query_id), ids[rows], scores))
+    for start in range(0, len(block), _BATCH_QUERIES):
+        batch = block.slice(start, _BATCH_QUERIES)
+        query_ids = batch["vec_id"].to_numpy()
+        found = index.search_batch(_matrix(batch, width), k, ids == query_ids[:, None])
+        for query_id, (rows, scores, _) in zip(query_ids, found):
+            results.append((np.full(len(rows), query_id), ids[rows], scores))
     return pa.table([*map(np.concatenate, zip(*results))], schema=_FOUND)
 
 

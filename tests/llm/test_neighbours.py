@@ -67,6 +67,42 @@ def test_clustered_vectors_are_found_without_looking_at_most_others():
     assert np.mean(hits) >= 0.95 and np.mean(looked_at) < 0.15
 
 
+def test_a_batch_fetches_each_candidate_once_for_all_its_queries():
+    fetched = []
+
+    class Counted(np.ndarray):
+        def take(self, rows, axis):
+            fetched.append(len(rows))
+            return np.asarray(self).take(rows, axis)
+
+    vectors = np.random.default_rng(3).normal(size=(5000, 64))
+    index = ShardIndex(vectors.view(Counted), Hashing())
+    found = index.search_batch(vectors[:32], 10, np.eye(32, len(vectors), dtype=bool))
+    assert 0 < sum(fetched) < sum(seen.sum() for _, _, seen in found) / 10
+
+
+@pytest.mark.parametrize("scale", [1, 1e-160, 1e150])
+def test_a_batch_ranks_each_querys_own_candidates_to_the_last_bit(scale):
+    random = np.random.default_rng(4)
+    last_bits = 1 + random.integers(-2, 3, (2000, 64)) * np.finfo(float).eps
+    vectors = np.repeat(random.normal(size=(40, 64)), 50, 0) * last_bits * scale
+    queries = np.vstack([vectors[::200], random.normal(size=(10, 64)) * scale])
+    index, skipped = ShardIndex(vectors, Hashing()), np.zeros((20, 2000), bool)
+    for query, (rows, scores, seen) in zip(queries, index.search_batch(queries, 5, skipped)):
+        assert np.array_equal(seen, index.search(query, 5, skipped[0])[2])
+        exact = np.einsum("ij,j->i", vectors, query)
+        assert list(zip(-scores, rows)) == sorted(zip(-exact[seen], np.flatnonzero(seen)))[:5]
+
+
+def test_unusable_rows_take_no_part_and_repeated_ones_are_found_twice(spark):
+    unusable = [(None, [9, 9]), (3, None), (4, []), (5, [0, 0]), (6, [9, None]), (7, [math.nan])]
+    rows = [(0, [1, 1]), (1, [3])] * 2 + [(2, [1, 1]), *unusable]
+    table = frame(spark, "vec_id bigint, embedding array<float>", rows)
+    result = nearest_neighbours(table, table.where("vec_id NOT IN (1, 2) OR vec_id IS NULL"), 3)
+    assert rows_of(result) == [(0, 1, 1, 3), (0, 2, 1, 3), (0, 3, 2, 2)]
+    assert rows_of(nearest_neighbours(table, table.limit(0), 3)) == []
+
+
 def test_probes_start_at_home_and_never_cross_both_sides_of_a_slot():
     sequence = probing_sequence(hashes=4, probes=1000)
     assert len(np.unique(sequence, axis=0)) == len(sequence) == 3**4
