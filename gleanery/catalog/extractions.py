@@ -17,12 +17,19 @@ from gleanery.sources.json_files import read_records
 from gleanery.sources.tables import RUN_TIME, SCHEMAS
 from gleanery.workspace import scratch_folder
 
+
+def _extract_climate(feed: DataFrame, _run_time: datetime) -> DataFrame:
+    return clean_readings(feed, NAMED_CLIMATE.keys, NAMED_CLIMATE.layout)
+
+
 RECIPES = {
-    manifest.dataset_id: Recipe(manifest, f"{table}.parquet", extract, source_schema=SCHEMAS[table])
-    for manifest, table, extract in (
-        (LISTINGS, "tile_responses", extract_listings),
-        (COUNTRIES, "country_feed", extract_countries),
-        (NAMED_CLIMATE, "station_readings", lambda feed, _run_time: clean_readings(feed)),
+    manifest.dataset_id: Recipe(
+        manifest, f"{table}.parquet", extract, source_schema=SCHEMAS[table], placed=placed
+    )
+    for manifest, table, extract, placed in (
+        (LISTINGS, "tile_responses", extract_listings, False),
+        (COUNTRIES, "country_feed", extract_countries, False),
+        (NAMED_CLIMATE, "station_readings", _extract_climate, True),
     )
 }
 

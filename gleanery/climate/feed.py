@@ -13,6 +13,7 @@ from gleanery.operators.answers import HTTP_OK
 from gleanery.operators.dedupe import first_per_key
 from gleanery.plans.dataset import Dataset, Manifest
 from gleanery.sources.parquet import Layout, key_bucket
+from gleanery.sources.placement import place_first_per_key
 from gleanery.sources.tables import SCHEMAS, load, location_of
 
 STATION_DAY = ("station_id", "date")
@@ -37,9 +38,13 @@ CLIMATE = Manifest(
 NAMED_CLIMATE = dataclasses.replace(CLIMATE, fields=f"{CLIMATE.fields}, station_name string")
 
 
+def _successful(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col("status_code") == HTTP_OK)
+
+
 def typed_readings(feed: DataFrame) -> DataFrame:
     """The successful readings, with `temperature_c` as a number or null, and a station name."""
-    return feed.where(F.col("status_code") == HTTP_OK).withColumns(
+    return _successful(feed).withColumns(
         {
             "temperature_c": finite_number(F.col("temperature")),
             "station_name": F.coalesce("station_name", F.lit("Unknown")),
@@ -52,13 +57,25 @@ def latest_first() -> list[Column]:
     return [F.desc("extracted_at"), F.desc("reading_id")]
 
 
-def latest_readings(readings: DataFrame, keys: Sequence[str] = STATION_DAY) -> DataFrame:
-    """The latest reading of each key."""
+def latest_readings(
+    readings: DataFrame, keys: Sequence[str] = STATION_DAY, layout: Layout | None = None
+) -> DataFrame:
+    """The latest reading of each key, placed in the folders of `layout` if one is given."""
+    if layout:
+        return place_first_per_key(readings, keys, latest_first(), layout)
     return first_per_key(readings, keys, latest_first())
 
 
-def clean_readings(feed: DataFrame, keys: Sequence[str] = CLIMATE.keys) -> DataFrame:
-    """The latest successful reading of each key, typed. Null is a key value like any other."""
+def clean_readings(
+    feed: DataFrame, keys: Sequence[str] = CLIMATE.keys, layout: Layout | None = None
+) -> DataFrame:
+    """The latest successful reading of each key, typed. Null is a key value like any other.
+
+    With a `layout`, the readings come placed in its folders.
+    """
+    if layout:
+        # Placing reads the feed more than once, so temperatures are parsed only afterwards.
+        return typed_readings(latest_readings(_successful(feed), keys, layout))
     return latest_readings(typed_readings(feed), keys)
 
 

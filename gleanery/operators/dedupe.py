@@ -7,18 +7,31 @@ from pyspark.sql import functions as F
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    place: str,
+    within: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Each key's first `count` rows in `order`, numbered from 1 in `place`. Null is a key too.
 
     Spark applies such a limit on both sides of the shuffle, so however many rows a key has,
     each input task sends at most `count` of them.
+
+    Args:
+        within: columns that follow from the keys. Each task's rows come sorted by these.
     """
     # Sorting is fastest when the first eight bytes differ. Those of a hash do, unlike most ids'.
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    group = Window.partitionBy(*(within or [F.xxhash64(*keys)]), *keys).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(group)).where(F.col(place) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    within: Sequence[Column | str] = (),
+) -> DataFrame:
     """One row per key: the first in `order`, which should leave no ties between unequal rows."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    return top_per_key(rows, keys, order, 1, "_place", within).drop("_place")

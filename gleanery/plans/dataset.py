@@ -102,15 +102,22 @@ class Dataset:
         return VersionedTable(self.spark, join_path(self.location, name), fields, layout)
 
     def publish(
-        self, rows: DataFrame, run_time: datetime | None = None, min_records: int | None = None
+        self,
+        rows: DataFrame,
+        run_time: datetime | None = None,
+        min_records: int | None = None,
+        *,
+        placed: bool = False,
     ) -> RunSummary:
         """Replace the table with `rows`, export the run's metadata and sum the run up.
 
         With fewer than `min_records` the run fails and the earlier version stays current. By
-        default it does so if it would empty a table that has rows, as an outage would.
+        default it does so if it would empty a table that has rows, as an outage would. Rows that
+        are already `placed` in the manifest's folders are written without a shuffle.
         """
         base = self.table.head()
-        draft = self.table.stage(self.table.emptied(base, rows.schema), rows)
+        empty = self.table.emptied(base, rows.schema)
+        draft = self.table.stage(empty, placed=rows) if placed else self.table.stage(empty, rows)
         if min_records is None:
             min_records = 0 if draft.rows_written or self.table.read(base).isEmpty() else 1
         if draft.rows_written < min_records:

@@ -37,6 +37,7 @@ class Recipe:
         source_schema: the records' schema as DDL; without one it is inferred.
         min_records: a replacement with fewer rows fails; by default, one that empties the table.
         requests: what a URL is asked, and where the records lie in its answers or in files.
+        placed: `extract` places its rows in the manifest's folders, so a replacement need not.
     """
 
     manifest: Manifest
@@ -48,6 +49,7 @@ class Recipe:
     source_schema: str | None = None
     min_records: int | None = None
     requests: Requests = Requests()
+    placed: bool = False
 
     def __post_init__(self):
         if self.strategy not in STRATEGIES:
@@ -99,7 +101,7 @@ class Recipe:
         """Publish what `records` yield as the next version of `dataset`."""
         rows, table = self.extract(records, run_time), dataset.table
         if self.strategy == "replace":
-            return dataset.publish(rows, run_time, self.min_records)
+            return dataset.publish(rows, run_time, self.min_records, placed=self.placed)
         if self.strategy == "append":
             snapshot = table.append(rows, at=run_time)
         elif self.strategy == "incremental":

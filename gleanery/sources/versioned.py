@@ -26,6 +26,7 @@ from gleanery.functions.times import in_utc
 from gleanery.operators.columns import conform
 from gleanery.sources.files import Folder, join_path
 from gleanery.sources.parquet import Layout, group_by_folder, read_parquet, write_parquet
+from gleanery.sources.placement import write_placed
 from gleanery.sources.snapshot import WRITE_KEY, Notes, Snapshot, is_own, write_of
 
 HISTORY = "history"
@@ -278,13 +279,19 @@ class VersionedTable(TableReader):
         return Opened(rest, rows.where(is_touched).drop(_FOLDER), arranged)
 
     def stage(
-        self, draft: Snapshot, rows: DataFrame | None = None, *, copied: DataFrame | None = None
+        self,
+        draft: Snapshot,
+        rows: DataFrame | None = None,
+        *,
+        copied: DataFrame | None = None,
+        placed: DataFrame | None = None,
     ) -> Snapshot:
         """Write rows and add them to `draft`. Readers see nothing until it is published.
 
         Args:
             rows: in any arrangement; they are shuffled to their folders.
             copied: as they were read from the table's own files, so that they need no shuffle.
+            placed: already shuffled to their folders, as `gleanery.sources.placement` does it.
         """
         schema, layout = draft.schema or rows.schema, draft.layout
         parts = [] if copied is None else [conform(copied, schema)]
@@ -292,7 +299,9 @@ class VersionedTable(TableReader):
             parts.append(group_by_folder(conform(rows, schema), layout))
         folder = f"{WRITE_KEY}={new_write_id(draft.snapshot_id)}"
         target = join_path(self.location, folder)
-        count = write_parquet(reduce(DataFrame.union, parts), target, layout, grouped=True)
+        count = 0 if placed is None else write_placed(placed, target, schema, layout)
+        if parts:
+            count += write_parquet(reduce(DataFrame.union, parts), target, layout, grouped=True)
         paths = [*draft.paths, folder] if count else draft.paths
         return draft.holding(paths, schema=schema, rows_written=count)
 
