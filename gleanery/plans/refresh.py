climate_day_upsert: find the folders to rewrite with few keys

Symptom: Upserting 0.3 million revisions into 2.5 million stored rows wrote and read 54 MB of shuffle for 0.01 GB of input.
Evidence: All keys of the batch were shuffled (2.9 MB), broadcast (44 MB) and joined to the table twice, the first time only to learn which folders hold a match. Beyond the broadcast limit that join shuffles the table's keys too.
Fix: Try the keys of 1,000 batch rows first. One match settles a folder, and only the folders without one are searched with all keys, so exactly the same folders are rewritten.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 449 s, shuffle 1.39 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.45 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 344 -> 302 MB; at 6 GB of input CPU 1719 -> 1405 s, shuffle 8.63 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.71 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 789 -> 772 MB; with hot keys, at 1 GB of input CPU 446 -> 498 s, shuffle 1.31 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -26,6 +26,8 @@ Mark = date | int | None
 _FOLDED, _ADDED = "rows folded", "rows added since"
 # A merged table is folded when this many times its rows have been added since the last fold.
 _FOLD_RATIO = 3
+# One match shows that a folder must be rewritten, so this many of a batch's keys are tried first.
+_PROBE_ROWS = 1000
 
 
 def _put_back(
@@ -114,7 +116,9 @@ def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publi
     draft, incoming = table.head().successor("upsert"), BatchKeys(batch, keys)
     if not draft.paths:
         return table.publish(table.stage(draft, batch), **publishing)
-    opened = table.take_out(draft, incoming.matched, alongside=batch.select(*keys))
+    first = batch.select(*keys).limit(_PROBE_ROWS)
+    probe = BatchKeys(first, keys).matched if first.count() == _PROBE_ROWS else None
+    opened = table.take_out(draft, incoming.matched, alongside=batch.select(*keys), probe=probe)
     kept = incoming.unmatched(opened.rows)
     staged = _put_back(table, opened, kept, batch, shuffled=not incoming.are_few)
     return table.publish(staged, **publishing)

@@ -251,6 +251,7 @@ class VersionedTable(TableReader):
         draft: Snapshot,
         affected: Callable[[DataFrame], DataFrame],
         alongside: DataFrame | None = None,
+        probe: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Opened:
         """Take the folders that hold affected rows out of `draft`, to write them anew.
 
@@ -259,6 +260,7 @@ class VersionedTable(TableReader):
         Args:
             affected: selects the stored rows that will change, keeping their columns.
             alongside: look for affected rows only in the folders that these rows belong in.
+            probe: cheaply selects some of the affected rows. Their folders need no further search.
         """
         if draft.layout.reduction:
             return Opened(draft.holding(()), self.read(draft), False)
@@ -266,7 +268,11 @@ class VersionedTable(TableReader):
         def folders_of(rows: DataFrame) -> set[str]:
             return {folder for (folder,) in rows.select(_FOLDER).distinct().collect()}
 
-        touched = folders_of(affected(self._scan(draft, alongside, _FOLDER)))
+        stored = self._scan(draft, alongside, _FOLDER)
+        touched = folders_of(probe(stored)) if probe else set()
+        undecided = stored.where(~F.col(_FOLDER).isin([*touched]))
+        if not (touched and undecided.isEmpty()):
+            touched |= folders_of(affected(undecided))
         writes = sorted(set(map(write_of, touched)))
         rows = self._scan(draft.holding(writes), folder=_FOLDER)
         is_touched = F.col(_FOLDER).isin([*touched])

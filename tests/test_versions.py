@@ -141,6 +141,26 @@ def test_adopted_files_are_shared_until_a_row_of_theirs_changes(spark, tmp_path,
     assert data_files(outside) == untouched
 
 
+def test_a_large_batch_is_joined_to_an_adopted_table_once(spark, tmp_path, settings):
+    settings({BROADCAST_SETTING: "50000"})
+    spark.range(5000).write.parquet(str(tmp_path / "plain"))
+    table = VersionedTable(spark, tmp_path / "table")
+    table.adopt(str(tmp_path / "plain"))
+    with recorded_plans(spark) as plans:
+        assert upsert(table, spark.range(3000), ["id"]).rows_written == 5000
+    assert sum("SortMergeJoin" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("early_day", [1, 9, None])
+def test_folders_that_only_late_keys_match_are_rewritten_too(table, rows, either_join, early_day):
+    table.append(rows(("a", 2, 1.0), ("a", 3, 1.0), (None, 3, 1.0)))
+    batch = [("a", early_day, 0.0)] * 1500 + [("a", 2, 0.0), ("new", 3, 0.0), (None, 3, 0.0)]
+    written = upsert(table, rows(*batch).coalesce(1), ["station", "day"])
+    assert rows_of(table.read_written(written)) == in_order(batch + FIRST[1:] * (early_day == 1))
+    kept = [*FIRST[early_day == 1 :], ("a", 3, 1.0), (None, 3, 1.0)]
+    assert rows_of(table.read()) == in_order(batch + kept)
+
+
 def test_null_keys_match_nothing_in_an_upsert(table, rows, either_join):
     batch = [("a", 1, None), ("a", 1, 0.0), (None, 1, 1.0), ("b", None, 2.0)]
     for _ in range(2):
