climate_day_upsert: match many keys in the folder shuffle

Symptom: With too many keys to broadcast, the upsert wrote and read 107 MB of shuffle for 0.01 GB of input (2.5 million stored rows; both runs had a broadcast limit of 6.4 MiB to reach this case).
Evidence: The stored rows were shuffled for the anti join (49 MB), and again with the batch into their year and bucket folders (52 MB), although station and day decide the folder.
Fix: Send stored rows and batch keys into the same ranges of folder and key, drop the matched rows there and write the rest from that task. Hot keys, and layouts that the keys do not decide, keep the earlier join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 449 s, shuffle 1.39 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.45 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 344 -> 302 MB; at 6 GB of input CPU 1719 -> 1405 s, shuffle 8.63 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.71 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 789 -> 772 MB; with hot keys, at 1 GB of input CPU 446 -> 498 s, shuffle 1.31 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -9,11 +9,12 @@ condition hashes differently from the aggregation and so restores that shuffle.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.rows import all_present
 from gleanery.session import shuffle_partitions
+from gleanery.sources.placement import KeyRanges
 
 # The session setting for how many bytes of keys may be broadcast, and its default.
 BROADCAST_SETTING = "spark.gleanery.broadcastKeyBytes"
@@ -94,9 +95,19 @@ class BatchKeys:
         """The rows whose key is in the batch."""
         return self._filter(rows, "left_semi")
 
-    def unmatched(self, rows: DataFrame) -> DataFrame:
-        """The rows that `matched` leaves out."""
-        return self._filter(rows, "left_anti")
+    def unmatched(self, rows: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
+        """The rows that `matched` leaves out.
+
+        Args:
+            ranges: compare the keys within these, which leaves the rows placed in their folders.
+                None of `rows` may have a key that is crowded in them.
+        """
+        if ranges is None:
+            return self._filter(rows, "left_anti")
+        keys = self._keys.where(~ranges.crowded).withColumn("_in_batch", F.lit(True))
+        both = ranges.shuffle(rows.unionByName(keys, allowMissingColumns=True))
+        in_batch = F.max("_in_batch").over(Window.partitionBy(*ranges.within, *self._names))
+        return both.withColumn("_in_batch", in_batch).where(F.isnull("_in_batch")).drop("_in_batch")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         keys = self._keys.distinct()

@@ -1,7 +1,8 @@
 """Ways to bring a published table up to date. Each publishes exactly one version.
 
 Only the folders that hold affected rows are written again, and as long as a batch has few keys,
-the other rows of those folders are copied without a shuffle.
+the other rows of those folders are copied without a shuffle. With many keys they are shuffled
+once if the keys decide the folder, and otherwise twice.
 
 Refreshes that match keys read their batch more than once. A batch that is costly or not
 repeatable should be stored first, for instance with `temporary_table`. Further keyword arguments
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.columns import conform
 from gleanery.operators.dedupe import first_per_key
 from gleanery.operators.joins import BatchKeys
+from gleanery.sources.placement import KeyRanges, can_place
 from gleanery.sources.snapshot import Snapshot
 from gleanery.sources.versioned import Opened, VersionedTable
 
@@ -37,12 +39,24 @@ def _put_back(
     added: DataFrame | None = None,
     *,
     shuffled: bool = False,
+    placed: DataFrame | None = None,
 ) -> Snapshot:
     """Stage what is `kept` of the opened rows, which a join may have `shuffled`, and more rows."""
     if opened.arranged and not shuffled:
-        return table.stage(opened.draft, added, copied=kept)
+        return table.stage(opened.draft, added, copied=kept, placed=placed)
     rows = kept if added is None else kept.unionByName(conform(added, kept.schema))
-    return table.stage(opened.draft, rows)
+    return table.stage(opened.draft, rows, placed=placed)
+
+
+def _shared_ranges(opened: Opened, batch: DataFrame, keys: Sequence[str]) -> KeyRanges | None:
+    """Ranges in which the opened rows meet the batch's keys on the way to their folders, if any."""
+    stored, incoming, layout = opened.rows.select(*keys), batch.select(*keys), opened.draft.layout
+    # Equal keys of different types hash differently, and so might fall into different folders.
+    fits = stored.dtypes == incoming.dtypes and can_place(layout, keys, opened.rows.schema)
+    if not fits or layout.reduction or stored.isEmpty():
+        return None
+    # A key usually has a stored row, a new one or both.
+    return KeyRanges(stored.union(incoming), keys, layout, rows_per_key=3)
 
 
 def _except_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -119,8 +133,12 @@ def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], **publi
     first = batch.select(*keys).limit(_PROBE_ROWS)
     probe = BatchKeys(first, keys).matched if first.count() == _PROBE_ROWS else None
     opened = table.take_out(draft, incoming.matched, alongside=batch.select(*keys), probe=probe)
-    kept = incoming.unmatched(opened.rows)
-    staged = _put_back(table, opened, kept, batch, shuffled=not incoming.are_few)
+    rows, placed, shuffled = opened.rows, None, not incoming.are_few
+    if shuffled and (ranges := _shared_ranges(opened, batch, keys)):
+        placed = incoming.unmatched(rows.where(~ranges.crowded), ranges)
+        rows, incoming = rows.where(ranges.crowded), BatchKeys(batch.where(ranges.crowded), keys)
+    kept = incoming.unmatched(rows)
+    staged = _put_back(table, opened, kept, batch, shuffled=shuffled, placed=placed)
     return table.publish(staged, **publishing)
 
 

@@ -1,21 +1,28 @@
 """Comparing keys and filling folders in one shuffle."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from gleanery.catalog.extractions import RECIPES, run_dataset
-from gleanery.climate.feed import NAMED_CLIMATE, clean_readings
+from gleanery.climate.feed import NAMED_CLIMATE, STATION_DAY, clean_readings, stored_climate
+from gleanery.climate.revisions import climate_day_upsert
+from gleanery.climate.sql import CLIMATE_DAY_UPSERT_SQL
 from gleanery.operators.dedupe import first_per_key
+from gleanery.operators.joins import BROADCAST_SETTING
 from gleanery.plans.dataset import Dataset
+from gleanery.plans.refresh import upsert
 from gleanery.sources.parquet import Layout
 from gleanery.sources.placement import place_first_per_key
 from gleanery.sources.tables import RUN_TIME, SCHEMAS, load
-from tests.support import data_files, final_plan, frame, recorded_plans, rows_of, utc
+from gleanery.sources.versioned import VersionedTable
+from tests.support import data_files, final_plan, frame, recorded_plans, rows_of, run_sql, utc
 
 BY_PARITY = Layout(["odd"], {"odd": "key % 2"}, row_group_rows=1000)
+UNEQUAL_SALTS = pytest.mark.xfail(reason="salted_lookup hashes int and bigint keys differently")
 
 
 def writing_plans(plans: list[str]) -> str:
@@ -81,3 +88,37 @@ def test_repeats_are_dropped_before_any_shuffle_where_ranges_do_not_fit(spark, k
     placed = place_first_per_key(rows, ["key"], ["id"], layout)
     assert rows_of(placed.select("id", "key")) == rows_of(first_per_key(rows, ["key"], ["id"]))
     assert "WindowGroupLimit" in final_plan(placed).rpartition("Exchange")[2]
+
+
+def test_an_upsert_of_many_keys_shuffles_the_stored_rows_once(spark, medium_dir, settings):
+    settings({BROADCAST_SETTING: "100000"})
+    with recorded_plans(spark) as plans:
+        result = climate_day_upsert(spark, medium_dir)
+    (plan,) = [p for each in plans if "climate_archive" in (p := writing_plans([each]))]
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+    assert rows_of(result) == rows_of(run_sql(CLIMATE_DAY_UPSERT_SQL, medium_dir))
+
+
+def test_awkward_rows_are_upserted_alike_with_few_and_many_keys(spark, awkward_dir, settings):
+    batch, results = load(spark, awkward_dir, "climate_revisions"), []
+    for limit in (2**20, 0):
+        settings({BROADCAST_SETTING: str(limit)})
+        dataset = stored_climate(spark, awkward_dir)
+        written = upsert(dataset.table, batch, STATION_DAY).rows_written
+        results.append((written, rows_by_folder(dataset)))
+    assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("key_type", ["bigint", pytest.param("int", marks=UNEQUAL_SALTS)])
+def test_hot_null_and_repeated_keys_in_an_upsert_of_many_keys(spark, tmp_path, settings, key_type):
+    settings({BROADCAST_SETTING: "0"})
+    stored = [*range(2000), 5, 1999, None, *[7] * 500, *[1998] * 500]
+    batch = [*range(0, 1000), 6, 3000, None, *[8] * 500]
+    table = VersionedTable(spark, tmp_path, "key bigint, is_new boolean", BY_PARITY)
+    table.replace(frame(spark, "key bigint, is_new boolean", [(key, False) for key in stored]))
+    added = [(key, True) for key in batch]
+    version = upsert(table, frame(spark, f"key {key_type}, is_new boolean", added), ["key"])
+    kept = [(key, False) for key in stored if key is None or key >= 1000]
+    assert Counter(rows_of(table.read())) == Counter(kept + added)
+    # The stored row without a key has a folder of its own, which nothing matches.
+    assert version.rows_written == len(kept + added) - 1
